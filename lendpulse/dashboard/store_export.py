@@ -59,8 +59,13 @@ def export_stores(loans: DataFrame, as_of: date, output: str, terms: Vocabulary
 def read_store_export(spark: SparkSession, output: str) -> DataFrame:
     """The packed series in the documents of the latest export."""
     index = Table(spark, f"{output}/index")
-    files = spark.read.schema("body string, name string").text(f"{output}/{index.progress()['export']}")
-    series = documents.series_in(files.join(index.read(), "name"), by=["store"])
+    stores = index.read()
+    if stores.isEmpty():
+        exported = stores.withColumn("body", F.lit("{}"))
+    else:
+        files = spark.read.schema("body string, name string").text(f"{output}/{index.progress()['export']}")
+        exported = files.join(stores, "name")
+    series = documents.series_in(exported, by=["store"])
     return series.withColumn("datasets", F.col("datasets").cast("array<bigint>"))
 
 

@@ -2,13 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendpulse.sources.schemas import fit_to_table
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
+_STAGING_ATTEMPTS = 3
 
 # A database's zone-less times must not be shifted by the session's zone.
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
@@ -34,7 +36,7 @@ class DatabaseTable:
     """An existing database table, changed in one transaction per call.
 
     Spark commits each task's rows separately, and a retried task writes its rows again. So the tasks fill
-    a staging table in parallel, its row count is checked, and only then does the database move the rows.
+    a staging table in parallel, anew if its row count is off, and only then does the database move the rows.
     """
 
     def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str]):
@@ -61,23 +63,31 @@ class DatabaseTable:
         rows = fit_to_table(rows, self.read().schema, self._name).select(*rows.columns)
         quote = self._dialect().quoteIdentifier
         columns = ", ".join(map(quote, rows.columns))
-        staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
-        moves = [f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {staging}"]
-        if keys:
+        with self._staged(rows, keys) as staging:
             same = " AND ".join(f"staged.{quote(key)} = {self._name}.{quote(key)}" for key in keys)
-            moves.insert(0, f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same})")
+            delete = f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same})"
+            insert = f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {staging}"
+            self._execute(*([delete, insert] if keys else [insert]))
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
+        """A new table that holds each of `rows` once, for the length of the block."""
+        staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
         # Spark's default type for text is a large object, which some databases cannot compare.
-        text_keys = [f"`{name}` VARCHAR(255)" for name, kind in rows.dtypes if name in keys and kind == "string"]
+        text_keys = [f"`{name}` VARCHAR(255)" for name in keys if (name, "string") in rows.dtypes]
         types = {"createTableColumnTypes": ", ".join(text_keys)} if text_keys else {}
         options = {**types, **self._options, "dbtable": staging}
-        rows.limit(0).write.format("jdbc").options(**options).save()
+        tally, expected = f"(SELECT COUNT(*) AS staged FROM {staging}) tally", rows.count()
+        rows.limit(0).write.save(format="jdbc", **options)
         try:
-            rows.write.format("jdbc").options(**options).mode("append").save()
-            tally = f"(SELECT COUNT(*) AS staged FROM {staging}) tally"
-            if read_database(self._spark, tally, self._options).first()[0] != rows.count():
-                raise RuntimeError(f"rows for {self._name} were staged twice; nothing changed, run it again")
-            self._execute(*moves)
+            for _ in range(_STAGING_ATTEMPTS):
+                rows.write.save(format="jdbc", mode="append", **options)
+                if read_database(self._spark, tally, self._options).first()[0] == expected:
+                    break
+                self._execute(f"DELETE FROM {staging}")
+            else:
+                raise RuntimeError(f"rows for {self._name} kept arriving twice; the table is unchanged")
+            yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 

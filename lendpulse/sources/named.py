@@ -1,5 +1,6 @@
 """Named sources: jobs ask for `lending` or `call_center`, and the configuration says where those are."""
 
+import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
@@ -44,7 +45,7 @@ class Source(ABC):
     spark: SparkSession
     name: str
     location: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     @abstractmethod
@@ -145,13 +146,17 @@ class Sources:
 
     @classmethod
     def configured(cls, spark: SparkSession, settings: Mapping[str, Mapping[str, Any]]) -> "Sources":
-        """Sources from settings by name: `url` or `folder` (and `format`), `options` and `relations`."""
+        """Sources from settings by name: `url` or `folder` (and `format`), `options` and `relations`.
+
+        An option may name an environment variable as `$NAME`, which keeps passwords out of the settings.
+        """
         sources = []
         for name, entry in settings.items():
             if ("url" in entry) == ("folder" in entry):
                 raise ValueError(f"source {name!r} needs either a url or a folder")
             layouts = {relation: Layout(**layout) for relation, layout in entry.get("relations", {}).items()}
-            common = (entry.get("options", {}), layouts)
+            options = {key: os.path.expandvars(str(value)) for key, value in entry.get("options", {}).items()}
+            common = (options, layouts)
             if "url" in entry:
                 sources.append(DatabaseSource(spark, name, entry["url"], *common))
             else:

@@ -4,8 +4,10 @@ Every job that depends on a code list takes a `terms` argument, so a lender with
 `dataclasses.replace(STANDARD, ...)` and changes nothing else. Codes are compared as exact text.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +52,15 @@ class Vocabulary:
     # Short code and name of the stores on the dashboard. The leading space is part of the first name.
     stores: tuple[tuple[str, str], ...] = (("st01", " ST01-LeadBuy-ELW"), ("st02", "ST02-Organic-ELW"))
 
+    @classmethod
+    def configured(cls, settings: Mapping[str, Any]) -> "Vocabulary":
+        """The standard codes, overridden by settings read from JSON, in which lists stand for tuples."""
+
+        def frozen(value: Any) -> Any:
+            return tuple(map(frozen, value)) if isinstance(value, list) else value
+
+        return cls(**{name: frozen(value) for name, value in settings.items()})
+
     def is_loan_call(self) -> Column:
         """The call belongs to a campaign that sells loans."""
         return F.col("campaign").isin(*self.loan_campaigns)
