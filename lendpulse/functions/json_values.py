@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, past which Spark pushes no filter.
+
+    From a plain projection, it would copy their expressions into every filter that uses them.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(values)))
+
+
 def with_parsed(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add the column `name`: the JSON in column `text` as `schema`, or null unless all of it is valid.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as the
     first of two array elements, and is accepted only if the parser gets through to the second.
-
-    The parse sits in a generator because filters cannot be pushed through one. In a plain projection,
-    each filter on a parsed member would parse the text again.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    parsed = rows.withColumn(name, F.explode_outer(F.array(pair)))
     complete = (F.size(name) == 2) & F.get(name, 1).cast("string").isNull()
-    return parsed.withColumn(name, F.when(complete, F.get(name, 0)))
+    return computed_once(rows, **{name: pair}).withColumn(name, F.when(complete, F.get(name, 0)))
 
 
 def holds_only_objects(parsed_array: Column) -> Column:
@@ -67,4 +71,4 @@ def is_absent(member: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """Text as a double if it spells a decimal number. A bare cast would also take `NaN` or `12d`."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(r"\A[-+.0-9eE]+\z"), text.try_cast("double"))

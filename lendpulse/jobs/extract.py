@@ -25,6 +25,9 @@ def land(source: Source, relation: str, output: str, grain: str = "month") -> No
     if relation in EVENT_TIME:
         partition = f"{EVENT_TIME[relation]}_{grain}"
         rows = rows.withColumn(partition, GRAINS[grain](EVENT_TIME[relation]))
+        if grain == "day":
+            # Without a shuffle, every task could write a small file for every day.
+            rows = rows.hint("rebalance", partition)
     with source.blamed_for(f"{relation} could not be copied"):
         Table(source.spark, f"{output}/{relation}", partition).overwrite(rows)
 

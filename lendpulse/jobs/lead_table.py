@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendpulse.functions.times import trailing_days
 from lendpulse.operators.rows import latest, stack, within
 from lendpulse.plans.payloads import decode_lead_records, positional_batches
-from lendpulse.session import scratch_folder
+from lendpulse.session import cached, scratch_folder
 from lendpulse.sources.named import FolderSource, Sources, load
 from lendpulse.sources.schemas import CALL_CENTER
 from lendpulse.sources.tables import Table
@@ -43,12 +43,9 @@ def append_recent_applications(
 def append_batches(sources: Sources, source: str, table: str, replies: DataFrame, refused: Table) -> None:
     """Append every reply whose rows all fit by position, and list the other replies in `refused`."""
     target = sources[source].table(table)
-    batches = positional_batches(replies).persist()
-    try:
+    with cached(positional_batches(replies)) as batches:
         refused.overwrite(batches.where(F.col("reason").isNotNull()).select("reply_id", "reason"))
         target.append(batches.where(F.col("reason").isNull()).select(F.inline("rows")))
-    finally:
-        batches.unpersist()
 
 
 def save_records(sources: Sources, source: str, table: str, records: DataFrame, quarantine: Table) -> None:
@@ -58,16 +55,14 @@ def save_records(sources: Sources, source: str, table: str, records: DataFrame,
     """
     target = sources[source].table(table)
     stored = target.read()
-    decoded = decode_lead_records(records.select("record_id", "saved_at", "payload").distinct()).persist()
-    try:
-        invalid = decoded.where(F.col("reason").isNotNull()).select("record_id", "saved_at", "payload", "reason")
+    delivered = records.select("record_id", "saved_at", "payload").distinct()
+    with cached(decode_lead_records(delivered)) as decoded:
+        invalid = decoded.where(F.col("reason").isNotNull()).select(*delivered.columns, "reason")
         quarantine.merge(invalid, lambda earlier, new: stack([earlier, new]).distinct())
         valid = decoded.where(F.col("reason").isNull()).drop("payload", "reason")
         if "record_id" in stored.columns:
             valid = valid.join(stored.select("record_id").dropna(), "record_id", "left_anti")
         target.append(_kept_by(stored, valid))
-    finally:
-        decoded.unpersist()
 
 
 def upsert_records(sources: Sources, source: str, table: str, records: DataFrame) -> None:

@@ -10,7 +10,7 @@ from lendpulse.functions.numbers import sum_or_zero
 from lendpulse.functions.text import is_blank
 from lendpulse.operators.joins import lookup
 from lendpulse.operators.rows import stack
-from lendpulse.session import scratch_folder
+from lendpulse.session import materialized, scratch_folder
 from lendpulse.sources.named import Sources
 from lendpulse.sources.schemas import EVENT_TIME, KPI_RELATIONS, schema_of
 from lendpulse.sources.tables import Table
@@ -25,47 +25,63 @@ _PARENTS = {
     "payments": ("loans", "loan_id"),
 }
 
+# Up to this many unknown ids, some tens of megabytes in memory, are sent to every executor.
+_BROADCAST_KEYS = 1_000_000
 
-def failing_rows(tables: Mapping[str, DataFrame], relation: str) -> dict[str, DataFrame]:
-    """For each rule that applies to a relation, the rows that break it, as JSON in the column `row`.
 
-    `failed_rows` is the number of source rows that one stands for: a row's surplus copies are listed once.
-    """
-    rows = tables[relation].select(*schema_of(relation).names)
+def _rules(relation: str) -> dict[str, Column]:
+    """The rules of a relation, each as the number of failures among the `copies` of one distinct row."""
+    copies, rules = F.col("copies"), {}
+    if relation in EVENT_TIME:
+        rules["missing_time"] = F.when(F.col(EVENT_TIME[relation]).isNull(), copies)
+    if relation in _MAY_REPEAT:
+        rules["repeated_row"] = copies - 1
+    if relation in _PARENTS:
+        rules["unknown_parent"] = F.when(F.col("is_orphan"), copies)
+    if "status" in schema_of(relation).names:
+        rules["blank_status"] = F.when(is_blank("status"), copies)
+    return rules
 
-    def listed(failing: DataFrame, count: Column) -> DataFrame:
-        return failing.select(F.to_json(F.struct(*rows.columns), LOSSLESS).alias("row"), count.alias("failed_rows"))
 
-    once, failures = F.lit(1).cast("bigint"), {}
-    if relation in EVENT_TIME:
-        failures["missing_time"] = listed(rows.where(F.col(EVENT_TIME[relation]).isNull()), once)
+def _mark_orphans(rows: DataFrame, source_rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Add `is_orphan`. Unknown keys are found from the key column alone, and are normally few."""
+    unknown = source_rows.select(key).distinct().join(parents, key, "left_anti")
+    unknown = materialized(unknown).withColumn("is_orphan", F.lit(True))
+    if unknown.count() <= _BROADCAST_KEYS:
+        marked = rows.join(F.broadcast(unknown), key, "left")
+    else:
+        marked = lookup(materialized(rows), unknown, [key])
+    return marked.withColumn("is_orphan", F.col("is_orphan") | F.col(key).isNull())
+
+
+def failing_rows(tables: Mapping[str, DataFrame], relation: str) -> DataFrame:
+    """`(relation, rule, failed_rows, row)` for each distinct row and rule that it breaks, the row as JSON."""
+    columns = schema_of(relation).names
     if relation in _MAY_REPEAT:
-        repeated = rows.groupBy(*rows.columns).count().where(F.col("count") > 1)
-        failures["repeated_row"] = listed(repeated, F.col("count") - 1)
+        rows = tables[relation].groupBy(*columns).agg(F.count("*").alias("copies"))
+    else:
+        rows = tables[relation].select(*columns, F.lit(1).cast("bigint").alias("copies"))
     if relation in _PARENTS:
         parent, key = _PARENTS[relation]
-        failures["unknown_parent"] = listed(lookup(rows, tables[parent].select(key), [key], "left_anti"), once)
-    if "status" in rows.columns:
-        failures["blank_status"] = listed(rows.where(is_blank("status")), once)
-    return failures
+        rows = _mark_orphans(rows, tables[relation], tables[parent], key)
+    verdicts = [failures.alias(rule) for rule, failures in _rules(relation).items()]
+    row = F.to_json(F.struct(*columns), LOSSLESS)
+    return (
+        rows.unpivot(columns, verdicts, "rule", "failed_rows")
+        .where(F.col("failed_rows") > 0)
+        .select(F.lit(relation).alias("relation"), "rule", "failed_rows", row.alias("row"))
+    )
 
 
 def check_sources(sources: Sources, quarantine: Table) -> DataFrame:
-    """Replace the quarantine with all failing rows, and return the failures per relation and rule."""
+    """Replace the quarantine with all `failing_rows`, and return the failures per relation and rule."""
     tables = {name: sources[source].read(name) for source, names in KPI_RELATIONS.items() for name in names}
-    failures = {relation: failing_rows(tables, relation) for relation in tables}
-    quarantine.overwrite(
-        stack(
-            rows.select(F.lit(relation).alias("relation"), F.lit(rule).alias("rule"), "*")
-            for relation, rules in failures.items()
-            for rule, rows in rules.items()
-        )
-    )
+    quarantine.overwrite(stack(failing_rows(tables, relation) for relation in tables))
     sizes = (
-        tables[relation]
-        .agg(F.count("*").alias("total_rows"))
-        .select(F.lit(relation).alias("relation"), F.explode(F.lit([*rules])).alias("rule"), "total_rows")
-        for relation, rules in failures.items()
+        rows.agg(F.lit(relation).alias("relation"), F.count("*").alias("total_rows")).withColumn(
+            "rule", F.explode(F.lit([*_rules(relation)]))
+        )
+        for relation, rows in tables.items()
     )
     return (
         stack([quarantine.read(), *sizes])

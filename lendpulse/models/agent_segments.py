@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.plans.agents import logged_intervals, productivity, time_totals
-from lendpulse.session import checkpointed
+from lendpulse.session import materialized
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
@@ -28,7 +28,7 @@ def segment_agents(measures: DataFrame, segments: int = 4, starts: int = 4) -> D
     Both measures are scaled to unit variance. K-means can settle on a poor split, so the tightest of several
     starts is kept.
     """
-    measures = checkpointed(measures)
+    measures = materialized(measures)
     if measures.isEmpty():
         return measures.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=["productivity", "mean_talk_seconds"], outputCol="point").transform(measures)

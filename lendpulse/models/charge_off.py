@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.operators.rows import stack
 from lendpulse.plans.history import status_transitions
-from lendpulse.session import checkpointed
+from lendpulse.session import materialized
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
@@ -23,7 +23,7 @@ def charge_off_probability(
     lies in counting the transitions. With up to `direct_limit` statuses their equations are then solved
     directly; with more, as free-text statuses would give, Spark iterates them until they settle.
     """
-    moves = checkpointed(status_transitions(loan_history))
+    moves = materialized(status_transitions(loan_history))
     statuses = moves.select(F.col("to_status").alias("status")).distinct()
     leaving = moves.groupBy("from_status").agg(F.sum("moves").alias("transitions"))
     steps = (
@@ -59,7 +59,7 @@ def _solve_directly(steps: DataFrame, target: str) -> DataFrame:
 
 def _solve_by_iteration(steps: DataFrame, target: str) -> DataFrame:
     """Allow one more step per pass. The chances only rise, so their sum tells when they have settled."""
-    steps = checkpointed(steps)
+    steps = materialized(steps)
     certain = steps.sparkSession.range(1).select(F.lit(target).alias("status"), F.lit(1.0).alias("probability"))
     known, previous_sum, current_sum = certain, 0.0, 1.0
     while current_sum - previous_sum > _SETTLED_BELOW * current_sum:
@@ -68,7 +68,7 @@ def _solve_by_iteration(steps: DataFrame, target: str) -> DataFrame:
             .groupBy(F.col("from_status").alias("status"))
             .agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))
         )
-        known = checkpointed(stack([stepped, certain]))
+        known = materialized(stack([stepped, certain]))
         previous_sum, current_sum = current_sum, known.agg(F.sum("probability")).first()[0]
     return known
 

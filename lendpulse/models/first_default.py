@@ -10,7 +10,7 @@ from lendpulse.functions.times import trailing_days, wall_clock
 from lendpulse.models import risk
 from lendpulse.operators.joins import lookup
 from lendpulse.plans.defaults import first_debits
-from lendpulse.session import checkpointed, scratch_folder
+from lendpulse.session import materialized, scratch_folder
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
@@ -54,7 +54,7 @@ def backtest(
 ) -> DataFrame:
     """Train and save a model on the loans first debited before the period, and score those debited in it."""
     period = trailing_days(as_of, days)
-    cases = checkpointed(application_features(loans, borrowers).join(first_debits(payments, terms), "loan_id"))
+    cases = materialized(application_features(loans, borrowers).join(first_debits(payments, terms), "loan_id"))
     earlier = cases.where(F.col("first_debit_at") < wall_clock(period.start))
     model = risk.train(earlier, "defaulted", _NUMBERS, _CATEGORIES, model_path)
     scored = risk.score(model, cases.where(period.contains("first_debit_at")))

@@ -8,53 +8,64 @@ from pyspark.sql import functions as F
 
 from lendpulse.functions.times import day_of, seconds_between, trailing_days
 from lendpulse.models import risk
-from lendpulse.operators.timeline import Timeline, greatest, total
+from lendpulse.operators.timeline import Timeline, along_timeline, greatest, total
 from lendpulse.plans.payments import debits
-from lendpulse.session import checkpointed, scratch_folder
+from lendpulse.session import materialized, scratch_folder
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
-_NUMBERS = ("return_odds", "experience", "last_returned", "last_cleared", "since_return", "since_clearing", "size")
 _CATEGORIES = ("pay_method",)
 _TYPICAL_DEBIT = 75
+# A loan without a past is treated as if it had this many returned and cleared debits.
+_PRIOR_RETURNS, _PRIOR_CLEARINGS = 0.5, 2
+# No ordinary loan has more debits than this, and a suspense account should not stand out by its length.
+_LONG_HISTORY = 50
 
 
-def debit_features(payments: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
-    """The predictors of every distinct debit, and `returned`, which is null until the bank has decided.
+def _with_past(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the struct `past`, which sums up the loan's settled debits at strictly earlier times.
 
-    They describe the loan's settled debits at strictly earlier times. A fee drawn at the same instant as an
-    installment would give its outcome away, so all debits of an instant see what the first of them saw.
+    A fee drawn at the same instant as an installment would give its outcome away, so all debits of an
+    instant get the past that the first of them had.
     """
-    outcome = F.when(terms.is_settled(), terms.is_returned()).alias("returned")
-    rows = debits(payments).select("payment_id", "loan_id", "effective_at", "amount", "pay_method", outcome)
     at, returned = F.col("effective_at"), F.col("returned")
-    past = {
+    measures = {
         "returns": total(returned.cast("int")),
         "clearings": total((~returned).cast("int")),
         "returned_at": greatest(F.when(returned, at)),
         "cleared_at": greatest(F.when(~returned, at)),
     }
-    timeline = Timeline(rows, ["loan_id"], ["effective_at", "payment_id"])
-    running = timeline.before(rows.distinct(), preceding_at=greatest(at), **past)
-    opening_view = F.when(~at.eqNullSafe(F.col("preceding_at")), F.struct("effective_at", *past))
-    seen = timeline.before(running, view=greatest(opening_view)).withColumn("view", F.coalesce(opening_view, "view"))
+    running = timeline.before(rows.distinct(), preceding_at=greatest(at), **measures)
+    own_if_first = F.when(~at.eqNullSafe(F.col("preceding_at")), F.struct("effective_at", *measures))
+    shared = timeline.before(running, past=greatest(own_if_first))
+    return shared.select(*rows.columns, F.coalesce(own_if_first, "past").alias("past"))
+
+
+def _numbers() -> dict[str, Column]:
+    past = F.col("past")
+    last_settled_at = F.greatest(past.returned_at, past.cleared_at)
 
     def log_days_since(time: Column) -> Column:
-        return F.log1p(seconds_between(time, at) / 86_400)
-
-    view = seen.view
-    last_settled_at = F.greatest(view.returned_at, view.cleared_at)
-    numbers = (
-        F.log((view.returns + 0.5) / (view.clearings + 2) * 4),
-        F.log1p(F.least(view.returns + view.clearings, F.lit(50))),
-        view.returned_at == last_settled_at,
-        view.cleared_at == last_settled_at,
-        log_days_since(view.returned_at),
-        log_days_since(view.cleared_at),
-        F.log(F.col("amount") / _TYPICAL_DEBIT),
-    )
-    filled = (F.zeroifnull(number.cast("double")).alias(name) for name, number in zip(_NUMBERS, numbers, strict=True))
-    return seen.select(*rows.columns, *filled)
+        return F.log1p(seconds_between(time, F.col("effective_at")) / 86_400)
+
+    return {
+        "return_odds": F.log1p(past.returns / _PRIOR_RETURNS) - F.log1p(past.clearings / _PRIOR_CLEARINGS),
+        "experience": F.log1p(F.least(past.returns + past.clearings, F.lit(_LONG_HISTORY))),
+        "last_returned": past.returned_at == last_settled_at,
+        "last_cleared": past.cleared_at == last_settled_at,
+        "since_return": log_days_since(past.returned_at),
+        "since_clearing": log_days_since(past.cleared_at),
+        "relative_amount": F.log(F.col("amount") / _TYPICAL_DEBIT),
+    }
+
+
+def debit_features(payments: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
+    """The predictors of every distinct debit, and `returned`, which is null until the bank has decided."""
+    outcome = F.when(terms.is_settled(), terms.is_returned()).alias("returned")
+    rows = debits(payments).select("payment_id", "loan_id", "effective_at", "amount", "pay_method", outcome)
+    seen = along_timeline(rows, ["loan_id"], ["effective_at", "payment_id"], _with_past)
+    numbers = {name: F.zeroifnull(number.cast("double")) for name, number in _numbers().items()}
+    return seen.withColumns(numbers).drop("past")
 
 
 def backtest(
@@ -63,8 +74,8 @@ def backtest(
     """Train and save a model on the settled debits before the last `days`, and score those since."""
     first_day = trailing_days(as_of, days).start.date()
     day = day_of("effective_at")
-    cases = checkpointed(debit_features(payments.where(terms.is_settled() & (day <= as_of)), terms))
-    model = risk.train(cases.where(day < first_day), "returned", _NUMBERS, _CATEGORIES, model_path)
+    cases = materialized(debit_features(payments.where(terms.is_settled() & (day <= as_of)), terms))
+    model = risk.train(cases.where(day < first_day), "returned", [*_numbers()], _CATEGORIES, model_path)
     return risk.score(model, cases.where(day >= first_day)).select("payment_id", "returned", "probability")
 
 

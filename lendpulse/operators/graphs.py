@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.operators.joins import lookup
 from lendpulse.operators.rows import stack
-from lendpulse.session import checkpointed
+from lendpulse.session import materialized
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
         stretches = stack([*finished, climbing]).select(
             F.col("node").alias("parent"), F.struct("root", "parent", "depth", "weight").alias("above")
         )
-        paths = checkpointed(
+        paths = materialized(
             lookup(climbing, stretches, ["parent"]).select(
                 "node",
                 F.coalesce("above.root", "root").alias("root"),
@@ -64,12 +64,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     levels = []
     for seed in count():
-        seen = checkpointed(_local_leaders(links, seed))
+        seen = materialized(_local_leaders(links, seed))
         chosen = seen.groupBy("node").agg(F.min("leader").alias("component"))
         levels.append(chosen)
         # A node has at most one row per task here, so no key of this join is hot.
         ties = seen.join(chosen, "node").where(F.col("leader") != F.col("component"))
-        links = checkpointed(ties.select(F.col("leader").alias("a"), F.col("component").alias("b")).distinct())
+        links = materialized(ties.select(F.col("leader").alias("a"), F.col("component").alias("b")).distinct())
         if links.isEmpty():
             break
 
@@ -77,7 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for level in reversed(levels):
         merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
         traced = lookup(level, merged, ["component"])
-        components = checkpointed(traced.select("node", F.coalesce("merged_into", "component").alias("component")))
+        components = materialized(traced.select("node", F.coalesce("merged_into", "component").alias("component")))
     return components
 
 

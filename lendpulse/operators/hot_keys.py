@@ -27,24 +27,24 @@ class HotKeys:
     cuts: Column
     cut_count: int
 
-    def __bool__(self) -> bool:
-        return self.cut_count > 0
-
     def contains_row(self) -> Column:
         """Whether a row has a hot key. Never null."""
         return self.position["fingerprint"].isin(*self.fingerprints)
 
-    def slice_of_row(self) -> Column:
-        """A number that never falls along a key's order, and that is constant for a key that is not hot."""
-
-        def bisect(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= self.position, passed + step).otherwise(passed)
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts up to each row's position, found by bisection.
 
-        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        return F.when(self.contains_row(), F.aggregate(F.lit(steps), F.lit(0), bisect)).otherwise(0)
+        Each step is a projection of its own, since a higher-order function would be interpreted.
+        """
+        passed = F.col(name)
+        rows = rows.withColumns({name: F.lit(0), "_position": self.position})
+        for step in (1 << bit for bit in reversed(range(self.cut_count.bit_length()))):
+            reached = F.get(self.cuts, passed + (step - 1)) <= F.col("_position")
+            rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
+        return rows.drop("_position")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """Sample `rows` for hot keys, and for cuts that divide each along `order` into slices of equal size.
 
     This runs at once and scans the key and order columns twice. The sample's size follows the number of
@@ -63,5 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     ordered = sample.agg(F.sort_array(F.collect_list("position")).alias("ordered"))
     found = ordered.select(F.filter("ordered", ends_full_slice).alias("cuts"))
     fingerprints, text = found.select("cuts.fingerprint", F.to_json("cuts", LOSSLESS)).first()
+    if not fingerprints:
+        return None
     cuts = F.from_json(F.lit(text), found.schema["cuts"].dataType, LOSSLESS)
     return HotKeys(sorted(set(fingerprints)), position, cuts, len(fingerprints))

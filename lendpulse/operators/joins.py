@@ -1,13 +1,13 @@
 """Joins that stay balanced under a hot key, and that never pair up all rows of a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendpulse.operators.hot_keys import find_hot_keys
 from lendpulse.operators.rows import stack
-from lendpulse.operators.timeline import Timeline, greatest, least
+from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     keys = list(keys)
     hot = find_hot_keys(rows, keys)
-    if not hot:
+    if hot is None:
         return rows.join(table, keys, how)
     is_hot = hot.contains_row()
     hot_entries = F.broadcast(table.dropna(subset=keys).where(is_hot))
@@ -36,8 +36,11 @@ def last_before(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     That row is the struct column `match`, null if there is none. Among right rows of the same time the
     greatest wins, comparing their other columns from left to right.
     """
-    events, timeline = _interleave(left, right, key, left_time, right_time)
-    return _left_rows(timeline.before(events, match=greatest(F.col("right"))), key, left_time)
+
+    def look_back(events: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.before(events, match=greatest(F.col("right")))
+
+    return _match_in_time(left, right, key, left_time, right_time, look_back)
 
 
 def first_from(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:
@@ -46,34 +49,35 @@ def first_from(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
     That row is the struct column `match`, null if there is none. Among right rows of the same time the
     least wins, comparing their other columns from left to right.
     """
-    events, timeline = _interleave(left, right, key, left_time, right_time)
-    return _left_rows(timeline.after(events, match=least(F.col("right"))), key, left_time)
+
+    def look_ahead(events: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.after(events, match=least(F.col("right")))
+
+    return _match_in_time(left, right, key, left_time, right_time, look_ahead)
 
 
-def _interleave(
-    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str
-) -> tuple[DataFrame, Timeline]:
-    """Put both sides on one timeline, a left row ahead of the right rows of the same time.
+def _match_in_time(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    look: Callable[[DataFrame, Timeline], DataFrame],
+) -> DataFrame:
+    """Put both sides on one timeline, a left row ahead of the right rows of the same time, and `look`.
 
     `tie` orders the rows of one instant, so that even a key with all its rows at one time can be cut.
     """
-    left_rest = [name for name in left.columns if name not in (key, left_time)]
-    right_rest = [name for name in right.columns if name not in (key, right_time)]
-    asking = left.select(
-        key, F.col(left_time).alias("at"), F.lit(0).alias("side"), F.struct(left_time, *left_rest).alias("left")
-    )
-    offered = right.dropna(subset=[key, right_time]).select(
-        key,
-        F.col(right_time).alias("at"),
-        F.lit(1).alias("side"),
-        F.struct(right_time, *right_rest).alias("right"),
-    )
-    events = stack([asking, offered])
-    tie = F.xxhash64("left", "right")
-    timeline = Timeline(events.withColumn("tie", tie), [key], ["at", "side", "tie"])
-    return events.distinct().withColumn("tie", tie), timeline
-
-
-def _left_rows(events: DataFrame, key: str, left_time: str) -> DataFrame:
-    answered = events.where(F.col("side") == 0).select(key, "left.*", "match")
-    return answered.withColumn("match", F.when(F.col(left_time).isNotNull(), F.col("match")))
+
+    def as_events(rows: DataFrame, time: str, side: str) -> DataFrame:
+        row = F.struct(time, *(name for name in rows.columns if name not in (key, time)))
+        columns = {"at": F.col(time), "is_right": F.lit(side == "right"), "tie": F.xxhash64(row), side: row}
+        return rows.select(key, *(column.alias(name) for name, column in columns.items()))
+
+    def answer(events: DataFrame, timeline: Timeline) -> DataFrame:
+        match = F.when(F.col("at").isNotNull(), F.col("match")).alias("match")
+        return look(events.distinct(), timeline).where(~F.col("is_right")).select(key, "left.*", match)
+
+    offers = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
+    both = stack([as_events(left, left_time, "left"), as_events(offers, right_time, "right")])
+    return along_timeline(both, [key], ["at", "is_right", "tie"], answer)

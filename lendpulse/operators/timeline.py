@@ -1,8 +1,8 @@
 """Running aggregates along each key's history, for keys of any size.
 
 A window partitioned by key sorts all of a key's rows in one task, and a suspense account or a number stuck
-in a dialer can be a third of its table. A `Timeline` cuts such keys into slices, runs the window inside each
-slice, and hands every slice the aggregate of the slices before it. Other keys take the plain window.
+in a dialer can be a third of its table. Here such a key is cut into slices. The window runs inside each
+slice, and every slice is handed the aggregate of the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendpulse.operators.hot_keys import find_hot_keys
+from lendpulse.operators.hot_keys import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
 
@@ -48,18 +48,17 @@ def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+@dataclass(frozen=True)
 class Timeline:
-    """The order of rows within their key, with hot keys cut as the rows of `like` suggest.
+    """The order of rows within their key; see `along_timeline`.
 
-    `like` is only sampled, so pass the scan rather than an aggregate of it. The rows given to `before` and
-    `after` must be unique in keys and order. They come back with a helper column that lets a second call
-    reuse the first one's shuffle; select the wanted columns at the end.
+    The rows given to `before` and `after` must be unique in keys and order. They may come back with a helper
+    column that lets a second call reuse the first one's shuffle, so select the wanted columns at the end.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._hot = find_hot_keys(like, keys, order)
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot: HotKeys | None = None
 
     def before(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add each measure, taken over the earlier rows of the same key."""
@@ -72,30 +71,43 @@ class Timeline:
     def _accumulate(
         self, rows: DataFrame, measures: Mapping[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:
-        order = [direction(name) for name in self._order]
-        if not self._hot:
-            whole_key = _preceding(self._keys, order)
+        order = [direction(name) for name in self.order]
+        if self.hot is None:
+            whole_key = _preceding(self.keys, order)
             return rows.withColumns({name: m.over(whole_key, F.lit(None)) for name, m in measures.items()})
 
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._hot.slice_of_row())
-        slice_keys = [*self._keys, _SLICE]
-        earlier_slices = _preceding(self._keys, [direction(_SLICE)])
+            rows = self.hot.with_slice(rows, _SLICE)
+        slice_keys = [_SLICE, *self.keys]
+        own_slice, earlier_slices = _preceding(slice_keys, order), _preceding(self.keys, [direction(_SLICE)])
+        per_slice = (m.aggregate(m.value).alias(name) for name, m in measures.items())
+        so_far = (m.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, m in measures.items())
         # At most two rows per cut, so the broadcast is bounded whatever the table's size.
         carried = (
-            rows.where(self._hot.contains_row())
-            .groupBy(*slice_keys)
-            .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-            .select(
-                F.struct(*slice_keys).alias("_carried_to"),
-                F.struct(
-                    *(m.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, m in measures.items())
-                ).alias("_carried"),
-            )
+            rows.groupBy(*slice_keys)
+            .agg(*per_slice)
+            .select(F.struct(*slice_keys).alias("_carried_to"), F.struct(*so_far).alias("_carried"))
         )
-        own_slice = _preceding(slice_keys, order)
         return (
             rows.join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_carried_to"), "left")
             .withColumns({name: m.over(own_slice, F.col("_carried")[name]) for name, m in measures.items()})
             .drop(*carried.columns)
         )
+
+
+def along_timeline(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    job: Callable[[DataFrame, Timeline], DataFrame],
+) -> DataFrame:
+    """The result of `job(rows, timeline)`, for a job that treats every key apart from the others.
+
+    The job is planned twice. Ordinary keys are shuffled once, by key, after which all its aggregates and
+    windows run in place. Hot keys are left spread out, and get a timeline that works in slices.
+    """
+    hot = find_hot_keys(rows, keys, order)
+    if hot is None:
+        return job(rows.repartition(*keys), Timeline(keys, order))
+    ordinary = job(rows.where(~hot.contains_row()).repartition(*keys), Timeline(keys, order))
+    return ordinary.unionByName(job(rows.where(hot.contains_row()), Timeline(keys, order, hot)))

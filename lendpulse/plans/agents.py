@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.functions.json_values import decimal_number, with_parsed
+from lendpulse.functions.json_values import computed_once, decimal_number, with_parsed
 from lendpulse.functions.numbers import capped, percent, sum_or_zero
 from lendpulse.functions.times import EPOCH, day_of, seconds_between, trailing_days, wall_clock
 from lendpulse.operators.rows import stack, within
@@ -21,8 +21,13 @@ def agent_counters(agent_stats: DataFrame, terms: Vocabulary = STANDARD) -> Data
     Quoted numbers are read by value; members nested deeper are not the agent's own and are ignored.
     """
     cap = terms.interval_seconds
-    parsed = with_parsed(agent_stats, "obj", "struct<logged:string,occupation:string>", "counters")
-    numbers = parsed.withColumns({name: decimal_number(parsed.counters[name]) for name in ("logged", "occupation")})
+    readings = agent_stats.select("agent", "stat_at", "obj")
+    parsed = with_parsed(readings, "obj", "struct<logged:string,occupation:string>", "counters")
+    numbers = computed_once(
+        parsed,
+        logged=decimal_number(F.col("counters.logged")),
+        occupation=decimal_number(F.col("counters.occupation")),
+    )
     logged, occupation = F.col("logged"), F.col("occupation")
     state = (
         F.when(F.col("counters").isNull(), "unreadable")

@@ -18,6 +18,7 @@ from lendpulse.plans.calls import dialed_loan_number
 from lendpulse.plans.figures import Figures, hit_percent
 from lendpulse.plans.history import latest_entries
 from lendpulse.plans.payments import debits
+from lendpulse.session import materialized
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import HORIZONS, REPORTING_DATE, STANDARD, Vocabulary
 
@@ -160,7 +161,7 @@ def collection_call_outcomes(
         & F.col("call_at").isNotNull()
     ).select("call_at", "call_id", F.col("peer_account").alias("agent"), dialed_loan_number())
     numbered = loans.groupBy("loan_number").agg(F.min("loan_id").alias("loan_id"))
-    about_loans = lookup(answered, numbered, ["loan_number"], "inner").drop("loan_number")
+    about_loans = materialized(lookup(answered, numbered, ["loan_number"], "inner").drop("loan_number"))
     cleared = debits(payments).where(terms.is_cleared()).select("payment_id", "loan_id", "effective_at", "amount")
     credited = (
         last_before(cleared, about_loans, "loan_id", "effective_at", "call_at")

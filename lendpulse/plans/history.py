@@ -14,7 +14,7 @@ from lendpulse.functions.numbers import money_total, sum_or_zero
 from lendpulse.functions.times import day_of, full_months, month_of
 from lendpulse.operators import calendars
 from lendpulse.operators.rows import latest
-from lendpulse.operators.timeline import Timeline, greatest, least, total
+from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
@@ -62,26 +62,31 @@ def portfolio_balance_daily(
 
 def loan_status_periods(loan_history: DataFrame) -> DataFrame:
     """Each loan's stretches of unchanged status, valid from their first entry until the next stretch."""
-    entries = latest_entries(loan_history, "status", "outstanding_total", per=["effective_at"])
-    timeline = Timeline(dated_entries(loan_history), ["loan_id"], ["effective_at"])
-    entries = timeline.before(
-        entries, previous=greatest(F.struct("effective_at", "status")), entries_before=total(F.lit(1))
-    )
-    opens = F.col("previous").isNull() | ~F.col("status").eqNullSafe(F.col("previous.status"))
-    entries = timeline.after(
-        entries,
-        next_opening=least(F.when(opens, F.struct("effective_at", "entries_before"))),
-        entries_after=total(F.lit(1)),
-    )
-    until_next_opening = F.col("next_opening.entries_before") - F.col("entries_before")
-    return entries.where(opens).select(
-        "loan_id",
-        "status",
-        F.col("effective_at").alias("valid_from"),
-        F.col("next_opening.effective_at").alias("valid_to"),
-        F.coalesce(until_next_opening, F.col("entries_after") + 1).alias("entries"),
-        F.col("outstanding_total").alias("opening_total"),
-    )
+
+    def condense(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        entries = timeline.before(
+            latest(rows, ["loan_id", "effective_at"], ["entry_id"]),
+            previous=greatest(F.struct("effective_at", "status")),
+            entries_before=total(F.lit(1)),
+        )
+        opens = F.col("previous").isNull() | ~F.col("status").eqNullSafe(F.col("previous.status"))
+        entries = timeline.after(
+            entries,
+            next_opening=least(F.when(opens, F.struct("effective_at", "entries_before"))),
+            entries_after=total(F.lit(1)),
+        )
+        until_next_opening = F.col("next_opening.entries_before") - F.col("entries_before")
+        return entries.where(opens).select(
+            "loan_id",
+            "status",
+            F.col("effective_at").alias("valid_from"),
+            F.col("next_opening.effective_at").alias("valid_to"),
+            F.coalesce(until_next_opening, F.col("entries_after") + 1).alias("entries"),
+            F.col("outstanding_total").alias("opening_total"),
+        )
+
+    posted = dated_entries(loan_history).select("loan_id", *ENTRY_ORDER, "status", "outstanding_total")
+    return along_timeline(posted, ["loan_id"], ["effective_at"], condense)
 
 
 def status_transitions(loan_history: DataFrame) -> DataFrame:
@@ -89,11 +94,14 @@ def status_transitions(loan_history: DataFrame) -> DataFrame:
 
     Corrections count as moves here. A loan's first status is a move from null.
     """
+
+    def pair_up(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        chained = timeline.before(rows.distinct(), previous=greatest(F.struct(*ENTRY_ORDER, "status")))
+        return chained.select("previous.status", "status").toDF("from_status", "to_status")
+
     entries = dated_entries(loan_history).dropna(subset=["status"]).select("loan_id", *ENTRY_ORDER, "status")
-    timeline = Timeline(entries, ["loan_id"], ENTRY_ORDER)
     return (
-        timeline.before(entries.distinct(), previous=greatest(F.struct(*ENTRY_ORDER, "status")))
-        .select(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
+        along_timeline(entries, ["loan_id"], ENTRY_ORDER, pair_up)
         .where(~F.col("from_status").eqNullSafe(F.col("to_status")))
         .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("moves"))

@@ -72,7 +72,8 @@ def lead_funnel(leads: DataFrame, calls: DataFrame, loans: DataFrame, terms: Voc
         F.max("call_at").alias("last_called_at"),
         F.max(F.when(terms.is_answered() & terms.is_agent_call(), F.col("call_at"))).alias("last_reached_at"),
     )
-    booked = loans.groupBy("loan_number").agg(F.min_by(F.struct("store_name", "originated_at"), "loan_id").alias("loan"))
+    first_loan = F.min_by(F.struct("store_name", "originated_at"), "loan_id")
+    booked = loans.groupBy("loan_number").agg(first_loan.alias("loan"))
     store = F.coalesce(F.trim("loan.store_name"), F.lit(""))
     return (
         received.join(dialed, "loan_number", "left")

@@ -9,7 +9,7 @@ from lendpulse.functions.numbers import money_total, whole_percent
 from lendpulse.functions.times import full_months
 from lendpulse.operators.calendars import per_month
 from lendpulse.operators.joins import last_before
-from lendpulse.operators.timeline import Timeline, greatest, least, total
+from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
 from lendpulse.plans.figures import Figures, hit_percent
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
@@ -65,20 +65,24 @@ def debit_positions(payments: DataFrame, terms: Vocabulary = STANDARD) -> DataFr
     Debits of one instant, such as an installment and its fee, share a place. They are ordered by id only
     so that a loan with countless debits at one instant can still be split across tasks.
     """
-    rows = debits(payments).select("payment_id", "loan_id", "effective_at", terms.is_failed().alias("failed"))
-    timeline = Timeline(rows, ["loan_id"], ["effective_at", "payment_id"])
-    chained = timeline.before(rows.distinct(), preceding_at=greatest(F.col("effective_at")))
-    # The first debit of each place after the first holds the time of the place before; the others null.
-    step_from = F.nullif("preceding_at", "effective_at")
-    steps = step_from.isNotNull().cast("int")
-    return timeline.before(chained, earlier_steps=total(steps), stepped_from=greatest(step_from)).select(
-        "payment_id",
-        "loan_id",
-        "effective_at",
-        (1 + F.col("earlier_steps") + steps).cast("int").alias("position"),
-        F.coalesce(step_from, "stepped_from").alias("previous_debit_at"),
-        "failed",
-    )
+
+    def number(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        chained = timeline.before(rows.distinct(), preceding_at=greatest(F.col("effective_at")))
+        # The debit that opens a later place holds the time of the place before, and every other one null.
+        step_from = F.nullif("preceding_at", "effective_at")
+        steps = step_from.isNotNull().cast("int")
+        return timeline.before(chained, earlier_steps=total(steps), stepped_from=greatest(step_from)).select(
+            "payment_id",
+            "loan_id",
+            "effective_at",
+            (1 + F.col("earlier_steps") + steps).cast("int").alias("position"),
+            F.coalesce(step_from, "stepped_from").alias("previous_debit_at"),
+            "failed",
+        )
+
+    failed = terms.is_failed().alias("failed")
+    drawn = debits(payments).select("payment_id", "loan_id", "effective_at", failed)
+    return along_timeline(drawn, ["loan_id"], ["effective_at", "payment_id"], number)
 
 
 def returned_payment_episodes(payments: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
@@ -86,26 +90,30 @@ def returned_payment_episodes(payments: DataFrame, terms: Vocabulary = STANDARD)
 
     The bad times that look ahead to the same clean time are one episode.
     """
-    settled = debits(payments).where(terms.is_settled())
-    times = (
-        settled.select("payment_id", "loan_id", "effective_at", "amount", terms.is_returned().alias("bad"))
-        .distinct()
-        .groupBy("loan_id", "effective_at")
-        .agg(F.bool_or("bad").alias("bad"), F.sum(F.when(F.col("bad"), F.col("amount"))).alias("amount"))
-    )
-    timeline = Timeline(settled, ["loan_id"], ["effective_at"])
-    return (
-        timeline.after(times, cured_at=least(F.when(~F.col("bad"), F.col("effective_at"))))
-        .where("bad")
-        .groupBy("loan_id", "cured_at")
-        .agg(
-            F.min("effective_at").alias("started_at"),
-            F.max("effective_at").alias("ended_at"),
-            F.count("*").alias("attempts"),
-            money_total("amount").alias("returned_amount"),
+    bad = F.col("bad")
+
+    def find_runs(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        times = (
+            rows.distinct()
+            .groupBy("loan_id", "effective_at")
+            .agg(F.bool_or(bad).alias("bad"), F.sum(F.when(bad, F.col("amount"))).alias("amount"))
         )
-        .select("loan_id", "started_at", "ended_at", "attempts", "returned_amount", "cured_at")
-    )
+        return (
+            timeline.after(times, cured_at=least(F.when(~bad, F.col("effective_at"))))
+            .where(bad)
+            .groupBy("loan_id", "cured_at")
+            .agg(
+                F.min("effective_at").alias("started_at"),
+                F.max("effective_at").alias("ended_at"),
+                F.count("*").alias("attempts"),
+                money_total("amount").alias("returned_amount"),
+            )
+            .select("loan_id", "started_at", "ended_at", "attempts", "returned_amount", "cured_at")
+        )
+
+    settled = debits(payments).where(terms.is_settled()).withColumn("bad", terms.is_returned())
+    outcomes = settled.select("payment_id", "loan_id", "effective_at", "amount", "bad")
+    return along_timeline(outcomes, ["loan_id"], ["effective_at"], find_runs)
 
 
 def payment_balance_lookup(payments: DataFrame, loan_history: DataFrame) -> DataFrame:

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendpulse.operators.joins import lookup
+from lendpulse.session import materialized
 from lendpulse.sources.files import Folder
 from lendpulse.sources.schemas import fit_to_table
 
 Progress = Mapping[str, str | int | None]
 
+# A task writes a file for each partition among its rows. Beyond this many, a shuffle is the lesser cost.
+_FILES_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -87,10 +91,12 @@ class Table:
     ) -> None:
         """Rewrite the partitions that `changes` fall in as `combine(their stored rows, changes)`."""
         current = self._current()
-        stored = self._rows(current) if current.number else changes.limit(0)
-        if current.number and current.partition_by:
-            stored = in_partitions_of(stored, changes, current.partition_by)
-        self._write(current, combine(stored, changes), progress, replacing=True)
+        stored, column = self._rows(current) if current.number else changes.limit(0), current.partition_by
+        touched = partitions_of(changes, column) if column else []
+        combined = combine(in_partitions(stored, column, touched) if column else stored, changes)
+        if len(touched) > _FILES_PER_TASK:
+            combined = combined.hint("rebalance", column)
+        self._write(current, combined, progress, replacing=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
         """Let each of `rows`, which are unique in `keys`, replace all stored rows with its key.
@@ -102,7 +108,7 @@ class Table:
             kept = lookup(stored, incoming.select(*keys), keys, "left_anti")
             return incoming.unionByName(kept, allowMissingColumns=True)
 
-        self.merge(rows, put_in_place, progress)
+        self.merge(materialized(rows), put_in_place, progress)
 
     def clear(self) -> None:
         """Drop every row. The table stays readable, with its columns and types."""
@@ -144,8 +150,7 @@ class Table:
             rows = fit_to_table(rows, StructType.fromJson(base.schema), self._folder.path)
         write, column = f"table_write=w{uuid.uuid4().hex}", base.partition_by
         if column:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(self._folder / f"data/{write}")
+            rows.write.partitionBy(column).parquet(self._folder / f"data/{write}")
             names = self._folder.names_in(f"data/{write}")
             written = [f"{write}/{name}" for name in names if name.startswith(f"{column}=")]
         else:
@@ -162,11 +167,12 @@ class Table:
         self._seen = version
 
 
-def in_partitions_of(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """The stored rows in the partitions that `changes` fall in, as a filter that prunes the scan.
+def partitions_of(rows: DataFrame, column: str) -> list:
+    """The partitions that `rows` fall in: one value for each, so no more than a table's list of folders."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
-    One value per partition is fetched, which is no more than the table's list of folders.
-    """
-    touched = [value for (value,) in changes.select(column).distinct().collect()]
-    wanted = F.col(column).isin([value for value in touched if value is not None])
-    return stored.where((wanted | F.col(column).isNull()) if None in touched else wanted)
+
+def in_partitions(stored: DataFrame, column: str, partitions: Sequence) -> DataFrame:
+    """The stored rows of the given partitions, as a filter that prunes the scan."""
+    wanted = F.col(column).isin([value for value in partitions if value is not None])
+    return stored.where((wanted | F.col(column).isNull()) if None in partitions else wanted)

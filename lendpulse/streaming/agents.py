@@ -24,14 +24,16 @@ def start_agent_productivity(agent_stats: DataFrame, job: Job, terms: Vocabulary
 
     The stored sums are all the state there is. A batch's sums are added to the weeks that it touches.
     """
+    daily = job.table("daily", partition_by="week")
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("logged_seconds", "occupied_seconds"))
-        return rows.groupBy("week", "agent", "day").agg(*sums).withColumn("productivity", F.bround(productivity()))
+        totals = rows.groupBy("week", "agent", "day").agg(*sums)
+        return totals.withColumn("productivity", F.bround(productivity()))
 
     def apply(batch: Batch) -> None:
         keys = week_of("stat_at").alias("week"), "agent", day_of("stat_at").alias("day")
-        batch.fold(job.table("daily", partition_by="week"), batch.rows.groupBy(*keys).agg(*time_totals()), add_up)
+        batch.fold(daily, batch.rows.groupBy(*keys).agg(*time_totals()), add_up)
 
     return job.start(_worked(agent_stats, terms), apply)
 
@@ -67,6 +69,7 @@ def start_agent_sessions(agent_stats: DataFrame, job: Job, terms: Vocabulary = S
     Sessions are stored cut at the end of each week, so that a batch rewrites only the weeks it touches.
     Read them with `work_sessions`.
     """
+    sessions = job.table("sessions", partition_by="week")
 
     def apply(batch: Batch) -> None:
         instants = batch.rows.select(
@@ -76,11 +79,9 @@ def start_agent_sessions(agent_stats: DataFrame, job: Job, terms: Vocabulary = S
             F.col("stat_at").alias("last_at"),
             F.lit(1).alias("intervals"),
         )
-        sessions = job.table("sessions", partition_by="week")
         batch.fold(sessions, instants, lambda stretches: join_stretches(stretches, ["week", "agent"]))
 
-    times = _worked(agent_stats, terms).select("agent", "stat_at")
-    return job.start(first_deliveries(times, times.columns), apply)
+    return job.start(first_deliveries(_worked(agent_stats, terms).select("agent", "stat_at")), apply)
 
 
 def work_sessions(job: Job) -> DataFrame:

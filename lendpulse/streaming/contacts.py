@@ -6,38 +6,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.functions.times import day_of, week_of
 from lendpulse.operators.rows import stack
-from lendpulse.operators.timeline import Timeline, least, total
+from lendpulse.operators.timeline import Timeline, along_timeline, least, total
 from lendpulse.plans.calls import contact_readings, dialed_loan_number
 from lendpulse.plans.payloads import decode_lead_records
-from lendpulse.sources.tables import in_partitions_of
-from lendpulse.streaming.core import Batch, Job, arrivals, first_deliveries
+from lendpulse.sources.tables import in_partitions, partitions_of
+from lendpulse.streaming.core import Batch, Job, arrivals, first_deliveries, unseen
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 
 def start_time_to_contact(calls: DataFrame, job: Job, terms: Vocabulary = STANDARD) -> StreamingQuery:
     """Keep the table `daily`: the distinct calls with a contact reading per day, and their mean reading."""
-    dated = contact_readings(calls.dropna(subset=["call_at"]), terms=terms)
-    readings = dated.select("call_id", day_of("call_at").alias("day"), F.col("reading").alias("reading_sum"))
+    daily = job.table("daily")
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("day").agg(F.sum("calls").alias("calls"), F.sum("reading_sum").alias("reading_sum"))
+        sums = rows.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("calls", "reading_sum")))
         return sums.withColumn("value", F.bround(sums.reading_sum / sums.calls))
 
     def apply(batch: Batch) -> None:
-        batch.fold(job.table("daily"), batch.rows.withColumn("calls", F.lit(1)), add_up)
+        counted = batch.rows.select("day", F.lit(1).alias("calls"), F.col("reading").alias("reading_sum"))
+        batch.fold(daily, counted, add_up)
 
-    return job.start(first_deliveries(readings, ["call_id"]), apply)
+    readings = contact_readings(calls.dropna(subset=["call_at"]), terms=terms)
+    dated = readings.select("call_id", day_of("call_at").alias("day"), "reading")
+    return job.start(first_deliveries(dated), apply)
 
 
 def start_lead_ingest(records: DataFrame, job: Job) -> StreamingQuery:
     """Append each lead record once: to the table `leads` if it is valid, else to `quarantine`."""
+    leads, quarantine = (job.table(name, partition_by="bucket") for name in ("leads", "quarantine"))
+    is_valid = F.col("reason").isNull()
 
     def apply(batch: Batch) -> None:
-        decoded, is_valid = decode_lead_records(batch.rows), F.col("reason").isNull()
-        batch.append(job.table("leads"), decoded.where(is_valid).select("record_id", "loan_number", "received_at"))
-        batch.append(job.table("quarantine"), decoded.where(~is_valid).select(*batch.rows.columns, "reason"))
+        valid = batch.rows.where(is_valid).select("record_id", "loan_number", "received_at")
+        invalid = batch.rows.where(~is_valid).select("record_id", "saved_at", "payload", "reason")
+        batch.append(leads, unseen(valid, leads, "record_id"))
+        batch.append(quarantine, unseen(invalid, quarantine, "record_id"))
 
-    return job.start(first_deliveries(records.select("record_id", "saved_at", "payload"), ["record_id"]), apply)
+    return job.start(decode_lead_records(records), apply)
 
 
 def ingest_outcomes(job: Job) -> DataFrame:
@@ -54,13 +59,14 @@ def same_day_contacts(events: DataFrame) -> DataFrame:
     same instant.
     """
     is_call = F.col("call_id").isNotNull()
-    timeline = Timeline(events, ["loan_number", "day"], ["at", "call_id"])
-    followed = timeline.after(
-        events.distinct(), contacted_at=least(F.when(is_call, F.col("at"))), attempts=total(is_call.cast("int"))
-    )
-    return followed.where(~is_call).select(
-        "loan_number", "day", F.col("at").alias("received_at"), "contacted_at", "attempts"
-    )
+
+    def look_ahead(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        first_call, calls = least(F.when(is_call, F.col("at"))), total(is_call.cast("int"))
+        leads = timeline.after(rows.distinct(), contacted_at=first_call, attempts=calls).where(~is_call)
+        return leads.select("loan_number", "day", leads.at.alias("received_at"), "contacted_at", "attempts")
+
+    keys, order = ["loan_number", "day"], ["at", "call_id"]
+    return along_timeline(events.select(*keys, *order), keys, order, look_ahead)
 
 
 def start_same_day_contact(
@@ -75,17 +81,17 @@ def start_same_day_contact(
     received = leads.select("loan_number", F.col("received_at").alias("at"))
     dialed = calls.where(terms.is_agent_call()).select(dialed_loan_number(), F.col("call_at").alias("at"), "call_id")
     events = stack([received, dialed]).where((F.col("loan_number") != "") & F.col("at").isNotNull())
-    log = job.table("events", partition_by="week")
+    log, contacts = (job.table(name, partition_by="week") for name in ("events", "contacts"))
 
     def redo_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-        days = new.select("day").distinct()
-        redone = same_day_contacts(in_partitions_of(in_partitions_of(log.read(), new, "week"), new, "day"))
-        redone = redone.withColumn("week", week_of("day"))
-        return stack([redone, stored.join(days, "day", "left_anti")]).select(*redone.columns)
+        is_touched = F.col("day").isin(partitions_of(new, "day"))
+        logged = in_partitions(log.read(), "week", partitions_of(new, "week"))
+        redone = same_day_contacts(logged.where(is_touched)).withColumn("week", week_of("day"))
+        return stack([redone, stored.where(~is_touched)]).select(*redone.columns)
 
     def apply(batch: Batch) -> None:
         batch.append(log, batch.rows.distinct())
-        batch.merge(job.table("contacts", partition_by="week"), batch.rows, redo_days)
+        batch.merge(contacts, batch.rows, redo_days)
 
     return job.start(events.withColumns({"day": day_of("at"), "week": week_of("at")}), apply)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.operators.rows import stack
-from lendpulse.session import scratch_folder
+from lendpulse.session import cached, scratch_folder
 from lendpulse.sources.schemas import schema_of
-from lendpulse.sources.tables import Table
+from lendpulse.sources.tables import Table, in_partitions, partitions_of
 
 _LAST_BATCH = "last batch"
 
@@ -22,26 +22,37 @@ def arrivals(spark: SparkSession, folder: str, relation: str, bytes_per_batch: i
     return reader.parquet(f"{folder}/{{{relation}.parquet}}")
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, in the batch in which the key first arrives, however late it comes again.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives. Rows become state, so keep them narrow.
 
     `dropDuplicates` would send every copy of a row to one task. This is an aggregate, so copies collapse
     where they are read. In a stream, `current_timestamp` is the logged time of the batch, even on replay.
     """
-    others = [name for name in stream.columns if name not in keys]
-    is_new = F.min("batch_at") == F.max("batch_at")
     return (
         stream.withColumn("batch_at", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(is_new.alias("is_new"), *(F.first(name).alias(name) for name in others))
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_at") == F.max("batch_at")).alias("is_new"))
         .where("is_new")
-        .select(*stream.columns)
+        .drop("is_new")
     )
 
 
-def loan_bucket(loans_per_range: int = 1 << 20, buckets: int = 4096) -> Column:
-    """A partition for tables kept per loan. Active loans have nearby ids, so a batch touches few buckets."""
-    return F.pmod(F.call_function("div", F.col("loan_id"), F.lit(loans_per_range)), buckets)
+def id_bucket(column: str, ids_per_range: int = 1 << 22, buckets: int = 4096) -> Column:
+    """A partition by ranges of an id. Ids are issued in order, so a batch touches few buckets."""
+    return F.pmod(F.call_function("div", F.col(column), F.lit(ids_per_range)), buckets)
+
+
+def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
+    """One of `rows` for each id that the table lacks, with the `bucket` that the table is laid out by.
+
+    The table is its own memory of what has arrived. Only its ids in the batch's buckets are read.
+    """
+    rows = rows.withColumn("bucket", id_bucket(id_column))
+    new = rows.dropDuplicates([id_column])
+    if not table.exists():
+        return new
+    known = in_partitions(table.read(), "bucket", partitions_of(rows, "bucket"))
+    return new.join(known, id_column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -100,16 +111,11 @@ class Job:
         """Call `apply` with the new or updated rows of each micro-batch."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            # Spark 4.1 cannot read back a cached batch that carries a sort order. Coalescing to more
-            # partitions than there are drops that mark and moves no row.
-            rows = rows.coalesce(2**31 - 1)
-            # Stateful operators save their state only when the batch is computed, which must therefore
-            # happen once and in full, even if every table skips it.
-            rows.persist().count()
-            try:
+            with cached(rows):
+                # Stateful operators save their state only when the batch is computed, which must therefore
+                # happen in full, even if every table skips it.
+                rows.count()
                 apply(Batch(rows, number))
-            finally:
-                rows.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")

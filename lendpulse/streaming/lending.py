@@ -8,30 +8,35 @@ from lendpulse.functions.numbers import sum_or_zero, whole_percent
 from lendpulse.functions.times import day_of
 from lendpulse.plans.defaults import debit_outcomes, leading_debits
 from lendpulse.plans.history import dated_entries, latest_entries
-from lendpulse.streaming.core import Batch, Job, arrivals, first_deliveries, loan_bucket
+from lendpulse.session import cached
+from lendpulse.streaming.core import Batch, Job, arrivals, id_bucket, unseen
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 _BALANCE_COLUMNS = ("status", "outstanding_principal", "outstanding_total")
 
 
+def _in_loan_buckets(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", id_bucket("loan_id"))
+
+
 def start_returned_percent(payments: DataFrame, job: Job, terms: Vocabulary = STANDARD) -> StreamingQuery:
     """Append each payment once to the table `payments`, and keep the returned percentage in `daily`."""
+    ledger, daily = job.table("payments", partition_by="bucket"), job.table("daily")
+    tests = {"payments": F.lit(True), "returned": terms.is_returned(), "cleared": terms.is_cleared()}
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("day").agg(*(sum_or_zero(name).alias(name) for name in ("payments", "returned", "cleared")))
+        sums = rows.groupBy("day").agg(*(sum_or_zero(name).alias(name) for name in tests))
         return sums.withColumn("percent", whole_percent(sums.returned, sums.returned + sums.cleared))
 
     def apply(batch: Batch) -> None:
-        batch.append(job.table("payments"), batch.rows)
-        counted = batch.rows.dropna(subset=["effective_at"]).select(
-            day_of("effective_at").alias("day"),
-            F.lit(1).alias("payments"),
-            terms.is_returned().cast("int").alias("returned"),
-            terms.is_cleared().cast("int").alias("cleared"),
-        )
-        batch.fold(job.table("daily"), counted, add_up)
+        with cached(unseen(batch.rows, ledger, "payment_id")) as new:
+            counts = (test.cast("int").alias(name) for name, test in tests.items())
+            dated = new.select(day_of("effective_at").alias("day"), *counts).dropna(subset=["day"])
+            # The ledger decides what is new, so it changes last: a replay then finds the same new rows.
+            batch.fold(daily, dated, add_up)
+            batch.append(ledger, new)
 
-    return job.start(first_deliveries(payments, ["payment_id"]), apply)
+    return job.start(payments, apply)
 
 
 def start_payment_defaults(
@@ -41,27 +46,23 @@ def start_payment_defaults(
 
     A time that a late debit has pushed out can never come back, so the stored rows are all the state needed.
     """
-
-    def keep_leading(outcomes: DataFrame) -> DataFrame:
-        return leading_debits(outcomes, depth).withColumn("bucket", loan_bucket())
+    leading = job.table("leading_debits", partition_by="bucket")
 
     def apply(batch: Batch) -> None:
-        batch.fold(job.table("leading_debits", partition_by="bucket"), batch.rows, keep_leading)
+        batch.fold(leading, batch.rows, lambda outcomes: _in_loan_buckets(leading_debits(outcomes, depth)))
 
-    return job.start(debit_outcomes(payments, terms).withColumn("bucket", loan_bucket()), apply)
+    return job.start(_in_loan_buckets(debit_outcomes(payments, terms)), apply)
 
 
 def start_loan_balances(loan_history: DataFrame, job: Job) -> StreamingQuery:
     """Keep the table `balances`: each loan's latest entry by effective time, not by time of arrival."""
+    balances = job.table("balances", partition_by="bucket")
 
     def keep_latest(entries: DataFrame) -> DataFrame:
-        return latest_entries(entries, *_BALANCE_COLUMNS).withColumn("bucket", loan_bucket())
-
-    def apply(batch: Batch) -> None:
-        batch.fold(job.table("balances", partition_by="bucket"), batch.rows, keep_latest)
+        return _in_loan_buckets(latest_entries(entries, *_BALANCE_COLUMNS))
 
-    entries = dated_entries(loan_history).select("loan_id", "entry_id", "effective_at", *_BALANCE_COLUMNS)
-    return job.start(entries.withColumn("bucket", loan_bucket()), apply)
+    posted = dated_entries(loan_history).select("loan_id", "entry_id", "effective_at", *_BALANCE_COLUMNS)
+    return job.start(_in_loan_buckets(posted), lambda batch: batch.fold(balances, batch.rows, keep_latest))
 
 
 def run_stream_returned_percent(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

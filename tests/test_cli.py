@@ -32,7 +32,8 @@ def test_refresh_and_publish_share_a_dashboard(config, tmp_path):
     board = f"--dashboard={tmp_path}/board"
     assert main(["refresh", config, board, "--as-of=2022-03-03", "--language=es", "--screens", "screen1"]) == 0
     slot = ["--source=lending", "--label=loan_number", "--value=n", "--screen=own", "--metric=m"]
-    assert main(["publish", "SELECT loan_number, :n AS n FROM loans", '--parameters={"n": 2}', config, board, *slot]) == 0
+    query = ["SELECT loan_number, :n AS n FROM loans", '--parameters={"n": 2}']
+    assert main(["publish", *query, config, board, *slot]) == 0
     assert json.loads((tmp_path / "board/dashboard.json").read_text()) == {
         "screen1": {"timeToContact": {"labels": ["marzo 1"], "datasets": [4]}},
         "own": {"m": {"labels": ["007"], "datasets": [2]}},

@@ -54,7 +54,11 @@ def test_refresh_writes_fifteen_series_keeps_others_and_can_be_repeated(spark, f
     once = document(dashboard)
     assert {screen: len(metrics) for screen, metrics in once.items()} == {"screen1": 1, "screen2": 3, "screen4": 12}
     assert once["screen1"]["timeToContact"] == series()
-    assert once["screen2"] == {"production": series(("March 1", 1)), "productivity": series(("zoë", 50)), "targets": OLD}
+    assert once["screen2"] == {
+        "production": series(("March 1", 1)),
+        "productivity": series(("zoë", 50)),
+        "targets": OLD,
+    }
     assert (once["screen4"]["fpd"], once["screen4"]["spd"]) == (series(("FPD", 0)), series(("SPD", None)))
     refresh(Sources.in_folder(spark, folder), dashboard, Edition(AS_OF))
     assert document(dashboard) == once

@@ -66,7 +66,8 @@ def test_contact_delay_quantiles(spark, folder):
         f"""SELECT date_trunc('week', received_at)::DATE, list(wait_micros // 1000000)
         FROM ({definition("lead_waits")}) WHERE wait_micros IS NOT NULL GROUP BY ALL""",
     )
-    for row, (week, waits) in zip(rows_of(leads.run_approx_contact_delay_quantiles(spark, folder)), groups, strict=True):
+    found = rows_of(leads.run_approx_contact_delay_quantiles(spark, folder))
+    for row, (week, waits) in zip(found, groups, strict=True):
         assert row[:2] == (week, len(waits))
         assert_quantiles(waits, row[2:], (0.5, 0.9), tolerance=0.01)
 
@@ -172,7 +173,9 @@ def test_charge_off_probability_equals_a_long_walk(spark, folder):
 @pytest.mark.parametrize("direct_limit", [1000, 0])
 def test_charge_off_probability_with_a_loop_that_never_ends(spark, direct_limit):
     paths = [["new", "late", "Charged Off", "late", "Paid Off"], ["new", "new", "x", "y", "x"], ["alone"]]
-    entries = [(place, loan, "2022-01-01", status) for loan, path in enumerate(paths) for place, status in enumerate(path)]
+    entries = [
+        (place, loan, "2022-01-01", status) for loan, path in enumerate(paths) for place, status in enumerate(path)
+    ]
     loan_history = frame(spark, "loan_history", records("entry_id loan_id effective_at status", *entries))
     assert {row.status: row[1:] for row in charge_off.charge_off_probability(loan_history, direct_limit).collect()} == {
         "new": (2, 0.25),
@@ -185,7 +188,9 @@ def test_charge_off_probability_with_a_loop_that_never_ends(spark, direct_limit)
     }
 
 
-@pytest.mark.parametrize(("tables", "least_area"), [("awkward_folder", 0), ("sample_folder", 0.58), ("large_folder", 0.64)])
+@pytest.mark.parametrize(
+    ("tables", "least_area"), [("awkward_folder", 0), ("sample_folder", 0.58), ("large_folder", 0.64)]
+)
 def test_first_default_model_ranks_unseen_loans_and_can_be_reloaded(spark, request, tmp_path, tables, least_area):
     folder, path = request.getfixturevalue(tables), str(tmp_path / "model")
     result = first_default.run_first_payment_default_model(spark, folder, output=path)
@@ -210,8 +215,9 @@ def test_return_model_ranks_unseen_debits_and_is_calibrated(spark, request, tabl
 
 
 def test_return_model_scores_every_settled_debit_of_the_period(spark, awkward_folder):
+    scored = payment_returns.run_payment_return_model(spark, awkward_folder)
     assert_matches_sql(
-        payment_returns.run_payment_return_model(spark, awkward_folder).where("probability BETWEEN 0 AND 1").drop("probability"),
+        scored.where("probability BETWEEN 0 AND 1").drop("probability"),
         awkward_folder,
         f"""SELECT payment_id, failed AS returned FROM ({definition("debits")})
         WHERE status IN ('Checked', 'Rejected', 'None') AND effective_at::DATE BETWEEN '2022-02-01' AND '2022-03-03'""",

@@ -21,7 +21,8 @@ def application(number, received=NOON, **more):
 
 
 def replies(*bodies):
-    return records("reply_id body", *enumerate(body if isinstance(body, str | None) else json.dumps(body) for body in bodies))
+    texts = (body if isinstance(body, str | None) else json.dumps(body) for body in bodies)
+    return records("reply_id body", *enumerate(texts))
 
 
 @pytest.mark.parametrize(("source", "table"), [("", "leads"), (CALL_CENTER, " "), (CALL_CENTER, None)])

@@ -110,7 +110,8 @@ def test_productivity_caps_each_interval_and_sends_halves_to_even(tables):
 
 
 def test_sites_keep_unplaced_and_doubly_placed_agents_under_null(spark, tables):
-    roster = frame(spark, "agent string, site string", [("a1", "N"), ("a1", "N"), ("a2", "N"), ("a2", "S"), ("a4", "S")])
+    seats = [("a1", "N"), ("a1", "N"), ("a2", "N"), ("a2", "S"), ("a4", "S")]
+    roster = frame(spark, "agent string, site string", seats)
     sites = agents.site_performance(tables["agent_stats"], tables["calls"], roster, AS_OF)
     assert rows_of(sites.select("site", "agents", "logged_seconds", "calls", "calls_per_logged_hour")) == [
         ("N", 1, 1800, 9, 18),

@@ -11,7 +11,7 @@ from lendpulse.operators.graphs import connected_components, trace_to_roots
 from lendpulse.operators.hot_keys import find_hot_keys
 from lendpulse.operators.joins import first_from, last_before, lookup
 from lendpulse.operators.series import leaderboard, pack, unpack
-from lendpulse.operators.timeline import Timeline, greatest, least, total
+from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
 from tests.support import chart, frame, rows_of, unordered
 
 
@@ -37,18 +37,25 @@ def tiny_tasks(spark):
 def test_a_hot_key_is_cut_into_even_slices(spark, order):
     rows = spark.range(90_000).withColumns({"key": F.expr("if(id % 3 = 0, -1, id)"), "one_instant": F.lit(7)})
     hot = find_hot_keys(rows, ["key"], list(dict.fromkeys([order, "id"])))
-    sizes = rows.where(hot.contains_row()).groupBy("key", hot.slice_of_row()).count().collect()
+    sizes = hot.with_slice(rows.where(hot.contains_row()), "slice").groupBy("key", "slice").count().collect()
     assert {size.key for size in sizes} == {-1}
     assert max(size["count"] for size in sizes) < 90_000 / 8
 
 
-@pytest.mark.parametrize("sampled", ["the rows", "other rows", "nothing"])
-def test_timeline_is_exact_whatever_it_sampled(spark, sampled):
+@pytest.mark.parametrize("cuts", ["its own", "those of other rows", "none"])
+def test_timeline_is_exact_wherever_it_is_cut(spark, cuts):
     schema, rows = "key int, time int, id int", skewed_rows(1200, seed=1)
-    like = {"the rows": rows, "other rows": skewed_rows(900, seed=2, times=5), "nothing": []}[sampled]
-    timeline = Timeline(frame(spark, schema, like), ["key"], ["time", "id"])
-    looked_back = timeline.before(frame(spark, schema, rows), total=total(F.col("time")), top=greatest(F.col("id")))
-    result = timeline.after(looked_back, bottom=least(F.col("top"))).select("id", "total", "top", "bottom")
+    keys, order = ["key"], ["time", "id"]
+
+    def job(part, timeline):
+        looked_back = timeline.before(part, total=total(F.col("time")), top=greatest(F.col("id")))
+        return timeline.after(looked_back, bottom=least(F.col("top"))).select("id", "total", "top", "bottom")
+
+    if cuts == "its own":
+        result = along_timeline(frame(spark, schema, rows), keys, order, job)
+    else:
+        others = frame(spark, schema, [] if cuts == "none" else skewed_rows(900, seed=2, times=5))
+        result = job(frame(spark, schema, rows), Timeline(keys, order, find_hot_keys(others, keys, order)))
 
     expected = []
     for key in {row[0] for row in rows}:

@@ -131,8 +131,8 @@ def test_quarantine_holds_each_failing_row_with_its_rule(spark, tmp_path):
     paid = records("payment_id loan_id status amount", *[(1, 9, " ", Decimal("1.50"))] * 3)
     quarantine = Table(spark, str(tmp_path / "quarantine"))
     check_sources(Sources.in_folder(spark, write_tables(tmp_path, payments=paid)), quarantine)
-    listed = quarantine.read().selectExpr("relation", "rule", "get_json_object(row, '$.amount') AS amount", "failed_rows")
-    assert rows_of(listed.groupBy(*listed.columns[:3]).sum()) == [
+    listed = quarantine.read().selectExpr("*", "get_json_object(row, '$.amount') AS amount")
+    assert rows_of(listed.groupBy("relation", "rule", "amount").sum("failed_rows")) == [
         ("payments", "blank_status", "1.5", 3),
         ("payments", "missing_time", "1.5", 3),
         ("payments", "repeated_row", "1.5", 2),
