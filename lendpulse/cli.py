@@ -24,7 +24,7 @@ from lendpulse.functions.times import MONTH_NAMES
 from lendpulse.jobs import lead_table
 from lendpulse.jobs.extract import GRAINS, extract
 from lendpulse.jobs.quality import check_sources
-from lendpulse.session import build_session, scratch_folder
+from lendpulse.session import build_session, output_folder
 from lendpulse.sources.named import Sources
 from lendpulse.sources.schemas import CALL_CENTER, LENDING
 from lendpulse.sources.tables import Table
@@ -95,9 +95,7 @@ def _leads(spark: SparkSession, args: argparse.Namespace) -> None:
     target = (sources, args.source, args.table)
 
     def rejects() -> Table:
-        path = args.rejects or scratch_folder(spark, "rejected-leads")
-        log.info("rejected input is listed in %s", path)
-        return Table(spark, path)
+        return Table(spark, output_folder(spark, args.rejects, "rejected-leads"))
 
     match args.action:
         case "clear":

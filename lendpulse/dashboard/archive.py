@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendpulse.dashboard import documents
 from lendpulse.operators.series import unpack
-from lendpulse.session import scratch_folder
+from lendpulse.session import output_folder
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 
@@ -17,5 +17,5 @@ def scan(saved: DataFrame, unreadable: Table) -> DataFrame:
 
 def run_dashboard_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Return the points of all saved dashboard versions, and store a table of the unreadable ones."""
-    unreadable = Table(spark, output or scratch_folder(spark, "unreadable-documents"))
+    unreadable = Table(spark, output_folder(spark, output, "unreadable-documents"))
     return scan(load(spark, folder, "dashboard_docs"), unreadable)

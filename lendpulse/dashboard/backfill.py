@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.dashboard.screens import HEADLINE_DAYS, headline_figures
 from lendpulse.operators.rows import stack
-from lendpulse.session import scratch_folder
+from lendpulse.session import output_folder
 from lendpulse.sources.named import Sources
 from lendpulse.sources.schemas import LENDING
 from lendpulse.sources.tables import Table
@@ -31,6 +31,6 @@ def run_dashboard_backfill(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Store the headline figures of the last 30 reporting dates, and return the history table."""
-    history = Table(spark, output or scratch_folder(spark, "headline-history"))
+    history = Table(spark, output_folder(spark, output, "headline-history"))
     backfill(Sources.in_folder(spark, folder), history, as_of - timedelta(days=29), as_of)
     return history.read()

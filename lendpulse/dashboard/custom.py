@@ -7,11 +7,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.dashboard.screens import PORTFOLIO, PRODUCTION
-from lendpulse.dashboard.store import Dashboard, restore
+from lendpulse.dashboard.screens import PORTFOLIO, PRODUCTION, SITES
+from lendpulse.dashboard.store import Dashboard, in_slot, restore
 from lendpulse.errors import SchemaMismatch
 from lendpulse.functions.times import trailing_days
+from lendpulse.operators.rows import stack
 from lendpulse.plans.portfolio import run_outstanding_loans
+from lendpulse.session import cached
 from lendpulse.sources.named import Sources
 from lendpulse.sources.schemas import LENDING
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD
@@ -19,8 +21,7 @@ from lendpulse.vocabulary import REPORTING_DATE, STANDARD
 COLLECTED_BY_METHOD = """
 SELECT pay_method, sum(amount) AS collected
 FROM payments
-WHERE status = :cleared AND is_debit != 0
-  AND effective_at BETWEEN CAST(:start AS TIMESTAMP_NTZ) AND CAST(:end AS TIMESTAMP_NTZ)
+WHERE status = :cleared AND is_debit != 0 AND effective_at BETWEEN :start AND :end
 GROUP BY pay_method
 ORDER BY pay_method NULLS FIRST
 """
@@ -52,6 +53,15 @@ def publish_custom_metric(
     dashboard.publish(points.toDF("ord", "label", "value"), screen, metric)
 
 
+def publish_sites(dashboard: Dashboard, performance: DataFrame) -> None:
+    """Publish `agents.site_performance` on the site screen: a series per rate, with a point per site."""
+    rates = ("productivity", "answered_percent", "calls_per_logged_hour")
+    per_rate = (performance.select("site", "site", rate).toDF("ord", "label", "value") for rate in rates)
+    with cached(performance):
+        dashboard.replace(stack(in_slot(points, SITES, rate) for rate, points in zip(rates, per_rate, strict=True)))
+    dashboard.write_document()
+
+
 def run_custom_metric_publish(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
@@ -62,7 +72,7 @@ def run_custom_metric_publish(
         Sources.in_folder(spark, folder),
         dashboard,
         COLLECTED_BY_METHOD,
-        {"cleared": STANDARD.cleared, "start": str(period.start), "end": str(period.end)},
+        {"cleared": STANDARD.cleared, "start": period.start, "end": period.end},
         source=LENDING,
         label="pay_method",
         value="collected",

@@ -16,7 +16,10 @@ from lendpulse.vocabulary import STANDARD, Vocabulary
 # The screens' names in the document. The metric names below are likewise fixed by the front end.
 CONTACT = "screen1"
 PRODUCTION = "screen2"
+SITES = "screen3"
 PORTFOLIO = "screen4"
+
+# The site screen is not refreshed with the others, as it needs a roster that neither source holds.
 ALL_SCREENS = (CONTACT, PRODUCTION, PORTFOLIO)
 
 HEADLINE_DAYS = 90

@@ -12,7 +12,7 @@ from lendpulse.functions.text import folder_name
 from lendpulse.operators.rows import stack
 from lendpulse.operators.series import pack
 from lendpulse.plans.portfolio import originations_per_day, outstanding_per_day, production_chart_order
-from lendpulse.session import scratch_folder
+from lendpulse.session import output_folder
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
@@ -73,6 +73,6 @@ def run_store_dashboard_export(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Export one dashboard document per store, and return the series read back from them."""
-    output = output or scratch_folder(spark, "store-dashboards")
+    output = output_folder(spark, output, "store-dashboards")
     export_stores(load(spark, folder, "loans"), as_of, output)
     return read_store_export(spark, output)

@@ -27,7 +27,7 @@ MONTH_NAMES = {
 
 def wall_clock(moment: datetime) -> Column:
     """`moment` as a zone-less literal."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 @dataclass(frozen=True)

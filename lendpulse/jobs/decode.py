@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendpulse.plans.agents import agent_counters
 from lendpulse.plans.payloads import decode_replies, unusable_replies
-from lendpulse.session import scratch_folder
+from lendpulse.session import output_folder
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 
 
 def run_agent_stats_flatten(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the agents' interval counters as a typed table, and return it."""
-    typed = Table(spark, output or scratch_folder(spark, "agent-counters"))
+    typed = Table(spark, output_folder(spark, output, "agent-counters"))
     typed.overwrite(agent_counters(load(spark, folder, "agent_stats")))
     return typed.read()
 
@@ -19,5 +19,5 @@ def run_agent_stats_flatten(spark: SparkSession, folder: str, output: str | None
 def run_source_reply_decode(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Return the applications in the lending source's replies, and store a table of the failed replies."""
     replies = load(spark, folder, "source_replies")
-    Table(spark, output or scratch_folder(spark, "failed-replies")).overwrite(unusable_replies(replies))
+    Table(spark, output_folder(spark, output, "failed-replies")).overwrite(unusable_replies(replies))
     return decode_replies(replies)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.functions.times import day_of, month_of
 from lendpulse.operators.rows import stack
-from lendpulse.session import scratch_folder
+from lendpulse.session import output_folder
 from lendpulse.sources.named import Source, Sources
 from lendpulse.sources.schemas import EVENT_TIME, KPI_RELATIONS
 from lendpulse.sources.tables import Table
@@ -21,7 +21,7 @@ def land(source: Source, relation: str, output: str, grain: str = "month") -> No
 
     A relation with an event time is partitioned by its day or month, in a column that `within` prunes by.
     """
-    rows, partition = source.read(relation), None
+    rows, partition = source.read_whole(relation), None
     if relation in EVENT_TIME:
         partition = f"{EVENT_TIME[relation]}_{grain}"
         rows = rows.withColumn(partition, GRAINS[grain](EVENT_TIME[relation]))
@@ -77,6 +77,6 @@ def landed_profile(spark: SparkSession, output: str) -> DataFrame:
 
 def run_named_source_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land the six dashboard relations, and return a profile of their columns."""
-    output = output or scratch_folder(spark, "landed")
+    output = output_folder(spark, output, "landed")
     extract(Sources.in_folder(spark, folder), output)
     return landed_profile(spark, output)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendpulse.functions.times import trailing_days
 from lendpulse.operators.rows import latest, stack, within
 from lendpulse.plans.payloads import decode_lead_records, positional_batches
-from lendpulse.session import cached, scratch_folder
+from lendpulse.session import cached, output_folder
 from lendpulse.sources.named import FolderSource, Sources, load
 from lendpulse.sources.schemas import CALL_CENTER
 from lendpulse.sources.tables import Table
@@ -102,7 +102,7 @@ def sync_applications(sources: Sources, source: str, table: str, loans: DataFram
 
 def _working_copy(spark: SparkSession, folder: str, output: str | None, **audit_types: str) -> Sources:
     """A call-center source at `output` whose lead table starts as that of `folder`, plus empty columns."""
-    source = FolderSource(spark, CALL_CENTER, output or scratch_folder(spark, "call-center"))
+    source = FolderSource(spark, CALL_CENTER, output_folder(spark, output, "call-center"))
     if not source.table(LEAD_TABLE).exists():
         empty = {name: F.lit(None).cast(kind) for name, kind in audit_types.items()}
         source.table(LEAD_TABLE).overwrite(load(spark, folder, "leads").withColumns(empty))

@@ -10,7 +10,7 @@ from lendpulse.functions.numbers import sum_or_zero
 from lendpulse.functions.text import is_blank
 from lendpulse.operators.joins import lookup
 from lendpulse.operators.rows import stack
-from lendpulse.session import materialized, scratch_folder
+from lendpulse.session import materialized, output_folder
 from lendpulse.sources.named import Sources
 from lendpulse.sources.schemas import EVENT_TIME, KPI_RELATIONS, schema_of
 from lendpulse.sources.tables import Table
@@ -92,5 +92,5 @@ def check_sources(sources: Sources, quarantine: Table) -> DataFrame:
 
 def run_source_quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the faulty rows of the six dashboard relations, and return their number per rule."""
-    quarantine = Table(spark, output or scratch_folder(spark, "quarantine"), partition_by="relation")
+    quarantine = Table(spark, output_folder(spark, output, "quarantine"), partition_by="relation")
     return check_sources(Sources.in_folder(spark, folder), quarantine)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendpulse.functions.times import day_of
 from lendpulse.operators import calendars
 from lendpulse.operators.rows import stack
-from lendpulse.session import scratch_folder
+from lendpulse.session import output_folder
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 from lendpulse.vocabulary import HORIZONS, REPORTING_DATE, STANDARD, Vocabulary
@@ -53,6 +53,6 @@ def run_approx_returned_loans_by_horizon(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Store the daily sketches, and estimate from them the returned loans of the last 30 reporting dates."""
-    sketches = Table(spark, output or scratch_folder(spark, "return-sketches"))
+    sketches = Table(spark, output_folder(spark, output, "return-sketches"))
     add_to_sketches(load(spark, folder, "payments"), sketches)
     return returned_loans_by_horizon(sketches.read(), as_of - timedelta(days=29), as_of)

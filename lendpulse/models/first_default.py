@@ -10,7 +10,7 @@ from lendpulse.functions.times import trailing_days, wall_clock
 from lendpulse.models import risk
 from lendpulse.operators.joins import lookup
 from lendpulse.plans.defaults import first_debits
-from lendpulse.session import materialized, scratch_folder
+from lendpulse.session import materialized, output_folder
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
@@ -72,4 +72,4 @@ def run_first_payment_default_model(
 ) -> DataFrame:
     """Train and save the first-debit default model, and score the loans first debited in the last 90 days."""
     tables = (load(spark, folder, name) for name in ("loans", "borrowers", "payments"))
-    return backtest(*tables, as_of, output or scratch_folder(spark, "first-default-model"))
+    return backtest(*tables, as_of, output_folder(spark, output, "first-default-model"))

@@ -10,7 +10,7 @@ from lendpulse.functions.times import day_of, seconds_between, trailing_days
 from lendpulse.models import risk
 from lendpulse.operators.timeline import Timeline, along_timeline, greatest, total
 from lendpulse.plans.payments import debits
-from lendpulse.session import materialized, scratch_folder
+from lendpulse.session import materialized, output_folder
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
@@ -93,4 +93,13 @@ def run_payment_return_model(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
     """Train and save the payment return model, and score the settled debits of the last 30 days."""
-    return backtest(load(spark, folder, "payments"), as_of, output or scratch_folder(spark, "return-model"))
+    return backtest(load(spark, folder, "payments"), as_of, output_folder(spark, output, "return-model"))
+
+
+def run_scheduled_debit_risk(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
+) -> DataFrame:
+    """Train and save the payment return model, and score the debits scheduled after the reporting date."""
+    payments, model_path = load(spark, folder, "payments"), output_folder(spark, output, "return-model")
+    backtest(payments, as_of, model_path)
+    return score_scheduled_debits(payments, as_of, model_path)

@@ -27,14 +27,11 @@ def leaderboard(scores: DataFrame) -> DataFrame:
     A row's place is its place among equal values plus the number of rows with a higher one. Only the
     distinct values meet in one task, so they should be few, as whole percentages are, and not null.
     """
-    higher = Window.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = (
-        scores.groupBy("value")
-        .count()
-        .select("value", F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("ahead"))
-    )
     tied = scores.withColumn("place", F.row_number().over(Window.partitionBy("value").orderBy("label")))
-    place = (F.col("ahead") + F.col("place")).cast("int")
+    higher = Window.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    # Taking the group sizes from `tied` lets both sides of the join read the same shuffle.
+    ahead = tied.groupBy("value").agg(F.sum(F.max("place")).over(higher).alias("ahead"))
+    place = (F.zeroifnull("ahead") + F.col("place")).cast("int")
     return tied.join(ahead, "value").select(place.alias("ord"), "label", "value")
 
 

@@ -1,4 +1,4 @@
-"""The reports, as functions from DataFrames to a DataFrame. They write nothing and never read the clock.
+"""The reports, as functions from DataFrames to a DataFrame. They keep no tables and never read the clock.
 
 Each has a `run_` twin that reads its inputs from a folder of Parquet tables. Unless a report says that it
 counts distinct rows, a row that the source delivered twice counts twice, as it would in the source.

@@ -125,6 +125,14 @@ def borrower_identity_groups(borrowers: DataFrame, placeholder_above: int = 20)
     )
 
 
+def monthly_first_time_customers(borrowers: DataFrame, as_of: date, months: int = 3) -> DataFrame:
+    """The sign-ups of each of the last full months, split into new people and people already on file."""
+    people = borrower_identity_groups(borrowers).join(borrowers, "client_id")
+    is_first = F.col("client_id") == F.col("first_client_id")
+    counts = {"sign_ups": F.count("client_id"), "first_time": F.count_if(is_first), "known": F.count_if(~is_first)}
+    return per_month(people, "created_at", as_of, months, **counts)
+
+
 def run_new_customers(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The number of customers who signed up in the last 90 days."""
     return new_customers(load(spark, folder, "borrowers"), as_of)
@@ -153,3 +161,8 @@ def run_customer_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 def run_borrower_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records grouped into people by shared phones and e-mails."""
     return borrower_identity_groups(load(spark, folder, "borrowers"))
+
+
+def run_monthly_first_time_customers(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How many of the last three full months' sign-ups were truly new people."""
+    return monthly_first_time_customers(load(spark, folder, "borrowers"), as_of)

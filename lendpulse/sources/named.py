@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.errors import SourceFailure, require_name
+from lendpulse.functions.times import wall_clock
 from lendpulse.sources.databases import DatabaseTable, read_database
 from lendpulse.sources.schemas import CALL_CENTER, LENDING, RELATIONS, conform, schema_of
 from lendpulse.sources.tables import Table
@@ -25,6 +27,11 @@ _TEXT_FORMATS = {
 }
 
 
+def _as_parameter(value: Any) -> Any:
+    """Keep a time without a zone as it is. Spark would read it in the zone of the submitting machine."""
+    return wall_clock(value) if isinstance(value, datetime) and value.tzinfo is None else value
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a source stores one relation, where that differs from the declaration.
@@ -60,7 +67,13 @@ class Source(ABC):
         return False
 
     def read(self, relation: str) -> DataFrame:
-        """A relation, checked against its declared schema."""
+        """A relation's declared columns, checked, and any date partition columns that `within` can prune by."""
+        rows, declared = self.read_whole(relation), schema_of(relation).names
+        partitions = {f"{name}_{grain}" for name in declared for grain in ("day", "month")}
+        return rows.select(*declared, *sorted(partitions.intersection(rows.columns)))
+
+    def read_whole(self, relation: str) -> DataFrame:
+        """A relation checked against its declared schema, with whatever further columns the source has."""
         schema = schema_of(relation)
         layout = self.layouts.get(relation, Layout())
         with self.blamed_for(f"cannot read {relation}"):
@@ -74,7 +87,7 @@ class Source(ABC):
     ) -> DataFrame:
         """Run a Spark SQL query over this source's relations.
 
-        `parameters` are bound to `:name` markers as typed values and never become statement text. The
+        `parameters` are bound to `:name` markers as typed values, so no value can alter the statement. The
         relations are offered as common table expressions, which leaves the session's views alone and lets
         nothing but a query through. They default to those whose names occur in the statement.
         """
@@ -84,7 +97,8 @@ class Source(ABC):
             raise ValueError(f"the statement reads none of the relations {sorted(RELATIONS)}")
         offered = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
         body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {offered} (\n{body}\n)", args=dict(parameters or {}), **frames)
+        values = {name: _as_parameter(value) for name, value in (parameters or {}).items()}
+        return self.spark.sql(f"WITH {offered} (\n{body}\n)", args=values, **frames)
 
     @contextmanager
     def blamed_for(self, problem: str) -> Iterator[None]:

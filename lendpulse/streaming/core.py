@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.operators.rows import stack
-from lendpulse.session import cached, scratch_folder
+from lendpulse.session import cached, output_folder
 from lendpulse.sources.schemas import schema_of
 from lendpulse.sources.tables import Table, in_partitions, partitions_of
 
@@ -101,7 +101,7 @@ class Job:
     @classmethod
     def at(cls, spark: SparkSession, output: str | None, purpose: str) -> "Job":
         """A job that catches up and stops, at `output` or in a scratch folder."""
-        return cls(spark, output or scratch_folder(spark, purpose))
+        return cls(spark, output_folder(spark, output, purpose))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """One of the job's tables."""

@@ -80,12 +80,16 @@ def ask_sql(folder, statement):
     return list(result.columns), unordered(result.fetchall())
 
 
+def _same(one, other):
+    if type(one) is not type(other):
+        return False
+    return math.isclose(one, other, abs_tol=1e-9) if isinstance(one, float) else one == other
+
+
 def assert_matches_sql(result, folder, statement):
     columns, expected = ask_sql(folder, statement)
     actual = rows_of(result)
     assert result.columns == columns
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)} from {folder}"
     for got, wanted in zip(actual, expected, strict=True):
-        for one, other in zip(got, wanted, strict=True):
-            assert type(one) is type(other), (got, wanted)
-            assert math.isclose(one, other, abs_tol=1e-9) if isinstance(one, float) else one == other, (got, wanted)
+        assert all(map(_same, got, wanted)), f"{got} instead of {wanted} from {folder}"

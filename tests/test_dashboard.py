@@ -8,12 +8,13 @@ import pytest
 
 from lendpulse.dashboard.archive import scan
 from lendpulse.dashboard.backfill import backfill
-from lendpulse.dashboard.custom import publish_custom_metric
+from lendpulse.dashboard.custom import publish_custom_metric, publish_sites
 from lendpulse.dashboard.refresh import refresh
 from lendpulse.dashboard.screens import PRODUCTION, Edition
 from lendpulse.dashboard.store import DOCUMENT_NAME, Dashboard
 from lendpulse.dashboard.store_export import export_stores
 from lendpulse.errors import SchemaMismatch, SourceFailure
+from lendpulse.plans.agents import site_performance
 from lendpulse.sources.named import FolderSource, Layout, Sources, load
 from lendpulse.sources.schemas import CALL_CENTER, LENDING
 from lendpulse.sources.tables import Table
@@ -104,6 +105,17 @@ def test_custom_metric_without_its_columns_changes_nothing(spark, folder, dashbo
     assert rows_of(dashboard.points()) == before
 
 
+def test_site_screen_has_a_series_per_rate(spark, folder, dashboard):
+    roster = frame(spark, "agent string, site string", [("zoë", "Harbor")])
+    tables = (load(spark, folder, relation) for relation in ("agent_stats", "calls"))
+    publish_sites(dashboard, site_performance(*tables, roster, AS_OF))
+    assert document(dashboard)["screen3"] == {
+        "productivity": series(("Harbor", 50)),
+        "answered_percent": series(("Harbor", None)),
+        "calls_per_logged_hour": series(("Harbor", 0)),
+    }
+
+
 def test_backfill_replaces_only_its_own_dates(spark, folder, empty_folder, tmp_path):
     history = Table(spark, str(tmp_path))
     backfill(Sources.in_folder(spark, folder), history, date(2022, 3, 1), date(2022, 3, 4))

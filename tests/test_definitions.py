@@ -1,5 +1,7 @@
 """Every report with an exact result gives what its plain SQL definition gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendpulse.cli import reports
@@ -49,16 +51,20 @@ ESTIMATES = {
     "charge_off_probability",
     "first_payment_default_model",
     "payment_return_model",
+    "scheduled_debit_risk",
 }
 
 REPORTS = reports()
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - ESTIMATES))
-@pytest.mark.parametrize("tables", ["awkward_folder", "sample_folder", "empty_folder"])
-def test_report_matches_its_definition(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(REPORTS[name](spark, folder), folder, definition(RESULT_OF.get(name, name)))
+def test_report_matches_its_definition(spark, awkward_folder, sample_folder, empty_folder, name):
+    def check(folder):
+        assert_matches_sql(REPORTS[name](spark, folder), folder, definition(RESULT_OF.get(name, name)))
+
+    # Tables this small leave most cores idle, so the three sets are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [awkward_folder, sample_folder, empty_folder]))
 
 
 def test_unknown_definition_is_refused():

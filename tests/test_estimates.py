@@ -224,6 +224,15 @@ def test_return_model_scores_every_settled_debit_of_the_period(spark, awkward_fo
     )
 
 
+def test_scheduled_debits_are_all_scored_and_ranked_before_their_outcome_is_known(spark, sample_folder):
+    scored = as_pandas(payment_returns.run_scheduled_debit_risk(spark, sample_folder))
+    ahead = f"SELECT payment_id, status FROM ({definition('debits')}) WHERE effective_at >= '2022-03-04'"
+    statuses = dict(ask_sql(sample_folder, ahead)[1])
+    assert sorted(scored.payment_id) == sorted(statuses)
+    outcomes = scored.payment_id.map(statuses).map({"Checked": False, "Rejected": True, "None": True}).dropna()
+    assert area_under_roc(scored.loc[outcomes.index].assign(returned=outcomes.astype(bool)), "returned") >= 0.68
+
+
 def test_a_debits_predictors_ignore_its_own_instant_and_all_later_ones(spark, awkward_folder):
     payments = load(spark, awkward_folder, "payments")
     instant = F.lit("2022-02-24").cast("timestamp_ntz")

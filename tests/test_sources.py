@@ -49,7 +49,7 @@ def test_a_source_with_its_own_names_and_narrower_types(spark, tmp_path):
     lacking = dict.fromkeys(["phone", "email", "monthly_income", "pay_frequency"], "NULL")
     layout = {"table": "Clients", "columns": {"client_id": "Id", "created_at": "Created", **lacking}}
     sources = Sources.configured(spark, {LENDING: {"folder": str(tmp_path), "relations": {"borrowers": layout}}})
-    declared = sources[LENDING].read("borrowers").select(*schema_of("borrowers").names)
+    declared = sources[LENDING].read("borrowers")
     assert declared.schema == schema_of("borrowers")
     assert rows_of(declared) == [(7, at("2022-01-01"), None, None, None, None)]
 
@@ -98,12 +98,17 @@ def test_table_names_cannot_carry_statements_or_paths(spark, database):
 def test_query_binds_values_and_accepts_only_queries(spark, database):
     statement = "WITH hits AS (SELECT '{x}' FROM leads WHERE loan_number = :number) SELECT count(*) FROM hits;"
     assert database.query(statement, {"number": "o'k "}).first()[0] == 1
-    assert database.query(statement, {"number": "' OR '' = '"}).first()[0] == 0
     assert not spark.catalog.tableExists("leads")
     with pytest.raises(ParseException):
         database.query("DROP TABLE leads")
 
 
+@pytest.mark.parametrize("value", ["' OR '' = '", "\\' OR true --", ":other", "${spark.app.name}", LEADS[0][1]])
+def test_a_parameter_arrives_exactly_as_given(database, value):
+    # The texts are made-up attempts to break out of the statement.
+    assert database.query("SELECT :value FROM leads", {"value": value, "other": 1}).first()[0] == value
+
+
 def test_landed_tables_hold_the_same_rows_and_are_pruned_by_month(spark, awkward_folder, tmp_path):
     extract(Sources.in_folder(spark, awkward_folder), str(tmp_path))
     for relation in (*KPI_RELATIONS[LENDING], *KPI_RELATIONS[CALL_CENTER]):
