@@ -67,12 +67,12 @@ def _terms(args: argparse.Namespace) -> Vocabulary:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    edition = Edition(args.as_of, args.language, _terms(args))
+    edition = Edition(args.as_of, args.language, _terms(args), args.loose_codes)
     refresh(_sources(spark, args), Dashboard.open(spark, args.dashboard), edition, args.screens, args.resume)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    slot = {name: getattr(args, name) for name in ("source", "label", "value", "screen", "metric")}
+    slot = {name: getattr(args, name) for name in ("source", "relations", "label", "value", "screen", "metric")}
     dashboard = Dashboard.open(spark, args.dashboard)
     publish_custom_metric(_sources(spark, args), dashboard, args.statement, args.parameters, **slot)
 
@@ -105,7 +105,7 @@ def _leads(spark: SparkSession, args: argparse.Namespace) -> None:
         case "sync":
             lead_table.sync_applications(*target, sources[LENDING].read("loans"))
         case "append":
-            lead_table.append_batches(*target, sources[LENDING].read("source_replies"), rejects())
+            lead_table.append_batches(*target, sources[LENDING].read("source_replies"), rejects(), args.columns)
         case "save":
             lead_table.save_records(*target, sources[LENDING].read("lead_records"), rejects())
         case "upsert":
@@ -155,13 +155,19 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--as-of", **reporting_date)
     added.add_argument("--screens", nargs="+", choices=ALL_SCREENS, default=ALL_SCREENS)
     added.add_argument("--language", choices=MONTH_NAMES, default="en", help="of the contact screen's labels")
+    added.add_argument("--loose-codes", action="store_true", help="ignore case and trailing spaces in codes")
     added.add_argument("--resume", action="store_true", help="skip what is already stored for this date")
 
     added = command("publish", _publish, "publish the result of a Spark SQL query as a series")
     added.add_argument("statement", help="the query, with :name markers for its parameters")
     added.add_argument("--parameters", type=json.loads, default={}, help="JSON object of parameter values")
-    for name in ("dashboard", "source", "label", "value", "screen", "metric"):
-        added.add_argument(f"--{name}", required=True)
+    added.add_argument("--source", required=True, help="the source to query")
+    added.add_argument("--relations", nargs="+", default=(), help="the tables it reads, if any is not a declared one")
+    added.add_argument("--label", required=True, help="the result's column of labels")
+    added.add_argument("--value", required=True, help="the result's column of numbers")
+    added.add_argument("--dashboard", required=True, help="folder of the dashboard")
+    added.add_argument("--screen", required=True)
+    added.add_argument("--metric", required=True)
 
     added = command("backfill", _backfill, "store the headline figures of a range of reporting dates")
     added.add_argument("--history", required=True, help="folder of the history table")
@@ -179,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("action", choices=("clear", "load-recent", "sync", "append", "save", "upsert"))
     added.add_argument("--source", default=CALL_CENTER, help="the source that holds the table")
     added.add_argument("--table", default=lead_table.LEAD_TABLE)
+    added.add_argument("--columns", nargs="+", default=(), help="the columns that append fills; default all")
     added.add_argument("--rejects", help="folder of the table of refused replies or records")
     added.add_argument("--as-of", **reporting_date)
 

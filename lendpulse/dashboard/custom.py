@@ -1,6 +1,6 @@
 """Putting single series on the dashboard, from a statement of the caller's own or from any report."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -38,12 +38,13 @@ def publish_custom_metric(
     value: str,
     screen: str,
     metric: str,
+    relations: Sequence[str] = (),
 ) -> None:
     """Run a Spark SQL query on a source, and publish two of its columns as a series in the query's order.
 
-    See `Source.query` for how parameters are bound. A result without the two columns changes nothing.
+    See `Source.query` for `parameters` and `relations`. A result without the two columns changes nothing.
     """
-    result = sources[source].query(statement, parameters)
+    result = sources[source].query(statement, parameters, relations)
     missing = [name for name in (label, value) if name not in result.columns]
     if missing:
         raise SchemaMismatch(f"the result has the columns {result.columns} but not {missing}")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,31 @@ ALL_SCREENS = (CONTACT, PRODUCTION, PORTFOLIO)
 
 HEADLINE_DAYS = 90
 
+Reader = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Edition:
-    """What all series of one refresh share. `contact_language` names the months on the contact screen."""
+    """What all series of one refresh share.
+
+    `contact_language` names the months on the contact screen. With `loose_codes`, statuses and other codes
+    match regardless of case and trailing spaces.
+    """
 
     as_of: date
     contact_language: str = "en"
     terms: Vocabulary = STANDARD
+    loose_codes: bool = False
+
+    def reader(self, source: Source) -> Reader:
+        """A function that opens and checks each relation of the source once."""
+
+        @cache
+        def read(relation: str) -> DataFrame:
+            rows = source.read(relation)
+            return self.terms.respell(rows) if self.loose_codes else rows
+
+        return read
 
 
 @dataclass(frozen=True)
@@ -40,7 +58,7 @@ class Section:
 
     screen: str
     source: str
-    series: Callable[[Source, Edition], Iterator[DataFrame]]
+    series: Callable[[Reader, Edition], Iterator[DataFrame]]
 
 
 def headline_figures(
@@ -56,24 +74,22 @@ def headline_figures(
     ]
 
 
-def _contact_times(source: Source, edition: Edition) -> Iterator[DataFrame]:
-    points = calls.time_to_contact(
-        source.read("calls"), edition.as_of, language=edition.contact_language, terms=edition.terms
-    )
+def _contact_times(read: Reader, edition: Edition) -> Iterator[DataFrame]:
+    points = calls.time_to_contact(read("calls"), edition.as_of, language=edition.contact_language, terms=edition.terms)
     yield in_slot(points, CONTACT, "timeToContact")
 
 
-def _agent_ranking(source: Source, edition: Edition) -> Iterator[DataFrame]:
-    points = agents.agent_productivity(source.read("agent_stats"), edition.as_of, terms=edition.terms)
+def _agent_ranking(read: Reader, edition: Edition) -> Iterator[DataFrame]:
+    points = agents.agent_productivity(read("agent_stats"), edition.as_of, terms=edition.terms)
     yield in_slot(points, PRODUCTION, "productivity")
 
 
-def _originations(source: Source, edition: Edition) -> Iterator[DataFrame]:
-    yield in_slot(portfolio.daily_originations(source.read("loans"), edition.as_of), PRODUCTION, "production")
+def _originations(read: Reader, edition: Edition) -> Iterator[DataFrame]:
+    yield in_slot(portfolio.daily_originations(read("loans"), edition.as_of), PRODUCTION, "production")
 
 
-def _portfolio(source: Source, edition: Edition) -> Iterator[DataFrame]:
-    loans, history, borrowers, paid = map(source.read, ("loans", "loan_history", "borrowers", "payments"))
+def _portfolio(read: Reader, edition: Edition) -> Iterator[DataFrame]:
+    loans, history, borrowers, paid = map(read, ("loans", "loan_history", "borrowers", "payments"))
     as_of, terms = edition.as_of, edition.terms
     charts = {
         "number_of_loans_outstanding": portfolio.outstanding_loans(loans, as_of, terms=terms),

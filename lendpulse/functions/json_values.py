@@ -6,6 +6,7 @@ unfit member spoils nothing but itself.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Options under which `to_json` and `from_json` keep nulls and every digit of a time.
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -64,6 +65,22 @@ def as_time(member: Column) -> Column:
     return F.when(text.rlike(_DATE_AND_TIME), text.try_cast("timestamp_ntz"))
 
 
+def as_type(member: Column, kind: T.DataType) -> Column:
+    """A variant as a value for a column of this type, or null if it is of another kind or out of range."""
+    match kind:
+        case T.StringType():
+            return as_text(member)
+        case T.TimestampNTZType():
+            return as_time(member)
+        case T.BooleanType():
+            return F.when(F.schema_of_variant(member) == "BOOLEAN", member.cast(kind))
+        case T.IntegralType():
+            return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast(kind))
+        case T.FractionalType():
+            return F.when(_is_number(member), member.try_cast(kind))
+    raise ValueError(f"a JSON value cannot fill a column of type {kind.simpleString()}")
+
+
 def is_absent(member: Column) -> Column:
     """Whether a variant is missing or the JSON null."""
     return member.isNull() | F.is_variant_null(member)

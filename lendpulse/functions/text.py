@@ -1,5 +1,6 @@
 """Comparing text the way a database with a case-insensitive collation does, and naming folders."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -18,6 +19,13 @@ def loose_form(text: Column) -> Column:
     return F.translate(F.rtrim(text), ascii_uppercase, ascii_lowercase)
 
 
+def respelled(text: Column, known: Iterable[str]) -> Column:
+    """The known spelling that the text loosely matches, or else its `loose_form`."""
+    codes = [F.lit(code) for code in dict.fromkeys(known)]
+    spellings = F.map_from_arrays(F.array(*map(loose_form, codes)), F.array(*codes))
+    return F.coalesce(F.try_element_at(spellings, loose_form(text)), loose_form(text))
+
+
 def folder_name(column: str) -> Column:
     """A name that any file system accepts and that differs for different texts; readable unless long."""
     encoded = F.url_encode(column)

@@ -4,6 +4,7 @@ Each job names its target by source and table, which may be a stored table or on
 it in a single step. The `run_` twins never touch their input folder: they work on a copy of its leads.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +41,15 @@ def append_recent_applications(
     sources[source].table(table).append(recent.select("loan_number", F.col("applied_at").alias("received_at")))
 
 
-def append_batches(sources: Sources, source: str, table: str, replies: DataFrame, refused: Table) -> None:
-    """Append every reply whose rows all fit by position, and list the other replies in `refused`."""
+def append_batches(
+    sources: Sources, source: str, table: str, replies: DataFrame, refused: Table, columns: Sequence[str] = ()
+) -> None:
+    """Append every reply whose rows all fit by position, and list the other replies in `refused`.
+
+    The values go to `columns`, or else to all of the table's columns, so this serves any table.
+    """
     target = sources[source].table(table)
-    with cached(positional_batches(replies)) as batches:
+    with cached(positional_batches(replies, target.read().select(*columns or ["*"]).schema)) as batches:
         refused.overwrite(batches.where(F.col("reason").isNotNull()).select("reply_id", "reason"))
         target.append(batches.where(F.col("reason").isNull()).select(F.inline("rows")))
 

@@ -6,12 +6,14 @@ therefore judged whole, and usable only if they are an array of nothing but obje
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendpulse.functions.json_values import (
     as_money,
     as_number,
     as_text,
     as_time,
+    as_type,
     holds_only_objects,
     is_absent,
     with_parsed,
@@ -23,9 +25,6 @@ NUMBER_MEMBER = "DisplayNumber"
 RECEIVED_MEMBER = "DateApplicationReceived"
 AMOUNT_MEMBER = "LoanAmount"
 
-# The lead table's columns in order, each with the reader of a value that fits it.
-LEAD_COLUMNS = {"loan_number": as_text, "received_at": as_time, "amount": as_money}
-
 
 def _object_with(*members: str) -> str:
     quoted = (member.replace("`", "``") for member in dict.fromkeys(members))
@@ -71,28 +70,31 @@ def reply_rows_to_series(replies: DataFrame, label: str = NUMBER_MEMBER, value:
     )
 
 
-def positional_batches(replies: DataFrame) -> DataFrame:
-    """Each reply as an array `rows` for the lead table, with the `reason` to refuse it if there is one.
+def positional_batches(replies: DataFrame, columns: StructType) -> DataFrame:
+    """Each reply as an array `rows` with the given columns, and the `reason` to refuse it if there is one.
 
-    Values are matched to `LEAD_COLUMNS` in written order, whatever their names. Null fits every column. One
+    Values are matched to the columns in written order, whatever their names. Null fits every column. One
     object of the wrong length, or one value of the wrong kind, refuses the whole batch.
     """
-    readers = list(LEAD_COLUMNS.items())
+    places = list(enumerate(columns))
 
     def typed(values: Column) -> Column:
-        return F.struct(*(read(F.get(values, index)).alias(name) for index, (name, read) in enumerate(readers)))
+        return F.struct(*(as_type(F.get(values, at), column.dataType).alias(column.name) for at, column in places))
 
-    def lost_a_value(values: Column, row: Column) -> Column:
-        lost = (row[name].isNull() & ~is_absent(F.get(values, index)) for index, name in enumerate(LEAD_COLUMNS))
-        return F.greatest(*lost)
+    def lost(values: Column, row: Column) -> Column:
+        return F.array(*(row[column.name].isNull() & ~is_absent(F.get(values, at)) for at, column in places))
 
-    parsed = _with_objects(replies, "map<string,variant>").withColumn("values", F.transform("objects", F.map_values))
     reason = (
         _reply_fault()
-        .when(F.exists("values", lambda values: F.size(values) != len(readers)), "wrong_number_of_values")
-        .when(F.array_contains(F.zip_with("values", "rows", lost_a_value), True), "value_does_not_fit")
+        .when(F.exists("values", lambda values: F.size(values) != len(columns)), "wrong_number_of_values")
+        .when(F.array_contains(F.flatten(F.zip_with("values", "rows", lost)), True), "value_does_not_fit")
+    )
+    return (
+        _with_objects(replies, "map<string,variant>")
+        .withColumn("values", F.transform("objects", F.map_values))
+        .withColumn("rows", F.transform("values", typed))
+        .select("reply_id", "rows", reason.alias("reason"))
     )
-    return parsed.withColumn("rows", F.transform("values", typed)).select("reply_id", "rows", reason.alias("reason"))
 
 
 def decode_lead_records(records: DataFrame) -> DataFrame:

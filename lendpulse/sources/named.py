@@ -75,12 +75,13 @@ class Source(ABC):
     def read_whole(self, relation: str) -> DataFrame:
         """A relation checked against its declared schema, with whatever further columns the source has."""
         schema = schema_of(relation)
+        return conform(self._laid_out(relation), schema, f"{self.name}.{relation}", parse_text=self._holds_text())
+
+    def _laid_out(self, relation: str) -> DataFrame:
         layout = self.layouts.get(relation, Layout())
         with self.blamed_for(f"cannot read {relation}"):
             rows = self._load(layout.table or relation, {**self.options, **layout.options})
-            if layout.columns:
-                rows = rows.withColumns({name: F.expr(text) for name, text in layout.columns.items()})
-        return conform(rows, schema, f"{self.name}.{relation}", parse_text=self._holds_text())
+            return rows.withColumns({name: F.expr(text) for name, text in layout.columns.items()})
 
     def query(
         self, statement: str, parameters: Mapping[str, Any] | None = None, relations: Sequence[str] = ()
@@ -89,13 +90,14 @@ class Source(ABC):
 
         `parameters` are bound to `:name` markers as typed values, so no value can alter the statement. The
         relations are offered as common table expressions, which leaves the session's views alone and lets
-        nothing but a query through. They default to those whose names occur in the statement.
+        nothing but a query through. They default to the declared ones whose names occur in the statement.
+        Any other table of the source may be listed too, and is read as it is.
         """
-        words = set(re.findall(r"\w+", statement.lower()))
-        frames = {name: self.read(name) for name in relations or sorted(words & RELATIONS.keys())}
-        if not frames:
-            raise ValueError(f"the statement reads none of the relations {sorted(RELATIONS)}")
-        offered = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+        names = relations or sorted(RELATIONS.keys() & re.findall(r"\w+", statement.lower()))
+        if not names or not all(name.isidentifier() for name in names):
+            raise ValueError(f"list the plain names of the tables that the statement reads, got {list(names)}")
+        frames = {f"{name}_rows": self.read(name) if name in RELATIONS else self._laid_out(name) for name in names}
+        offered = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}_rows}})" for name in names)
         body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
         values = {name: _as_parameter(value) for name, value in (parameters or {}).items()}
         return self.spark.sql(f"WITH {offered} (\n{body}\n)", args=values, **frames)

@@ -9,8 +9,10 @@ Nothing is ever deleted; `unused_folders` tells housekeeping what can go. One wr
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from lendpulse.sources.schemas import fit_to_table
 
 Progress = Mapping[str, str | int | None]
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # A task writes a file for each partition among its rows. Beyond this many, a shuffle is the lesser cost.
 _FILES_PER_TASK = 32
 
@@ -35,13 +40,25 @@ class _Version:
     folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` would fall in, which are no more than the folders they would fill."""
+        if not self.partition_by:
+            return {""}
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        return {value or _NULL_PARTITION for (value,) in values}
+
+    def only(self, partitions: Collection[str]) -> "_Version":
+        """This version without the folders of other partitions."""
+        return replace(self, folders=[folder for folder in self.folders if _partition(folder) in partitions])
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 
 
 def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+    """The partition value in `<write>/<column>=<value>`. A table without partitions has one, named ''."""
+    return unquote(folder.partition("/")[2].partition("=")[2])
 
 
 class Table:
@@ -69,11 +86,16 @@ class Table:
         """The table as it is now. Later changes do not affect the returned frame."""
         return self._rows(self._existing())
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that `rows` would fall in. The files of the others are not even listed."""
+        current = self._existing()
+        return self._rows(current.only(current.partitions_of(rows)))
+
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace all rows, and the schema. `table.overwrite(table.read())` compacts many small appends."""
+        """Replace all rows, and the schema."""
         current = self._current()
-        blank = replace(current, schema=None, folders=(), partition_by=self._partition_by or current.partition_by)
-        self._write(blank, rows, progress, replacing=True)
+        layout = self._partition_by or current.partition_by
+        self._write(replace(current, schema=None, folders=(), partition_by=layout), rows, progress, replacing=True)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add all of `rows` or, on failure, none. Columns they lack are null."""
@@ -91,12 +113,12 @@ class Table:
     ) -> None:
         """Rewrite the partitions that `changes` fall in as `combine(their stored rows, changes)`."""
         current = self._current()
-        stored, column = self._rows(current) if current.number else changes.limit(0), current.partition_by
-        touched = partitions_of(changes, column) if column else []
-        combined = combine(in_partitions(stored, column, touched) if column else stored, changes)
+        touched = current.partitions_of(changes)
+        combined = combine(self._rows(current.only(touched)) if current.number else changes.limit(0), changes)
         if len(touched) > _FILES_PER_TASK:
-            combined = combined.hint("rebalance", column)
-        self._write(current, combined, progress, replacing=True)
+            combined = combined.hint("rebalance", current.partition_by)
+        untouched = set(map(_partition, current.folders)) - touched
+        self._write(current.only(untouched), combined, progress, replacing=False)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
         """Let each of `rows`, which are unique in `keys`, replace all stored rows with its key.
@@ -112,10 +134,17 @@ class Table:
 
     def clear(self) -> None:
         """Drop every row. The table stays readable, with its columns and types."""
-        self._commit(replace(self._existing(), folders=()))
+        self._commit(self._existing().only(()))
+
+    def compact(self, appends_above: int = 64) -> None:
+        """Rewrite each partition that many appends have scattered. The rows stay the same."""
+        current = self._existing()
+        appends = Counter(map(_partition, current.folders))
+        if scattered := {partition for partition, count in appends.items() if count > appends_above}:
+            self._write(current, self._rows(current.only(scattered)), None, replacing=True)
 
     def unused_folders(self) -> list[str]:
-        """The writes of which the current version uses nothing. Readers of older versions may still."""
+        """The writes of which the current version uses nothing. A running reader or writer may still."""
         used = {folder.partition("/")[0] for folder in self._current().folders}
         return [self._folder / f"data/{name}" for name in self._folder.names_in("data") if name not in used]
 
@@ -123,8 +152,8 @@ class Table:
         """The newest version. They are listed once; after that, looking for the next number is enough."""
         number = self._seen.number
         if not number:
-            names = self._folder.names_in("versions")
-            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+            stems = (name.removesuffix(".json") for name in self._folder.names_in("versions"))
+            number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         while number and self._folder.exists(_version_file(number + 1)):
             number += 1
         if number != self._seen.number:
@@ -148,15 +177,14 @@ class Table:
     def _write(self, base: _Version, rows: DataFrame, progress: Progress | None, replacing: bool) -> None:
         if base.schema:
             rows = fit_to_table(rows, StructType.fromJson(base.schema), self._folder.path)
+        # Named like a partition, the folders of different writes can be read, and pruned, as one scan.
         write, column = f"table_write=w{uuid.uuid4().hex}", base.partition_by
+        rows.write.parquet(self._folder / f"data/{write}", partitionBy=column)
+        written = [write]
         if column:
-            rows.write.partitionBy(column).parquet(self._folder / f"data/{write}")
             names = self._folder.names_in(f"data/{write}")
             written = [f"{write}/{name}" for name in names if name.startswith(f"{column}=")]
-        else:
-            rows.write.parquet(self._folder / f"data/{write}")
-            written = [write]
-        outdated = {_partition(folder) for folder in written} if replacing else set()
+        outdated = set(map(_partition, written)) if replacing else set()
         kept = [folder for folder in base.folders if _partition(folder) not in outdated]
         noted = {**base.progress, **(progress or {})}
         self._commit(replace(base, schema=rows.schema.jsonValue(), folders=kept + written, progress=noted))
@@ -165,14 +193,3 @@ class Table:
         version = replace(changed, number=changed.number + 1)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
-
-
-def partitions_of(rows: DataFrame, column: str) -> list:
-    """The partitions that `rows` fall in: one value for each, so no more than a table's list of folders."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
-
-
-def in_partitions(stored: DataFrame, column: str, partitions: Sequence) -> DataFrame:
-    """The stored rows of the given partitions, as a filter that prunes the scan."""
-    wanted = F.col(column).isin([value for value in partitions if value is not None])
-    return stored.where((wanted | F.col(column).isNull()) if None in partitions else wanted)

@@ -1,18 +1,23 @@
 """Streams on leads and how soon they are called."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.functions.times import day_of, week_of
+from lendpulse.operators.joins import lookup
 from lendpulse.operators.rows import stack
 from lendpulse.operators.timeline import Timeline, along_timeline, least, total
 from lendpulse.plans.calls import contact_readings, dialed_loan_number
 from lendpulse.plans.payloads import decode_lead_records
-from lendpulse.sources.tables import in_partitions, partitions_of
+from lendpulse.session import cached
 from lendpulse.streaming.core import Batch, Job, arrivals, first_deliveries, unseen
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
+_NUMBER_AND_DAY = ("loan_number", "day")
+
 
 def start_time_to_contact(calls: DataFrame, job: Job, terms: Vocabulary = STANDARD) -> StreamingQuery:
     """Keep the table `daily`: the distinct calls with a contact reading per day, and their mean reading."""
@@ -65,8 +70,13 @@ def same_day_contacts(events: DataFrame) -> DataFrame:
         leads = timeline.after(rows.distinct(), contacted_at=first_call, attempts=calls).where(~is_call)
         return leads.select("loan_number", "day", leads.at.alias("received_at"), "contacted_at", "attempts")
 
-    keys, order = ["loan_number", "day"], ["at", "call_id"]
-    return along_timeline(events.select(*keys, *order), keys, order, look_ahead)
+    order = ["at", "call_id"]
+    return along_timeline(events.select(*_NUMBER_AND_DAY, *order), _NUMBER_AND_DAY, order, look_ahead)
+
+
+def _redo_contacts(logged: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
+    redone = same_day_contacts(logged).withColumn("week", week_of("day"))
+    return stack([redone, lookup(stored, touched, _NUMBER_AND_DAY, "left_anti")])
 
 
 def start_same_day_contact(
@@ -75,24 +85,22 @@ def start_same_day_contact(
     """Keep the table `contacts`: when and how often agents called each lead on the day it came in.
 
     A stream-to-stream outer join would need a watermark, and would pair every lead of a number with every
-    call. Instead both streams are logged in the table `events`, and the days that a batch touches are
-    worked out again from the log.
+    call. Instead both streams are logged in the table `events`, and each number and day that a batch touches
+    is worked out again from the log.
     """
-    received = leads.select("loan_number", F.col("received_at").alias("at"))
-    dialed = calls.where(terms.is_agent_call()).select(dialed_loan_number(), F.col("call_at").alias("at"), "call_id")
-    events = stack([received, dialed]).where((F.col("loan_number") != "") & F.col("at").isNotNull())
     log, contacts = (job.table(name, partition_by="week") for name in ("events", "contacts"))
 
-    def redo_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-        is_touched = F.col("day").isin(partitions_of(new, "day"))
-        logged = in_partitions(log.read(), "week", partitions_of(new, "week"))
-        redone = same_day_contacts(logged.where(is_touched)).withColumn("week", week_of("day"))
-        return stack([redone, stored.where(~is_touched)]).select(*redone.columns)
-
     def apply(batch: Batch) -> None:
         batch.append(log, batch.rows.distinct())
-        batch.merge(contacts, batch.rows, redo_days)
+        with (
+            cached(batch.rows.select("week", *_NUMBER_AND_DAY).distinct()) as touched,
+            cached(lookup(log.read_partitions_of(touched), touched, _NUMBER_AND_DAY, "left_semi")) as logged,
+        ):
+            batch.merge(contacts, touched, partial(_redo_contacts, logged))
 
+    received = leads.select("loan_number", F.col("received_at").alias("at"))
+    dialed = calls.where(terms.is_agent_call()).select(dialed_loan_number(), F.col("call_at").alias("at"), "call_id")
+    events = stack([received, dialed]).where((F.col("loan_number") != "") & F.col("at").isNotNull())
     return job.start(events.withColumns({"day": day_of("at"), "week": week_of("at")}), apply)
 
 

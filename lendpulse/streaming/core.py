@@ -1,6 +1,6 @@
 """What the streaming jobs share: their input, their folder, and delivery exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendpulse.operators.rows import stack
 from lendpulse.session import cached, output_folder
 from lendpulse.sources.schemas import schema_of
-from lendpulse.sources.tables import Table, in_partitions, partitions_of
+from lendpulse.sources.tables import Table
 
 _LAST_BATCH = "last batch"
 
@@ -49,10 +49,7 @@ def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
     """
     rows = rows.withColumn("bucket", id_bucket(id_column))
     new = rows.dropDuplicates([id_column])
-    if not table.exists():
-        return new
-    known = in_partitions(table.read(), "bucket", partitions_of(rows, "bucket"))
-    return new.join(known, id_column, "left_anti")
+    return new.join(table.read_partitions_of(rows), id_column, "left_anti") if table.exists() else new
 
 
 @dataclass(frozen=True)
@@ -67,9 +64,10 @@ class Batch:
     number: int
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append `rows` to the table."""
+        """Append `rows` to the table, and compact it now and then."""
         if self._is_due(table):
             table.append(rows, {_LAST_BATCH: self.number})
+            table.compact()
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the table's partitions that `rows` fall in; see `Table.merge`."""

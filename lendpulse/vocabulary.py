@@ -1,7 +1,8 @@
 """The lender's code lists, and the row tests that are built from them.
 
 Every job that depends on a code list takes a `terms` argument, so a lender with other codes passes
-`dataclasses.replace(STANDARD, ...)` and changes nothing else. Codes are compared as exact text.
+`dataclasses.replace(STANDARD, ...)` and changes nothing else. Codes are compared as exact text, unless
+the rows have first gone through `Vocabulary.respell`.
 """
 
 from collections.abc import Mapping
@@ -9,9 +10,11 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendpulse.functions.text import respelled
+
 # The `run_*` functions report on this date unless they are given another, so their results are repeatable.
 REPORTING_DATE = date(2022, 3, 3)
 
@@ -61,6 +64,19 @@ class Vocabulary:
 
         return cls(**{name: frozen(value) for name, value in settings.items()})
 
+    def respell(self, rows: DataFrame) -> DataFrame:
+        """Give one spelling to codes that differ only in case or trailing spaces, as many databases would."""
+        loan_statuses = (*self.outstanding, *self.charged_off, *self.unrecovered, *self.delinquent, *self.repaid)
+        codes = {
+            "status": (*loan_statuses, self.written_off, self.cleared, *self.returned),
+            "store_name": [name for _, name in self.stores],
+            "campaign": (*self.loan_campaigns, self.collection_campaign),
+            "disposition": [self.answered],
+            "peer_account": self.dialers,
+            "agent": self.dialers,
+        }
+        return rows.withColumns({name: respelled(rows[name], codes[name]) for name in rows.columns if name in codes})
+
     def is_loan_call(self) -> Column:
         """The call belongs to a campaign that sells loans."""
         return F.col("campaign").isin(*self.loan_campaigns)

@@ -10,7 +10,7 @@ from lendpulse.dashboard.archive import scan
 from lendpulse.dashboard.backfill import backfill
 from lendpulse.dashboard.custom import publish_custom_metric, publish_sites
 from lendpulse.dashboard.refresh import refresh
-from lendpulse.dashboard.screens import PRODUCTION, Edition
+from lendpulse.dashboard.screens import CONTACT, PRODUCTION, Edition
 from lendpulse.dashboard.store import DOCUMENT_NAME, Dashboard
 from lendpulse.dashboard.store_export import export_stores
 from lendpulse.errors import SchemaMismatch, SourceFailure
@@ -82,6 +82,29 @@ def test_an_outage_keeps_old_series_and_the_restart_needs_only_what_is_left(spar
     assert document(dashboard) == {"screen2": {**stopped, "production": series(("March 1", 1))}}
 
 
+@pytest.mark.parametrize(("loose_codes", "expected"), [(False, 9), (True, 3)])
+def test_loose_codes_match_campaigns_and_dialers_in_any_case(spark, dashboard, tmp_path, loose_codes, expected):
+    calls = records(
+        "call_at campaign peer_account params",
+        ("2022-03-01", "loans<- ", "ana", "days=3"),
+        ("2022-03-01", " LOANS<-", "ana", "days=5"),
+        ("2022-03-01", "LOANS<-", "POWERDIALER", "days=9"),
+    )
+    sources = Sources.in_folder(spark, write_tables(tmp_path / "tables", calls=calls))
+    refresh(sources, dashboard, Edition(AS_OF, loose_codes=loose_codes), [CONTACT])
+    assert document(dashboard)[CONTACT] == {"timeToContact": series(("March 1", expected))}
+
+
+def test_the_document_is_replaced_on_a_cluster_file_system(spark, tmp_path):
+    # A mount table stands in for the cluster's storage, so that the path is not a plain local one.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shared.link./reports", tmp_path.as_uri())
+    mounted = Dashboard.open(spark, "viewfs://shared/reports/board")
+    for metric in ("first", "second"):
+        mounted.blank("screen", metric)
+    published = json.loads((tmp_path / "board" / DOCUMENT_NAME).read_text())
+    assert published == {"screen": {"first": series(), "second": series()}}
+
+
 def test_an_unreadable_document_is_not_written_over(spark, tmp_path):
     # A made-up document that was cut off while being saved.
     (tmp_path / DOCUMENT_NAME).write_text('{"screen2": {"targets": ')

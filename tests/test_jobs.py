@@ -54,6 +54,18 @@ def test_batches_go_in_by_position_whole_or_not_at_all(spark, tmp_path):
     ]
 
 
+def test_batches_fill_the_chosen_columns_of_any_table(spark, tmp_path):
+    sources = Sources.in_folder(spark, str(tmp_path))
+    target = sources[CALL_CENTER].table("attempts")
+    target.overwrite(frame(spark, "note string, tries int, reached boolean", []))
+    values = [(True, 2), (1, 2), (True, 2.5), (True, 2**40)]
+    bodies = replies(*([{"a": reached, "b": tries}] for reached, tries in values))
+    refused = sources[CALL_CENTER].table("refused")
+    batches = frame(spark, "source_replies", bodies)
+    lead_table.append_batches(sources, CALL_CENTER, "attempts", batches, refused, columns=["reached", "tries"])
+    assert (rows_of(target.read()), refused.read().count()) == ([(None, 2, True)], 3)
+
+
 def test_failed_replies_are_told_apart_from_empty_ones(spark, tmp_path):
     folder = write_tables(tmp_path, source_replies=replies([], {"fault": "timeout"}, None))
     assert run_source_reply_decode(spark, folder, f"{tmp_path}/failed").count() == 0

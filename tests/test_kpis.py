@@ -182,6 +182,14 @@ def test_dashboard_defaults_count_any_later_failure_once_per_status(tables):
     ]
 
 
+def test_respelled_statuses_clear_and_fail_as_one(spark):
+    statuses = ["Checked", "CHECKED ", "Pending", "pending"]
+    debits = [(1, f"2022-01-0{day}", 1, status) for day, status in enumerate(statuses, start=1)]
+    paid = frame(spark, "payments", records("loan_id effective_at is_debit status", *debits))
+    assert chart(defaults.later_payment_default(paid, 2, AS_OF)) == [("SPD", 3)]
+    assert chart(defaults.later_payment_default(STANDARD.respell(paid), 2, AS_OF)) == [("SPD", 1)]
+
+
 def test_strict_defaults_look_at_one_position(tables):
     assert rows_of(defaults.nth_payment_default(tables["payments"], AS_OF)) == [(1, 4, 2), (2, 4, 1), (3, 3, 2)]
 

@@ -103,6 +103,13 @@ def test_query_binds_values_and_accepts_only_queries(spark, database):
         database.query("DROP TABLE leads")
 
 
+def test_query_reads_an_undeclared_table_only_when_it_is_listed(spark, database):
+    frame(spark, "goal int", [(40,)]).write.jdbc(database.location, "targets")
+    assert rows_of(database.query("SELECT goal FROM targets", relations=["targets"])) == [(40,)]
+    with pytest.raises(ValueError, match="plain names"):
+        database.query("SELECT goal FROM targets")
+
+
 @pytest.mark.parametrize("value", ["' OR '' = '", "\\' OR true --", ":other", "${spark.app.name}", LEADS[0][1]])
 def test_a_parameter_arrives_exactly_as_given(database, value):
     # The texts are made-up attempts to break out of the statement.

@@ -75,6 +75,24 @@ def test_only_touched_partitions_are_rewritten(spark, tmp_path):
     assert ["part=2" in name for name in files - set(table.read().inputFiles())] == [True]
 
 
+def test_a_merge_can_empty_a_partition(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.overwrite(frame(spark, SCHEMA, [*ROWS, (5, "x=1/%20 y", 6)]))
+    table.merge(frame(spark, SCHEMA, [ROWS[3], (0, "x=1/%20 y", 0)]), lambda stored, _changes: stored.limit(0))
+    assert rows_of(table.read()) == ROWS[:3]
+
+
+def test_compacting_keeps_rows_and_progress(spark, table):
+    for value in (5, 6):
+        table.append(frame(spark, SCHEMA, [(2, "c", value)]))
+    before = rows_of(table.read())
+    table.compact(appends_above=3)
+    assert table.unused_folders() == []
+    table.compact(appends_above=2)
+    assert len(table.unused_folders()) >= 2
+    assert (rows_of(table.read()), table.progress()) == (before, {"step": 1})
+
+
 def test_a_missing_table_cannot_be_read_or_cleared(spark, tmp_path):
     for action in (Table.read, Table.clear):
         with pytest.raises(FileNotFoundError):
