@@ -26,7 +26,7 @@ from lendpulse.jobs.extract import GRAINS, extract
 from lendpulse.jobs.quality import check_sources
 from lendpulse.session import build_session, output_folder
 from lendpulse.sources.named import Sources
-from lendpulse.sources.schemas import CALL_CENTER, LENDING
+from lendpulse.sources.schemas import CALL_CENTER, KPI_RELATIONS, LENDING
 from lendpulse.sources.tables import Table
 from lendpulse.streaming import agents, contacts, lending
 from lendpulse.streaming.core import Job, arrivals
@@ -82,7 +82,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    extract(_sources(spark, args), args.output, args.grain)
+    wanted = {args.only[0]: [args.only[1]]} if args.only else KPI_RELATIONS
+    extract(_sources(spark, args), args.output, args.grain, wanted)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +128,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=False)
+        result.orderBy(*result.columns).show(args.rows, truncate=False)
 
 
 def _json_file(path: str) -> dict:
@@ -175,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--last", type=date.fromisoformat, required=True)
 
     added = command("extract", _extract, "land the sources' relations as Parquet tables")
-    added.add_argument("--output", required=True)
+    added.add_argument("--output", required=True, help="folder of the landed tables")
+    added.add_argument("--only", nargs=2, metavar=("SOURCE", "RELATION"), help="land this instead of the usual six")
     added.add_argument("--grain", choices=GRAINS, default="month", help="size of the tables' partitions")
 
     added = command("check", _check, "count and quarantine faulty input rows")

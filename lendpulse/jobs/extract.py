@@ -1,5 +1,6 @@
 """Landing the sources' relations as Parquet tables, so that reports do not load the live databases."""
 
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -32,14 +33,16 @@ def land(source: Source, relation: str, output: str, grain: str = "month") -> No
         Table(source.spark, f"{output}/{relation}", partition).overwrite(rows)
 
 
-def extract(sources: Sources, output: str, grain: str = "month") -> None:
-    """Land the six dashboard relations side by side. `output` can then serve as either source's folder.
+def extract(
+    sources: Sources, output: str, grain: str = "month", wanted: Mapping[str, Sequence[str]] = KPI_RELATIONS
+) -> None:
+    """Land the `wanted` relations of each source side by side. `output` can then serve as any source's folder.
 
     One relation's failure does not hold up the others. The first failure is raised once all have ended.
     """
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; choose from {sorted(GRAINS)}")
-    copies = [(sources[name], relation) for name, relations in KPI_RELATIONS.items() for relation in relations]
+    copies = [(sources[name], relation) for name, relations in wanted.items() for relation in relations]
     with ThreadPoolExecutor(len(copies)) as pool:
         running = [
             pool.submit(inheritable_thread_target(source.spark)(land), source, relation, output, grain)

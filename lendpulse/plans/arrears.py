@@ -154,12 +154,9 @@ def collection_call_outcomes(
 
     A debit is credited to the last call about its loan before it. A reused loan number means its first loan.
     """
-    answered = calls.where(
-        (F.col("campaign") == terms.collection_campaign)
-        & terms.is_answered()
-        & terms.is_agent_call()
-        & F.col("call_at").isNotNull()
-    ).select("call_at", "call_id", F.col("peer_account").alias("agent"), dialed_loan_number())
+    is_collecting = (F.col("campaign") == terms.collection_campaign) & terms.is_answered() & terms.is_agent_call()
+    collecting = calls.where(is_collecting & F.col("call_at").isNotNull()).withColumnRenamed("peer_account", "agent")
+    answered = materialized(collecting.select("call_at", "call_id", "agent", dialed_loan_number()))
     numbered = loans.groupBy("loan_number").agg(F.min("loan_id").alias("loan_id"))
     about_loans = materialized(lookup(answered, numbered, ["loan_number"], "inner").drop("loan_number"))
     cleared = debits(payments).where(terms.is_cleared()).select("payment_id", "loan_id", "effective_at", "amount")

@@ -12,13 +12,15 @@ from lendpulse.functions.times import day_of, month_of, seconds_between, trailin
 from lendpulse.operators.joins import first_from
 from lendpulse.operators.rows import within
 from lendpulse.plans.calls import dialed_loan_number
+from lendpulse.session import materialized
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
 
 def lead_waits(leads: DataFrame, calls: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
     """Each distinct lead with the exact `wait_seconds` until an agent first called it, null if none did."""
-    contacts = calls.where(terms.is_agent_call()).select(dialed_loan_number(), "call_at")
+    # The match reads its input several times, so the parameters are parsed once beforehand.
+    contacts = materialized(calls.where(terms.is_agent_call()).select(dialed_loan_number(), "call_at"))
     matched = first_from(leads.select("loan_number", "received_at"), contacts, "loan_number", "received_at", "call_at")
     wait = seconds_between(F.col("received_at"), F.col("match.call_at"))
     return matched.select("loan_number", "received_at", wait.alias("wait_seconds"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lendpulse.errors import SourceFailure, require_name
 from lendpulse.functions.times import wall_clock
 from lendpulse.sources.databases import DatabaseTable, read_database
+from lendpulse.sources.files import Folder
 from lendpulse.sources.schemas import CALL_CENTER, LENDING, RELATIONS, conform, schema_of
 from lendpulse.sources.tables import Table
 
@@ -118,12 +119,18 @@ class FolderSource(Source):
     format: str = "parquet"
 
     def table(self, name: str) -> Table:
+        stored, plain = self._stored(name), f"{name}.{self.format}"
+        if not stored.exists() and Folder(self.spark, self.location).exists(plain):
+            raise ValueError(f"a new table would hide the rows of {plain} in source {self.name!r}; land it first")
+        return stored
+
+    def _stored(self, name: str) -> Table:
         if not re.fullmatch(r"\w[\w.-]*", require_name(name, "table")):
             raise ValueError(f"{name!r} is not a plain table name")
         return Table(self.spark, f"{self.location}/{name}")
 
     def _load(self, table: str, options: Mapping[str, str]) -> DataFrame:
-        stored = self.table(table)
+        stored = self._stored(table)
         if stored.exists():
             return stored.read()
         reader = self.spark.read.format(self.format).options(**{**_TEXT_FORMATS.get(self.format, {}), **options})

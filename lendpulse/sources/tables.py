@@ -29,7 +29,7 @@ Progress = Mapping[str, str | int | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A task writes a file for each partition among its rows. Beyond this many, a shuffle is the lesser cost.
-_FILES_PER_TASK = 32
+FILES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ class Table:
         current = self._current()
         touched = current.partitions_of(changes)
         combined = combine(self._rows(current.only(touched)) if current.number else changes.limit(0), changes)
-        if len(touched) > _FILES_PER_TASK:
+        if len(touched) > FILES_PER_TASK:
             combined = combined.hint("rebalance", current.partition_by)
         untouched = set(map(_partition, current.folders)) - touched
         self._write(current.only(untouched), combined, progress, replacing=False)

@@ -10,10 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lendpulse.operators.rows import stack
 from lendpulse.session import cached, output_folder
 from lendpulse.sources.schemas import schema_of
-from lendpulse.sources.tables import Table
+from lendpulse.sources.tables import FILES_PER_TASK, Table
 
 _LAST_BATCH = "last batch"
 
+# The layout of tables that are kept by id. Tables written under other values would have to be rebuilt.
+_IDS_PER_RANGE = 1 << 22
+_BUCKETS = 1024
+
 
 def arrivals(spark: SparkSession, folder: str, relation: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The Parquet files of a relation as a stream with its declared schema, a backlog in bounded batches."""
@@ -37,9 +41,9 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def id_bucket(column: str, ids_per_range: int = 1 << 22, buckets: int = 4096) -> Column:
-    """A partition by ranges of an id. Ids are issued in order, so a batch touches few buckets."""
-    return F.pmod(F.call_function("div", F.col(column), F.lit(ids_per_range)), buckets)
+def id_bucket(column: str) -> Column:
+    """A partition by ranges of an id. Any ids will do, but those issued in order touch few buckets a batch."""
+    return F.pmod(F.call_function("div", F.col(column), F.lit(_IDS_PER_RANGE)), _BUCKETS)
 
 
 def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
@@ -49,7 +53,10 @@ def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
     """
     rows = rows.withColumn("bucket", id_bucket(id_column))
     new = rows.dropDuplicates([id_column])
-    return new.join(table.read_partitions_of(rows), id_column, "left_anti") if table.exists() else new
+    if table.exists():
+        new = new.join(table.read_partitions_of(rows), id_column, "left_anti")
+    is_scattered = rows.select("bucket").distinct().count() > FILES_PER_TASK
+    return new.hint("rebalance", "bucket") if is_scattered else new
 
 
 @dataclass(frozen=True)

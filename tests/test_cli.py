@@ -5,6 +5,7 @@ import json
 import pytest
 
 from lendpulse.cli import main
+from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 from tests.support import at, records, rows_of, write_tables
 
@@ -15,6 +16,7 @@ def folder(spark, tmp_path):
         tmp_path / "tables",
         calls=records("call_id call_at campaign peer_account params", (1, "2022-03-01", "SALES", "ana", "a:b:days=4")),
         loans=records("loan_id loan_number applied_at", (1, "007", "2022-03-02")),
+        leads=[("001", None)],
     )
 
 
@@ -47,12 +49,14 @@ def test_a_failed_source_is_named_and_sets_the_exit_status(spark, tmp_path, caps
     assert "source 'lending' failed" in capsys.readouterr().err
 
 
-def test_leads_are_loaded_and_cleared(spark, folder, config):
-    table = Table(spark, f"{folder}/fresh")
-    assert main(["leads", "load-recent", config, "--table=fresh", "--as-of=2022-03-03"]) == 0
-    assert rows_of(table.read()) == [("007", at("2022-03-02"))]
-    assert main(["leads", "clear", config, "--table=fresh"]) == 0
-    assert rows_of(table.read()) == []
+def test_plain_leads_are_landed_before_they_are_changed(spark, folder, config):
+    load_recent = ["leads", "load-recent", config, "--as-of=2022-03-03"]
+    assert main(load_recent) == 1
+    assert main(["extract", config, f"--output={folder}", "--only", "call_center", "leads"]) == 0
+    assert main(load_recent) == 0
+    assert rows_of(load(spark, folder, "leads")) == [("001", None), ("007", at("2022-03-02"))]
+    assert main(["leads", "clear", config]) == 0
+    assert rows_of(load(spark, folder, "leads")) == []
 
 
 def test_stream_catches_up_and_stops(spark, folder, tmp_path):

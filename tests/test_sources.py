@@ -7,6 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import DataFrameWriter
 
 from lendpulse.errors import SchemaMismatch, SourceFailure
 from lendpulse.functions.json_values import LOSSLESS
@@ -89,6 +90,19 @@ def test_a_refused_database_upsert_deletes_nothing(spark, database):
     assert rows_of(database.read("leads")) == unordered(LEADS)
 
 
+def test_rows_that_a_retry_staged_twice_reach_the_database_once(spark, database, monkeypatch):
+    save, retries = DataFrameWriter.save, ["one made-up retry"]
+
+    def save_and_retry(writer, **options):
+        save(writer, **options)
+        if options.get("mode") == "append" and retries and retries.pop():
+            save(writer, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_retry)
+    database.table("leads").append(frame(spark, "leads", [("new", None)]))
+    assert (rows_of(database.read("leads")), retries) == (unordered([*LEADS, ("new", None)]), [])
+
+
 def test_table_names_cannot_carry_statements_or_paths(spark, database):
     for source, name in ((database, "leads; DROP TABLE leads"), (FolderSource(spark, LENDING, "x"), "../leads")):
         with pytest.raises(ValueError, match="plain table name"):

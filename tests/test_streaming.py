@@ -89,6 +89,16 @@ def test_a_late_debit_shifts_positions_and_leaves_other_buckets_alone(spark, tmp
     ]
 
 
+def test_scattered_ids_are_stored_once_in_one_file_per_bucket(spark, tmp_path):
+    ids = [number << 22 for number in range(-20, 20)]
+    payments = arrow_table("payments", [{"payment_id": base + step} for base in ids for step in range(10)])
+    for _ in range(2):
+        deliver(tmp_path, "payments", payments)
+        lending.run_stream_returned_percent(spark, str(tmp_path), str(tmp_path / "job"))
+    ledger = Table(spark, str(tmp_path / "job/payments")).read()
+    assert (ledger.count(), len(ledger.inputFiles())) == (len(payments), len(ids))
+
+
 def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path)), frame(spark, "id int", [(1,)])
     Batch(rows, number=5).append(table, rows)
