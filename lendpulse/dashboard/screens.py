@@ -69,8 +69,7 @@ def headline_figures(
         customers.sign_up_figure(borrowers),
         payments.returned_figure(paid, terms),
         arrears.charged_off_figure(loans, terms),
-        defaults.first_default_figure(paid, terms),
-        defaults.later_default_figures(paid, terms=terms),
+        defaults.default_figures(paid, terms=terms),
     ]
 
 

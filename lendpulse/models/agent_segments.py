@@ -26,12 +26,13 @@ def segment_agents(measures: DataFrame, segments: int = 4, starts: int = 4) -> D
     """Add a `segment` to the `agent_measures`, numbered from the least productive segment up.
 
     Both measures are scaled to unit variance. K-means can settle on a poor split, so the tightest of several
-    starts is kept.
+    starts is kept. Agents who are all alike form one segment.
     """
     measures = materialized(measures)
-    if measures.isEmpty():
+    columns = ["productivity", "mean_talk_seconds"]
+    if measures.select(*columns).distinct().count() < 2:
         return measures.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=["productivity", "mean_talk_seconds"], outputCol="point").transform(measures)
+    points = VectorAssembler(inputCols=columns, outputCol="point").transform(measures)
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
     fits = [KMeans(k=segments, seed=seed).fit(scaled) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -62,9 +62,7 @@ def productivity() -> Column:
     return percent(F.col("occupied_seconds"), F.col("logged_seconds"))
 
 
-def agent_productivity(
-    agent_stats: DataFrame, as_of: date, days: int = 7, terms: Vocabulary = STANDARD
-) -> DataFrame:
+def agent_productivity(agent_stats: DataFrame, as_of: date, days: int = 7, terms: Vocabulary = STANDARD) -> DataFrame:
     """Series of the agents by productivity, best first, as a whole number with halves going to even."""
     recent = logged_intervals(within(agent_stats, "stat_at", trailing_days(as_of, days)), terms)
     totals = recent.groupBy(F.col("agent").alias("label")).agg(*time_totals())

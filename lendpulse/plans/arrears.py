@@ -15,7 +15,7 @@ from lendpulse.operators.joins import last_before, lookup
 from lendpulse.operators.rows import stack, within
 from lendpulse.operators.series import labelled_totals
 from lendpulse.plans.calls import dialed_loan_number
-from lendpulse.plans.figures import Figures, hit_percent
+from lendpulse.plans.figures import Figure, Figures, hit_percent
 from lendpulse.plans.history import latest_entries
 from lendpulse.plans.payments import debits
 from lendpulse.session import materialized
@@ -54,9 +54,7 @@ def past_due_amount(
     return labelled_totals(collected.join(posted, "loan_id"), sums)
 
 
-def aging_buckets(
-    loans: DataFrame, loan_history: DataFrame, as_of: date, edges: Sequence[int] = HORIZONS
-) -> DataFrame:
+def aging_buckets(loans: DataFrame, loan_history: DataFrame, as_of: date, edges: Sequence[int] = HORIZONS) -> DataFrame:
     """Loans in collection and their balance on the reporting date, in disjoint buckets of age in days."""
     bounds = [0, *sorted(edges)]
     names = [f"{low + 1}-{high}" for low, high in pairwise(bounds)] + [f"over {bounds[-1]}"]
@@ -75,19 +73,11 @@ def aging_buckets(
 
 def charged_off_figure(loans: DataFrame, terms: Vocabulary = STANDARD) -> Figures:
     """The charged-off percentage of the loans that entered collection and have a status."""
-    return Figures.single(
-        "charged_off_percent",
-        "Percent of Charged Off",
-        loans.where(~is_blank("status")),
-        "collection_start_at",
-        terms.is_charged_off(),
-        hit_percent,
-    )
+    figure = Figure("charged_off_percent", "Percent of Charged Off", hit_percent)
+    return figure.over(loans.where(~is_blank("status")), "collection_start_at", terms.is_charged_off())
 
 
-def charged_off_percent(
-    loans: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD
-) -> DataFrame:
+def charged_off_percent(loans: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD) -> DataFrame:
     """Series of one point: the `charged_off_figure` of the period."""
     return charged_off_figure(loans, terms).on(as_of, days).drop("metric")
 

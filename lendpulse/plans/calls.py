@@ -16,6 +16,8 @@ from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 # The dialer writes the age of the lead as the third call parameter.
 LEAD_AGE_POSITION = 3
 
+_SKETCH_MERGERS = 512
+
 
 def dialed_loan_number() -> Column:
     """The loan that a call was about, null if its parameters name none."""
@@ -90,16 +92,21 @@ def most_called_loans(calls: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0.0001 <= share <= 1:
         raise ValueError(f"the share must lie between 0.0001 and 1, got {share}")
     reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(20 / share))
-    sketched = (
+    # The tasks' sketches are merged in two levels, so that no single task has to read them all.
+    sketch = F.call_function("approx_top_k_accumulate", F.col("loan_number"), tracked)
+    sketches = (
         calls.select(dialed_loan_number())
         .dropna()
-        .agg(
-            F.call_function("approx_top_k", F.col("loan_number"), reported, tracked).alias("frequent"),
-            F.count("*").alias("all_calls"),
-        )
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("calls"))
     )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, reported)
+    # Without a grouping key, a task that has no rows would still combine them, which Spark 4.1 fails on.
     return (
-        sketched.select("all_calls", F.inline("frequent").alias("loan_number", "calls"))
+        sketches.groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("calls").alias("all_calls"))
+        .select("all_calls", F.inline("frequent").alias("loan_number", "calls"))
         .where(F.col("calls") >= 0.75 * share * F.col("all_calls"))
         .drop("all_calls")
     )

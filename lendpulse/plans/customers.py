@@ -11,7 +11,7 @@ from lendpulse.operators.calendars import aggregate_onto, grid, per_month
 from lendpulse.operators.graphs import connected_components
 from lendpulse.operators.joins import lookup
 from lendpulse.operators.rows import first_few, within
-from lendpulse.plans.figures import Figures, hit_count
+from lendpulse.plans.figures import Figure, Figures, hit_count
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
@@ -20,7 +20,7 @@ NEW_CUSTOMERS_LABEL = "New customers count"
 
 def sign_up_figure(borrowers: DataFrame) -> Figures:
     """Customers who signed up, whether or not they went on to borrow."""
-    return Figures.single("newcustomers", NEW_CUSTOMERS_LABEL, borrowers, "created_at", F.lit(True), hit_count)
+    return Figure("newcustomers", NEW_CUSTOMERS_LABEL, hit_count).over(borrowers, "created_at", F.lit(True))
 
 
 def new_customers(borrowers: DataFrame, as_of: date, days: int = 90) -> DataFrame:

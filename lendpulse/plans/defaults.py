@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from lendpulse.functions.times import trailing_days
 from lendpulse.operators.calendars import aggregate_onto, grid
 from lendpulse.operators.rows import first_few, within
-from lendpulse.plans.figures import Figures, hit_count, hit_count_if_any_case
+from lendpulse.plans.figures import Figure, Figures, hit_count, hit_count_if_any_case
 from lendpulse.plans.payments import debits
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
-# The dashboard's names for the default figures, by debit position. Their labels are the same in capitals.
-METRICS = {1: "fpd", 2: "spd", 3: "tpd"}
+# The dashboard's default figures, by debit position.
+FIGURES = {
+    1: Figure("fpd", "FPD", hit_count),
+    2: Figure("spd", "SPD", hit_count_if_any_case),
+    3: Figure("tpd", "TPD", hit_count_if_any_case),
+}
 
 
 def first_debit_failed(terms: Vocabulary = STANDARD) -> Column:
@@ -53,52 +57,42 @@ def leading_debits(outcomes: DataFrame, depth: int) -> DataFrame:
     return first_few(times, ["loan_id"], "debit_at", depth, rank="n").select("loan_id", "n", "debit_at", "defaulted")
 
 
-def status_onsets(payments: DataFrame, depth: int) -> DataFrame:
-    """Per loan and status, `onset_<n>`: the status's earliest debit at position n or later, up to `depth`.
+def default_figures(payments: DataFrame, positions: Sequence[int] = (1, 2, 3), terms: Vocabulary = STANDARD) -> Figures:
+    """The default figures for the given positions, from one scan. Their cases keep the `loan_id`.
 
-    Only a status's first `depth` times can be such an onset, and they include the loan's own first `depth`
-    times. So the rest is discarded before rows meet by loan, and the largest loan is ranked over no more
-    than `depth` rows for each payment status.
+    For position 1, a loan's debits at its first time are one case. For a later position, each status that
+    the loan shows from there on is a case, dated when it first shows. A case is a hit if it failed.
+
+    Only a status's first few times can date a case, and they include the loan's own first times. So the rest
+    is discarded before rows meet by loan, and even the largest loan brings at most three rows per status.
     """
+    if not positions or not set(positions) <= FIGURES.keys():
+        raise ValueError(f"defaults are defined for positions {list(FIGURES)}, got {list(positions)}")
     times = debits(payments).select("loan_id", "status", "effective_at").distinct()
-    candidates = first_few(times, ["loan_id", "status"], "effective_at", depth, rank="own_position")
-    position = F.dense_rank().over(Window.partitionBy("loan_id").orderBy("effective_at"))
-    onsets = (
-        F.min(F.when(F.col("position") >= n, F.col("effective_at"))).alias(f"onset_{n}")
-        for n in range(1, depth + 1)
+    candidates = first_few(times, ["loan_id", "status"], "effective_at", max(positions), rank="own_position")
+    n, position = F.col("n"), F.col("position")
+    cases = (
+        candidates.withColumn("position", F.dense_rank().over(Window.partitionBy("loan_id").orderBy("effective_at")))
+        .withColumn("n", F.explode(F.lit([*positions])))
+        .where((position == n) | ((n > 1) & (position > n)))
+        .groupBy("loan_id", n, F.when(n > 1, F.col("status")).alias("case_status"))
+        .agg(F.min("effective_at").alias("at"), F.bool_or(terms.is_failed()).alias("hit"))
+        .withColumn("metric", F.element_at(F.lit([figure.metric for figure in FIGURES.values()]), n))
     )
-    return candidates.withColumn("position", position).groupBy("loan_id", "status").agg(*onsets)
-
-
-def first_default_figure(payments: DataFrame, terms: Vocabulary = STANDARD) -> Figures:
-    """Loans whose first debit failed, dated by that debit."""
-    loans = first_debits(payments, terms)
-    return Figures.single(METRICS[1], METRICS[1].upper(), loans, "first_debit_at", F.col("defaulted"), hit_count)
-
-
-def later_default_figures(
-    payments: DataFrame, positions: Sequence[int] = (2, 3), terms: Vocabulary = STANDARD
-) -> Figures:
-    """For each position, the `status_onsets` of failing statuses; null for a period without any onset."""
-    if not positions or not set(positions) <= {2, 3}:
-        raise ValueError(f"later defaults are defined for positions 2 and 3, got {list(positions)}")
-    onsets = status_onsets(payments, max(positions)).withColumn("hit", terms.is_failed())
-    cases = onsets.unpivot("hit", [F.col(f"onset_{n}").alias(METRICS[n]) for n in positions], "metric", "at")
-    return Figures({METRICS[n]: METRICS[n].upper() for n in positions}, cases, hit_count_if_any_case)
+    return Figures([FIGURES[wanted] for wanted in positions], cases)
 
 
-def first_payment_default(
-    payments: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD
-) -> DataFrame:
-    """Series of one point: the `first_default_figure` of the period."""
-    return first_default_figure(payments, terms).on(as_of, days).drop("metric")
+def first_payment_default(payments: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD) -> DataFrame:
+    """Series of one point: the loans whose first debit fell in the period and failed. It needs no ranking."""
+    figure = FIGURES[1].over(first_debits(payments, terms), "first_debit_at", F.col("defaulted"))
+    return figure.on(as_of, days).drop("metric")
 
 
 def later_payment_default(
     payments: DataFrame, position: int, as_of: date, days: int = 90, terms: Vocabulary = STANDARD
 ) -> DataFrame:
-    """Series of one point: the period's figure for position 2 or 3; see `later_default_figures`."""
-    return later_default_figures(payments, [position], terms).on(as_of, days).drop("metric")
+    """Series of one point: the period's figure for position 2 or 3; see `default_figures`."""
+    return default_figures(payments, [position], terms).on(as_of, days).drop("metric")
 
 
 def nth_payment_default(
@@ -110,22 +104,13 @@ def nth_payment_default(
     return aggregate_onto(positions, due, loans_due=F.count("loan_id"), loans_defaulted=F.count_if("defaulted"))
 
 
-def default_loan_detail(
-    payments: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD
-) -> DataFrame:
+def default_loan_detail(payments: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD) -> DataFrame:
     """What each loan adds to the three dashboard figures, for the loans that add anything."""
-    period = trailing_days(as_of, days)
-    first_failure = F.min(F.when(terms.is_failed() & period.contains("onset_1"), F.col("onset_1")))
-    return (
-        status_onsets(payments, depth=3)
-        .groupBy("loan_id")
-        .agg(
-            F.min("onset_1").alias("first_debit_at"),
-            first_failure.eqNullSafe(F.min("onset_1")).cast("bigint").alias(METRICS[1]),
-            *(F.count_if(terms.is_failed() & period.contains(f"onset_{n}")).alias(METRICS[n]) for n in (2, 3)),
-        )
-        .where(F.greatest(*METRICS.values()) > 0)
-    )
+    counts = F.col("hit") & trailing_days(as_of, days).contains("at")
+    metrics = [figure.metric for figure in FIGURES.values()]
+    added = (F.count_if(counts & (F.col("metric") == metric)).alias(metric) for metric in metrics)
+    cases = default_figures(payments, terms=terms).cases
+    return cases.groupBy("loan_id").agg(F.min("at").alias("first_debit_at"), *added).where(F.greatest(*metrics) > 0)
 
 
 def run_first_payment_default(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:

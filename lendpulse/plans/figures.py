@@ -4,7 +4,7 @@ A figure is defined once, as dated cases and a formula, apart from any period. T
 for one reporting date and the history for many, and the two cannot drift apart.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -33,43 +33,42 @@ def hit_percent(hits: Column, cases: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class Figures:
-    """Figures that share a scan. `cases` has the columns `metric`, `at` (a time) and `hit` (a boolean)."""
+class Figure:
+    """A figure's name in the dashboard, its label, and its value as a formula of `(hits, cases)`."""
 
-    labels: dict[str, str]
-    cases: DataFrame
+    metric: str
+    label: str
     formula: Callable[[Column, Column], Column]
 
-    @classmethod
-    def single(
-        cls,
-        metric: str,
-        label: str,
-        rows: DataFrame,
-        time: str,
-        hit: Column,
-        formula: Callable[[Column, Column], Column],
-    ) -> "Figures":
-        """One figure whose cases are `rows`, dated by their column `time`."""
+    def over(self, rows: DataFrame, time: str, hit: Column) -> "Figures":
+        """This figure with `rows` as its cases, dated by their column `time`."""
         dated = rows.withColumnsRenamed({time: "at", f"{time}_day": "at_day", f"{time}_month": "at_month"})
-        return cls({metric: label}, dated.withColumns({"metric": F.lit(metric), "hit": hit}), formula)
+        return Figures([self], dated.withColumns({"metric": F.lit(self.metric), "hit": hit}))
+
+
+@dataclass(frozen=True)
+class Figures:
+    """Figures that share a scan. `cases` has the columns `metric`, `at` (a time) and `hit` (a boolean)."""
+
+    figures: Sequence[Figure]
+    cases: DataFrame
 
     def on(self, as_of: date, days: int) -> DataFrame:
         """The figures for one reporting date, each a series of one point beside its `metric`."""
 
-        def point(metric: str, label: str) -> Column:
-            own = F.col("metric") == metric
-            value = self.formula(F.count_if(own & F.col("hit")), F.count_if(own))
-            named = {"metric": F.lit(metric), "ord": F.lit(1), "label": F.lit(label), "value": value}
-            return F.struct(*(column.alias(name) for name, column in named.items()))
+        def point(figure: Figure) -> Column:
+            own = F.col("metric") == figure.metric
+            value = figure.formula(F.count_if(own & F.col("hit")), F.count_if(own))
+            named = {"metric": figure.metric, "ord": 1, "label": figure.label, "value": value}
+            return F.struct(*(F.lit(content).alias(name) for name, content in named.items()))
 
-        points = F.array(*(point(metric, label) for metric, label in self.labels.items()))
         recent = within(self.cases, "at", trailing_days(as_of, days))
-        return recent.agg(points.alias("points")).select(F.inline("points"))
+        return recent.agg(F.array(*map(point, self.figures)).alias("points")).select(F.inline("points"))
 
     def between(self, first: date, last: date, days: int) -> DataFrame:
         """`(as_of, metric, value)` for every reporting date from `first` to `last`, from one scan."""
-        cells = calendars.grid(self.cases.sparkSession, day=calendars.days(first, last), metric=self.labels)
+        metrics = [figure.metric for figure in self.figures]
+        cells = calendars.grid(self.cases.sparkSession, day=calendars.days(first, last), metric=metrics)
         relevant = within(self.cases, "at", trailing_days(last, days + (last - first).days))
         # A period closes at 23:59:59 sharp, so a time inside a day's last second counts from the next day.
         next_full_second = F.col("at") + F.lit(timedelta(microseconds=999_999))
@@ -78,5 +77,6 @@ class Figures:
         )
         partials = {"hits": F.count_if("hit"), "cases": F.count("*")}
         daily = calendars.spread_over_days(spans, first, last, partials, by=["metric"])
-        value = self.formula(sum_or_zero("hits"), sum_or_zero("cases"))
-        return calendars.aggregate_onto(cells, daily, value=value).withColumnRenamed("day", "as_of")
+        counts = sum_or_zero("hits"), sum_or_zero("cases")
+        values = (F.when(F.col("metric") == figure.metric, figure.formula(*counts)) for figure in self.figures)
+        return calendars.aggregate_onto(cells, daily, value=F.coalesce(*values)).withColumnRenamed("day", "as_of")

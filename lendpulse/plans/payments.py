@@ -10,7 +10,7 @@ from lendpulse.functions.times import full_months
 from lendpulse.operators.calendars import per_month
 from lendpulse.operators.joins import last_before
 from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
-from lendpulse.plans.figures import Figures, hit_percent
+from lendpulse.plans.figures import Figure, Figures, hit_percent
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
@@ -24,15 +24,11 @@ def debits(payments: DataFrame) -> DataFrame:
 
 def returned_figure(payments: DataFrame, terms: Vocabulary = STANDARD) -> Figures:
     """Returned payments as a percentage of those that the bank has decided on, credits included."""
-    settled = payments.where(terms.is_settled())
-    return Figures.single(
-        "returned_percent", "Percent of rejected", settled, "effective_at", terms.is_returned(), hit_percent
-    )
+    figure = Figure("returned_percent", "Percent of rejected", hit_percent)
+    return figure.over(payments.where(terms.is_settled()), "effective_at", terms.is_returned())
 
 
-def returned_percent(
-    payments: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD
-) -> DataFrame:
+def returned_percent(payments: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD) -> DataFrame:
     """Series of one point: the `returned_figure` of the period."""
     return returned_figure(payments, terms).on(as_of, days).drop("metric")
 

@@ -175,9 +175,7 @@ def run_outstanding_principal(spark: SparkSession, folder: str, as_of: date = RE
     return outstanding_principal(load(spark, folder, "loan_history"), as_of)
 
 
-def run_principal_entering_collection(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
+def run_principal_entering_collection(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Outstanding principal by the day collection began, for the last seven days."""
     return principal_entering_collection(load(spark, folder, "loan_history"), as_of)
 

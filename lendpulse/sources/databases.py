@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,15 +95,16 @@ class DatabaseTable:
         return self._spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
 
     def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction, over a connection made the way Spark makes its own."""
         jvm = self._spark.sparkContext._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll({name: str(value) for name, value in self._options.items() if name != "url"})
-        connection = jvm.java.sql.DriverManager.getConnection(self._options["url"], properties)
-        try:
+        settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self._name})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with SQL."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -51,6 +52,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def tiny_tasks(spark):
+    """Keep Spark from putting a small test's rows in a single task."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _sort_key(row):
     return [repr(round(value, 6) + 0.0) if isinstance(value, float) else repr(value) for value in row]
 

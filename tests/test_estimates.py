@@ -15,7 +15,7 @@ from lendpulse.models import agent_segments, call_volume, charge_off, first_defa
 from lendpulse.plans import calls, history, leads
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
-from tests.support import AS_OF, ask_sql, assert_matches_sql, frame, records, rows_of
+from tests.support import AS_OF, ask_sql, assert_matches_sql, frame, records, rows_of, tiny_tasks
 from tests.test_definitions import ESTIMATES
 
 
@@ -81,6 +81,13 @@ def test_most_called_loans(spark, folder):
     assert all(exact[number] >= thousandth >= abs(count - exact[number]) for number, count in found.items())
 
 
+def test_most_called_loans_among_far_more_numbers_than_a_sketch_holds(spark):
+    number = F.expr("CASE WHEN id % 500 = 0 THEN 'stuck' WHEN id % 1100 = 1 THEN 'busy' ELSE string(id) END")
+    placed = spark.range(550_000, numPartitions=5).select(F.concat(F.lit("loan="), number).alias("params"))
+    with tiny_tasks(spark):
+        assert rows_of(calls.most_called_loans(placed)) == [("stuck", pytest.approx(1100, abs=550))]
+
+
 def test_returned_loans_from_sketches_built_in_overlapping_loads(spark, folder, tmp_path):
     sketches, payments = Table(spark, str(tmp_path)), load(spark, folder, "payments")
     for part in (payments.where("pay_method = 'ACH'"), payments):
@@ -136,6 +143,13 @@ def test_segments_explain_most_of_the_spread(spark, request, tables):
     assert agents.groupby("segment").productivity.mean().is_monotonic_increasing
 
 
+@pytest.mark.parametrize(("shares", "segments"), [([50, 50, 50], [0, 0, 0]), ([70, 20, 70], [1, 0, 1])])
+def test_fewer_styles_than_segments(spark, shares, segments):
+    rows = [(agent, share, 60) for agent, share in zip("abc", shares, strict=True)]
+    measures = frame(spark, "agent string, productivity double, mean_talk_seconds double", rows)
+    assert [row[-1] for row in rows_of(agent_segments.segment_agents(measures))] == segments
+
+
 def test_segments_cover_the_agents_with_both_measures(spark, awkward_folder):
     assert_matches_sql(
         agent_segments.run_agent_segments(spark, awkward_folder).drop("segment"),

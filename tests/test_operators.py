@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from lendpulse.operators.hot_keys import find_hot_keys
 from lendpulse.operators.joins import first_from, last_before, lookup
 from lendpulse.operators.series import leaderboard, pack, unpack
 from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
-from tests.support import chart, frame, rows_of, unordered
+from tests.support import chart, frame, rows_of, tiny_tasks, unordered
 
 
 def skewed_rows(count, seed, times=40):
@@ -22,17 +21,6 @@ def skewed_rows(count, seed, times=40):
     return [(key, chance.choice([None, *range(times)]), number) for number, key in enumerate(keys)]
 
 
-@contextmanager
-def tiny_tasks(spark):
-    """Keep Spark from putting a small test's rows in a single task."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
-
-
 @pytest.mark.parametrize("order", ["id", "one_instant"])
 def test_a_hot_key_is_cut_into_even_slices(spark, order):
     rows = spark.range(90_000).withColumns({"key": F.expr("if(id % 3 = 0, -1, id)"), "one_instant": F.lit(7)})
@@ -79,9 +67,7 @@ def test_lookup_refuses_keys_of_different_types(spark):
         lookup(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])
 
 
-@pytest.mark.parametrize(
-    ("join", "qualifies", "best"), [(last_before, int.__lt__, max), (first_from, int.__ge__, min)]
-)
+@pytest.mark.parametrize(("join", "qualifies", "best"), [(last_before, int.__lt__, max), (first_from, int.__ge__, min)])
 def test_time_joins_equal_a_search_of_all_pairs(spark, join, qualifies, best):
     left, right = skewed_rows(700, seed=4) * 2, skewed_rows(500, seed=5) * 2
     joined = join(
