@@ -30,7 +30,7 @@ from lendpulse.sources.schemas import CALL_CENTER, KPI_RELATIONS, LENDING
 from lendpulse.sources.tables import Table
 from lendpulse.streaming import agents, contacts, lending
 from lendpulse.streaming.core import Job, arrivals
-from lendpulse.vocabulary import Vocabulary
+from lendpulse.vocabulary import REPORTING_DATE, Vocabulary
 
 log = logging.getLogger(__name__)
 
@@ -200,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command("run", _run, "run any report or job on a folder of Parquet tables", config=False)
     added.add_argument("name", choices=sorted(reports()), metavar="name", help="see the list command")
     added.add_argument("--folder", required=True)
-    added.add_argument("--as-of", type=date.fromisoformat, help="reporting date")
+    added.add_argument("--as-of", type=date.fromisoformat, help=f"reporting date; default {REPORTING_DATE}")
     added.add_argument("--output", help="folder for what the job stores; default a scratch folder")
     added.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     added.add_argument("--rows", type=int, default=50, help="how many rows to show")

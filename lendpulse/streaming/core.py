@@ -1,14 +1,17 @@
 """What the streaming jobs share: their input, their folder, and delivery exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendpulse.errors import SourceFailure
 from lendpulse.operators.rows import stack
 from lendpulse.session import cached, output_folder
+from lendpulse.sources.named import load
 from lendpulse.sources.schemas import schema_of
 from lendpulse.sources.tables import FILES_PER_TASK, Table
 
@@ -20,7 +23,12 @@ _BUCKETS = 1024
 
 
 def arrivals(spark: SparkSession, folder: str, relation: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """The Parquet files of a relation as a stream with its declared schema, a backlog in bounded batches."""
+    """The Parquet files of a relation as a stream with its declared schema, a backlog in bounded batches.
+
+    A missing column would be read as nulls, so files that are already there are checked first.
+    """
+    with suppress(SourceFailure):
+        load(spark, folder, relation)
     reader = spark.readStream.schema(schema_of(relation)).option("maxBytesPerTrigger", bytes_per_batch)
     # The braces make the path a pattern, and a pattern may match a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{relation}.parquet}}")

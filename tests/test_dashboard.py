@@ -105,6 +105,14 @@ def test_the_document_is_replaced_on_a_cluster_file_system(spark, tmp_path):
     assert published == {"screen": {"first": series(), "second": series()}}
 
 
+def test_the_live_document_is_preferred_to_saved_versions(spark, tmp_path):
+    (tmp_path / DOCUMENT_NAME).write_text(json.dumps(EXISTING))
+    saved = frame(spark, "dashboard_docs", [(1, "2022-03-01", json.dumps({"archived": {"m": OLD}}))])
+    opened = Dashboard.open(spark, str(tmp_path), saved)
+    opened.write_document()
+    assert document(opened) == EXISTING
+
+
 def test_an_unreadable_document_is_not_written_over(spark, tmp_path):
     # A made-up document that was cut off while being saved.
     (tmp_path / DOCUMENT_NAME).write_text('{"screen2": {"targets": ')

@@ -238,13 +238,16 @@ def test_return_model_scores_every_settled_debit_of_the_period(spark, awkward_fo
     )
 
 
-def test_scheduled_debits_are_all_scored_and_ranked_before_their_outcome_is_known(spark, sample_folder):
-    scored = as_pandas(payment_returns.run_scheduled_debit_risk(spark, sample_folder))
+@pytest.mark.parametrize(("tables", "least_area"), [("awkward_folder", 0), ("sample_folder", 0.68)])
+def test_scheduled_debits_are_all_scored_before_their_outcome_is_known(spark, request, tables, least_area):
+    folder = request.getfixturevalue(tables)
+    scored = as_pandas(payment_returns.run_scheduled_debit_risk(spark, folder))
     ahead = f"SELECT payment_id, status FROM ({definition('debits')}) WHERE effective_at >= '2022-03-04'"
-    statuses = dict(ask_sql(sample_folder, ahead)[1])
+    statuses = dict(ask_sql(folder, ahead)[1])
     assert sorted(scored.payment_id) == sorted(statuses)
+    assert scored.probability.between(0, 1).all()
     outcomes = scored.payment_id.map(statuses).map({"Checked": False, "Rejected": True, "None": True}).dropna()
-    assert area_under_roc(scored.loc[outcomes.index].assign(returned=outcomes.astype(bool)), "returned") >= 0.68
+    assert area_under_roc(scored.loc[outcomes.index].assign(returned=outcomes.astype(bool)), "returned") >= least_area
 
 
 def test_a_debits_predictors_ignore_its_own_instant_and_all_later_ones(spark, awkward_folder):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendpulse.definitions import definition
+from lendpulse.errors import SchemaMismatch
 from lendpulse.sources.tables import Table
 from lendpulse.streaming import agents, contacts, lending
 from lendpulse.streaming.core import Batch, Job, arrivals
@@ -99,6 +100,14 @@ def test_scattered_ids_are_stored_once_in_one_file_per_bucket(spark, tmp_path):
     assert (ledger.count(), len(ledger.inputFiles())) == (len(payments), len(ids))
 
 
+def test_a_stream_opens_on_an_empty_inbox_but_not_on_files_that_lack_a_column(spark, tmp_path):
+    (tmp_path / "leads.parquet").mkdir()
+    assert arrivals(spark, str(tmp_path), "leads").isStreaming
+    deliver(tmp_path, "leads", arrow_table("loan_number string", [("1",)]))
+    with pytest.raises(SchemaMismatch, match="received_at"):
+        arrivals(spark, str(tmp_path), "leads")
+
+
 def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path)), frame(spark, "id int", [(1,)])
     Batch(rows, number=5).append(table, rows)
