@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import lendpulse
+from lendpulse import dashboard, jobs, models, plans, streaming
 from lendpulse.dashboard.backfill import backfill
 from lendpulse.dashboard.custom import publish_custom_metric
 from lendpulse.dashboard.refresh import refresh
@@ -48,8 +48,9 @@ STREAMS = {
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
-    """Every `run_` function of the package, by the rest of its name."""
-    modules = (found.name for found in pkgutil.walk_packages(lendpulse.__path__, "lendpulse."))
+    """Every `run_` function of the reporting packages, by the rest of its name."""
+    packages = (dashboard, jobs, models, plans, streaming)
+    modules = (found.name for each in packages for found in pkgutil.iter_modules(each.__path__, f"{each.__name__}."))
     return {
         name.removeprefix("run_"): function
         for module in modules
@@ -73,8 +74,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     slot = {name: getattr(args, name) for name in ("source", "relations", "label", "value", "screen", "metric")}
-    dashboard = Dashboard.open(spark, args.dashboard)
-    publish_custom_metric(_sources(spark, args), dashboard, args.statement, args.parameters, **slot)
+    board = Dashboard.open(spark, args.dashboard)
+    publish_custom_metric(_sources(spark, args), board, args.statement, args.parameters, **slot)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,7 +218,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:34}{report.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(lendpulse.__name__).setLevel(logging.INFO)
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
     except (SourceFailure, ValueError, FileNotFoundError) as error:
