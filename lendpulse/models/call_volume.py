@@ -1,31 +1,33 @@
 """Next week's hourly calls in the loan campaigns, for staffing."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendpulse.functions.times import MIDNIGHT, Period, day_of
+from lendpulse.functions.times import day_of
 from lendpulse.operators import calendars
-from lendpulse.operators.rows import within
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
 
 def call_volume_forecast(
-    calls: DataFrame, as_of: date, level_weeks: int = 2, shape_weeks: int = 12, terms: Vocabulary = STANDARD
+    calls: DataFrame,
+    as_of: date,
+    level_half_life: float = 1,
+    shape_half_life: float = 26,
+    terms: Vocabulary = STANDARD,
 ) -> DataFrame:
     """The `forecast` of distinct calls per campaign and hour in the week after `as_of`, beside the `actual`.
 
-    A campaign's weekly volume drifts, so it is taken from the last `level_weeks`. Its spread over weekdays
-    and over hours of the day is steady but noisy, so that comes from the last `shape_weeks`. The forecast is
-    the product of the three, and uses no call after `as_of`.
+    It learns from every call up to `as_of` and from none after, each week weighing half as much per half-life, in
+    weeks. A campaign's weekly volume drifts, so it forgets quickly. Its spread over weekdays and over hours of the
+    day is steady but noisy, so that forgets slowly. The forecast is the product of the three.
     """
-    if not 1 <= level_weeks <= shape_weeks:
-        raise ValueError(f"level_weeks must lie between 1 and shape_weeks, got {level_weeks}")
-    first, last = as_of - timedelta(weeks=shape_weeks, days=-1), as_of + timedelta(weeks=1)
-    period = Period(datetime.combine(first, MIDNIGHT), datetime.combine(last, datetime.max.time()))
-    placed = within(calls, "call_at", period).where(terms.is_loan_call())
+    if min(level_half_life, shape_half_life) <= 0:
+        raise ValueError("a half-life must be positive")
+    first, last = as_of + timedelta(days=1), as_of + timedelta(weeks=1)
+    placed = calls.where(terms.is_loan_call() & (day_of("call_at") <= last))
     hourly = calendars.aggregate_onto(
         calendars.grid(
             calls.sparkSession, campaign=terms.loan_campaigns, day=calendars.days(first, last), hour=range(24)
@@ -33,15 +35,19 @@ def call_volume_forecast(
         placed.select("call_id", "campaign", day_of("call_at").alias("day"), F.hour("call_at").alias("hour")),
         actual=F.count_distinct("call_id"),
     )
+    weeks_ago = F.floor(F.date_diff(F.lit(as_of), "day") / 7)
 
-    def past_calls(weeks: int, *alike: Column) -> Column:
-        is_past = F.col("day").between(as_of - timedelta(weeks=weeks, days=-1), as_of)
-        return F.sum(F.when(is_past, F.col("actual"))).over(Window.partitionBy("campaign", *alike))
+    def past_calls(half_life: float, *alike: Column) -> Column:
+        weighted = F.when(weeks_ago >= 0, F.col("actual") * F.pow(0.5, weeks_ago / half_life))
+        return F.sum(weighted).over(Window.partitionBy("campaign", *alike))
 
     def share(alike: Column) -> Column:
-        return F.try_divide(past_calls(shape_weeks, alike), past_calls(shape_weeks))
+        return F.try_divide(past_calls(shape_half_life, alike), past_calls(shape_half_life))
 
-    forecast = past_calls(level_weeks) / level_weeks * share(F.dayofweek("day")) * share(F.col("hour"))
+    kept, weeks = 0.5 ** (1 / level_half_life), F.max(weeks_ago).over(Window.partitionBy("campaign")) + 1
+    level = F.try_divide(past_calls(level_half_life) * (1 - kept), 1 - F.pow(kept, weeks))
+    # Rounding hides the last bits, which depend on the order of the sums.
+    forecast = F.round(level * share(F.dayofweek("day")) * share(F.col("hour")), 8)
     hour_start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hour")
     return (
         hourly.withColumn("forecast", F.zeroifnull(forecast))

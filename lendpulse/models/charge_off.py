@@ -1,10 +1,10 @@
 """The long-run chance that a loan in a given status is charged off, as an absorbing Markov chain."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from lendpulse.functions.numbers import sum_or_zero
 from lendpulse.operators.rows import stack
 from lendpulse.plans.history import status_transitions
 from lendpulse.session import materialized
@@ -12,65 +12,67 @@ from lendpulse.sources.named import load
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 _SETTLED_BELOW = 1e-12
+_STATUSES_PER_TILE = 1024
 
 
-def charge_off_probability(
-    loan_history: DataFrame, direct_limit: int = 1000, terms: Vocabulary = STANDARD
-) -> DataFrame:
+def charge_off_probability(loan_history: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
     """Per status, the `transitions` seen out of it and the `probability` of ever being charged off.
 
-    A loan is taken to leave each status the way past loans did, until it is charged off or repaid. The work
-    lies in counting the transitions. With up to `direct_limit` statuses their equations are then solved
-    directly; with more, as free-text statuses would give, Spark iterates them until they settle.
+    A loan is taken to leave each status the way past loans did, until it is charged off or repaid. Each pass
+    squares the table of chances, which doubles the steps that it covers, until no more walks reach the charge-off.
+    A status that cannot reach it never gets such a row, so its probability is exactly 0.
     """
     moves = materialized(status_transitions(loan_history))
-    statuses = moves.select(F.col("to_status").alias("status")).distinct()
+    statuses = moves.select(F.col("to_status").alias("from_status")).distinct()
     leaving = moves.groupBy("from_status").agg(F.sum("moves").alias("transitions"))
-    steps = (
+    onward = (
         moves.where(~F.col("from_status").isin(terms.written_off, *terms.repaid))
         .join(leaving, "from_status")
         .select("from_status", "to_status", (F.col("moves") / F.col("transitions")).alias("chance"))
     )
-    solve = _solve_directly if statuses.count() <= direct_limit else _solve_by_iteration
+    staying = statuses.where(F.col("from_status") == terms.written_off).withColumns(
+        {"to_status": F.col("from_status"), "chance": F.lit(1.0)}
+    )
+    is_lost = F.col("to_status") == terms.written_off
+    steps, tiles = materialized(stack([onward, staying])), 1 + statuses.count() // _STATUSES_PER_TILE
+    lost_before, lost = 0.0, 1.0
+    while lost - lost_before > _SETTLED_BELOW * lost:
+        steps = materialized(_squared(steps, tiles))
+        lost_before, lost = lost, steps.where(is_lost).agg(sum_or_zero("chance")).first()[0]
     return (
-        statuses.join(leaving.withColumnRenamed("from_status", "status"), "status", "left")
-        .join(solve(steps, terms.written_off), "status", "left")
-        .fillna({"transitions": 0, "probability": 0.0})
+        statuses.join(leaving, "from_status", "left")
+        .join(steps.where(is_lost), "from_status", "left")
+        .select(
+            F.col("from_status").alias("status"),
+            F.zeroifnull("transitions").alias("transitions"),
+            F.least(F.zeroifnull("chance"), F.lit(1.0)).alias("probability"),
+        )
     )
 
 
-def _solve_directly(steps: DataFrame, target: str) -> DataFrame:
-    """Solve for the statuses that can reach the target. Leaving out the others keeps the system regular."""
-    edges = steps.collect()
-    names = [target, *sorted({name for source, goal, _ in edges for name in (source, goal)} - {target})]
-    index = {name: position for position, name in enumerate(names)}
-    chances = np.zeros((len(names), len(names)))
-    for source, goal, chance in edges:
-        chances[index[source], index[goal]] = chance
+def _squared(steps: DataFrame, tiles: int) -> DataFrame:
+    """The chances of two `steps` in a row.
 
-    is_target = np.arange(len(names)) == 0
-    reaches = is_target
-    while not np.array_equal(wider := reaches | (chances @ reaches > 0), reaches):
-        reaches = wider
-    solution = np.linalg.solve(np.eye(reaches.sum()) - chances[np.ix_(reaches, reaches)], is_target[reaches])
-    solved = {"status": pa.array(names).filter(reaches), "probability": solution.clip(0, 1)}
-    return steps.sparkSession.createDataFrame(pa.table(solved))
+    A join would pair every way into a busy status with every way out of it. Instead the statuses are dealt into
+    tiles, and each task multiplies two small matrices.
+    """
 
+    def multiply(first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:
+        left, right = (part.set_index(["from_status", "to_status"]).chance.unstack() for part in (first, second))
+        between = left.columns.intersection(right.index)
+        product = left[between].fillna(0).to_numpy(float) @ right.loc[between].fillna(0).to_numpy(float)
+        start, end = product.nonzero()
+        ends = {"from_status": left.index[start], "to_status": right.columns[end]}
+        return pd.DataFrame({**ends, "chance": product[start, end]})
 
-def _solve_by_iteration(steps: DataFrame, target: str) -> DataFrame:
-    """Allow one more step per pass. The chances only rise, so their sum tells when they have settled."""
-    steps = materialized(steps)
-    certain = steps.sparkSession.range(1).select(F.lit(target).alias("status"), F.lit(1.0).alias("probability"))
-    known, previous_sum, current_sum = certain, 0.0, 1.0
-    while current_sum - previous_sum > _SETTLED_BELOW * current_sum:
-        stepped = (
-            steps.join(known, F.col("to_status") == F.col("status"))
-            .groupBy(F.col("from_status").alias("status"))
-            .agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))
-        )
-        known = materialized(stack([stepped, certain]))
-        previous_sum, current_sum = current_sum, known.agg(F.sum("probability")).first()[0]
-    return known
+    def dealt(of_from: str, of_to: str, free: str) -> GroupedData:
+        own = {of_from: "from_status", of_to: "to_status"}
+        placed = steps.withColumns({axis: F.pmod(F.hash(status), F.lit(tiles)) for axis, status in own.items()})
+        return placed.withColumn(free, F.explode(F.lit([*range(tiles)]))).groupBy("start", "between", "end")
+
+    first, second = dealt("start", "between", free="end"), dealt("between", "end", free="start")
+    products = first.cogroup(second).applyInPandas(multiply, steps.schema)
+    return products.groupBy("from_status", "to_status").agg(F.sum("chance").alias("chance"))
 
 
 def run_charge_off_probability(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,12 @@ def test_forecast_counts_distinct_calls_and_ignores_the_future(spark, awkward_fo
     )
 
 
+def test_a_call_of_months_ago_still_shapes_the_forecast(spark):
+    placed = records("call_id call_at campaign", (1, "2021-11-01 03:30", "LOANS<-"), (2, "2022-02-28 09:00", "LOANS<-"))
+    forecast = call_volume.call_volume_forecast(frame(spark, "calls", placed), AS_OF).where("forecast > 0")
+    assert sorted(f"{row.hour_start:%a %H}" for row in forecast.collect()) == ["Mon 03", "Mon 09"]
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "large_folder"])
 def test_forecast_beats_the_recent_mean(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -184,14 +190,42 @@ def test_charge_off_probability_equals_a_long_walk(spark, folder):
     assert [row.probability for row in found] == pytest.approx(walked, abs=1e-9)
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0])
-def test_charge_off_probability_with_a_loop_that_never_ends(spark, direct_limit):
-    paths = [["new", "late", "Charged Off", "late", "Paid Off"], ["new", "new", "x", "y", "x"], ["alone"]]
+def charge_off_chances(spark, paths):
     entries = [
         (place, loan, "2022-01-01", status) for loan, path in enumerate(paths) for place, status in enumerate(path)
     ]
     loan_history = frame(spark, "loan_history", records("entry_id loan_id effective_at status", *entries))
-    assert {row.status: row[1:] for row in charge_off.charge_off_probability(loan_history, direct_limit).collect()} == {
+    return {row.status: row[1:] for row in charge_off.charge_off_probability(loan_history).collect()}
+
+
+@pytest.fixture
+def squarings(monkeypatch):
+    made, square = [], charge_off._squared
+    monkeypatch.setattr(charge_off, "_squared", lambda steps, tiles: made.append(tiles) or square(steps, tiles))
+    return made
+
+
+def test_a_long_loop_is_left_in_a_few_passes(spark, squarings):
+    found = charge_off_chances(spark, [["a", "b"] * 200 + ["Charged Off"]])
+    assert [found[status][1] for status in "ab"] == pytest.approx([1, 1], abs=1e-9)
+    assert len(squarings) < 20
+
+
+def test_over_a_thousand_statuses_are_spread_over_tiles(spark, squarings):
+    paths = [[f"typo {n}", f"note {n}", "late", "Charged Off" if n % 4 else "Paid Off"] for n in range(600)]
+    found = charge_off_chances(spark, paths)
+    assert [found[path[0]][1] for path in paths] == pytest.approx([0.75] * 600)
+    assert squarings == [2, 2, 2]
+
+
+@pytest.mark.parametrize("paths", [[], [["new", "Paid Off"]]])
+def test_nothing_is_charged_off_if_nothing_ever_was(spark, paths):
+    assert [chance for _, chance in charge_off_chances(spark, paths).values()] == [0, 0] * len(paths)
+
+
+def test_charge_off_probability_with_a_loop_that_never_ends(spark):
+    paths = [["new", "late", "Charged Off", "late", "Paid Off"], ["new", "new", "x", "y", "x"], ["alone"]]
+    assert charge_off_chances(spark, paths) == {
         "new": (2, 0.25),
         "late": (2, 0.5),
         "Charged Off": (1, 1),
