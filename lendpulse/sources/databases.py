@@ -11,6 +11,8 @@ from lendpulse.sources.schemas import fit_to_table
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 _STAGING_ATTEMPTS = 3
+# Text without a limit is reported as wider than this, which is the most that such databases accept as a limit.
+_WIDEST_TEXT = 10 << 20
 
 # A database's zone-less times must not be shifted by the session's zone.
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
@@ -74,7 +76,7 @@ class DatabaseTable:
         """A new table that holds each of `rows` once, for the length of the block."""
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
         # Spark's default type for text is a large object, which some databases cannot compare.
-        text_keys = [f"`{name}` VARCHAR(255)" for name in keys if (name, "string") in rows.dtypes]
+        text_keys = [f"`{name}` VARCHAR({self._width(name)})" for name in keys if (name, "string") in rows.dtypes]
         types = {"createTableColumnTypes": ", ".join(text_keys)} if text_keys else {}
         options = {**types, **self._options, "dbtable": staging}
         tally, expected = f"(SELECT COUNT(*) AS staged FROM {staging}) tally", rows.count()
@@ -94,12 +96,22 @@ class DatabaseTable:
     def _dialect(self):
         return self._spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
 
-    def _execute(self, *statements: str) -> None:
-        """Run statements as one transaction, over a connection made the way Spark makes its own."""
+    def _connect(self) -> closing:
+        """A connection made the way Spark makes its own."""
         jvm = self._spark.sparkContext._jvm
         settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self._name})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+        return closing(self._dialect().createConnectionFactory(options).apply(-1))
+
+    def _width(self, column: str) -> int:
+        """The number of characters that a text column holds."""
+        no_rows = f"SELECT {self._dialect().quoteIdentifier(column)} FROM {self._name} WHERE 1 = 0"
+        with self._connect() as connection, closing(connection.createStatement().executeQuery(no_rows)) as result:
+            return min(result.getMetaData().getPrecision(1) or _WIDEST_TEXT, _WIDEST_TEXT)
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:

@@ -83,6 +83,14 @@ def test_database_table_is_appended_to_upserted_and_cleared(spark, database):
     assert rows_of(database.read("leads")) == []
 
 
+def test_a_key_may_be_as_long_as_its_column(spark, database):
+    number = "7" * 900
+    stored = frame(spark, "leads", [(number, None)])
+    stored.write.option("createTableColumnTypes", "loan_number VARCHAR(900)").jdbc(database.location, "wide")
+    database.table("wide").upsert(frame(spark, "leads", [(number, "2022-03-01")]), ["loan_number"])
+    assert rows_of(database.table("wide").read()) == [(number, at("2022-03-01"))]
+
+
 def test_a_refused_database_upsert_deletes_nothing(spark, database):
     rows = frame(spark, "leads", [("000123", None), ("longer than nine", None)])
     with pytest.raises(Exception, match="truncation"):
