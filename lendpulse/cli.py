@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--screens", nargs="+", choices=ALL_SCREENS, default=ALL_SCREENS)
     added.add_argument("--language", choices=MONTH_NAMES, default="en", help="of the contact screen's labels")
     added.add_argument("--loose-codes", action="store_true", help="ignore case and trailing spaces in codes")
-    added.add_argument("--resume", action="store_true", help="skip what is already stored for this date")
+    added.add_argument("--resume", action="store_true", help="continue the last refresh if it was interrupted")
 
     added = command("publish", _publish, "publish the result of a Spark SQL query as a series")
     added.add_argument("statement", help="the query, with :name markers for its parameters")

@@ -132,6 +132,11 @@ class Table:
 
         self.merge(materialized(rows), put_in_place, progress)
 
+    def note(self, progress: Progress) -> None:
+        """Store `progress` without changing a row."""
+        current = self._existing()
+        self._commit(replace(current, progress={**current.progress, **progress}))
+
     def clear(self) -> None:
         """Drop every row. The table stays readable, with its columns and types."""
         self._commit(self._existing().only(()))

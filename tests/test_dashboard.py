@@ -82,6 +82,29 @@ def test_an_outage_keeps_old_series_and_the_restart_needs_only_what_is_left(spar
     assert document(dashboard) == {"screen2": {**stopped, "production": series(("March 1", 1))}}
 
 
+@pytest.mark.parametrize("offline", [LENDING, CALL_CENTER, None])
+def test_resuming_never_keeps_figures_of_an_earlier_run(spark, folder, dashboard, tmp_path, offline):
+    refresh(Sources.in_folder(spark, folder), dashboard, Edition(AS_OF), [PRODUCTION])
+    grown = write_tables(tmp_path / "grown", loans=[{"loan_id": n, "originated_at": "2022-03-01"} for n in (1, 2)])
+    if offline:
+        places = {LENDING: grown, CALL_CENTER: grown, offline: f"{grown}/absent"}
+        outage = Sources(*(FolderSource(spark, *place) for place in places.items()))
+        with pytest.raises(SourceFailure):
+            refresh(outage, dashboard, Edition(AS_OF), [PRODUCTION])
+    refresh(Sources.in_folder(spark, grown), dashboard, Edition(AS_OF), [PRODUCTION], resume=True)
+    assert document(dashboard)[PRODUCTION]["production"] == series(("March 1", 2))
+
+
+def test_resuming_with_another_edition_starts_over(spark, dashboard, tmp_path):
+    calls = records("call_at campaign peer_account params", ("2022-03-01", "LOANS<-", "ana", "days=3"))
+    tables = write_tables(tmp_path / "tables", calls=calls)
+    outage = Sources(FolderSource(spark, CALL_CENTER, tables), FolderSource(spark, LENDING, f"{tables}/absent"))
+    with pytest.raises(SourceFailure):
+        refresh(outage, dashboard, Edition(AS_OF), [CONTACT, PRODUCTION])
+    refresh(Sources.in_folder(spark, tables), dashboard, Edition(AS_OF, "es"), [CONTACT, PRODUCTION], resume=True)
+    assert document(dashboard)[CONTACT] == {"timeToContact": series(("marzo 1", 3))}
+
+
 @pytest.mark.parametrize(("loose_codes", "expected"), [(False, 9), (True, 3)])
 def test_loose_codes_match_campaigns_and_dialers_in_any_case(spark, dashboard, tmp_path, loose_codes, expected):
     calls = records(
