@@ -4,7 +4,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.errors import SourceFailure, require_name
+from lendpulse.errors import SchemaMismatch, SourceFailure, require_name
 from lendpulse.functions.times import wall_clock
 from lendpulse.sources.databases import DatabaseTable, read_database
 from lendpulse.sources.files import Folder
@@ -33,6 +33,15 @@ def _as_parameter(value: Any) -> Any:
     return wall_clock(value) if isinstance(value, datetime) and value.tzinfo is None else value
 
 
+def _names_in(spark: SparkSession, query: str) -> tuple[set[str], set[str]]:
+    """The tables that a query reads, and its own common table expressions. Any other statement is refused."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query).treeString().lower()
+    read, defined = (
+        re.findall(rf"^[ :+-]*'?{node} \[(.*?)\]", plan, re.MULTILINE) for node in ("unresolvedrelation", "cte")
+    )
+    return set(read), {name for names in defined for name in names.split(", ")}
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a source stores one relation, where that differs from the declaration.
@@ -91,17 +100,24 @@ class Source(ABC):
 
         `parameters` are bound to `:name` markers as typed values, so no value can alter the statement. The
         relations are offered as common table expressions, which leaves the session's views alone and lets
-        nothing but a query through. They default to the declared ones whose names occur in the statement.
-        Any other table of the source may be listed too, and is read as it is.
+        nothing but a query through. The declared ones that the statement reads are found by Spark's parser.
+        Any other table of the source must be listed in `relations`, and is read as it is.
         """
-        names = relations or sorted(RELATIONS.keys() & re.findall(r"\w+", statement.lower()))
-        if not names or not all(name.isidentifier() for name in names):
-            raise ValueError(f"list the plain names of the tables that the statement reads, got {list(names)}")
-        frames = {f"{name}_rows": self.read(name) if name in RELATIONS else self._laid_out(name) for name in names}
-        offered = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}_rows}})" for name in names)
-        body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        body = statement.strip().removesuffix(";")
+        read, defined = _names_in(self.spark, body)
+        listed = {name.lower(): name for name in relations}
+        if unknown := sorted(read - defined - RELATIONS.keys() - set(filter(str.isidentifier, listed))):
+            raise ValueError(f"list the plain names of the other tables that the statement reads: {unknown}")
+        frames = {}
+        for name in sorted(read & (RELATIONS.keys() | listed.keys())):
+            # A name that the statement defines itself need not exist in the source.
+            with suppress(*([SourceFailure, SchemaMismatch] if name in defined else [])):
+                frames[name] = self.read(name) if name in RELATIONS else self._laid_out(listed[name])
         values = {name: _as_parameter(value) for name, value in (parameters or {}).items()}
-        return self.spark.sql(f"WITH {offered} (\n{body}\n)", args=values, **frames)
+        if frames:
+            offered = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}_rows}})" for name in frames)
+            body = f"WITH {offered} (\n" + body.replace("{", "{{").replace("}", "}}") + "\n)"
+        return self.spark.sql(body, args=values, **{f"{name}_rows": rows for name, rows in frames.items()})
 
     @contextmanager
     def blamed_for(self, problem: str) -> Iterator[None]:

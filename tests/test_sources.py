@@ -125,6 +125,26 @@ def test_query_binds_values_and_accepts_only_queries(spark, database):
         database.query("DROP TABLE leads")
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT count(*) FROM leads WHERE loan_number IS DISTINCT FROM 'LOANS<-'",
+        "SELECT count(*) AS payments FROM LEADS AS loans -- unlike calls",
+        "/* FROM borrowers */ SELECT (SELECT count(*) FROM `leads`)",
+        "WITH loans AS (SELECT * FROM leads), calls AS (SELECT * FROM loans) SELECT count(*) FROM calls",
+        "WITH leads AS (SELECT count(*) AS n FROM leads) SELECT n FROM leads",
+        "SELECT length('{ab}')",
+    ],
+)
+def test_query_opens_only_the_tables_that_it_reads(database, statement):
+    assert database.query(statement).first()[0] == 4
+
+
+def test_query_names_the_source_that_lacks_a_table(database):
+    with pytest.raises(SourceFailure, match="cannot read loans"):
+        database.query("SELECT * FROM leads WHERE loan_number IN (SELECT loan_number FROM loans)")
+
+
 def test_query_reads_an_undeclared_table_only_when_it_is_listed(spark, database):
     frame(spark, "goal int", [(40,)]).write.jdbc(database.location, "targets")
     assert rows_of(database.query("SELECT goal FROM targets", relations=["targets"])) == [(40,)]
