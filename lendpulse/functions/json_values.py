@@ -4,6 +4,8 @@ Members are parsed as `variant` wherever their JSON type matters, so that `"12"`
 unfit member spoils nothing but itself.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +30,35 @@ def with_parsed(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame
     """Add the column `name`: the JSON in column `text` as `schema`, or null unless all of it is valid.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as the
-    first of two array elements, and is accepted only if the parser gets through to the second.
+    first of two array elements, and is accepted only if the parser gets through to the second. That holds a
+    hash of the text, so the text cannot bring a second element of its own.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    complete = (F.size(name) == 2) & F.get(name, 1).cast("string").isNull()
-    return computed_once(rows, **{name: pair}).withColumn(name, F.when(complete, F.get(name, 0)))
+    seal = F.xxhash64(text).cast("string")
+    opening, closing = _around_a_value(T.DataType.fromDDL(schema))
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    complete = (F.size(name) == 2) & F.get(name, 1).cast("string").contains(seal)
+    parsed = computed_once(rows, **{name: parse(sealed, f"array<{schema}>")})
+    return parsed.withColumn(name, F.when(complete, F.get(name, 0)))
+
+
+def parse(text: Column, schema: str) -> Column:
+    """The first JSON value in the text as `schema`, without Spark's extensions to the standard."""
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
+def _around_a_value(kind: T.DataType) -> tuple[str, str]:
+    """The JSON to put before and after a number so that it parses as `kind`, whose leaves are text or variants."""
+    match kind:
+        case T.ArrayType():
+            opening, inner, closing = "[", kind.elementType, "]"
+        case T.MapType():
+            opening, inner, closing = '{"":', kind.valueType, "}"
+        case T.StructType():
+            opening, inner, closing = f"{{{json.dumps(kind[0].name)}:", kind[0].dataType, "}"
+        case _:
+            return "", ""
+    before, after = _around_a_value(inner)
+    return opening + before, after + closing
 
 
 def holds_only_objects(parsed_array: Column) -> Column:

@@ -45,6 +45,7 @@ COUNTERS = [
     '{"logged": 900, "occupation": 1} trailing',
     '{"logged": 900, "occupation": 1}]',
     '{"logged": 900, "occupation": 1},{}',
+    '{"logged": 900, "occupation": 1},null] junk',
     '{"logged": 900, "occ',
     "{'logged': 900}",
     '[{"logged": 900}]',

@@ -180,13 +180,23 @@ def test_backfill_replaces_only_its_own_dates(spark, folder, empty_folder, tmp_p
 
 def test_scan_lists_unreadable_versions(spark, tmp_path):
     # Made-up versions, of which all but the first two are damaged.
-    bodies = [json.dumps({"s": {"m": OLD}}), "{}", '{"s": {', "[]", None, '{"s": {}, "s": {}}']
+    bodies = [json.dumps({"s": {"m": OLD}}), "{}", '{"s": {', "[]", None, '{"s": {}},null] junk']
     unreadable = Table(spark, str(tmp_path))
     points = scan(frame(spark, "dashboard_docs", records("doc_id body", *enumerate(bodies))), unreadable)
     assert rows_of(points.select("doc_id", "ord")) == [(0, 1), (0, 2), (0, 3)]
     assert rows_of(unreadable.read().select("doc_id")) == [(2,), (3,), (4,), (5,)]
 
 
+def test_the_last_of_a_repeated_name_counts(spark, tmp_path):
+    label = json.dumps('{"quoted": "\\' * 5000)
+    body = (
+        '{"note": {"x": 1, "x": 2}, "gone": {"m": {}}, "gone": 5, "s": {"old": {}}, "s": {"m": {"labels": ["old"]},'
+        f' "m": {{"datasets": [1], "labels": [{label}, {{"y": 1, "y": 2}}], "datasets": [2.5, "3"]}}}}}}'
+    )
+    points = scan(frame(spark, "dashboard_docs", [(1, None, body)]), Table(spark, str(tmp_path)))
+    assert rows_of(points) == [(1, "s", "m", 1, json.loads(label), 2.5), (1, "s", "m", 2, None, None)]
+
+
 def test_each_store_gets_one_file_with_one_line(spark, folder, tmp_path):
     export_stores(load(spark, folder, "loans"), AS_OF, str(tmp_path))
     files = sorted((part.parent.name, json.loads(part.read_text())) for part in tmp_path.glob("documents/*/*/part-*"))

@@ -49,6 +49,16 @@ def test_json_is_accepted_exactly_if_all_of_it_is_an_object(spark):
     assert accepted == {text: is_object(text) for text in versions}
 
 
+@pytest.mark.parametrize(
+    ("schema", "value"),
+    [("struct<a:string>", '{"a":1}'), ("array<struct<a:variant>>", '[{"a":1}]'), ("array<map<string,variant>>", "[]")],
+)
+def test_json_cannot_close_the_wrapper_itself(spark, schema, value):
+    forged = [f"{value},{second}]{tail}" for second in ("null", value) for tail in ("", "<html>", ",[1")]
+    parsed = with_parsed(texts(spark, [value, *forged]), "text", schema, "parsed")
+    assert [row.text for row in parsed.where(F.col("parsed").isNotNull()).collect()] == [value]
+
+
 def test_only_existing_times_in_the_one_format_are_read(spark):
     def read(text):
         try:
