@@ -11,7 +11,7 @@ from lendpulse.functions.times import day_of, month_of
 from lendpulse.operators.rows import stack
 from lendpulse.session import output_folder
 from lendpulse.sources.named import Source, Sources
-from lendpulse.sources.schemas import EVENT_TIME, KPI_RELATIONS
+from lendpulse.sources.schemas import FILTERED_TIMES, KPI_RELATIONS
 from lendpulse.sources.tables import Table
 
 GRAINS = {"day": day_of, "month": month_of}
@@ -20,15 +20,19 @@ GRAINS = {"day": day_of, "month": month_of}
 def land(source: Source, relation: str, output: str, grain: str = "month") -> None:
     """Copy one relation to the table `<output>/<relation>`. If the read fails, the last copy stays.
 
-    A relation with an event time is partitioned by its day or month, in a column that `within` prunes by.
+    Each of its `FILTERED_TIMES` gets a date column beside it, by which `within` skips data. The table is
+    partitioned by the day or month of the first, and its files are sorted by the dates.
     """
     rows, partition = source.read_whole(relation), None
-    if relation in EVENT_TIME:
-        partition = f"{EVENT_TIME[relation]}_{grain}"
-        rows = rows.withColumn(partition, GRAINS[grain](EVENT_TIME[relation]))
+    if relation in FILTERED_TIMES:
+        first, *others = FILTERED_TIMES[relation]
+        partition = f"{first}_{grain}"
+        dates = {partition: GRAINS[grain](first)} | {f"{time}_day": day_of(time) for time in (*others, first)}
+        rows = rows.withColumns(dates)
         if grain == "day":
             # Without a shuffle, every task could write a small file for every day.
             rows = rows.hint("rebalance", partition)
+        rows = rows.sortWithinPartitions(*dates)
     with source.blamed_for(f"{relation} could not be copied"):
         Table(source.spark, f"{output}/{relation}", partition).overwrite(rows)
 
@@ -68,9 +72,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def landed_profile(spark: SparkSession, output: str) -> DataFrame:
     """The `column_profile` of every landed relation, to hold against the source's own counts."""
-    partitions = [f"{time}_{grain}" for time in EVENT_TIME.values() for grain in GRAINS]
+    dates = [f"{time}_{grain}" for times in FILTERED_TIMES.values() for time in times for grain in GRAINS]
     return stack(
-        column_profile(Table(spark, f"{output}/{relation}").read().drop(*partitions)).select(
+        column_profile(Table(spark, f"{output}/{relation}").read().drop(*dates)).select(
             F.lit(source).alias("source"), F.lit(relation).alias("relation"), "*"
         )
         for source, relations in KPI_RELATIONS.items()

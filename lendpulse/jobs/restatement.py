@@ -5,9 +5,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.functions.numbers import money_total
-from lendpulse.functions.times import MIDNIGHT, day_of, wall_clock
-from lendpulse.operators.rows import stack
+from lendpulse.functions.numbers import money_total, sum_or_zero
+from lendpulse.functions.times import MIDNIGHT, Period, day_of, wall_clock
+from lendpulse.operators.rows import stack, within
 from lendpulse.session import scratch_folder
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
@@ -22,31 +22,41 @@ def load_increment(
     """Add the entries recorded since the last load to `(day, entries, principal)`, on their effective days.
 
     The newest recording time is stored in the same step as the sums, so repeating a load, even after a stop,
-    adds nothing twice. If the source is still being written, pass a `recorded_before` up to which it is
-    complete: an entry that shows up with a recording time already passed is not seen.
+    adds nothing twice. More entries of that very time may yet arrive. Their part of each sum is therefore kept
+    beside it, and the next load takes it out and counts them anew.
+
+    If the source is still being written, pass a `recorded_before` up to which it is complete: an entry that
+    shows up with an earlier recording time than the newest one loaded is not seen.
     """
     recorded = F.col("recorded_at")
     fresh = loan_history
     if loaded_through := daily.progress().get(_LOADED_THROUGH):
-        fresh = fresh.where(recorded > wall_clock(datetime.fromisoformat(loaded_through)))
+        fresh = within(fresh, "recorded_at", Period(datetime.fromisoformat(loaded_through), None))
     if recorded_before:
         fresh = fresh.where(recorded < wall_clock(recorded_before))
     (newest,) = fresh.agg(F.max(recorded)).first()
     if newest is None and daily.exists():
         return
 
-    in_this_load = F.lit(False) if newest is None else recorded <= wall_clock(newest)
-    additions = fresh.where(in_this_load & terms.is_outstanding() & F.col("effective_at").isNotNull()).select(
-        day_of("effective_at").alias("day"),
-        F.lit(1).alias("entries"),
-        F.col("outstanding_principal").alias("principal"),
-    )
-    restated = (
-        stack([additions, daily.read()] if daily.exists() else [additions])
-        .groupBy("day")
-        .agg(F.sum("entries").alias("entries"), money_total("principal").alias("principal"))
+    last = wall_clock(newest) if newest else F.lit(None)
+    parts = [
+        fresh.where((recorded <= last) & terms.is_outstanding() & F.col("effective_at").isNotNull()).select(
+            day_of("effective_at").alias("day"),
+            F.lit(1).alias("entries"),
+            F.col("outstanding_principal").alias("principal"),
+            F.when(recorded == last, 1).alias("newest_entries"),
+            F.when(recorded == last, F.col("outstanding_principal")).alias("newest_principal"),
+        )
+    ]
+    if daily.exists():
+        settled = ((F.col(name) - F.col(f"newest_{name}")).alias(name) for name in ("entries", "principal"))
+        parts.append(daily.read().select("day", *settled))
+    sums = (
+        add_up(prefix + name).alias(prefix + name)
+        for prefix in ("", "newest_")
+        for name, add_up in (("entries", sum_or_zero), ("principal", money_total))
     )
-    daily.overwrite(restated, progress={_LOADED_THROUGH: newest and newest.isoformat()})
+    daily.overwrite(stack(parts).groupBy("day").agg(*sums), progress={_LOADED_THROUGH: newest and newest.isoformat()})
 
 
 def run_late_entry_restatement(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -54,6 +64,6 @@ def run_late_entry_restatement(spark: SparkSession, folder: str, as_of: date = R
     loan_history = load(spark, folder, "loan_history")
     daily = Table(spark, scratch_folder(spark, "daily-principal"))
     load_increment(loan_history, daily, recorded_before=datetime.combine(as_of + timedelta(days=1), MIDNIGHT))
-    first = daily.read().withColumnsRenamed({"entries": "first_entries", "principal": "first_principal"})
+    first = daily.read().selectExpr("day", "entries AS first_entries", "principal AS first_principal")
     load_increment(loan_history, daily)
-    return first.join(daily.read(), "day", "right")
+    return first.join(daily.read().select("day", "entries", "principal"), "day", "right")

@@ -3,25 +3,30 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendpulse.functions.times import Period
 
 
-def within(rows: DataFrame, column: str, period: Period) -> DataFrame:
-    """The rows whose time lies in `period`.
+def in_period(rows: DataFrame, column: str, period: Period) -> Column:
+    """Whether a row's time lies in `period`, in a form that lets the scan skip data.
 
-    A table may be partitioned by a date column named `<column>_day` or `<column>_month`. The bounds are
-    then repeated on that column, so that the scan opens only the folders of the period.
+    Parquet skips nothing by a zone-less time. Where a table has the date columns `<column>_day` or
+    `<column>_month`, the bounds are repeated on them, which skips folders, row groups and pages.
     """
-    first_day = period.start.date()
-    for partition, first in ((f"{column}_day", first_day), (f"{column}_month", first_day.replace(day=1))):
-        if partition in rows.columns:
-            rows = rows.where(F.col(partition) >= first)
+    inside, first_day = period.contains(column), period.start.date()
+    for dates, first in ((f"{column}_day", first_day), (f"{column}_month", first_day.replace(day=1))):
+        if dates in rows.columns:
+            inside &= F.col(dates) >= first
             if period.end is not None:
-                rows = rows.where(F.col(partition) <= period.end.date())
-    return rows.where(period.contains(column))
+                inside &= F.col(dates) <= period.end.date()
+    return inside
+
+
+def within(rows: DataFrame, column: str, period: Period) -> DataFrame:
+    """The rows that are `in_period`."""
+    return rows.where(in_period(rows, column, period))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

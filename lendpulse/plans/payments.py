@@ -9,6 +9,7 @@ from lendpulse.functions.numbers import money_total, whole_percent
 from lendpulse.functions.times import full_months
 from lendpulse.operators.calendars import per_month
 from lendpulse.operators.joins import last_before
+from lendpulse.operators.rows import in_period
 from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
 from lendpulse.plans.figures import Figure, Figures, hit_percent
 from lendpulse.sources.named import load
@@ -45,7 +46,7 @@ def monthly_returned_percent(
 def monthly_payments_vs_returns(payments: DataFrame, as_of: date, months: int = 3) -> DataFrame:
     """Payments that fell due in each of the last full months, against those that came back in it."""
     period = full_months(as_of, months)
-    relevant = payments.where(period.contains("effective_at") | period.contains("returned_at"))
+    relevant = payments.where(in_period(payments, "effective_at", period) | in_period(payments, "returned_at", period))
     events = relevant.unpivot([], ["effective_at", "returned_at"], "event", "at")
     counts = {
         "payments": F.count_if(F.col("event") == "effective_at"),

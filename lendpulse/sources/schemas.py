@@ -26,6 +26,16 @@ EVENT_TIME = {
     "payments": "effective_at",
 }
 
+# The times by which reports pick a period. A landed table is partitioned by the first and sorted by the others.
+FILTERED_TIMES = {
+    "calls": ("call_at",),
+    "agent_stats": ("stat_at",),
+    "loans": ("originated_at", "collection_start_at", "effective_at", "applied_at"),
+    "loan_history": ("effective_at", "recorded_at", "collection_start_at"),
+    "borrowers": ("created_at",),
+    "payments": ("effective_at", "returned_at"),
+}
+
 RELATIONS = {
     "borrowers": """client_id bigint, created_at timestamp_ntz, phone string, email string,
         monthly_income decimal(18,2), pay_frequency string""",
