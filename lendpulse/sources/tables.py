@@ -141,12 +141,13 @@ class Table:
         """Drop every row. The table stays readable, with its columns and types."""
         self._commit(self._existing().only(()))
 
-    def compact(self, appends_above: int = 64) -> None:
-        """Rewrite each partition that many appends have scattered. The rows stay the same."""
+    def compact(self, appends_above: int = 64, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite each partition that many appends have scattered, with the same rows or with `reduce` of them."""
         current = self._existing()
         appends = Counter(map(_partition, current.folders))
         if scattered := {partition for partition, count in appends.items() if count > appends_above}:
-            self._write(current, self._rows(current.only(scattered)), None, replacing=True)
+            rows = self._rows(current.only(scattered))
+            self._write(current, reduce(rows) if reduce else rows, None, replacing=True)
 
     def unused_folders(self) -> list[str]:
         """The writes of which the current version uses nothing. A running reader or writer may still."""

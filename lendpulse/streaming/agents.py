@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.functions.times import EPOCH, day_of, seconds_between, wall_clock, week_of
 from lendpulse.plans.agents import logged_intervals, productivity, time_totals
-from lendpulse.streaming.core import Batch, Job, arrivals, first_deliveries
+from lendpulse.streaming.core import Batch, Job, arrivals
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 SESSION_GAP = timedelta(minutes=30)
@@ -67,21 +67,22 @@ def start_agent_sessions(agent_stats: DataFrame, job: Job, terms: Vocabulary = S
     """Keep the table `sessions`: each agent's stretches of work, which a late reading can extend or join.
 
     Sessions are stored cut at the end of each week, so that a batch rewrites only the weeks it touches.
-    Read them with `work_sessions`.
+    Read them with `work_sessions`. The table `seen` holds the readings that have been counted, by day.
     """
-    sessions = job.table("sessions", partition_by="week")
+    sessions, seen = job.table("sessions", partition_by="week"), job.table("seen", partition_by="bucket")
 
     def apply(batch: Batch) -> None:
-        instants = batch.rows.select(
-            week_of("stat_at").alias("week"),
-            "agent",
-            F.col("stat_at").alias("first_at"),
-            F.col("stat_at").alias("last_at"),
-            F.lit(1).alias("intervals"),
-        )
-        batch.fold(sessions, instants, lambda stretches: join_stretches(stretches, ["week", "agent"]))
-
-    return job.start(first_deliveries(_worked(agent_stats, terms).select("agent", "stat_at")), apply)
+        with batch.first_deliveries(seen, "agent", "stat_at") as new:
+            instants = new.select(
+                week_of("stat_at").alias("week"),
+                "agent",
+                F.col("stat_at").alias("first_at"),
+                F.col("stat_at").alias("last_at"),
+                F.lit(1).alias("intervals"),
+            )
+            batch.fold(sessions, instants, lambda stretches: join_stretches(stretches, ["week", "agent"]))
+
+    return job.start(_worked(agent_stats, terms).select("agent", "stat_at", day_of("stat_at").alias("bucket")), apply)
 
 
 def work_sessions(job: Job) -> DataFrame:

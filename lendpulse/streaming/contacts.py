@@ -13,27 +13,30 @@ from lendpulse.operators.timeline import Timeline, along_timeline, least, total
 from lendpulse.plans.calls import contact_readings, dialed_loan_number
 from lendpulse.plans.payloads import decode_lead_records
 from lendpulse.session import cached
-from lendpulse.streaming.core import Batch, Job, arrivals, first_deliveries, unseen
+from lendpulse.streaming.core import Batch, Job, arrivals, in_buckets, unseen
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 _NUMBER_AND_DAY = ("loan_number", "day")
 
 
 def start_time_to_contact(calls: DataFrame, job: Job, terms: Vocabulary = STANDARD) -> StreamingQuery:
-    """Keep the table `daily`: the distinct calls with a contact reading per day, and their mean reading."""
-    daily = job.table("daily")
+    """Keep the table `daily`: the distinct calls with a contact reading per day, and their mean reading.
+
+    The table `seen` holds the ids of the calls that have been counted.
+    """
+    daily, seen = job.table("daily"), job.table("seen", partition_by="bucket")
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("calls", "reading_sum")))
         return sums.withColumn("value", F.bround(sums.reading_sum / sums.calls))
 
     def apply(batch: Batch) -> None:
-        counted = batch.rows.select("day", F.lit(1).alias("calls"), F.col("reading").alias("reading_sum"))
-        batch.fold(daily, counted, add_up)
+        with batch.first_deliveries(seen, "call_id") as new:
+            batch.fold(daily, new.select("day", F.lit(1).alias("calls"), F.col("reading").alias("reading_sum")), add_up)
 
     readings = contact_readings(calls.dropna(subset=["call_at"]), terms=terms)
     dated = readings.select("call_id", day_of("call_at").alias("day"), "reading")
-    return job.start(first_deliveries(dated), apply)
+    return job.start(in_buckets(dated, "call_id"), apply)
 
 
 def start_lead_ingest(records: DataFrame, job: Job) -> StreamingQuery:
@@ -42,12 +45,12 @@ def start_lead_ingest(records: DataFrame, job: Job) -> StreamingQuery:
     is_valid = F.col("reason").isNull()
 
     def apply(batch: Batch) -> None:
-        valid = batch.rows.where(is_valid).select("record_id", "loan_number", "received_at")
-        invalid = batch.rows.where(~is_valid).select("record_id", "saved_at", "payload", "reason")
+        valid = batch.rows.where(is_valid).select("record_id", "loan_number", "received_at", "bucket")
+        invalid = batch.rows.where(~is_valid).select("record_id", "saved_at", "payload", "reason", "bucket")
         batch.append(leads, unseen(valid, leads, "record_id"))
         batch.append(quarantine, unseen(invalid, quarantine, "record_id"))
 
-    return job.start(decode_lead_records(records), apply)
+    return job.start(in_buckets(decode_lead_records(records), "record_id"), apply)
 
 
 def ingest_outcomes(job: Job) -> DataFrame:

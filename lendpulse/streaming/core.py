@@ -1,7 +1,7 @@
 """What the streaming jobs share: their input, their folder, and delivery exactly once."""
 
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from lendpulse.sources.named import load
 from lendpulse.sources.schemas import schema_of
 from lendpulse.sources.tables import FILES_PER_TASK, Table
 
+APPENDS_PER_COMPACTION = 64
+
 _LAST_BATCH = "last batch"
 
 # The layout of tables that are kept by id. Tables written under other values would have to be rebuilt.
@@ -34,37 +36,26 @@ def arrivals(spark: SparkSession, folder: str, relation: str, bytes_per_batch: i
     return reader.parquet(f"{folder}/{{{relation}.parquet}}")
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives. Rows become state, so keep them narrow.
-
-    `dropDuplicates` would send every copy of a row to one task. This is an aggregate, so copies collapse
-    where they are read. In a stream, `current_timestamp` is the logged time of the batch, even on replay.
-    """
-    return (
-        stream.withColumn("batch_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_at") == F.max("batch_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def id_bucket(column: str) -> Column:
-    """A partition by ranges of an id. Any ids will do, but those issued in order touch few buckets a batch."""
-    return F.pmod(F.call_function("div", F.col(column), F.lit(_IDS_PER_RANGE)), _BUCKETS)
+def in_buckets(rows: DataFrame, id_column: str) -> DataFrame:
+    """Add a `bucket` by ranges of an id. Any ids will do, but those issued in order touch few buckets a batch."""
+    bucket = F.pmod(F.call_function("div", F.col(id_column), F.lit(_IDS_PER_RANGE)), _BUCKETS)
+    return rows.withColumn("bucket", bucket)
 
 
-def unseen(rows: DataFrame, table: Table, id_column: str) -> DataFrame:
-    """One of `rows` for each id that the table lacks, with the `bucket` that the table is laid out by.
+def unseen(rows: DataFrame, table: Table, *keys: str) -> DataFrame:
+    """One of `rows` for each key that the table lacks. Both have a `bucket`, by which the table is laid out.
 
-    The table is its own memory of what has arrived. Only its ids in the batch's buckets are read.
+    The table is its own memory of what has arrived. Only its keys in the batch's buckets are read.
     """
-    rows = rows.withColumn("bucket", id_bucket(id_column))
-    new = rows.dropDuplicates([id_column])
+    new = rows.dropDuplicates([*keys])
     if table.exists():
-        new = new.join(table.read_partitions_of(rows), id_column, "left_anti")
-    is_scattered = rows.select("bucket").distinct().count() > FILES_PER_TASK
-    return new.hint("rebalance", "bucket") if is_scattered else new
+        new = new.join(table.read_partitions_of(rows), [*keys], "left_anti")
+    return _in_few_files(new, rows)
+
+
+def _in_few_files(rows: DataFrame, made_from: DataFrame) -> DataFrame:
+    is_scattered = made_from.select("bucket").distinct().count() > FILES_PER_TASK
+    return rows.hint("rebalance", "bucket") if is_scattered else rows
 
 
 @dataclass(frozen=True)
@@ -78,11 +69,31 @@ class Batch:
     rows: DataFrame
     number: int
 
+    @contextmanager
+    def first_deliveries(self, seen: Table, *keys: str) -> Iterator[DataFrame]:
+        """The `unseen` rows of the batch, which are appended to `seen` when the block ends.
+
+        That table decides what is new, so it changes last: a replay then finds the same new rows.
+        """
+        with cached(unseen(self.rows, seen, *keys)) as new:
+            yield new
+            self.append(seen, new)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append `rows` to the table, and compact it now and then."""
         if self._is_due(table):
             table.append(rows, {_LAST_BATCH: self.number})
-            table.compact()
+            table.compact(APPENDS_PER_COMPACTION)
+
+    def append_reduced(self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Append `reduce(rows)` to a table in buckets, whose readers apply `reduce` again.
+
+        The cost follows the batch, however many buckets it touches. Outdated rows are dropped when their bucket
+        is compacted.
+        """
+        if self._is_due(table):
+            table.append(_in_few_files(reduce(rows), rows), {_LAST_BATCH: self.number})
+            table.compact(APPENDS_PER_COMPACTION, lambda stored: reduce(stored).hint("rebalance", "bucket"))
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the table's partitions that `rows` fall in; see `Table.merge`."""
@@ -125,7 +136,7 @@ class Job:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with cached(rows):
-                # Stateful operators save their state only when the batch is computed, which must therefore
+                # A stateful input saves its state only when the batch is computed, which must therefore
                 # happen in full, even if every table skips it.
                 rows.count()
                 apply(Batch(rows, number))

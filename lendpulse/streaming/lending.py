@@ -8,15 +8,14 @@ from lendpulse.functions.numbers import sum_or_zero, whole_percent
 from lendpulse.functions.times import day_of
 from lendpulse.plans.defaults import debit_outcomes, leading_debits
 from lendpulse.plans.history import dated_entries, latest_entries
-from lendpulse.session import cached
-from lendpulse.streaming.core import Batch, Job, arrivals, id_bucket, unseen
+from lendpulse.streaming.core import Batch, Job, arrivals, in_buckets
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 _BALANCE_COLUMNS = ("status", "outstanding_principal", "outstanding_total")
 
 
-def _in_loan_buckets(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", id_bucket("loan_id"))
+def _latest(entries: DataFrame) -> DataFrame:
+    return latest_entries(entries, *_BALANCE_COLUMNS)
 
 
 def start_returned_percent(payments: DataFrame, job: Job, terms: Vocabulary = STANDARD) -> StreamingQuery:
@@ -29,14 +28,12 @@ def start_returned_percent(payments: DataFrame, job: Job, terms: Vocabulary = ST
         return sums.withColumn("percent", whole_percent(sums.returned, sums.returned + sums.cleared))
 
     def apply(batch: Batch) -> None:
-        with cached(unseen(batch.rows, ledger, "payment_id")) as new:
+        with batch.first_deliveries(ledger, "payment_id") as new:
             counts = (test.cast("int").alias(name) for name, test in tests.items())
             dated = new.select(day_of("effective_at").alias("day"), *counts).dropna(subset=["day"])
-            # The ledger decides what is new, so it changes last: a replay then finds the same new rows.
             batch.fold(daily, dated, add_up)
-            batch.append(ledger, new)
 
-    return job.start(payments, apply)
+    return job.start(in_buckets(payments, "payment_id"), apply)
 
 
 def start_payment_defaults(
@@ -45,24 +42,38 @@ def start_payment_defaults(
     """Keep the table `leading_debits`: each loan's first debit times, and whether a debit failed at each.
 
     A time that a late debit has pushed out can never come back, so the stored rows are all the state needed.
+    Read the table with `current_leading_debits`.
     """
     leading = job.table("leading_debits", partition_by="bucket")
 
     def apply(batch: Batch) -> None:
-        batch.fold(leading, batch.rows, lambda outcomes: _in_loan_buckets(leading_debits(outcomes, depth)))
+        batch.append_reduced(leading, batch.rows, lambda rows: in_buckets(leading_debits(rows, depth), "loan_id"))
 
-    return job.start(_in_loan_buckets(debit_outcomes(payments, terms)), apply)
+    return job.start(in_buckets(debit_outcomes(payments, terms), "loan_id"), apply)
+
+
+def current_leading_debits(job: Job, depth: int = 3) -> DataFrame:
+    """One row per loan and position, from what `start_payment_defaults` has stored to at least this depth."""
+    return leading_debits(job.table("leading_debits").read(), depth)
 
 
 def start_loan_balances(loan_history: DataFrame, job: Job) -> StreamingQuery:
-    """Keep the table `balances`: each loan's latest entry by effective time, not by time of arrival."""
+    """Keep the table `balances`: each loan's latest entry by effective time, not by time of arrival.
+
+    Read the table with `current_balances`.
+    """
     balances = job.table("balances", partition_by="bucket")
 
-    def keep_latest(entries: DataFrame) -> DataFrame:
-        return _in_loan_buckets(latest_entries(entries, *_BALANCE_COLUMNS))
+    def apply(batch: Batch) -> None:
+        batch.append_reduced(balances, batch.rows, lambda entries: in_buckets(_latest(entries), "loan_id"))
 
     posted = dated_entries(loan_history).select("loan_id", "entry_id", "effective_at", *_BALANCE_COLUMNS)
-    return job.start(_in_loan_buckets(posted), lambda batch: batch.fold(balances, batch.rows, keep_latest))
+    return job.start(in_buckets(posted, "loan_id"), apply)
+
+
+def current_balances(job: Job) -> DataFrame:
+    """One row per loan, from what `start_loan_balances` has stored."""
+    return _latest(job.table("balances").read())
 
 
 def run_stream_returned_percent(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -76,11 +87,11 @@ def run_stream_payment_defaults(spark: SparkSession, folder: str, output: str |
     """Catch up on the payments, and return each loan's first three debit times with their outcome."""
     job = Job.at(spark, output, "payment-defaults")
     start_payment_defaults(arrivals(spark, folder, "payments"), job).awaitTermination()
-    return job.table("leading_debits").read().drop("bucket")
+    return current_leading_debits(job)
 
 
 def run_stream_loan_balance_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Catch up on the balance entries, and return each loan's current balance."""
     job = Job.at(spark, output, "loan-balances")
     start_loan_balances(arrivals(spark, folder, "loan_history"), job).awaitTermination()
-    return job.table("balances").read().drop("bucket")
+    return current_balances(job)

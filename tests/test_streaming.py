@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from lendpulse.definitions import definition
 from lendpulse.errors import SchemaMismatch
 from lendpulse.sources.tables import Table
-from lendpulse.streaming import agents, contacts, lending
+from lendpulse.streaming import agents, contacts, core, lending
 from lendpulse.streaming.core import Batch, Job, arrivals
 from tests.support import arrow_table, assert_matches_sql, at, frame, records, rows_of
 
@@ -90,6 +90,29 @@ def test_a_late_debit_shifts_positions_and_leaves_other_buckets_alone(spark, tmp
     ]
 
 
+def test_a_small_batch_rewrites_nothing_until_its_bucket_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(core, "APPENDS_PER_COMPACTION", 3)
+    balances, files, stored = Table(spark, f"{tmp_path}/job/balances"), [], []
+    for batch, loans in enumerate([range(100), [7], [7], [8], [7]]):
+        entries = records("entry_id loan_id effective_at", *((batch, loan, "2022-01-01") for loan in loans))
+        deliver(tmp_path, "loan_history", arrow_table("loan_history", entries))
+        current = lending.run_stream_loan_balance_upsert(spark, str(tmp_path), f"{tmp_path}/job")
+        files.append(set(balances.read().inputFiles()))
+        stored.append(balances.read().count())
+    assert files[0] < files[1] < files[2] and not files[2] & files[3]
+    assert stored == [100, 101, 102, 100, 101]
+    assert (current.count(), rows_of(current.where("entry_id > 0")["loan_id", "entry_id"])) == (100, [(7, 4), (8, 3)])
+
+
+@pytest.mark.parametrize(
+    ("start", "relation"), [(contacts.start_time_to_contact, "calls"), (agents.start_agent_sessions, "agent_stats")]
+)
+def test_repeats_are_recognized_without_state_in_spark(spark, awkward_folder, tmp_path, start, relation):
+    query = start(arrivals(spark, awkward_folder, relation), Job(spark, str(tmp_path)))
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]]
+
+
 def test_scattered_ids_are_stored_once_in_one_file_per_bucket(spark, tmp_path):
     ids = [number << 22 for number in range(-20, 20)]
     payments = arrow_table("payments", [{"payment_id": base + step} for base in ids for step in range(10)])
