@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +62,7 @@ def backtest(
 
 def score_applications(loans: DataFrame, borrowers: DataFrame, model_path: str) -> DataFrame:
     """`(loan_id, probability)` for any applications, by the model that `backtest` saved."""
-    scored = risk.score(PipelineModel.load(model_path), application_features(loans, borrowers))
+    scored = risk.score(risk.saved(loans.sparkSession, model_path), application_features(loans, borrowers))
     return scored.select("loan_id", "probability")
 
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +81,18 @@ def backtest(
 def score_scheduled_debits(
     payments: DataFrame, as_of: date, model_path: str, terms: Vocabulary = STANDARD
 ) -> DataFrame:
-    """The return `probability` of the debits after `as_of`, by a saved model and the outcomes up to then."""
-    is_ahead = day_of("effective_at") > as_of
-    known = payments.withColumn("status", F.when(~is_ahead, F.col("status")))
-    scored = risk.score(PipelineModel.load(model_path), debit_features(known, terms).where(is_ahead))
+    """The return `probability` of the debits after `as_of`, from the outcomes up to then.
+
+    The model last saved at `model_path` is used. If there is none, one is trained on those outcomes and saved.
+    """
+    spark, is_ahead = payments.sparkSession, day_of("effective_at") > as_of
+    cases = debit_features(payments.withColumn("status", F.when(~is_ahead, F.col("status"))), terms)
+    if risk.is_saved(spark, model_path):
+        model = risk.saved(spark, model_path)
+    else:
+        cases = materialized(cases)
+        model = risk.train(cases.dropna(subset=["returned"]), "returned", [*_numbers()], _CATEGORIES, model_path)
+    scored = risk.score(model, cases.where(is_ahead))
     return scored.select("payment_id", "loan_id", "effective_at", "amount", "probability")
 
 
@@ -99,7 +106,5 @@ def run_payment_return_model(
 def run_scheduled_debit_risk(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, output: str | None = None
 ) -> DataFrame:
-    """Train and save the payment return model, and score the debits scheduled after the reporting date."""
-    payments, model_path = load(spark, folder, "payments"), output_folder(spark, output, "return-model")
-    backtest(payments, as_of, model_path)
-    return score_scheduled_debits(payments, as_of, model_path)
+    """Score the debits scheduled after the reporting date, by the payment return model saved at `output`."""
+    return score_scheduled_debits(load(spark, folder, "payments"), as_of, output_folder(spark, output, "return-model"))

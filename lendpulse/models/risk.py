@@ -1,16 +1,18 @@
 """A logistic risk model that is saved together with the encoding of its predictors."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.operators.calendars import grid
 from lendpulse.operators.rows import stack
+from lendpulse.sources.files import Folder
 
 _HASHED_CATEGORIES = 256
 
@@ -18,7 +20,7 @@ _HASHED_CATEGORIES = 256
 def train(
     examples: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str], path: str
 ) -> PipelineModel:
-    """Fit the chance of the boolean `outcome` and save the model at `path`, which must not exist yet.
+    """Fit the chance of the boolean `outcome` and save the model as the newest one at `path`.
 
     Categories are hashed, so no pass is needed to list them and an unseen one can still be scored. The
     numbers should be zero for a typical case. One such case of each outcome is added as a prior, which keeps
@@ -32,10 +34,31 @@ def train(
         LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5, probabilityCol="chances"),
     ]
     model = Pipeline(stages=stages).fit(labelled)
-    model.save(path)
+    folder, name = Folder(examples.sparkSession, path), f"models/{uuid.uuid4().hex}"
+    model.save(folder / name)
+    # Only a model that was saved whole gets a pointer.
+    pointers = _pointers(folder)
+    folder.create_text(f"versions/{int(pointers[-1]) + 1 if pointers else 1:012d}", name)
     return model
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether `train` has saved a model at `path`."""
+    return bool(_pointers(Folder(spark, path)))
+
+
+def saved(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that `train` last saved at `path`."""
+    folder = Folder(spark, path)
+    if not (pointers := _pointers(folder)):
+        raise FileNotFoundError(f"there is no model at {path}")
+    return PipelineModel.load(folder / folder.read_text(f"versions/{pointers[-1]}"))
+
+
+def _pointers(folder: Folder) -> list[str]:
+    return [name for name in folder.names_in("versions") if name.isdigit()]
+
+
 def score(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Add the `probability` of the outcome to each case."""
     return model.transform(cases).select(*cases.columns, vector_to_array("chances")[1].alias("probability"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendpulse.cli import reports
 from lendpulse.definitions import definition
 from lendpulse.jobs.return_sketches import add_to_sketches, returned_loans_by_horizon
-from lendpulse.models import agent_segments, call_volume, charge_off, first_default, payment_returns
+from lendpulse.models import agent_segments, call_volume, charge_off, first_default, payment_returns, risk
 from lendpulse.plans import calls, history, leads
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
@@ -284,6 +284,17 @@ def test_scheduled_debits_are_all_scored_before_their_outcome_is_known(spark, re
     assert area_under_roc(scored.loc[outcomes.index].assign(returned=outcomes.astype(bool)), "returned") >= least_area
 
 
+def test_scheduled_debits_are_scored_by_the_newest_saved_model(spark, awkward_folder, tmp_path, monkeypatch):
+    scores, output = [], str(tmp_path)
+    for as_of in (AS_OF - timedelta(days=60), AS_OF):
+        payment_returns.run_payment_return_model(spark, awkward_folder, as_of, output)
+        with monkeypatch.context() as patched:
+            patched.delattr(risk, "train")
+            scores.append(rows_of(payment_returns.run_scheduled_debit_risk(spark, awkward_folder, output=output)))
+    older, newer = scores
+    assert [row[:-1] for row in older] == [row[:-1] for row in newer] and older != newer
+
+
 def test_a_debits_predictors_ignore_its_own_instant_and_all_later_ones(spark, awkward_folder):
     payments = load(spark, awkward_folder, "payments")
     instant = F.lit("2022-02-24").cast("timestamp_ntz")
