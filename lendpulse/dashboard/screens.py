@@ -1,13 +1,16 @@
 """Which series stand on which screen, and which source feeds them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendpulse.dashboard.loan_counts import ORIGINATIONS, loan_counts
 from lendpulse.dashboard.store import in_slot
+from lendpulse.operators.rows import stack
 from lendpulse.plans import agents, arrears, calls, customers, defaults, payments, portfolio
 from lendpulse.plans.figures import Figures
 from lendpulse.sources.named import Source
@@ -23,6 +26,7 @@ PORTFOLIO = "screen4"
 # The site screen is not refreshed with the others, as it needs a roster that neither source holds.
 ALL_SCREENS = (CONTACT, PRODUCTION, PORTFOLIO)
 
+CHART_DAYS = 7
 HEADLINE_DAYS = 90
 
 Reader = Callable[[str], DataFrame]
@@ -58,7 +62,7 @@ class Section:
 
     screen: str
     source: str
-    series: Callable[[Reader, Edition], Iterator[DataFrame]]
+    parts: tuple[Callable[[Reader, Edition], Iterator[DataFrame]], ...]
 
 
 def headline_figures(
@@ -83,29 +87,36 @@ def _agent_ranking(read: Reader, edition: Edition) -> Iterator[DataFrame]:
     yield in_slot(points, PRODUCTION, "productivity")
 
 
-def _originations(read: Reader, edition: Edition) -> Iterator[DataFrame]:
-    yield in_slot(portfolio.daily_originations(read("loans"), edition.as_of), PRODUCTION, "production")
-
-
 def _portfolio(read: Reader, edition: Edition) -> Iterator[DataFrame]:
     loans, history, borrowers, paid = map(read, ("loans", "loan_history", "borrowers", "payments"))
     as_of, terms = edition.as_of, edition.terms
     charts = {
-        "number_of_loans_outstanding": portfolio.outstanding_loans(loans, as_of, terms=terms),
         "dollar_outstanding": portfolio.outstanding_principal(history, as_of, terms=terms),
-        "number_of_loans_past_due": arrears.past_due_loans(loans, as_of),
         "dollars_in_past_due": arrears.past_due_amount(loans, history, as_of),
     }
     for metric, points in charts.items():
         yield in_slot(points, PORTFOLIO, metric)
     yield in_slot(customers.new_customer_store_loans(loans, borrowers, as_of, terms=terms), PORTFOLIO)
     for figures in headline_figures(borrowers, loans, paid, terms):
-        yield in_slot(figures.on(as_of, HEADLINE_DAYS), PORTFOLIO)
+        if arrears.CHARGED_OFF not in figures.figures:
+            yield in_slot(figures.on(as_of, HEADLINE_DAYS), PORTFOLIO)
+
+
+def _loan_counts(read: Reader, edition: Edition) -> Iterator[DataFrame]:
+    packed = loan_counts(read("loans"), edition.as_of, CHART_DAYS, HEADLINE_DAYS, edition.terms)
+    yield packed.withColumn("screen", F.when(F.col("metric") == ORIGINATIONS, PRODUCTION).otherwise(PORTFOLIO))
 
 
 SECTIONS = (
-    Section(CONTACT, CALL_CENTER, _contact_times),
-    Section(PRODUCTION, CALL_CENTER, _agent_ranking),
-    Section(PRODUCTION, LENDING, _originations),
-    Section(PORTFOLIO, LENDING, _portfolio),
+    Section(CONTACT, CALL_CENTER, (_contact_times,)),
+    Section(PRODUCTION, CALL_CENTER, (_agent_ranking,)),
+    Section(PRODUCTION, LENDING, (_loan_counts,)),
+    Section(PORTFOLIO, LENDING, (_loan_counts, _portfolio)),
 )
+
+
+def series_of(sections: Sequence[Section], read: Reader, edition: Edition) -> DataFrame:
+    """The packed series of some sections of one source. A part that feeds several screens is computed once."""
+    parts = dict.fromkeys(part for section in sections for part in section.parts)
+    series = stack(packed for part in parts for packed in part(read, edition))
+    return series.where(F.col("screen").isin(*(section.screen for section in sections)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendpulse.functions.json_values import LOSSLESS
 from lendpulse.functions.numbers import sum_or_zero
 from lendpulse.functions.text import is_blank
-from lendpulse.operators.joins import lookup
+from lendpulse.operators.joins import is_small, lookup
 from lendpulse.operators.rows import stack
 from lendpulse.session import materialized, output_folder
 from lendpulse.sources.named import Sources
@@ -25,9 +25,6 @@ _PARENTS = {
     "payments": ("loans", "loan_id"),
 }
 
-# Up to this many unknown ids, some tens of megabytes in memory, are sent to every executor.
-_BROADCAST_KEYS = 1_000_000
-
 
 def _rules(relation: str) -> dict[str, Column]:
     """The rules of a relation, each as the number of failures among the `copies` of one distinct row."""
@@ -47,7 +44,7 @@ def _mark_orphans(rows: DataFrame, source_rows: DataFrame, parents: DataFrame, k
     """Add `is_orphan`. Unknown keys are found from the key column alone, and are normally few."""
     unknown = source_rows.select(key).distinct().join(parents, key, "left_anti")
     unknown = materialized(unknown).withColumn("is_orphan", F.lit(True))
-    if unknown.count() <= _BROADCAST_KEYS:
+    if is_small(unknown):
         marked = rows.join(F.broadcast(unknown), key, "left")
     else:
         marked = lookup(materialized(rows), unknown, [key])

@@ -9,6 +9,29 @@ from lendpulse.operators.hot_keys import find_hot_keys
 from lendpulse.operators.rows import stack
 from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least
 
+# What may be sent to every executor: a few narrow columns of this many rows, or from files of this size.
+_BROADCAST_ROWS = 1_000_000
+_BROADCAST_BYTES = 8 << 20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a narrow table can be broadcast. It is counted unless the size of its files already settles that."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _BROADCAST_BYTES or rows.count() <= _BROADCAST_ROWS
+
+
+def reduced_onto(
+    parents: DataFrame, details: DataFrame, key: str, reduce: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """The columns of `parents`, which are unique in `key`, beside `reduce(their details, grouping columns)`.
+
+    A few parents are broadcast, so that the details of all others never leave their scan. With many, the details
+    are reduced ahead of the join, where no key is hot any more.
+    """
+    if is_small(parents):
+        return reduce(details.join(F.broadcast(parents), key), parents.columns)
+    return reduce(details, [key]).join(parents, key)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key: a left, inner, semi or anti join.

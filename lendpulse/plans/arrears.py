@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lendpulse.functions.numbers import money_sum, money_total, sum_or_zero, whole_percent
 from lendpulse.functions.text import is_blank
-from lendpulse.functions.times import day_of, month_of, months_apart, trailing_days
+from lendpulse.functions.times import Period, day_of, month_of, months_apart, trailing_days
 from lendpulse.operators.calendars import aggregate_onto, grid, per_month
-from lendpulse.operators.joins import last_before, lookup
+from lendpulse.operators.joins import is_small, last_before, lookup, reduced_onto
 from lendpulse.operators.rows import stack, within
 from lendpulse.operators.series import labelled_totals
 from lendpulse.plans.calls import dialed_loan_number
@@ -22,16 +22,23 @@ from lendpulse.session import materialized
 from lendpulse.sources.named import load
 from lendpulse.vocabulary import HORIZONS, REPORTING_DATE, STANDARD, Vocabulary
 
+CHARGED_OFF = Figure("charged_off_percent", "Percent of Charged Off", hit_percent)
 
-def past_due_loans(loans: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Series of the loans that entered collection within each look-back, whatever their status now.
+
+def past_due_counts(as_of: date, horizons: Sequence[int] = HORIZONS) -> tuple[Period, dict[str, Column]]:
+    """The widest look-back, and by label an aggregate of the loans that entered collection within each.
 
     The look-backs overlap. The longest has no end, so it also counts collections planned for later.
     """
     *shorter, longest = sorted(horizons)
     widest = trailing_days(as_of, longest, until=None)
     periods = {f"1 - {days} days": trailing_days(as_of, days) for days in shorter} | {f"{longest} days": widest}
-    counts = {label: F.count_if(period.contains("collection_start_at")) for label, period in periods.items()}
+    return widest, {label: F.count_if(period.contains("collection_start_at")) for label, period in periods.items()}
+
+
+def past_due_loans(loans: DataFrame, as_of: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Series of the `past_due_counts`, whatever the loans' status now."""
+    widest, counts = past_due_counts(as_of, horizons)
     return labelled_totals(within(loans, "collection_start_at", widest), counts)
 
 
@@ -41,17 +48,21 @@ def past_due_amount(
     """Series of the balances of the loans that entered collection within each look-back.
 
     Every balance entry of such a loan is added, not only its latest; `aging_buckets` gives what is owed.
-    Entries are summed per loan ahead of the join, which is then one to one.
     """
     collected = within(loans, "collection_start_at", trailing_days(as_of, max(horizons)))
-    posted = loan_history.groupBy("loan_id").agg(F.sum("outstanding_total").alias("posted"))
+    posted = reduced_onto(
+        collected.select("loan_id", "collection_start_at"),
+        loan_history.select("loan_id", "outstanding_total"),
+        "loan_id",
+        lambda entries, loan: entries.groupBy(*loan).agg(F.sum("outstanding_total").alias("posted")),
+    )
     sums = {
         f"$ Past Due {days} days": money_sum(
             F.when(trailing_days(as_of, days).contains("collection_start_at"), F.col("posted"))
         )
         for days in sorted(horizons)
     }
-    return labelled_totals(collected.join(posted, "loan_id"), sums)
+    return labelled_totals(posted, sums)
 
 
 def aging_buckets(loans: DataFrame, loan_history: DataFrame, as_of: date, edges: Sequence[int] = HORIZONS) -> DataFrame:
@@ -61,7 +72,10 @@ def aging_buckets(loans: DataFrame, loan_history: DataFrame, as_of: date, edges:
     age = F.date_diff(F.lit(as_of), day_of("collection_start_at"))
     bucket = sum((age > bound).cast("int") for bound in bounds)
     aged = loans.where(day_of("collection_start_at") < as_of).select("loan_id", bucket.alias("ord"))
-    balances = latest_entries(loan_history.where(day_of("effective_at") <= as_of), "outstanding_total")
+    known = loan_history.where(day_of("effective_at") <= as_of)
+    if is_small(aged):
+        known = known.join(F.broadcast(aged), "loan_id", "left_semi")
+    balances = latest_entries(known, "outstanding_total")
     totals = aggregate_onto(
         grid(loans.sparkSession, ord=range(1, len(names) + 1)),
         aged.join(balances, "loan_id", "left"),
@@ -73,8 +87,7 @@ def aging_buckets(loans: DataFrame, loan_history: DataFrame, as_of: date, edges:
 
 def charged_off_figure(loans: DataFrame, terms: Vocabulary = STANDARD) -> Figures:
     """The charged-off percentage of the loans that entered collection and have a status."""
-    figure = Figure("charged_off_percent", "Percent of Charged Off", hit_percent)
-    return figure.over(loans.where(~is_blank("status")), "collection_start_at", terms.is_charged_off())
+    return CHARGED_OFF.over(loans.where(~is_blank("status")), "collection_start_at", terms.is_charged_off())
 
 
 def charged_off_percent(loans: DataFrame, as_of: date, days: int = 90, terms: Vocabulary = STANDARD) -> DataFrame:

@@ -9,7 +9,7 @@ from lendpulse.functions.numbers import money_total, sum_or_zero
 from lendpulse.functions.times import month_of, months_apart, trailing_days
 from lendpulse.operators.calendars import aggregate_onto, grid, per_month
 from lendpulse.operators.graphs import connected_components
-from lendpulse.operators.joins import lookup
+from lendpulse.operators.joins import lookup, reduced_onto
 from lendpulse.operators.rows import first_few, within
 from lendpulse.plans.figures import Figure, Figures, hit_count
 from lendpulse.sources.named import load
@@ -34,9 +34,13 @@ def monthly_new_customers(borrowers: DataFrame, as_of: date, months: int = 3) ->
 
 
 def _of_new_customers(loans: DataFrame, borrowers: DataFrame, as_of: date, days: int) -> DataFrame:
-    """`(client_id, store, loans)` for recent sign-ups. Counting first keeps a placeholder client small."""
+    """`(client_id, store, loans)` for recent sign-ups."""
+
+    def per_store(rows: DataFrame, client: list[str]) -> DataFrame:
+        return rows.groupBy(*client, "store").agg(F.count("*").alias("loans"))
+
     recent = within(borrowers, "created_at", trailing_days(as_of, days)).select("client_id")
-    return loans.groupBy("client_id", "store").agg(F.count("*").alias("loans")).join(recent, "client_id")
+    return reduced_onto(recent, loans, "client_id", per_store)
 
 
 def new_customer_store_loans(

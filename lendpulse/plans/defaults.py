@@ -26,6 +26,8 @@ FIGURES = {
     3: Figure("tpd", "TPD", hit_count_if_any_case),
 }
 
+_LANES = 256
+
 
 def first_debit_failed(terms: Vocabulary = STANDARD) -> Column:
     """Aggregate over a loan's debits: whether any at its earliest time failed."""
@@ -63,13 +65,16 @@ def default_figures(payments: DataFrame, positions: Sequence[int] = (1, 2, 3), t
     For position 1, a loan's debits at its first time are one case. For a later position, each status that
     the loan shows from there on is a case, dated when it first shows. A case is a hit if it failed.
 
-    Only a status's first few times can date a case, and they include the loan's own first times. So the rest
-    is discarded before rows meet by loan, and even the largest loan brings at most three rows per status.
+    Only a status's first few times can date a case, and they include the loan's own first times. So each task
+    discards the rest before any shuffle. What is left is trimmed again, and rid of copies, in a fixed number of
+    lanes, so even the largest loan meets in one task with at most three rows per status and lane.
     """
     if not positions or not set(positions) <= FIGURES.keys():
         raise ValueError(f"defaults are defined for positions {list(FIGURES)}, got {list(positions)}")
-    times = debits(payments).select("loan_id", "status", "effective_at").distinct()
-    candidates = first_few(times, ["loan_id", "status"], "effective_at", max(positions), rank="own_position")
+    lane = F.spark_partition_id() % _LANES
+    times = debits(payments).select("loan_id", "status", "effective_at", lane.alias("lane"))
+    own_position = F.dense_rank().over(Window.partitionBy("loan_id", "status", "lane").orderBy("effective_at"))
+    candidates = times.withColumn("own", own_position).where(F.col("own") <= max(positions)).distinct()
     n, position = F.col("n"), F.col("position")
     cases = (
         candidates.withColumn("position", F.dense_rank().over(Window.partitionBy("loan_id").orderBy("effective_at")))

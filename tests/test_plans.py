@@ -7,6 +7,11 @@ import re
 import pytest
 
 from lendpulse.cli import reports
+from lendpulse.dashboard.screens import SECTIONS, Edition, series_of
+from lendpulse.operators import joins
+from lendpulse.sources.named import FolderSource
+from lendpulse.sources.schemas import LENDING
+from tests.support import AS_OF, rows_of
 
 REPORTS = {name: run for name, run in reports().items() if run.__module__.startswith("lendpulse.plans.")}
 
@@ -76,6 +81,28 @@ def test_a_large_loan_is_trimmed_before_its_rows_meet(plan_of, name):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(name))
 
 
+def test_debits_are_trimmed_before_their_first_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of("third_payment_default").rpartition("Exchange")[2])
+
+
+@pytest.mark.parametrize("name", ["past_due_amount", "aging_buckets", "new_customer_store_loans"])
+def test_parents_are_broadcast_only_while_they_are_few(spark, sample_folder, plan_of, monkeypatch, name):
+    with_few = rows_of(REPORTS[name](spark, sample_folder))
+    assert "Broadcast" in plan_of(name)
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 5)
+    assert "Broadcast" not in plan_of(name)
+    assert rows_of(REPORTS[name](spark, sample_folder)) == with_few
+
+
+def test_a_refresh_scans_the_loans_three_times(spark, sample_folder):
+    edition, lending = Edition(AS_OF), [section for section in SECTIONS if section.source == LENDING]
+    series = series_of(lending, edition.reader(FolderSource(spark, LENDING, sample_folder)), edition)
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        series.explain("formatted")
+    assert text.getvalue().count("/loans.parquet") == 3
+
+
 def test_ordinary_loans_are_shuffled_once_and_the_largest_is_sliced(plan_of):
     ordinary, hot = re.split(r"\n   \+- ", plan_of("returned_payment_episodes"))
     assert ordinary.count("Exchange") == 1
