@@ -17,7 +17,7 @@ from lendpulse import dashboard, jobs, models, plans, streaming
 from lendpulse.dashboard.backfill import backfill
 from lendpulse.dashboard.custom import publish_custom_metric
 from lendpulse.dashboard.refresh import refresh
-from lendpulse.dashboard.screens import ALL_SCREENS, Edition
+from lendpulse.dashboard.screens import ALL_SCREENS, ROSTER, USUAL_SCREENS, Edition
 from lendpulse.dashboard.store import Dashboard
 from lendpulse.errors import SourceFailure
 from lendpulse.functions.times import MONTH_NAMES
@@ -69,7 +69,9 @@ def _terms(args: argparse.Namespace) -> Vocabulary:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     edition = Edition(args.as_of, args.language, _terms(args), args.loose_codes)
-    refresh(_sources(spark, args), Dashboard.open(spark, args.dashboard), edition, args.screens, args.resume)
+    sources = _sources(spark, args)
+    roster = sources[args.roster_source].read(ROSTER) if args.roster_source else None
+    refresh(sources, Dashboard.open(spark, args.dashboard), edition, args.screens, args.resume, roster)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     added = command("refresh", _refresh, "recompute and publish the dashboard")
     added.add_argument("--dashboard", required=True, help="folder of the dashboard")
     added.add_argument("--as-of", **reporting_date)
-    added.add_argument("--screens", nargs="+", choices=ALL_SCREENS, default=ALL_SCREENS)
+    added.add_argument("--screens", nargs="+", choices=ALL_SCREENS, default=USUAL_SCREENS)
+    added.add_argument("--roster-source", help="the source that holds agent_roster, if not the call center")
     added.add_argument("--language", choices=MONTH_NAMES, default="en", help="of the contact screen's labels")
     added.add_argument("--loose-codes", action="store_true", help="ignore case and trailing spaces in codes")
     added.add_argument("--resume", action="store_true", help="continue the last refresh if it was interrupted")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lendpulse.dashboard.loan_counts import ORIGINATIONS, loan_counts
 from lendpulse.dashboard.store import in_slot
 from lendpulse.operators.rows import stack
-from lendpulse.plans import agents, arrears, calls, customers, defaults, payments, portfolio
+from lendpulse.plans import agents, arrears, calls, customers, defaults, payments, portfolio, sites
 from lendpulse.plans.figures import Figures
+from lendpulse.session import materialized
 from lendpulse.sources.named import Source
-from lendpulse.sources.schemas import CALL_CENTER, LENDING
+from lendpulse.sources.schemas import CALL_CENTER, LENDING, conform, schema_of
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
 # The screens' names in the document. The metric names below are likewise fixed by the front end.
@@ -23,13 +24,27 @@ PRODUCTION = "screen2"
 SITES = "screen3"
 PORTFOLIO = "screen4"
 
-# The site screen is not refreshed with the others, as it needs a roster that neither source holds.
-ALL_SCREENS = (CONTACT, PRODUCTION, PORTFOLIO)
+# The site screen is refreshed only on request, as not every call center keeps the roster that it needs.
+USUAL_SCREENS = (CONTACT, PRODUCTION, PORTFOLIO)
+ALL_SCREENS = (CONTACT, PRODUCTION, SITES, PORTFOLIO)
+
+# All that the usual screens read. A source need hold no other column.
+COLUMNS = {
+    "calls": ("call_at", "campaign", "peer_account", "params"),
+    "agent_stats": ("agent", "stat_at", "obj"),
+    "loans": ("loan_id", "client_id", "store_name", "status", "originated_at", "effective_at", "collection_start_at"),
+    "loan_history": ("loan_id", "effective_at", "status", "outstanding_principal", "outstanding_total"),
+    "borrowers": ("client_id", "created_at"),
+    "payments": ("loan_id", "effective_at", "is_debit", "status"),
+}
+
+ROSTER = "agent_roster"
+SITE_METRICS = ("agents", "calls", "answer_percent", "productivity")
 
 CHART_DAYS = 7
 HEADLINE_DAYS = 90
 
-Reader = Callable[[str], DataFrame]
+Reader = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,12 +60,14 @@ class Edition:
     terms: Vocabulary = STANDARD
     loose_codes: bool = False
 
-    def reader(self, source: Source) -> Reader:
-        """A function that opens and checks each relation of the source once."""
+    def reader(self, source: Source, roster: DataFrame | None = None) -> Reader:
+        """A function that opens and checks some columns of a relation once. A `roster` replaces the source's."""
 
         @cache
-        def read(relation: str) -> DataFrame:
-            rows = source.read(relation)
+        def read(relation: str, *columns: str) -> DataFrame:
+            if relation == ROSTER and roster is not None:
+                return conform(roster, schema_of(ROSTER), ROSTER)
+            rows = source.read(relation, columns or COLUMNS.get(relation, ()))
             return self.terms.respell(rows) if self.loose_codes else rows
 
         return read
@@ -87,6 +104,14 @@ def _agent_ranking(read: Reader, edition: Edition) -> Iterator[DataFrame]:
     yield in_slot(points, PRODUCTION, "productivity")
 
 
+def _sites(read: Reader, edition: Edition) -> Iterator[DataFrame]:
+    handled = read("calls", "call_id", "call_at", "peer_account", "disposition", "talk_seconds")
+    tables = read("agent_stats"), handled, read(ROSTER)
+    performance = materialized(sites.site_performance(*tables, edition.as_of, terms=edition.terms))
+    for metric in SITE_METRICS:
+        yield in_slot(performance.select("site", "site", metric).toDF("ord", "label", "value"), SITES, metric)
+
+
 def _portfolio(read: Reader, edition: Edition) -> Iterator[DataFrame]:
     loans, history, borrowers, paid = map(read, ("loans", "loan_history", "borrowers", "payments"))
     as_of, terms = edition.as_of, edition.terms
@@ -110,6 +135,7 @@ def _loan_counts(read: Reader, edition: Edition) -> Iterator[DataFrame]:
 SECTIONS = (
     Section(CONTACT, CALL_CENTER, (_contact_times,)),
     Section(PRODUCTION, CALL_CENTER, (_agent_ranking,)),
+    Section(SITES, CALL_CENTER, (_sites,)),
     Section(PRODUCTION, LENDING, (_loan_counts,)),
     Section(PORTFOLIO, LENDING, (_loan_counts, _portfolio)),
 )

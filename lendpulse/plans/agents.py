@@ -92,39 +92,6 @@ def agent_daily_scorecard(agent_stats: DataFrame, calls: DataFrame, terms: Vocab
     )
 
 
-def site_performance(
-    agent_stats: DataFrame,
-    calls: DataFrame,
-    roster: DataFrame,
-    as_of: date,
-    days: int = 7,
-    terms: Vocabulary = STANDARD,
-) -> DataFrame:
-    """Staffing, call load, answer rate and productivity of each call-center site.
-
-    Neither source knows where an agent sits, so the caller supplies a `roster` of `(agent, site)`. Agents
-    whom it lacks or places at several sites are reported under a null site, so the totals stay whole.
-    """
-    period = trailing_days(as_of, days)
-    daily = agent_daily_scorecard(within(agent_stats, "stat_at", period), within(calls, "call_at", period), terms)
-    summed = ("logged_seconds", "occupied_seconds", "calls", "answered", "talk_seconds")
-    placed = roster.groupBy("agent").agg(F.when(F.min("site") == F.max("site"), F.min("site")).alias("site"))
-    return (
-        daily.groupBy("agent")
-        .agg(*(F.sum(name).alias(name) for name in summed))
-        .join(placed, "agent", "left")
-        .groupBy("site")
-        .agg(F.count("*").alias("agents"), *(F.sum(name).alias(name) for name in summed))
-        .withColumns(
-            {
-                "productivity": productivity(),
-                "answered_percent": percent(F.col("answered"), F.col("calls")),
-                "calls_per_logged_hour": F.try_divide(F.col("calls") * 3600, "logged_seconds"),
-            }
-        )
-    )
-
-
 def interval_staffing(agent_stats: DataFrame, calls: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
     """Logged-in agents, distinct calls begun and seconds of talk in every quarter hour that has any.
 

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendpulse.errors import SchemaMismatch, SourceFailure, require_name
 from lendpulse.functions.times import wall_clock
@@ -76,11 +77,16 @@ class Source(ABC):
     def _holds_text(self) -> bool:
         return False
 
-    def read(self, relation: str) -> DataFrame:
-        """A relation's declared columns, checked, and any date partition columns that `within` can prune by."""
-        rows, declared = self.read_whole(relation), schema_of(relation).names
-        partitions = {f"{name}_{grain}" for name in declared for grain in ("day", "month")}
-        return rows.select(*declared, *sorted(partitions.intersection(rows.columns)))
+    def read(self, relation: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A relation's declared columns, checked, and any date columns beside them that `within` can prune by.
+
+        With `columns`, only those are returned, and the source may lack the others.
+        """
+        declared, rows = schema_of(relation), self._laid_out(relation)
+        wanted = columns or declared.names
+        checked = StructType([column for column in declared if column.name in {*wanted, *rows.columns}])
+        dates = {f"{name}_{grain}" for name in wanted for grain in ("day", "month")}.intersection(rows.columns)
+        return conform(rows, checked, f"{self.name}.{relation}", self._holds_text()).select(*wanted, *sorted(dates))
 
     def read_whole(self, relation: str) -> DataFrame:
         """A relation checked against its declared schema, with whatever further columns the source has."""

@@ -50,6 +50,7 @@ RELATIONS = {
     "calls": """call_id bigint, call_at timestamp_ntz, campaign string, peer_account string, params string,
         disposition string, talk_seconds int, recorded_at timestamp_ntz""",
     "agent_stats": "agent string, stat_at timestamp_ntz, obj string",
+    "agent_roster": "assignment_id bigint, agent string, site string, assigned_at timestamp_ntz",
     "leads": "loan_number string, received_at timestamp_ntz",
     "lead_records": "record_id bigint, saved_at timestamp_ntz, payload string",
     "source_replies": "reply_id bigint, fetched_at timestamp_ntz, body string",

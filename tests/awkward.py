@@ -145,6 +145,10 @@ def awkward_tables(seed):
         around_week_end = datetime(2022, 2, 27, 12) + timedelta(minutes=15 * chance.randrange(96))
         return pick(AGENTS), pick([time(), around_week_end]), pick(COUNTERS + COUNTERS[:6])
 
+    def assignment(assignment_id):
+        site = pick(["Peña", "Peña", "PEÑA ", "north", "North", "𝒶nnex", "ｂay", " ", None])
+        return assignment_id, pick([*AGENTS, " ZOË", "idle"]), site, time()
+
     return {
         "borrowers": rows(120, borrower),
         "loans": rows(150, loan),
@@ -156,4 +160,5 @@ def awkward_tables(seed):
         "lead_records": rows(200, lambda record: (record, pick(DAYS[-3:]), mangled(application())), copies=True),
         "source_replies": rows(200, lambda reply_id: (reply_id, moment(), mangled(reply()))),
         "dashboard_docs": rows(12, lambda doc: (doc, pick(DAYS[:3]), mangled(document()) if doc < 11 else "{")),
+        "agent_roster": rows(80, assignment, copies=True),
     }

@@ -2,9 +2,11 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendpulse.cli import main
+from lendpulse.dashboard.screens import COLUMNS
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 from tests.support import at, records, rows_of, write_tables
@@ -17,6 +19,7 @@ def folder(spark, tmp_path):
         calls=records("call_id call_at campaign peer_account params", (1, "2022-03-01", "SALES", "ana", "a:b:days=4")),
         loans=records("loan_id loan_number applied_at", (1, "007", "2022-03-02")),
         leads=[("001", None)],
+        agent_roster=[(1, "ana", "Harbor", "2022-01-01")],
     )
 
 
@@ -42,6 +45,28 @@ def test_refresh_and_publish_share_a_dashboard(config, tmp_path):
     }
 
 
+def test_the_site_screen_is_published_from_the_roster(config, tmp_path):
+    screen = ["--screens", "screen3", "--roster-source=lending"]
+    assert main(["refresh", config, f"--dashboard={tmp_path}/board", "--as-of=2022-03-03", *screen]) == 0
+    published = json.loads((tmp_path / "board/dashboard.json").read_text())
+    assert published["screen3"]["calls"] == {"labels": ["Harbor"], "datasets": [1]}
+
+
+def test_a_refresh_needs_only_the_columns_that_it_reads(folder, config, tmp_path, capsys):
+    def keep_only(relation, columns):
+        path = f"{folder}/{relation}.parquet"
+        pq.write_table(pq.read_table(path, columns=list(columns)), path)
+
+    command = ["refresh", config, f"--dashboard={tmp_path}/board", "--as-of=2022-03-03"]
+    for relation, columns in COLUMNS.items():
+        keep_only(relation, columns)
+    assert main(command) == 0
+    assert sum(map(len, json.loads((tmp_path / "board/dashboard.json").read_text()).values())) == 15
+    keep_only("borrowers", ["client_id"])
+    assert main(command) == 1
+    assert "borrowers: column created_at is missing" in capsys.readouterr().err
+
+
 def test_a_failed_source_is_named_and_sets_the_exit_status(spark, tmp_path, capsys):
     (tmp_path / "config.json").write_text(json.dumps({"sources": {"lending": {"folder": f"{tmp_path}/absent"}}}))
     dates = ["--first=2022-03-01", "--last=2022-03-03"]

@@ -8,13 +8,12 @@ import pytest
 
 from lendpulse.dashboard.archive import scan
 from lendpulse.dashboard.backfill import backfill
-from lendpulse.dashboard.custom import publish_custom_metric, publish_sites
+from lendpulse.dashboard.custom import publish_custom_metric
 from lendpulse.dashboard.refresh import refresh
-from lendpulse.dashboard.screens import CONTACT, PRODUCTION, Edition
+from lendpulse.dashboard.screens import CONTACT, PRODUCTION, SITES, Edition
 from lendpulse.dashboard.store import DOCUMENT_NAME, Dashboard
 from lendpulse.dashboard.store_export import export_stores
 from lendpulse.errors import SchemaMismatch, SourceFailure
-from lendpulse.plans.agents import site_performance
 from lendpulse.sources.named import FolderSource, Layout, Sources, load
 from lendpulse.sources.schemas import CALL_CENTER, LENDING
 from lendpulse.sources.tables import Table
@@ -159,15 +158,13 @@ def test_custom_metric_without_its_columns_changes_nothing(spark, folder, dashbo
     assert rows_of(dashboard.points()) == before
 
 
-def test_site_screen_has_a_series_per_rate(spark, folder, dashboard):
-    roster = frame(spark, "agent string, site string", [("zoë", "Harbor")])
-    tables = (load(spark, folder, relation) for relation in ("agent_stats", "calls"))
-    publish_sites(dashboard, site_performance(*tables, roster, AS_OF))
-    assert document(dashboard)["screen3"] == {
-        "productivity": series(("Harbor", 50)),
-        "answered_percent": series(("Harbor", None)),
-        "calls_per_logged_hour": series(("Harbor", 0)),
-    }
+def test_site_screen_has_four_series_from_a_given_roster(spark, folder, dashboard):
+    roster, sources = frame(spark, "agent_roster", [(1, "zoë", "Bay", "2022-01-01")]), Sources.in_folder(spark, folder)
+    with pytest.raises(SchemaMismatch, match="assigned_at"):
+        refresh(sources, dashboard, Edition(AS_OF), [SITES], roster=roster.drop("assigned_at"))
+    refresh(sources, dashboard, Edition(AS_OF), [SITES], roster=roster)
+    values = {"agents": 1, "calls": 0, "answer_percent": None, "productivity": 50}
+    assert document(dashboard) == {**EXISTING, SITES: {name: series(("Bay", value)) for name, value in values.items()}}
 
 
 def test_backfill_replaces_only_its_own_dates(spark, folder, empty_folder, tmp_path):

@@ -27,6 +27,7 @@ RESULT_OF = {
     "named_source_extract": "landed_profile",
     "portfolio_screen_refresh": "refreshed_portfolio_screen",
     "production_screen_refresh": "refreshed_production_screen",
+    "site_screen_refresh": "refreshed_site_screen",
     "source_quality_report": "source_faults",
     "source_reply_decode": "decoded_replies",
     "store_dashboard_export": "store_series",

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from lendpulse.plans import agents, arrears, calls, customers, defaults, payments, portfolio
+from lendpulse.plans import agents, arrears, calls, customers, defaults, payments, portfolio, sites
 from lendpulse.vocabulary import STANDARD
 from tests.support import AS_OF, at, chart, frame, records, rows_of
 
@@ -109,14 +109,30 @@ def test_productivity_caps_each_interval_and_sends_halves_to_even(tables):
     assert chart(series) == [("a4", 200), ("a1", 75), ("a2", 12), ("a3", 0)]
 
 
-def test_sites_keep_unplaced_and_doubly_placed_agents_under_null(spark, tables):
-    seats = [("a1", "N"), ("a1", "N"), ("a2", "N"), ("a2", "S"), ("a4", "S")]
-    roster = frame(spark, "agent string, site string", seats)
-    sites = agents.site_performance(tables["agent_stats"], tables["calls"], roster, AS_OF)
-    assert rows_of(sites.select("site", "agents", "logged_seconds", "calls", "calls_per_logged_hour")) == [
-        ("N", 1, 1800, 9, 18),
-        ("S", 1, 100, 0, 0),
-        (None, 2, 1700, 1, 3600 / 1700),
+def test_work_counts_at_the_site_where_its_agent_sat(spark):
+    seats = [
+        (1, "ana", "North", "2022-01-01"),
+        (3, " ANA", "South", "2022-03-01 12:00"),
+        (2, "ana", "North", "2022-03-01 12:00"),
+        (4, "ben", "north ", "2022-03-02"),
+        (5, "idle", "West", "2022-01-01"),
+    ]
+    counters = '{"logged": 900, "occupation": 450}'
+    readings = [("ana", "2022-03-01 11:45", counters)] * 2 + [("ben", "2022-03-02", '{"logged": 900}')]
+    handled = records(
+        "call_id call_at peer_account disposition",
+        (1, "2022-03-01 11:59:59", "ana", "ANSWERED"),
+        (2, "2022-03-01 12:00", "ana", "ANSWERED"),
+        (3, "2022-03-01 12:01", "ana", "BUSY"),
+        (4, "2022-03-01", "ben", "BUSY"),
+        (5, "2022-03-01", "Predictive", "ANSWERED"),
+    )
+    given = frame(spark, "agent_stats", readings), frame(spark, "calls", handled), frame(spark, "agent_roster", seats)
+    performance = sites.site_performance(*given, AS_OF)
+    assert rows_of(performance.select("site", "agents", "calls", "answer_percent", "productivity")) == [
+        ("North", 2, 1, 100, 25),
+        ("South", 1, 2, 50, None),
+        (None, 1, 1, 0, None),
     ]
 
 
