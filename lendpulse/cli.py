@@ -23,6 +23,7 @@ from lendpulse.errors import SourceFailure
 from lendpulse.functions.times import MONTH_NAMES
 from lendpulse.jobs import lead_table
 from lendpulse.jobs.extract import GRAINS, extract
+from lendpulse.jobs.loan_tape import export_tape
 from lendpulse.jobs.quality import check_sources
 from lendpulse.session import build_session, output_folder
 from lendpulse.sources.named import Sources
@@ -84,6 +85,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(_sources(spark, args), Table(spark, args.history), args.first, args.last, _terms(args))
 
 
+def _tape(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_tape(_sources(spark, args)[LENDING], args.output, args.as_of, _terms(args))
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     wanted = {args.only[0]: [args.only[1]]} if args.only else KPI_RELATIONS
     extract(_sources(spark, args), args.output, args.grain, wanted)
@@ -179,6 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--first", type=date.fromisoformat, required=True)
     added.add_argument("--last", type=date.fromisoformat, required=True)
 
+    added = command("tape", _tape, "store the loan tape of a reporting date")
+    added.add_argument("--output", required=True, help="folder of the table of tapes")
+    added.add_argument("--as-of", **reporting_date)
+
     added = command("extract", _extract, "land the sources' relations as Parquet tables")
     added.add_argument("--output", required=True, help="folder of the landed tables")
     added.add_argument("--only", nargs=2, metavar=("SOURCE", "RELATION"), help="land this instead of the usual six")

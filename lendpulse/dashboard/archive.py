@@ -1,10 +1,12 @@
 """Reading the saved versions of the dashboard document."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendpulse.dashboard import documents
 from lendpulse.operators.series import unpack
-from lendpulse.session import output_folder
+from lendpulse.operators.timeline import Timeline, along_timeline, greatest
+from lendpulse.session import materialized, output_folder
 from lendpulse.sources.named import load
 from lendpulse.sources.tables import Table
 
@@ -15,6 +17,57 @@ def scan(saved: DataFrame, unreadable: Table) -> DataFrame:
     return unpack(documents.series_in(saved, by=["doc_id"]), mark_empty=True)
 
 
+def series_changes(saved: DataFrame) -> DataFrame:
+    """What became of each series from one readable version to the next, to find runs that lost or skipped some.
+
+    `change` is `added`, `removed`, `blanked`, `unchanged` or `changed`. Points are compared by value, so the
+    way the JSON is written does not matter. Only a digest of each series is shuffled.
+    """
+
+    def pair_up(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        paired = timeline.before(rows, previous=greatest(F.struct("saved_at", "doc_id")))
+        return paired.select("doc_id", F.col("previous.doc_id").alias("previous_doc_id")).dropna()
+
+    # All versions form one history, which the timeline cuts into slices.
+    versions = materialized(documents.readable(saved).select("doc_id", "saved_at", F.lit(0).alias("history")))
+    pairs = along_timeline(versions, ["history"], ["saved_at", "doc_id"], pair_up)
+    sides = pairs.withColumn("holder", F.explode(F.array("previous_doc_id", "doc_id")))
+
+    # Adding zero turns a negative zero into the ordinary one.
+    content = F.to_json(F.struct("labels", F.transform("datasets", lambda value: value + 0.0).alias("datasets")))
+    series = documents.series_in(saved, by=["doc_id"]).select(
+        F.col("doc_id").alias("holder"),
+        "screen",
+        "metric",
+        F.size("labels").alias("points"),
+        F.sha2(content, 256).alias("digest"),
+    )
+    before, after = F.col("points_before"), F.col("points_after")
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when((before > 0) & (after == 0), "blanked")
+        .when(F.col("is_same"), "unchanged")
+        .otherwise("changed")
+    )
+    return (
+        series.join(sides, "holder")
+        .groupBy("doc_id", "previous_doc_id", "screen", "metric")
+        .agg(
+            F.max(F.when(F.col("holder") != F.col("doc_id"), F.col("points"))).alias("points_before"),
+            F.max(F.when(F.col("holder") == F.col("doc_id"), F.col("points"))).alias("points_after"),
+            (F.min("digest") == F.max("digest")).alias("is_same"),
+        )
+        .withColumn("change", change)
+        .drop("is_same")
+    )
+
+
+def run_dashboard_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare every saved dashboard version with the one before it, series by series."""
+    return series_changes(load(spark, folder, "dashboard_docs"))
+
+
 def run_dashboard_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Return the points of all saved dashboard versions, and store a table of the unreadable ones."""
     unreadable = Table(spark, output_folder(spark, output, "unreadable-documents"))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lendpulse.dashboard.archive import scan
+from lendpulse.dashboard.archive import scan, series_changes
 from lendpulse.dashboard.backfill import backfill
 from lendpulse.dashboard.custom import publish_custom_metric
 from lendpulse.dashboard.refresh import refresh
@@ -194,6 +194,22 @@ def test_the_last_of_a_repeated_name_counts(spark, tmp_path):
     assert rows_of(points) == [(1, "s", "m", 1, json.loads(label), 2.5), (1, "s", "m", 2, None, None)]
 
 
+def test_audit_compares_values_and_passes_over_unreadable_versions(spark):
+    first = {"s": {"same": series(("é", 0)), "new value": OLD, "emptied": OLD, "lost": series(), "idle": series()}}
+    second = {"s": {"idle": {}, "emptied": {}, "new value": series(("old", 1)), "same": series(("é", -0.0)), "m": OLD}}
+    # The middle version is cut off on purpose.
+    bodies = [(9, "2022-03-01", json.dumps(first)), (5, "2022-03-02", "{")]
+    bodies.append((1, "2022-03-03", json.dumps(second, ensure_ascii=False, indent=1)))
+    assert rows_of(series_changes(frame(spark, "dashboard_docs", bodies))) == [
+        (1, 9, "s", "emptied", 3, 0, "blanked"),
+        (1, 9, "s", "idle", 0, 0, "unchanged"),
+        (1, 9, "s", "lost", 0, None, "removed"),
+        (1, 9, "s", "m", None, 3, "added"),
+        (1, 9, "s", "new value", 3, 1, "changed"),
+        (1, 9, "s", "same", 1, 1, "unchanged"),
+    ]
+
+
 def test_each_store_gets_one_file_with_one_line(spark, folder, tmp_path):
     export_stores(load(spark, folder, "loans"), AS_OF, str(tmp_path))
     files = sorted((part.parent.name, json.loads(part.read_text())) for part in tmp_path.glob("documents/*/*/part-*"))

@@ -14,6 +14,7 @@ RESULT_OF = {
     "contact_screen_refresh": "refreshed_contact_screen",
     "custom_metric_publish": "dashboard_with_collected_by_method",
     "dashboard_backfill": "headline_history",
+    "dashboard_change_audit": "series_changes",
     "dashboard_refresh": "refreshed_dashboard",
     "dashboard_refresh_restart": "outage_drill_stages",
     "dashboard_scan": "saved_points",
@@ -23,6 +24,7 @@ RESULT_OF = {
     "lead_record_upsert": "upserted_leads",
     "lead_sync_merge": "synced_leads",
     "lead_table_clear_reload": "lead_reload_stages",
+    "loan_tape_export": "loan_tape",
     "metric_series_replace": "dashboard_with_replaced_series",
     "named_source_extract": "landed_profile",
     "portfolio_screen_refresh": "refreshed_portfolio_screen",

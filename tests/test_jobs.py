@@ -1,12 +1,14 @@
 """What the table jobs refuse, and what they do when they are run again. All records here are made up."""
 
 import json
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from lendpulse.jobs import lead_table
 from lendpulse.jobs.decode import run_source_reply_decode
+from lendpulse.jobs.loan_tape import read_tape, run_loan_tape_export
 from lendpulse.jobs.restatement import load_increment
 from lendpulse.sources.named import Sources
 from lendpulse.sources.schemas import CALL_CENTER
@@ -105,3 +107,31 @@ def test_repeated_and_backward_loads_count_nothing_twice(spark, tmp_path):
         load_increment(history, daily, before and at(before))
         totals.append(sum(row.principal for row in daily.read().collect()))
     assert totals == [0, 10, 10, 20, 20, 30, 30]
+
+
+def test_an_entry_that_arrives_later_with_the_newest_recording_time_is_counted(spark, tmp_path):
+    entry = records("effective_at status outstanding_principal recorded_at", (NOON, "New Loan", 10, "2022-03-04"))
+    daily = Table(spark, str(tmp_path))
+    for arrived in (1, 3, 3):
+        load_increment(frame(spark, "loan_history", entry * arrived), daily)
+        assert rows_of(daily.read().select("entries", "principal")) == [(arrived, 10 * arrived)]
+
+
+def test_a_tape_replaces_only_that_of_its_own_date(spark, empty_folder, tmp_path):
+    folder = write_tables(
+        tmp_path / "tables",
+        loans=records("loan_id originated_at collection_start_at", (1, NOON, "2022-03-02"), (2, None, None)),
+        loan_history=records("entry_id loan_id effective_at status", (2, 1, NOON, "new"), (1, 1, "2022-03-02", "late")),
+        payments=records(
+            "payment_id loan_id effective_at is_debit status amount",
+            *[(1, 1, NOON, 1, "Checked", 30)] * 2,
+            (2, 1, NOON, 0, "Checked", 500),
+            (3, 1, "2022-03-03 23:59:59.5", 1, "None", 30),
+        ),
+    )
+    output, earlier = f"{tmp_path}/tapes", date(2022, 3, 1)
+    shown = ["loan_id", "status", "collected", "last_paid_at", "returned_debits", "collection_days"]
+    run_loan_tape_export(spark, folder, earlier, output)
+    assert rows_of(run_loan_tape_export(spark, folder, AS_OF, output)[shown]) == [(1, "late", 30, at(NOON), 1, 1)]
+    assert run_loan_tape_export(spark, empty_folder, AS_OF, output).count() == 0
+    assert rows_of(read_tape(spark, output, earlier)[shown]) == [(1, "new", 30, at(NOON), 0, None)]
