@@ -14,8 +14,11 @@ from tests.support import at
 
 @pytest.fixture(scope="module")
 def landed(spark, large_folder, tmp_path_factory):
+    """The sample's files are so small that they need small pages to have several, as files of real size do."""
     output = str(tmp_path_factory.mktemp("landed"))
+    spark.conf.set("parquet.page.row.count.limit", "200")
     extract(Sources.in_folder(spark, large_folder), output, wanted={LENDING: ["loans", "loan_history", "payments"]})
+    spark.conf.unset("parquet.page.row.count.limit")
     return output
 
 
