@@ -89,8 +89,7 @@ def summed(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], si
         return add_up(np.frombuffer(total.as_py()) for batch in batches for total in batch["total"])
 
     per_task = rows.mapInArrow(lambda batches: add_up(terms(batches)), "total binary")
-    shares = per_task.withColumn("share", F.spark_partition_id() % _SUMMING_TASKS).repartition("share")
-    merged = shares.mapInArrow(merge, "total binary").collect()
+    merged = per_task.repartition(_SUMMING_TASKS).mapInArrow(merge, "total binary").collect()
     return sum((np.frombuffer(row.total) for row in merged), np.zeros(size))
 
 
