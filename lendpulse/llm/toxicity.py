@@ -40,8 +40,9 @@ MAX_TERMS = 200_000
 SIGNIFICANCE = 0.05
 
 # The Dirichlet prior weighs as much as this many documents.
-_PRIOR_WEIGHT = 10
-_WORD_COST = 1.0
+_PRIOR_WEIGHT = 5
+# In nats. A word that a few toxic texts happen to share stays below it, however often a text repeats that word.
+_WORD_COST = 2.0
 _STEM_LETTERS = 4
 _STEPS_PER_NAT = 1000
 _BY_NON_LETTERS = byte_kinds("".join(map(chr, range(33))) + string.punctuation)
