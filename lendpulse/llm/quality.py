@@ -6,7 +6,7 @@ zero, where it would reward memorizing (Kiryo et al., 2017). The share comes fro
 al., 2021).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,7 @@ KEEP_FROM = 0.3
 MAX_EXAMPLES = 20_000
 
 _MIN_SPREAD = 0.03
+_SHORT_TEXT_WORDS = 20
 _RIDGE = 1e-4
 _CORPUS_PASSES = 2
 _STEPS_PER_PASS = 200
@@ -39,8 +40,12 @@ class Yardstick:
     spread: np.ndarray
 
     def inputs(self, profiles: pa.Array) -> np.ndarray:
-        """A constant, then how far each statistic lies above and how far below its usual range."""
-        distance = (matrix(profiles, len(STATISTICS)) - self.center) / self.spread
+        """A constant, then how far each statistic lies above and how far below its usual range.
+
+        The statistics of a few words vary widely by chance, so a short text is allowed a wider range.
+        """
+        words, statistics = np.hsplit(matrix(profiles, 1 + len(STATISTICS)), [1])
+        distance = (statistics - self.center) / self.spread * np.sqrt(words / (words + _SHORT_TEXT_WORDS))
         excess = np.log1p(np.maximum(np.hstack([distance, -distance]) - 1, 0))
         return np.column_stack([np.ones(len(excess)), excess])
 
@@ -80,7 +85,7 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_examples: int = M
     width = len(STATISTICS)
     if not len(good) or not len(mixed):
         return QualityModel(Yardstick(np.zeros(width), np.ones(width)), np.zeros(1 + 2 * width), 1.0)
-    usual = matrix(good, width)
+    usual = matrix(good, 1 + width)[:, 1:]
     yardstick = Yardstick(np.median(usual, axis=0), np.maximum(usual.std(axis=0), _MIN_SPREAD))
     good, mixed = yardstick.inputs(good), yardstick.inputs(mixed)
 
@@ -103,24 +108,31 @@ def _estimate_prior(good: np.ndarray, mixed: np.ndarray, corpus_mean: Callable)
     """The good share of the corpus, and a first classifier that draws its line where that share was measured.
 
     Half of the trusted texts teach a ranking of how trusted a text looks. Above a high enough rank nearly all texts
-    are good, so the corpus's share there, over the other half's share, is the prior. The rank is chosen to make
-    that ratio's upper confidence bound smallest.
+    are good, so the corpus's share there, over the other half's share, is the prior. The halves then swap roles, and
+    the rank is chosen to make the pooled ratio's upper confidence bound smallest.
     """
-    teachers, witnesses = good[::2], good[1::2] if len(good) > 1 else good
-    is_trusted = np.arange(len(teachers) + len(mixed)) < len(teachers)
-    balance = np.where(is_trusted, 1, len(teachers) / len(mixed))
-    ranking = fit_logistic(np.vstack([teachers, mixed]), is_trusted, balance, ridge=1 + len(teachers) ** 0.5)
-    cuts = np.quantile(witnesses @ ranking, np.linspace(0, 0.9, 181)) - 1e-9
-
-    def share_above(inputs: np.ndarray) -> np.ndarray:
-        return 1 - np.searchsorted(np.sort(inputs @ ranking), cuts) / len(inputs)
-
-    of_corpus, of_trusted = corpus_mean(share_above), share_above(witnesses)
-    best = np.argmin((of_corpus + np.sqrt(2 * np.log(4 / _PRIOR_RISK) / len(witnesses))) / of_trusted)
-    weights = ranking - cuts[best] * (np.arange(len(ranking)) == 0)
+    halves = good[::2], good[1::2] if len(good) > 1 else good
+    rankings = np.column_stack([_ranking(teachers, mixed) for teachers in halves])
+    ranks = [witnesses @ ranking for witnesses, ranking in zip(halves[::-1], rankings.T, strict=True)]
+    cuts = np.array([np.quantile(own, np.linspace(0, 0.9, 181)) for own in ranks]) - 1e-9
+
+    def share_above(ranks: Iterable[np.ndarray]) -> np.ndarray:
+        below = (np.searchsorted(np.sort(own), cut) / len(own) for own, cut in zip(ranks, cuts, strict=True))
+        return 1 - sum(below) / len(cuts)
+
+    of_corpus, of_trusted = corpus_mean(lambda inputs: share_above((inputs @ rankings).T)), share_above(ranks)
+    best = np.argmin((of_corpus + np.sqrt(2 * np.log(4 / _PRIOR_RISK) / len(halves[1]))) / of_trusted)
+    weights = rankings.mean(axis=1)
+    weights[0] -= cuts[:, best].mean()
     return min(float(of_corpus[best] / of_trusted[best]), 1.0), weights
 
 
+def _ranking(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    is_trusted = np.arange(len(good) + len(mixed)) < len(good)
+    balance = np.where(is_trusted, 1, len(good) / len(mixed))
+    return fit_logistic(np.vstack([good, mixed]), is_trusted, balance, ridge=1 + len(good) ** 0.5)
+
+
 def _accepted(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The mean score, which is the sigmoid loss if the texts are bad, followed by its gradient."""
     scores = sigmoid(inputs @ weights)

@@ -38,7 +38,7 @@ STATISTICS = (
 
 
 def text_profile(text: Column | str = "text") -> Column:
-    """The `STATISTICS` of a text as an array, which is empty if the text is null or has no words.
+    """The number of words and then the `STATISTICS`, as an array. It is empty if the text is null or has no words.
 
     Shares are given as square roots, so that rare and common features vary about equally.
     """
@@ -76,6 +76,7 @@ def _profiles(texts: pa.Array) -> pa.Array:
     )
     statistics = np.column_stack(
         [
+            words.counts,
             np.sqrt(byte_shares @ _MEMBERSHIP),
             -(byte_shares * np.log(np.maximum(byte_shares, 1e-12))).sum(axis=1),
             np.log1p(mean(lengths)),
@@ -83,4 +84,4 @@ def _profiles(texts: pa.Array) -> pa.Array:
         ]
     )
     has_words = words.counts > 0
-    return lists(bounds_of(has_words * len(STATISTICS)), statistics[has_words].astype(np.float32).ravel())
+    return lists(bounds_of(has_words * statistics.shape[1]), statistics[has_words].astype(np.float32).ravel())

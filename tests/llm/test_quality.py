@@ -30,10 +30,10 @@ def scores(model, rows):
 
 def test_profile_by_hand(spark):
     found = dict(profiles(spark, ["ab", "ab ab ab C!", " ", None]).collect())
-    shares = dict(zip(STATISTICS, np.square(found[1]), strict=True))
+    shares = dict(zip(STATISTICS, np.square(found[1][1:]), strict=True))
     expected = {"capitals": 1 / 11, "words_equal_to_the_last": 0.5, "repeated_words": 0.5, "repeated_word_pairs": 0.25}
     assert {name: shares[name] for name in expected} == pytest.approx(expected)
-    assert found[2] == found[3] == []
+    assert found[1][0] == 4 and found[2] == found[3] == []
 
 
 @pytest.mark.parametrize("bad_texts", [0, 200, 1200])
