@@ -37,6 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendpulse-"))
+    log.warning("%s is not set, so this local session gets a temporary checkpoint folder", SHARED_FOLDER_SETTING)
     return spark.sparkContext.getCheckpointDir()
 
 
