@@ -12,6 +12,9 @@ from lendpulse.operators.joins import lookup
 from lendpulse.operators.rows import stack
 from lendpulse.session import materialized
 
+# Joining up this many links takes some 100 MB.
+_LINKS_PER_TASK = 250_000
+
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """Follow `(node, parent, weight)` rows up to their roots, giving `(node, root, depth, weight)`.
@@ -62,12 +65,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     whole neighborhoods and picks leaders by a fresh hash, so the graph shrinks by a constant factor each
     time. Afterwards the leaders are traced back from the last pass to the first.
     """
-    levels = []
+    levels, links = [], materialized(links)
     for seed in count():
         seen = materialized(_local_leaders(links, seed))
         chosen = seen.groupBy("node").agg(F.min("leader").alias("component"))
         levels.append(chosen)
-        # A node has at most one row per task here, so no key of this join is hot.
+        # A node has at most one row per share here, so no key of this join is hot.
         ties = seen.join(chosen, "node").where(F.col("leader") != F.col("component"))
         links = materialized(ties.select(F.col("leader").alias("a"), F.col("component").alias("b")).distinct())
         if links.isEmpty():
@@ -82,12 +85,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """`(node, leader)` for the groups that each task's share of the links forms on its own."""
+    """`(node, leader)` for the groups that each task's share of the links forms on its own.
+
+    The number of tasks follows the number of links. A task that still gets too many takes them in several shares.
+    """
+    most = _LINKS_PER_TASK
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
+        for first in batches:
+            held, size = [first], first.num_rows
+            while size < 2 * most and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                size += batch.num_rows
+            yield leaders_of(held)
+
+    def leaders_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_draw = np.argsort(np.concatenate([draw_a, draw_b])[first_seen], kind="stable")
@@ -99,11 +111,10 @@ def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
                 leader = jumped
             ends = leader[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch([nodes, nodes[leader]], names=["node", "leader"])
+        return pa.record_batch([nodes, nodes[leader]], names=["node", "leader"])
 
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    # Rebalancing splits a partition that outgrows the advisory size, which bounds what one task holds even
-    # when a single node has most of the links.
-    neighborhoods = links.select(F.inline(both_ways)).hint("rebalance", "a")
+    # Rebalancing splits the neighborhood of a node that has most of the links.
+    neighborhoods = links.select(F.inline(both_ways)).hint("rebalance", "a").coalesce(1 + links.count() // most)
     drawn = neighborhoods.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
     return drawn.toDF("a", "b", "draw_a", "draw_b").mapInArrow(join_up, "node bigint, leader bigint")

@@ -105,7 +105,9 @@ def test_roots_are_found_past_long_chains_fans_and_cycles(spark):
     assert rows_of(trace_to_roots(nodes)) == unordered(map(traced, parents))
 
 
-def test_components_are_found_across_tasks(spark):
+@pytest.mark.parametrize("links_per_task", [150, 10_000])
+def test_components_are_found_across_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("lendpulse.operators.graphs._LINKS_PER_TASK", links_per_task)
     chance = random.Random(6)
     nodes = chance.sample(range(-(2**60), 2**60), 1500)
     chain, fan, rest = nodes[:600], nodes[600:1100], nodes[1100:]
