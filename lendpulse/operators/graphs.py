@@ -41,7 +41,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
             F.col("node").alias("parent"), F.struct("root", "parent", "depth", "weight").alias("above")
         )
         paths = materialized(
-            lookup(climbing, stretches, ["parent"]).select(
+            lookup(climbing, stretches, ["parent"], row_count=open_now).select(
                 "node",
                 F.coalesce("above.root", "root").alias("root"),
                 "above.parent",

@@ -44,17 +44,19 @@ class HotKeys:
         return rows.drop("_position")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+) -> HotKeys | None:
     """Sample `rows` for hot keys, and for cuts that divide each along `order` into slices of equal size.
 
-    This runs at once and scans the key and order columns twice. The sample's size follows the number of
-    shuffle partitions, not the number of rows.
+    This runs at once. It scans the key and order columns, and first counts the rows unless `row_count` is given.
+    The sample's size follows the number of shuffle partitions, not the number of rows.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stride = _SAMPLED_ROWS_PER_SLICE
     wanted = min(tasks * _SLICES_PER_TASK, _MAX_SLICES) * stride
     position = F.struct(F.xxhash64(*keys).alias("fingerprint"), *order)
-    sample = rows.select(position.alias("position")).sample(wanted / max(rows.count(), wanted), seed=0)
+    sample = rows.select(position.alias("position")).sample(wanted / max(row_count or rows.count(), wanted), seed=0)
 
     def ends_full_slice(entry: Column, index: Column) -> Column:
         same_key = F.get("ordered", index - stride)["fingerprint"] == entry["fingerprint"]

@@ -33,19 +33,21 @@ def reduced_onto(
     return reduce(details, [key]).join(parents, key)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_count: int | None = None
+) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key: a left, inner, semi or anti join.
 
     Rows with a hot key, which may be the null key, are not shuffled. They are joined where they lie to a
     broadcast of one table row per hot key. Adaptive skew handling is no substitute, as it does not apply
-    when the table is an aggregate by the same key.
+    when the table is an aggregate by the same key. A caller who knows the `row_count` saves a pass.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     keys = list(keys)
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, row_count=row_count)
     if hot is None:
         return rows.join(table, keys, how)
     is_hot = hot.contains_row()
