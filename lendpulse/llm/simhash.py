@@ -85,11 +85,12 @@ def drop_near_duplicates(
 
     If several rows of a group have that id, a hash of the text decides, and any one stays of rows equal in both.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    prints = materialized(documents.select(key, simhash("text", shingle_words).alias("fingerprint")))
-    keepers = _smallest_in_group(prints, F.col("key"), max_distance).select(F.col("smallest").alias("key")).distinct()
-    rows = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    identity = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
+    keys = [column.alias(name) for name, column in identity.items()]
+    prints = materialized(documents.select(*keys, simhash("text", shingle_words).alias("fingerprint")))
+    keepers = _smallest_in_group(prints, F.struct(*identity), max_distance).select("smallest.*").distinct()
+    rows = documents.select(*keys, F.struct("*").alias("row")).dropDuplicates([*identity])
+    return rows.join(keepers, [*identity], "left_semi").select("row.*")
 
 
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
