@@ -5,10 +5,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `documents`, `labels`, `pages` or `embeddings` of the corpus in `folder`."""
+    """The Parquet table `documents`, `labels`, `pages` or `embeddings` of the corpus in `folder`.
+
+    Unless the session has chosen a size for Arrow batches, this sets a small one. Ten thousand documents in a batch
+    would be held several times over outside an executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
