@@ -4,16 +4,19 @@ Each stage takes the session, what its predecessor kept and the corpus's folder.
 they were given. A stage accepts nulls in any column, repeated rows, further columns of any name and an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.llm.corpus import read_table
-from lendpulse.llm.packing import checksummed_pieces, place_pieces
+from lendpulse.llm.packing import assemble_sequences, checksummed_pieces, place_pieces
 from lendpulse.llm.quality import drop_low_quality
 from lendpulse.llm.secret_scan import redact_secrets
 from lendpulse.llm.simhash import drop_near_duplicates
 from lendpulse.llm.toxicity import drop_toxic
-from lendpulse.session import materialized
+from lendpulse.session import build_session, materialized
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(SparkSession.getActiveSession() or build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
