@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -7,6 +8,7 @@ from lendpulse.llm.byte_bpe import ByteBpe, decode
 from lendpulse.llm.corpus import tokenizer_file
 from lendpulse.session import materialized
 from tests.llm.texts import documents, labelled_corpus, labelled_tables, prose, with_clashing_columns
+from tests.support import frame
 
 CORPUS = labelled_corpus(900)
 CLEAN = {n: text for n, (text, quality, toxic) in enumerate(CORPUS) if quality and not toxic}
@@ -37,8 +39,14 @@ def packed_texts(pieces):
     return {doc_id: text[:-1].decode() for doc_id, text in texts.items()}
 
 
-def test_exactly_the_clean_documents_are_packed(spark, folder):
-    assert packed_texts(corpus_pipeline.run(spark, folder)) == CLEAN
+def test_exactly_the_clean_documents_are_written_as_sequences(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/sequences"])
+    pieces = [
+        (doc_id, 0, row.ids[4 * first : 4 * end])
+        for row in spark.read.parquet(f"{tmp_path}/sequences").collect()
+        for doc_id, (first, end) in zip(row.doc_ids, pairwise([*row.offsets, 2048]), strict=True)
+    ]
+    assert packed_texts(frame(spark, "doc_id bigint, piece int, ids binary", pieces)) == CLEAN
 
 
 def test_every_stage_takes_effect_on_odd_rows(spark, folder):
