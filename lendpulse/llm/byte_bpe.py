@@ -30,6 +30,7 @@ _INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
 BYTE_TO_CHARACTER = "".join(chr(byte if byte in _VISIBLE else 0x100 + _INVISIBLE.index(byte)) for byte in range(256))
 CHARACTER_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_TO_CHARACTER)}
 
+_ENCODED = "doc_id bigint, ids binary, starts array<int>, ends array<int>"
 _REMEMBERED_BYTES = 100 << 20
 _BYTES_PER_ENTRY = 150
 
@@ -160,6 +161,27 @@ def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return cut_bytes(ids, bounds * ID.itemsize, pa.large_binary()).cast(pa.binary())
 
 
+def _encoded(batches: Batches, bpe: ByteBpe, spellings: pa.Array) -> Batches:
+    encoder, token_bytes = Encoder(bpe), np.diff(flat_bytes(spellings)[1]).astype(np.int32)
+    for batch in sliced(batches):
+        ids, bounds = encoder.ids(batch["text"])
+        starts, ends = _offsets(batch["text"], token_bytes[ids], bounds)
+        columns = [batch["doc_id"], packed_ids(ids, bounds), lists(bounds, starts), lists(bounds, ends)]
+        yield pa.record_batch(columns, names=["doc_id", "ids", "starts", "ends"])
+
+
+def _decoded(batches: Batches, spellings: pa.Array) -> Batches:
+    for batch in sliced(batches, "ids"):
+        packed, bounds = flat_bytes(batch["ids"])
+        data, token_bounds = flat_bytes(spellings.take(np.minimum(packed.view(ID), len(spellings) - 1)))
+        spelled = cut_bytes(data, token_bounds[bounds // ID.itemsize], pa.large_binary())
+        yield batch.append_column("utf8", spelled.cast(pa.binary()))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), whole_text())
+
+
 def encode(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Encode each whole `text`, giving `(doc_id, ids, starts, ends)` without a shuffle.
 
@@ -169,50 +191,41 @@ def encode(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     Every row gives one row, also a repeated one or one with a null id. A null or empty text has no tokens. Other
     columns are ignored.
     """
-    token_bytes = np.diff(flat_bytes(bpe.spellings())[1]).astype(np.int32)
-
-    def encode_batches(batches: Batches) -> Batches:
-        encoder = Encoder(bpe)
-        for batch in sliced(batches):
-            ids, bounds = encoder.ids(batch["text"])
-            starts, ends = _offsets(batch["text"], token_bytes[ids], bounds)
-            columns = [batch["doc_id"], packed_ids(ids, bounds), lists(bounds, starts), lists(bounds, ends)]
-            yield pa.record_batch(columns, names=["doc_id", "ids", "starts", "ends"])
-
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(encode_batches, "doc_id bigint, ids binary, starts array<int>, ends array<int>")
+    spellings = bpe.spellings()
+    return _texts(documents).mapInArrow(lambda batches: _encoded(batches, bpe, spellings), _ENCODED)
 
 
 def decode(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Replace the column `ids` by `utf8`, the exact bytes that they spell, and by `text`.
+    """Add `utf8`, the exact bytes that the column `ids` spells, and `text`.
 
     Bytes are joined before they are read as characters, so a character split over tokens comes out whole. One cut
     off at either end of a row is U+FFFD in `text`, while `utf8` keeps its bytes for joining to the next row. An
     unknown id is U+FFFD in both, and null ids are empty. Other columns stay, unless they have one of these names.
     """
     spellings = bpe.spellings()
+    rows = rows.drop("utf8", "text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
+    schema = StructType([*rows.schema, StructField("utf8", BinaryType())])
+    decoded = rows.mapInArrow(lambda batches: _decoded(batches, spellings), schema)
+    return decoded.withColumn("text", whole_text(F.col("utf8").cast("string")))
 
-    def decode_batches(batches: Batches) -> Batches:
-        for batch in sliced(batches, "ids"):
-            packed, bounds = flat_bytes(batch["ids"])
-            data, token_bounds = flat_bytes(spellings.take(np.minimum(packed.view(ID), len(spellings) - 1)))
-            spelled = cut_bytes(data, token_bounds[bounds // ID.itemsize], pa.large_binary())
-            yield batch.drop_columns("ids").append_column("utf8", spelled.cast(pa.binary()))
 
-    rows = rows.drop("utf8", "text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
-    schema = StructType([*rows.drop("ids").schema, StructField("utf8", BinaryType())])
-    return rows.mapInArrow(decode_batches, schema).withColumn("text", whole_text(F.col("utf8").cast("string")))
+def round_trip(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """The rows of `encode` with the `utf8` of `decode`, from one Python process per task instead of two."""
+    spellings = bpe.spellings()
+
+    def there_and_back(batches: Batches) -> Batches:
+        return _decoded(_encoded(batches, bpe, spellings), spellings)
+
+    return _texts(documents).mapInArrow(there_and_back, f"{_ENCODED}, utf8 binary")
 
 
 def run_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document with the multilingual vocabulary, and report digests of both results."""
     bpe = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
-    encoded = encode(read_table(spark, folder, "documents"), bpe).select(
+    return round_trip(read_table(spark, folder, "documents"), bpe).select(
         "doc_id",
-        "ids",
         (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("utf8", 256).alias("decoded_sha256"),
         F.zeroifnull(F.try_element_at("ends", F.lit(-1))).cast("long").alias("chars_covered"),
     )
-    digest = F.sha2("utf8", 256).alias("decoded_sha256")
-    return decode(encoded, bpe).select("doc_id", "n_tokens", "ids_sha256", digest, "chars_covered")

@@ -59,12 +59,12 @@ def test_ids_and_offsets_equal_the_librarys_and_decode_to_the_text(spark, bpe):
     library = Tokenizer.from_str(bpe.definition)
     library.encode_special_tokens = True
     encoded = encode(with_clashing_columns(documents(spark, texts)), bpe)
-    rows = decode(encoded.withColumn("kept", encoded.ids), bpe).toArrow().to_pylist()
+    rows = decode(encoded, bpe).toArrow().to_pylist()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row["doc_id"]] or ""
         expected = library.encode(text, add_special_tokens=False)
-        assert np.frombuffer(row["kept"], ID).tolist() == expected.ids
+        assert np.frombuffer(row["ids"], ID).tolist() == expected.ids
         assert list(zip(row["starts"], row["ends"], strict=True)) == expected.offsets
         assert (row["text"], row["utf8"]) == (text, text.encode())
 
