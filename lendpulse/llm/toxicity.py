@@ -39,6 +39,7 @@ MAX_TERMS = 200_000
 # A passage is significant if clean text of its document's length is expected to hold fewer like it than this.
 SIGNIFICANCE = 0.05
 
+_LEAST_SURPRISE = -math.log(SIGNIFICANCE)
 # The Dirichlet prior weighs as much as this many documents.
 _PRIOR_WEIGHT = 5
 # In nats. A word that a few toxic texts happen to share stays below it, however often a text repeats that word.
@@ -115,11 +116,12 @@ class ToxicityModel:
         rated = F.transform(
             scan["segments"], lambda found: found.withField("surprise", self.decay * found["score"] - by_chance)
         )
-        return F.filter(rated, lambda found: found["surprise"] >= -math.log(SIGNIFICANCE))
+        return F.filter(rated, lambda found: found["surprise"] >= _LEAST_SURPRISE)
 
     def evidence(self, scan: Column) -> Column:
-        """The log of one plus the summed surprise of the passages."""
-        return F.log1p(F.aggregate(self.passages(scan), F.lit(0.0), lambda total, found: total + found["surprise"]))
+        """The root of the passages' summed surprise beyond significance, so that a borderline one adds nothing."""
+        surprises = self.passages(scan)["surprise"]
+        return F.sqrt(F.aggregate(surprises, F.lit(0.0), lambda total, each: total + (each - _LEAST_SURPRISE)))
 
     def score(self, scan: Column) -> Column:
         """The chance that the text is toxic. It is below one half for a text without passages."""
@@ -147,8 +149,9 @@ def fit_toxicity(examples: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityMod
     words, segments, score_total = scans.where(F.col("label") == 0).agg(*totals).first()
     model = ToxicityModel(lexicon, rate=segments / words, decay=segments / score_total)
 
-    # Evidence is a logarithm, so its histogram has a few thousand cells at most.
-    cells = scans.groupBy(F.round(model.evidence(F.col("scan")), 2), "label").count().collect()
+    # On a logarithmic grid the histogram has a few thousand cells at most.
+    cell = F.expm1(F.round(F.log1p(model.evidence(F.col("scan"))), 2))
+    cells = scans.groupBy(cell, "label").count().collect()
     evidence, labels, counts = np.array(sorted(cells), float).reshape(-1, 3).T
     if len(set(labels)) < 2:
         return model
