@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lendpulse.functions.json_values import computed_once
 from lendpulse.llm.batches import per_text, whole_text
 from lendpulse.llm.corpus import read_table
 from lendpulse.operators.joins import lookup
@@ -98,8 +99,8 @@ def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership()) ->
 
 def _split(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataFrame]:
     """Each document as the struct `row`: those without candidates, which never move, and the rest with `secrets`."""
-    found = per_text(_find_candidates, from_arrow_type(_CANDIDATES).simpleString(), "text")
-    scanned = documents.select(F.struct("*").alias("row"), found.alias("candidates"))
+    found = per_text(_find_candidates, from_arrow_type(_CANDIDATES).simpleString(), "row.text")
+    scanned = computed_once(documents.select(F.struct("*").alias("row")), candidates=found)
     is_clean = F.size("candidates") == 0
     suspects = materialized(scanned.where(~is_clean).withColumn("suspect", F.monotonically_increasing_id()))
 
