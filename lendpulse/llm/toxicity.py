@@ -3,7 +3,7 @@
 Every word scores its log-odds of coming from a toxic document, less a fixed cost, so that ordinary text drifts
 downwards. Passages are the maximal-scoring segments. In clean text, the number of segments that reach a score s in
 n words is about Poisson with mean `rate * n * exp(-decay * s)` (Karlin and Altschul, 1990), which gives each passage
-its significance. The significant ones add up to the document's evidence.
+its significance. Their surprise adds up to the document's evidence.
 """
 
 import math
@@ -39,7 +39,8 @@ MAX_TERMS = 200_000
 # A passage is significant if clean text of its document's length is expected to hold fewer like it than this.
 SIGNIFICANCE = 0.05
 
-_LEAST_SURPRISE = -math.log(SIGNIFICANCE)
+# Weaker passages prove nothing alone, but several of them do.
+_WEAKEST_EVIDENCE = 0.5
 # The Dirichlet prior weighs as much as this many documents.
 _PRIOR_WEIGHT = 5
 # In nats. A word that a few toxic texts happen to share stays below it, however often a text repeats that word.
@@ -110,21 +111,21 @@ class ToxicityModel:
         """The struct `(words, segments)` of a whole text. Select it as a column, and give that to the others."""
         return per_text(self.lexicon.segments, _SEGMENTS, text)
 
-    def passages(self, scan: Column) -> Column:
+    def passages(self, scan: Column, significance: float = SIGNIFICANCE) -> Column:
         """The significant segments. `surprise` is minus the log of how many like it clean text would hold."""
         by_chance = F.log(self.rate * scan["words"])
         rated = F.transform(
             scan["segments"], lambda found: found.withField("surprise", self.decay * found["score"] - by_chance)
         )
-        return F.filter(rated, lambda found: found["surprise"] >= _LEAST_SURPRISE)
+        return F.filter(rated, lambda found: found["surprise"] >= -math.log(significance))
 
     def evidence(self, scan: Column) -> Column:
-        """The root of the passages' summed surprise beyond significance, so that a borderline one adds nothing."""
-        surprises = self.passages(scan)["surprise"]
-        return F.sqrt(F.aggregate(surprises, F.lit(0.0), lambda total, each: total + (each - _LEAST_SURPRISE)))
+        """The root of the passages' summed surprise, counted from that of the weakest that would count."""
+        surprises, least = self.passages(scan, _WEAKEST_EVIDENCE)["surprise"], -math.log(_WEAKEST_EVIDENCE)
+        return F.sqrt(F.aggregate(surprises, F.lit(0.0), lambda total, each: total + (each - least)))
 
     def score(self, scan: Column) -> Column:
-        """The chance that the text is toxic. It is below one half for a text without passages."""
+        """The chance that the text is toxic. It is below one half for a text without evidence."""
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.evidence(scan)))
 
 
