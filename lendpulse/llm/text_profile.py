@@ -22,6 +22,8 @@ _BYTE_GROUPS = {
 _MEMBERSHIP = np.array([[byte in group for group in _BYTE_GROUPS.values()] for byte in range(256)], np.float64)
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 _BY_SPACE = byte_kinds()
+# Repeats are counted within stretches of this many words. Over a whole book nearly every word is a repeat.
+_STRETCH_WORDS = 128
 
 STATISTICS = (
     *_BYTE_GROUPS,
@@ -56,13 +58,15 @@ def _profiles(texts: pa.Array) -> pa.Array:
     encoded = words.strings.dictionary_encode()
     codes, kinds = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary) + 1
     before = np.roll(codes, 1)
-    before[words.bounds[:-1][words.counts > 0]] = kinds - 1
+    opens_stretch = (np.arange(len(codes)) - words.bounds[owners]) % _STRETCH_WORDS == 0
+    before[opens_stretch] = kinds - 1
+    in_stretch = np.cumsum(opens_stretch) * kinds + codes
 
     def mean(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, len(texts)) / np.maximum(words.counts, 1)
 
     def repeats(keys: np.ndarray) -> np.ndarray:
-        # The keys begin with the owner, so sorting keeps each text's words in its own stretch.
+        # The keys begin with the stretch, so sorting moves no word to another text.
         return np.diff(np.sort(keys), prepend=-1) == 0
 
     word_tests = (
@@ -71,8 +75,8 @@ def _profiles(texts: pa.Array) -> pa.Array:
         ~_IS_LETTER[data[words.byte_starts]],
         ~_IS_LETTER[data[words.byte_ends - 1]],
         codes == before,
-        repeats(owners * kinds + codes),
-        repeats((owners * kinds + codes) * kinds + before),
+        repeats(in_stretch),
+        repeats(in_stretch * kinds + before),
     )
     statistics = np.column_stack(
         [

@@ -51,9 +51,10 @@ def test_filter_keeps_rows_unchanged_and_reads_whole_texts(spark):
     corpus, chance = labelled_corpus(600), random.Random(1)
     docs, labels = labelled_tables(spark, corpus)
     spoiled_late, fine = prose(chance, 3000) + " >> BUY!!!" * 300_000, prose(chance, 100)
-    extra = documents(spark, [None, "", spoiled_late, fine, fine, fine], [900, 901, 902, 903, 903, None])
+    book = prose(chance, 400_000)
+    extra = documents(spark, [None, "", spoiled_late, fine, fine, fine, book], [900, 901, 902, 903, 903, None, 904])
     docs = with_clashing_columns(docs.union(extra))
-    wanted = [903, *(n for n, (_, quality, _) in enumerate(corpus) if quality)]
+    wanted = [903, 904, *(n for n, (_, quality, _) in enumerate(corpus) if quality)]
     assert rows_of(drop_low_quality(docs, labels)) == rows_of(docs.where(docs.doc_id.isin(wanted) | F.isnull("doc_id")))
 
 
