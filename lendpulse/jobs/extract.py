@@ -7,6 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendpulse.functions.numbers import sum_or_zero
 from lendpulse.functions.times import day_of, month_of
 from lendpulse.operators.rows import stack
 from lendpulse.session import output_folder
@@ -57,17 +58,23 @@ def extract(
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """The table's rows, and the nulls and exact distinct values of each column, from one scan."""
-    columns = (
-        F.struct(
+    """The table's rows, and the nulls and exact distinct values of each column.
+
+    Each column is read and counted by itself. Several distinct counts in one aggregate would copy every row once
+    per column.
+    """
+    value, copies = F.col("value"), F.col("count")
+    return stack(
+        rows.groupBy(rows[name].alias("value"))
+        .count()
+        .agg(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            sum_or_zero(copies).alias("row_count"),
+            sum_or_zero(F.when(value.isNull(), copies)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
         )
         for name in rows.columns
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def landed_profile(spark: SparkSession, output: str) -> DataFrame:

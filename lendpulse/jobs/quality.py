@@ -1,6 +1,8 @@
 """Checking the dashboard's inputs for the faults that silently bend its figures."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,27 +42,31 @@ def _rules(relation: str) -> dict[str, Column]:
     return rules
 
 
-def _mark_orphans(rows: DataFrame, source_rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Add `is_orphan`. Unknown keys are found from the key column alone, and are normally few."""
-    unknown = source_rows.select(key).distinct().join(parents, key, "left_anti")
-    unknown = materialized(unknown).withColumn("is_orphan", F.lit(True))
-    if is_small(unknown):
-        marked = rows.join(F.broadcast(unknown), key, "left")
-    else:
-        marked = lookup(materialized(rows), unknown, [key])
-    return marked.withColumn("is_orphan", F.col("is_orphan") | F.col(key).isNull())
+def _marked(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
+    """Add `mark`: whether a row has one of the `keys`, a column of distinct values that are normally few."""
+    (key,) = keys.columns
+    keys = materialized(keys).withColumn(mark, F.lit(True))
+    marked = rows.join(F.broadcast(keys), key, "left") if is_small(keys) else lookup(materialized(rows), keys, [key])
+    return marked.withColumn(mark, F.col(mark).isNotNull())
 
 
 def failing_rows(tables: Mapping[str, DataFrame], relation: str) -> DataFrame:
-    """`(relation, rule, failed_rows, row)` for each distinct row and rule that it breaks, the row as JSON."""
+    """`(relation, rule, failed_rows, row)` for each distinct row and rule that it breaks, the row as JSON.
+
+    Unknown parents are found from the key alone, and possible copies from a hash. Only rows under suspicion are
+    then compared in full.
+    """
     columns = schema_of(relation).names
+    table = rows = tables[relation].select(*columns, F.xxhash64(*columns).alias("row_hash"), F.lit(1).alias("copies"))
+    suspicions, marks = [failures > 0 for failures in _rules(relation).values()], []
     if relation in _MAY_REPEAT:
-        rows = tables[relation].groupBy(*columns).agg(F.count("*").alias("copies"))
-    else:
-        rows = tables[relation].select(*columns, F.lit(1).cast("bigint").alias("copies"))
+        rows = _marked(rows, table.groupBy("row_hash").count().where("count > 1").drop("count"), "may_repeat")
+        suspicions.append(F.col("may_repeat"))
     if relation in _PARENTS:
         parent, key = _PARENTS[relation]
-        rows = _mark_orphans(rows, tables[relation], tables[parent], key)
+        rows = _marked(rows, table.select(key).distinct().join(tables[parent], key, "left_anti"), "is_orphan")
+        rows, marks = rows.withColumn("is_orphan", F.col("is_orphan") | F.col(key).isNull()), ["is_orphan"]
+    rows = rows.where(reduce(or_, suspicions)).groupBy(*columns, *marks).agg(F.count("*").alias("copies"))
     verdicts = [failures.alias(rule) for rule, failures in _rules(relation).items()]
     row = F.to_json(F.struct(*columns), LOSSLESS)
     return (

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrameWriter
 
+from lendpulse.definitions import definition
 from lendpulse.errors import SchemaMismatch, SourceFailure
 from lendpulse.functions.json_values import LOSSLESS
 from lendpulse.jobs import lead_table
@@ -18,7 +19,7 @@ from lendpulse.plans.payments import returned_percent
 from lendpulse.sources.named import DatabaseSource, FolderSource, Layout, Sources, load
 from lendpulse.sources.schemas import CALL_CENTER, KPI_RELATIONS, LENDING, schema_of
 from lendpulse.sources.tables import Table
-from tests.support import AS_OF, arrow_table, at, frame, records, rows_of, unordered, write_tables
+from tests.support import AS_OF, arrow_table, assert_matches_sql, at, frame, records, rows_of, unordered, write_tables
 
 # 02:30 on this date does not exist in the session's time zone.
 LEADS = [("000123", at("2021-03-14 02:30:00.123456")), ("o'k ", None), ("None", None), (None, at("2022-01-01"))]
@@ -181,6 +182,12 @@ def test_a_failed_read_keeps_the_landed_table(spark, database, tmp_path):
     assert rows_of(load(spark, tmp_path, "leads")) == unordered(LEADS)
 
 
+def test_faults_too_many_to_broadcast_are_counted_alike(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("lendpulse.jobs.quality.is_small", lambda keys: False)
+    report = check_sources(Sources.in_folder(spark, awkward_folder), Table(spark, str(tmp_path)))
+    assert_matches_sql(report, awkward_folder, definition("source_faults"))
+
+
 def test_quarantine_holds_each_failing_row_with_its_rule(spark, tmp_path):
     paid = records("payment_id loan_id status amount", *[(1, 9, " ", Decimal("1.50"))] * 3)
     quarantine = Table(spark, str(tmp_path / "quarantine"))
