@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendpulse.llm.batches import bounds_of
 from lendpulse.llm.block_search import BLOCK_VALUES, best_per_query, finite_vectors, search_in_blocks
 from lendpulse.llm.corpus import read_table
 from lendpulse.session import materialized
 
 _SCORE_LIMIT = 2**62
 _SEEDS_PER_RESULT = 2
+# Non-essential bounds may add up to one in this many parts of the k-th best score. With the whole of it, any row
+# with a positive partial score would have to be probed, which costs more than traversing a few more lists.
+_NON_ESSENTIAL_PARTS = 2
 
 
 class Postings:
@@ -29,10 +33,10 @@ class Postings:
         self.size = len(entries)
         self.rows = np.repeat(np.arange(self.size), entries.value_lengths().to_numpy())[by_term]
         self.weights = weights[by_term]
-        self.terms, starts, lists = np.unique(terms[by_term], return_index=True, return_inverse=True)
-        self.starts = np.append(starts, len(terms))
-        self.keys = lists * self.size + self.rows
-        self.extremes = np.stack([np.minimum.reduceat(self.weights, starts), np.maximum.reduceat(self.weights, starts)])
+        self.terms, lengths = np.unique(terms, return_counts=True)
+        self.starts = bounds_of(lengths)
+        self.keys = np.repeat(np.arange(len(lengths)) * self.size, lengths) + self.rows
+        self.extremes = np.stack([most.reduceat(self.weights, self.starts[:-1]) for most in (np.minimum, np.maximum)])
 
     def probe(self, lists: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The rows' weights in the posting lists, 0 where they have none, by binary search."""
@@ -42,8 +46,9 @@ class Postings:
 
     def contenders(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and their exact scores, among which are all that reach the query's `k`-th best score."""
-        is_known = np.isin(terms, self.terms, kind="sort", assume_unique=True)
-        lists, weights = np.searchsorted(self.terms, terms[is_known]), weights[is_known]
+        lists = np.searchsorted(self.terms, terms)
+        is_known = np.searchsorted(self.terms, terms, "right") > lists
+        lists, weights = lists[is_known], weights[is_known]
         if np.abs(self.extremes[:, lists] * weights.astype(float)).max(axis=0).sum() >= _SCORE_LIMIT:
             raise OverflowError("the weights are too large for scores of 64 bits")
         # A row without a term gets 0 from it, so no bound is negative.
@@ -52,13 +57,18 @@ class Postings:
         lists, weights = lists[order], weights[order]
         bound_from = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
 
-        scores, floor, essential = np.zeros(self.size, np.int64), -_SCORE_LIMIT, 0
-        while essential < len(lists) and bound_from[essential] >= floor:
-            postings = slice(*self.starts[lists[essential] : lists[essential] + 2])
-            np.add.at(scores, self.rows[postings], weights[essential] * self.weights[postings])
+        scores, floor = np.zeros(self.size, np.int64), -_SCORE_LIMIT
+        essential = raised_at = 0
+        for first, end, weight in zip(self.starts[lists], self.starts[lists + 1], weights, strict=True):
+            if bound_from[essential] < floor // _NON_ESSENTIAL_PARTS:
+                break
+            np.add.at(scores, self.rows[first:end], weight * self.weights[first:end])
             essential += 1
-            if essential.bit_count() == 1 or bound_from[essential] < floor or essential == len(lists):
+            # The k-th best score is raised anew whenever the remaining bound has shrunk to a quarter.
+            if bound_from[essential] < bound_from[raised_at] // 4:
+                raised_at = essential
                 floor = max(floor, self._kth_best_of_leaders(scores, lists[essential:], weights[essential:], k))
+        floor = max(floor, self._kth_best_of_leaders(scores, lists[essential:], weights[essential:], k))
 
         rows = np.flatnonzero(scores >= floor - bound_from[essential])
         scores = scores[rows]
