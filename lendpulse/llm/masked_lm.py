@@ -4,6 +4,9 @@ A softmax over a whole vocabulary would cost thousands of operations per token.
 of its class, which a window network predicts, times its share of that class in the corpus. The commonest tokens are
 classes of their own. The rest are cut in alphabetical order into classes of equal weight, which keeps together what
 context can foresee: case, script, language and stem.
+
+Tasks hold only the commonest tokens. The counts of all others stay in a table that grows with the corpus and is joined
+when scoring, so every token is scored by its own count.
 """
 
 import string
@@ -17,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.batches import Batches, byte_kinds, per_text, sliced, split_tokens, summed, whole_text
+from lendpulse.llm.batches import Batches, Tokens, byte_kinds, lists, per_text, sliced, split_tokens, summed, whole_text
 from lendpulse.llm.corpus import read_table
 from lendpulse.llm.window_network import Shape, WindowNetwork
+from lendpulse.operators.joins import lookup
 from lendpulse.session import materialized
 
 VOCABULARY_SIZE = 1 << 16
@@ -30,13 +34,15 @@ _OWN_SYMBOLS = 2000
 _TOKENS_PER_STEP = 2048
 _WORDS_AND_MARKS = byte_kinds(marks=string.punctuation)
 _EDGE = 0
+_SCAN = "struct<n_tokens: bigint, log_probability: double, unlisted: array<string>>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """For each listed token and then for all others: its input symbol, its class and the log of its share there.
 
-    The unlisted tokens form the last class and share it equally. A rare token's input symbol is its class.
+    The unlisted tokens form the last class, and the share given for them is that of one use. A rare token's input
+    symbol is its class.
     """
 
     tokens: pa.Array
@@ -47,52 +53,63 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Predictor:
     """A vocabulary, and the shape and parameters of the network that predicts its classes."""
 
     vocabulary: Vocabulary
     shape: Shape
     parameters: np.ndarray
 
-    def _lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+    def _lay_out(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
         """Put all tokens in one line, with edge symbols between the texts, and cut it into the network's steps.
 
-        Gives each token's vocabulary entry, text and place among the steps' targets, and then the steps.
+        Gives each token's vocabulary entry and place among the steps' targets, and then the steps.
         """
-        tokens, vocabulary, reach = split_tokens(texts, _WORDS_AND_MARKS), self.vocabulary, self.shape.reach
+        vocabulary, reach = self.vocabulary, self.shape.reach
         entries = pc.index_in(tokens.strings, vocabulary.tokens).fill_null(len(vocabulary.tokens)).to_numpy()
-        owners = tokens.owners
-        places, size = np.arange(len(entries)) + reach * owners, len(entries) + reach * len(texts)
+        places, size = np.arange(len(entries)) + reach * tokens.owners, len(entries) + reach * len(tokens.counts)
         symbols, targets = np.full(size + 2 * reach, _EDGE), np.full(size, -1)
         symbols[places + reach], targets[places] = vocabulary.symbols[entries], vocabulary.classes[entries]
         steps = [
             (symbols[first : first + _TOKENS_PER_STEP + 2 * reach], targets[first : first + _TOKENS_PER_STEP])
             for first in range(0, size, _TOKENS_PER_STEP)
         ]
-        return entries, owners, places, steps
+        return entries, places, steps
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """Each text's number of tokens, the sum of their conditional log-probabilities, and its unlisted tokens.
 
-    def pseudo_likelihoods(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        network = WindowNetwork(self.shape, self.parameters)
-        entries, owners, places, steps = self._lay_out(texts)
+        In that sum, an unlisted token counts as if the corpus had used it once.
+        """
+        network, tokens = WindowNetwork(self.shape, self.parameters), split_tokens(texts, _WORDS_AND_MARKS)
+        entries, places, steps = self._lay_out(tokens)
         of_class = np.concatenate([network.log_probabilities(*step) for step in steps])[places]
-        sums = np.bincount(owners, of_class + self.vocabulary.log_shares[entries], len(texts)).astype(float)
-        counts = np.bincount(owners, minlength=len(texts))
-        return pa.StructArray.from_arrays([counts, sums], ["n_tokens", "pseudo_log_likelihood"])
+        sums = np.bincount(tokens.owners, of_class + self.vocabulary.log_shares[entries], len(texts)).astype(float)
+        rare = np.flatnonzero(entries == len(self.vocabulary.tokens))
+        unlisted = lists(np.searchsorted(rare, tokens.bounds), tokens.strings.take(rare).cast(pa.string()))
+        return pa.StructArray.from_arrays([tokens.counts, sums, unlisted], ["n_tokens", "log_probability", "unlisted"])
 
     def trained_on(self, batches: Batches, pace: float) -> Iterator[np.ndarray]:
         """The parameters after one pass over a task's texts and then a 1, both times the number of its tokens."""
         network, seen = WindowNetwork(self.shape, self.parameters), 0
         for batch in sliced(batches):
-            entries, _, _, steps = self._lay_out(batch["text"])
+            entries, _, steps = self._lay_out(split_tokens(batch["text"], _WORDS_AND_MARKS))
             for index in np.random.default_rng(seen).permutation(len(steps)):
                 network.learn(*steps[index], pace)
             seen += len(entries)
         yield np.append(network.parameters.astype(float), 1) * seen
 
 
-def count_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
-    """Count every token of a table of `whole_text` and list the `size` commonest, ties in alphabetical order."""
+@dataclass(frozen=True)
+class MaskedModel:
+    """The `predictor`, which tasks hold, and `counts`, the table of `(token, uses)` for every token of the corpus."""
+
+    predictor: Predictor
+    counts: DataFrame
+
+
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """`(token, uses)` for every token of a table of `whole_text`, stored in the shared folder."""
 
     def count(batches: Batches) -> Batches:
         for batch in sliced(batches):
@@ -100,8 +117,12 @@ def count_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabular
             yield pa.record_batch({"token": tokens.cast(pa.string()), "uses": uses})
 
     partial_counts = texts.mapInArrow(count, "token string, uses bigint")
-    counts = materialized(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses")))
-    distinct, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("uses"))).first()
+    return materialized(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses")))
+
+
+def list_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
+    """List the `size` commonest tokens of `count_tokens`, ties in alphabetical order."""
+    total = counts.agg(F.zeroifnull(F.sum("uses"))).first()[0]
     listed = counts.orderBy(F.desc("uses"), "token").limit(size).toArrow()
     tokens, uses = listed["token"].combine_chunks().cast(pa.large_string()), listed["uses"].to_numpy()
 
@@ -110,11 +131,11 @@ def count_vocabulary(texts: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabular
     before = np.cumsum(uses[shared]) - uses[shared]
     classes[shared] = _OWN_CLASSES + before * _SHARED_CLASSES // max(uses[shared].sum(), 1)
     classes = np.unique(np.append(classes, _OWN_CLASSES + _SHARED_CLASSES), return_inverse=True)[1]
-    # One use and one token are set aside for what the corpus does not hold.
+    # One use is set aside for what the corpus does not hold.
     uses = np.append(uses, total - uses.sum() + 1)
     class_uses = np.bincount(classes, uses)
     log_shares = np.log(uses / class_uses[classes])
-    log_shares[-1] -= np.log(distinct - len(tokens) + 1)
+    log_shares[-1] -= np.log(uses[-1])
     entries = np.arange(len(uses))
     symbols = 1 + np.where(entries < min(_OWN_SYMBOLS, len(tokens)), len(class_uses) + entries, classes)
     return Vocabulary(tokens, symbols, classes, log_shares, class_uses / class_uses.sum())
@@ -130,26 +151,34 @@ def fit_masked_model(
     averaged by their numbers of tokens.
     """
     texts = documents.select(whole_text())
-    vocabulary = count_vocabulary(texts, vocabulary_size)
+    counts = count_tokens(texts)
+    vocabulary = list_vocabulary(counts, vocabulary_size)
     shape = Shape(int(vocabulary.symbols.max()) + 1, len(vocabulary.class_shares))
-    model = MaskedModel(vocabulary, shape, shape.initial(vocabulary.class_shares, seed))
+    predictor = Predictor(vocabulary, shape, shape.initial(vocabulary.class_shares, seed))
     for turn in range(epochs * rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn % rounds)
-        train = partial(model.trained_on, pace=1 - turn / (epochs * rounds))
-        total = summed(dealt, train, len(model.parameters) + 1)
+        train = partial(predictor.trained_on, pace=1 - turn / (epochs * rounds))
+        total = summed(dealt, train, len(predictor.parameters) + 1)
         if total[-1]:
-            model = replace(model, parameters=(total[:-1] / total[-1]).astype(np.float32))
-    return model
+            predictor = replace(predictor, parameters=(total[:-1] / total[-1]).astype(np.float32))
+    return MaskedModel(predictor, counts)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """`(doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity)` for each whole text, without a shuffle.
+    """`(doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity)` for each whole text.
+
+    Only unlisted tokens are shuffled, to meet their counts. One that the model never saw counts as used once.
 
     Logarithms are natural. A text that is null or has no tokens sums to 0 and has a null perplexity. Every row gives
     one row, also a repeated one or one with a null id, and other columns are ignored.
     """
-    score = per_text(model.pseudo_likelihoods, "struct<n_tokens: bigint, pseudo_log_likelihood: double>", "text")
-    scored = documents.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    scans = documents.select("doc_id", per_text(model.predictor.scan, _SCAN, "text").alias("scan"))
+    scans = materialized(scans.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
+    unlisted = scans.select("row", F.explode("unlisted").alias("token"))
+    counted = lookup(unlisted, model.counts.where(F.col("uses") > 1), ["token"], "inner")
+    gains = counted.groupBy("row").agg(F.sum(F.log("uses")).alias("gain"))
+    likelihood = (F.col("log_probability") + F.zeroifnull("gain")).alias("pseudo_log_likelihood")
+    scored = scans.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 

@@ -8,10 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import whole_text
-from lendpulse.llm.masked_lm import count_vocabulary, fit_masked_model, run_pseudo_likelihood, score_documents
+from lendpulse.llm.masked_lm import (
+    count_tokens,
+    fit_masked_model,
+    list_vocabulary,
+    run_pseudo_likelihood,
+    score_documents,
+)
 from lendpulse.llm.window_network import Shape, WindowNetwork
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, tiny_tasks
 
 
 def tokens_of(text):
@@ -19,8 +25,9 @@ def tokens_of(text):
 
 
 def one_token_at_a_time(model, text):
-    vocabulary, reach = model.vocabulary, model.shape.reach
-    embeddings, mixing, hidden_bias, output, output_bias = model.shape.unpack(model.parameters.astype(float))
+    predictor, uses = model.predictor, dict(model.counts.collect())
+    vocabulary, reach = predictor.vocabulary, predictor.shape.reach
+    embeddings, mixing, hidden_bias, output, output_bias = predictor.shape.unpack(predictor.parameters.astype(float))
     listed = {token: entry for entry, token in enumerate(vocabulary.tokens.to_pylist())}
     entries = [listed.get(token, -1) for token in tokens_of(text)]
     symbols, total = [0] * reach + [vocabulary.symbols[entry] for entry in entries] + [0] * reach, 0.0
@@ -29,6 +36,7 @@ def one_token_at_a_time(model, text):
         hidden = np.maximum(mixing @ embeddings[:, around].T.ravel() + hidden_bias[:, 0], 0)
         chances = np.exp(output @ hidden + output_bias[:, 0])
         total += np.log(chances[vocabulary.classes[entry]] / chances.sum()) + vocabulary.log_shares[entry]
+    total += sum(np.log(uses.get(token, 1)) for token in tokens_of(text) if token not in listed)
     return len(entries), pytest.approx(total, rel=1e-4, abs=1e-4)
 
 
@@ -58,12 +66,26 @@ def test_gradient_matches_finite_differences():
 def test_vocabulary_counts_all_tokens_and_gives_each_its_share(spark):
     texts = [prose(random.Random(seed), 2000) for seed in range(5)] + ODD_TEXTS
     counts = Counter(token for text in texts for token in tokens_of(text))
-    vocabulary = count_vocabulary(documents(spark, texts).select(whole_text()), size=300)
+    counted = count_tokens(documents(spark, texts).select(whole_text()))
+    assert dict(counted.collect()) == counts
+    vocabulary = list_vocabulary(counted, size=300)
     commonest = sorted(counts, key=lambda token: (-counts[token], token))[:300]
     assert vocabulary.tokens.to_pylist() == commonest
     *listed, unlisted = vocabulary.class_shares[vocabulary.classes] * np.exp(vocabulary.log_shares)
     assert listed == pytest.approx([counts[token] / (counts.total() + 1) for token in commonest])
-    assert sum(listed) + unlisted * (len(counts) - 300 + 1) == pytest.approx(1)
+    other_uses = counts.total() - sum(counts[token] for token in commonest)
+    assert sum(listed) + unlisted * (other_uses + 1) == pytest.approx(1)
+
+
+def test_unlisted_tokens_are_scored_by_their_own_counts(spark):
+    corpus = ["a b c d"] * 50 + ["a often b"] * 20 + ["a seldom b"] * 2 + ["a once b"]
+    model = fit_masked_model(documents(spark, corpus), vocabulary_size=4)
+    texts = ["a often b", "a seldom b", "a once b", "a never b", "often " * 3000 + "seldom", "a often b"]
+    with tiny_tasks(spark):
+        rows = sorted(score_documents(documents(spark, texts, [0, 1, 2, 3, 4, 0]), model).collect())
+    assert [row[1:3] for row in rows] == [one_token_at_a_time(model, text) for text in [texts[0], *texts[:5]]]
+    *known, never = (row.pseudo_log_likelihood for row in rows[1:5])
+    assert np.exp(np.subtract(known, never)) == pytest.approx([20, 2, 1], rel=1e-4)
 
 
 def test_unseen_text_is_predicted_from_both_sides(spark, model):
@@ -93,7 +115,8 @@ def test_tiny_corpora_repeated_rows_and_null_ids(spark, texts, ids):
 def test_context_beats_word_frequencies_on_held_out_documents(spark, large_folder):
     docs = spark.read.parquet(f"{large_folder}/documents.parquet").repartition(4)
     trained = fit_masked_model(docs.where("doc_id % 5 != 0"))
-    untrained = replace(trained, parameters=trained.shape.initial(trained.vocabulary.class_shares, 0))
+    initial = trained.predictor.shape.initial(trained.predictor.vocabulary.class_shares, 0)
+    untrained = replace(trained, predictor=replace(trained.predictor, parameters=initial))
     with_context, without = (
         score_documents(docs.where("doc_id % 5 = 0"), model).agg(F.sum("pseudo_log_likelihood") / F.sum("n_tokens"))
         for model in (trained, untrained)
