@@ -60,21 +60,17 @@ class Predictor:
     shape: Shape
     parameters: np.ndarray
 
-    def _lay_out(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """Put all tokens in one line, with edge symbols between the texts, and cut it into the network's steps.
+    def _lay_out(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Put all tokens in one line, with edge symbols between the texts.
 
-        Gives each token's vocabulary entry and place among the steps' targets, and then the steps.
+        Gives each token's vocabulary entry and place among the targets, and then the line's symbols and targets.
         """
         vocabulary, reach = self.vocabulary, self.shape.reach
         entries = pc.index_in(tokens.strings, vocabulary.tokens).fill_null(len(vocabulary.tokens)).to_numpy()
         places, size = np.arange(len(entries)) + reach * tokens.owners, len(entries) + reach * len(tokens.counts)
         symbols, targets = np.full(size + 2 * reach, _EDGE), np.full(size, -1)
         symbols[places + reach], targets[places] = vocabulary.symbols[entries], vocabulary.classes[entries]
-        steps = [
-            (symbols[first : first + _TOKENS_PER_STEP + 2 * reach], targets[first : first + _TOKENS_PER_STEP])
-            for first in range(0, size, _TOKENS_PER_STEP)
-        ]
-        return entries, places, steps
+        return entries, places, symbols, targets
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """Each text's number of tokens, the sum of their conditional log-probabilities, and its unlisted tokens.
@@ -82,8 +78,8 @@ class Predictor:
         In that sum, an unlisted token counts as if the corpus had used it once.
         """
         network, tokens = WindowNetwork(self.shape, self.parameters), split_tokens(texts, _WORDS_AND_MARKS)
-        entries, places, steps = self._lay_out(tokens)
-        of_class = np.concatenate([network.log_probabilities(*step) for step in steps])[places]
+        entries, places, symbols, targets = self._lay_out(tokens)
+        of_class = network.log_probabilities(symbols, targets)[places]
         sums = np.bincount(tokens.owners, of_class + self.vocabulary.log_shares[entries], len(texts)).astype(float)
         rare = np.flatnonzero(entries == len(self.vocabulary.tokens))
         unlisted = lists(np.searchsorted(rare, tokens.bounds), tokens.strings.take(rare).cast(pa.string()))
@@ -93,9 +89,10 @@ class Predictor:
         """The parameters after one pass over a task's texts and then a 1, both times the number of its tokens."""
         network, seen = WindowNetwork(self.shape, self.parameters), 0
         for batch in sliced(batches):
-            entries, _, steps = self._lay_out(split_tokens(batch["text"], _WORDS_AND_MARKS))
-            for index in np.random.default_rng(seen).permutation(len(steps)):
-                network.learn(*steps[index], pace)
+            entries, _, symbols, targets = self._lay_out(split_tokens(batch["text"], _WORDS_AND_MARKS))
+            for first in np.random.default_rng(seen).permutation(range(0, len(targets), _TOKENS_PER_STEP)):
+                end = first + _TOKENS_PER_STEP
+                network.learn(symbols[first : end + 2 * self.shape.reach], targets[first:end], pace)
             seen += len(entries)
         yield np.append(network.parameters.astype(float), 1) * seen
 
@@ -167,15 +164,18 @@ def fit_masked_model(
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """`(doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity)` for each whole text.
 
-    Only unlisted tokens are shuffled, to meet their counts. One that the model never saw counts as used once.
+    Only the 64-bit hashes of unlisted tokens are shuffled, to meet their counts. A token that the model never saw
+    counts as used once.
 
     Logarithms are natural. A text that is null or has no tokens sums to 0 and has a null perplexity. Every row gives
     one row, also a repeated one or one with a null id, and other columns are ignored.
     """
     scans = documents.select("doc_id", per_text(model.predictor.scan, _SCAN, "text").alias("scan"))
-    scans = materialized(scans.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
-    unlisted = scans.select("row", F.explode("unlisted").alias("token"))
-    counted = lookup(unlisted, model.counts.where(F.col("uses") > 1), ["token"], "inner")
+    keys = {"row": F.monotonically_increasing_id(), "unlisted": F.transform("unlisted", lambda each: F.xxhash64(each))}
+    scans = materialized(scans.select("doc_id", "scan.*").withColumns(keys))
+    repeated = model.counts.where(F.col("uses") > 1).groupBy(F.xxhash64("token").alias("hash"))
+    unlisted = scans.select("row", F.explode("unlisted").alias("hash"))
+    counted = lookup(unlisted, repeated.agg(F.sum("uses").alias("uses")), ["hash"], "inner")
     gains = counted.groupBy("row").agg(F.sum(F.log("uses")).alias("gain"))
     likelihood = (F.col("log_probability") + F.zeroifnull("gain")).alias("pseudo_log_likelihood")
     scored = scans.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)

@@ -1,10 +1,14 @@
 """A small network that predicts a token's class from the tokens on both sides of it, never from the token itself."""
 
+from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
 _LEARNING_RATE = 0.01
+# The working arrays of this many positions stay in a processor's cache.
+_POSITIONS_AT_ONCE = 1000
 
 
 class Shape(NamedTuple):
@@ -52,22 +56,38 @@ class WindowNetwork:
         self._mean_square, self._steps = np.zeros_like(parameters), 0
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, mixing, hidden_bias, output, output_bias = self._layers
+        embeddings, mixing, hidden_bias, _, _ = self._layers
         embedded, count = embeddings.take(symbols, axis=1), len(symbols) - 2 * self.shape.reach
         windows = np.concatenate([embedded[:, shift : shift + count] for shift in self._shifts])
         hidden = mixing @ windows
         hidden += hidden_bias
         np.maximum(hidden, 0, out=hidden)
+        return windows, hidden, self._logits(hidden)
+
+    def _logits(self, hidden: np.ndarray) -> np.ndarray:
+        *_, output, output_bias = self._layers
         logits = output @ hidden
         logits += output_bias
         logits -= logits.max(axis=0)
-        return windows, hidden, logits
+        return logits
 
     def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target class, given the symbols around it."""
-        logits = self._forward(symbols)[2]
-        chosen = logits[targets, np.arange(len(targets))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        """The log-probability of each target class, given the symbols around it.
+
+        What a symbol adds to the hidden units from each place of the window is worked out once, and then looked up.
+        """
+        embeddings, mixing, hidden_bias, _, _ = self._layers
+        by_place = [embeddings.T @ part.T for part in np.hsplit(mixing, len(self._shifts))]
+        by_place[0] += hidden_bias.T
+        found = np.empty(len(targets), self.parameters.dtype)
+        for first in range(0, len(targets), _POSITIONS_AT_ONCE):
+            end = min(first + _POSITIONS_AT_ONCE, len(targets))
+            seen = (symbols[first + shift : end + shift] for shift in self._shifts)
+            hidden = reduce(iadd, (table.take(own, axis=0) for table, own in zip(by_place, seen, strict=True)))
+            logits = self._logits(np.maximum(hidden, 0, out=hidden).T)
+            chosen = logits[targets[first:end], np.arange(end - first)]
+            found[first:end] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return found
 
     def gradient(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed log-probabilities. Positions with a negative target do not count."""
