@@ -154,23 +154,27 @@ def _minimize_risk(good: np.ndarray, mixed: np.ndarray, prior: float, start: np.
     return weights
 
 
-def _fit_from_labels(documents: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame]:
+def _fit_from_labels(documents: DataFrame, labels: DataFrame, max_examples: int) -> tuple[QualityModel, DataFrame]:
     """A model that trusts the documents with a training label of 1, and all documents' profiles."""
     profiles = materialized(documents.select("doc_id", text_profile().alias("profile")))
     trusted = profiles.join(training_labels(labels, "quality").where(F.col("label") == 1), "doc_id", "left_semi")
-    return fit_quality(trusted, profiles), profiles
+    return fit_quality(trusted, profiles, max_examples), profiles
 
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """The rows whose `text` scores at least `keep_from`, unchanged and without a shuffle of the texts.
 
     Texts that are null or have no words go. Repeated rows stay or go together, and other columns play no part.
+    `max_examples` is that of `fit_quality`.
     """
-    model, _ = _fit_from_labels(documents, labels)
+    model, _ = _fit_from_labels(documents, labels, max_examples)
     return documents.where(model.score(text_profile()) >= keep_from)
 
 
-def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def run_quality_scores(spark: SparkSession, folder: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's quality score. Labels of 0, and all held-out labels, are never looked at."""
-    model, profiles = _fit_from_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model, profiles = _fit_from_labels(documents, labels, max_examples)
     return predictions(profiles, model.score("profile"), KEEP_FROM, prior=F.lit(model.prior))
