@@ -9,7 +9,10 @@ RECORD_END = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _MAGIC = re.compile(rb"WARC/\d\.\d+\r\n")
-_HEADER = re.compile(_MAGIC.pattern + rb"(?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)*+\r\n")
+_MAGIC_BYTES = 32
+_FIELDS = rb"(?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)*+"
+_HEADER = re.compile(_MAGIC.pattern + _FIELDS + rb"\r\n")
+_UNFINISHED_HEADER = re.compile(_MAGIC.pattern + _FIELDS + rb"[\w.-]*+(?:[: \t][^\r\n]*+)?\r?")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _GZIP = 16 + zlib.MAX_WBITS
@@ -33,19 +36,21 @@ def candidates(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, int]
     file.seek(0)
     is_gzip = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
     file.seek(start)
-    data = file.read(end - start + len(GZIP_MAGIC) - 1)
+    data = file.read(end - start + (len(GZIP_MAGIC) if is_gzip else _MAGIC_BYTES) - 1)
     if is_gzip:
         for magic in re.finditer(GZIP_MAGIC, data):
             if size := _member_size(_chunks(file, data, start, magic.start())):
                 yield start + magic.start(), start + magic.start() + size
         return
-    # A header that begins in the range ends by the first blank line beyond it.
-    while data.find(RECORD_END, end - start - 1) < 0 and (more := file.read(_STEP + len(data) - (end - start))):
+    places = [magic.start() for magic in _MAGIC.finditer(data) if start + magic.start() < end]
+    # Only a header is followed beyond the range, so the ranges inside a huge payload do not each read to its end.
+    while places and _UNFINISHED_HEADER.fullmatch(data, places[-1]):
+        if not (more := file.read(_STEP + len(data) - places[-1])):
+            break
         data += more
-    for magic in _MAGIC.finditer(data):
-        if start + magic.start() < end and (header := _HEADER.match(data, magic.start())):
-            if length := _CONTENT_LENGTH.search(header[0]):
-                yield start + header.start(), start + header.end() + int(length[1]) + len(RECORD_END)
+    for place in places:
+        if (header := _HEADER.match(data, place)) and (length := _CONTENT_LENGTH.search(header[0])):
+            yield start + place, start + header.end() + int(length[1]) + len(RECORD_END)
 
 
 def _chunks(file: BinaryIO, data: bytes, start: int, position: int) -> Iterator[bytes]:

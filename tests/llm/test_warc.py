@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 from datetime import UTC, datetime
 
 import duckdb
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.definitions import definition
 from lendpulse.llm.warc import archived_pages, run_warc_round_trip, write_warc
+from lendpulse.llm.warc_format import candidates
 from lendpulse.llm.warc_reader import DamagedArchive, read_warc
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
 from tests.support import frame, rows_of, unordered
@@ -84,3 +86,23 @@ def test_round_trip_report_with_a_third_of_the_pages_alike(spark, tmp_path, size
     connection.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
     expected = connection.sql(definition("archived_page_digests")).fetchall()
     assert rows_of(run_warc_round_trip(spark, str(tmp_path))) == unordered(expected)
+
+
+def plain_record(payload, note=b""):
+    return b"WARC/1.1\r\nNote: %b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (note, len(payload), payload)
+
+
+def test_a_range_inside_a_huge_payload_reads_little_beyond_itself():
+    file = io.BytesIO(plain_record(b"WARC/1.1\r\n<p>no header</p>" * 100_000))
+    assert list(candidates(file, 1000, 2000)) == []
+    assert file.tell() < 20_000
+
+
+def test_candidates_do_not_depend_on_where_a_range_ends():
+    quoting = plain_record(plain_record(b"quoted"), note=b"ends in WARC/1.0\r\n\tand is folded")
+    data = plain_record(b"") + quoting + plain_record(b"last", note=b"long " * 5000)
+    file = io.BytesIO(data)
+    whole = list(candidates(file, 0, len(data)))
+    assert len(whole) == 5
+    for cut in range(1, 400):
+        assert [*candidates(file, 0, cut), *candidates(file, cut, len(data))] == whole
