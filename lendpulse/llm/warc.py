@@ -1,5 +1,6 @@
 """Archiving web pages as WARC files, in which a repeated payload is stored once."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from lendpulse.sources.files import Folder
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+# A rename is a round trip to the store, and a large crawl has hundreds of thousands of files.
+_RENAMES_AT_ONCE = 32
+
 
 def base32(sha1: Column | str) -> Column:
     """A hexadecimal SHA-1 in the base32 form that WARC digests take."""
@@ -52,9 +56,10 @@ def write_warc(
     lines, line_end = (records.mapInArrow(_compress, "record binary"), "\0") if compress else (records, "\r\n\r\n")
     lines.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=line_end)
     folder = Folder(pages.sparkSession, path)
-    for name in folder.names_in(""):
-        if name.startswith("part-"):
-            folder.publish(name, name.removesuffix(".txt") + (".warc.gz" if compress else ".warc"))
+    drafts = [name for name in folder.names_in("") if name.startswith("part-")]
+    names = [name.removesuffix(".txt") + (".warc.gz" if compress else ".warc") for name in drafts]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as threads:
+        list(threads.map(folder.publish, drafts, names))
 
 
 def _record_id(page_id: str) -> Column:
