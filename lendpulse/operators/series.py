@@ -24,15 +24,18 @@ def in_order(points: DataFrame, *order: Column | str) -> DataFrame:
 def leaderboard(scores: DataFrame) -> DataFrame:
     """Number `(label, value)` rows from the highest value down, ties by label, without a global sort.
 
-    A row's place is its place among equal values plus the number of rows with a higher one. Only the
-    distinct values meet in one task, so they should be few, as whole percentages are, and not null.
+    Rows are numbered within groups of one value and one beginning of the label, so that a common value is split
+    over tasks, and a group starts at the number of rows ahead of it. Only the groups' sizes meet in one task, so
+    the distinct values should be few, as whole percentages are, and not null.
     """
-    tied = scores.withColumn("place", F.row_number().over(Window.partitionBy("value").orderBy("label")))
-    higher = Window.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    group = ["value", "initials"]
+    grouped = scores.withColumn("initials", F.coalesce(F.substring("label", 1, 2), F.lit("")))
+    tied = grouped.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("label")))
+    higher = Window.orderBy(F.desc("value"), "initials").rowsBetween(Window.unboundedPreceding, -1)
     # Taking the group sizes from `tied` lets both sides of the join read the same shuffle.
-    ahead = tied.groupBy("value").agg(F.sum(F.max("place")).over(higher).alias("ahead"))
+    ahead = tied.groupBy(*group).agg(F.sum(F.max("place")).over(higher).alias("ahead"))
     place = (F.zeroifnull("ahead") + F.col("place")).cast("int")
-    return tied.join(ahead, "value").select(place.alias("ord"), "label", "value")
+    return tied.join(ahead, group).select(place.alias("ord"), "label", "value")
 
 
 def pack(points: DataFrame, by: Sequence[str] = (), order: Sequence[Column | str] = ("ord",)) -> DataFrame:

@@ -132,6 +132,13 @@ def test_leaderboard_breaks_ties_by_code_point_with_null_first(spark):
     assert [label for label, _ in ranked] == ["z", None, "B", "b", "é", "a"]
 
 
+def test_leaderboard_numbers_a_common_value_across_its_groups(spark):
+    labels = [None, "", "1", *(f"{number}x" for number in range(500))]
+    scores = [(label, 80.0 if place % 7 else 90.0) for place, label in enumerate(labels, 1)]
+    ranked = chart(leaderboard(frame(spark, "label string, value double", scores).repartition(3)))
+    assert ranked == sorted(scores, key=lambda score: (-score[1], score[0] is not None, score[0] or ""))
+
+
 def test_packing_keeps_order_and_nulls(spark):
     points = [(3, "c", None), (1, None, 1.5), (2, None, None)]
     packed = pack(frame(spark, "ord int, label string, value double", points).repartition(3))
