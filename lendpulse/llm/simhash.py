@@ -89,8 +89,12 @@ def drop_near_duplicates(
     keys = [column.alias(name) for name, column in identity.items()]
     prints = materialized(documents.select(*keys, simhash("text", shingle_words).alias("fingerprint")))
     keepers = _smallest_in_group(prints, F.struct(*identity), max_distance).select("smallest.*").distinct()
-    rows = documents.select(*keys, F.struct("*").alias("row")).dropDuplicates([*identity])
-    return rows.join(keepers, [*identity], "left_semi").select("row.*")
+    rows = documents.select(*keys, F.struct("*").alias("row"))
+    # Removing repeated rows sorts all texts twice, so the narrow table is asked first whether there are any.
+    if not prints.groupBy(*identity).count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates([*identity])
+    # A task hashes at most one short key for each text that it receives, and the texts stream by unsorted.
+    return rows.join(keepers.hint("shuffle_hash"), [*identity], "left_semi").select("row.*")
 
 
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,5 +86,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(groups) == [(3, 3), (4, 3), (5, 5), (5, 5), (5, 5), (None, 5), (None, None)]
 
 
+def test_texts_are_not_sorted_unless_rows_repeat(spark):
+    kept = drop_near_duplicates(documents(spark, ["a b c", "A  B c", "other"]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [unnamed" in plan and "Sort [unnamed" not in plan
+    assert rows_of(kept.select("doc_id")) == [(0,), (2,)]
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
