@@ -91,7 +91,9 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
     ahead = striped.groupBy("length", "stripe").agg(F.zeroifnull(F.sum(F.count("*")).over(earlier)).alias("ahead"))
     in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("draw")) - 1
-    return striped.join(ahead, ["length", "stripe"]).select("length", (F.col("ahead") + in_stripe).alias("rank"), "row")
+    # Numbering first leaves the pieces in the order that the join needs, so their ids are sorted only once.
+    numbered = striped.withColumn("in_stripe", in_stripe).join(ahead, ["length", "stripe"])
+    return numbered.select("length", (F.col("ahead") + F.col("in_stripe")).alias("rank"), "row")
 
 
 def _slot_table(spark: SparkSession, slots: list[Slot]) -> DataFrame:
