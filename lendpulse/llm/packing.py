@@ -13,6 +13,9 @@ from lendpulse.session import materialized
 
 CAPACITY = 2048
 
+# Stripes land in tasks by hash. Many small ones per task even out better than one large one.
+_STRIPES_PER_TASK = 32
+
 
 def cut_pieces(documents: DataFrame, bpe: ByteBpe, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Encode each whole `text`, add `end_id`, and give `(doc_id, piece, start, length, ids)` rows.
@@ -66,7 +69,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     slots = F.broadcast(_slot_table(pieces.sparkSession, plan_slots(histogram)))
     place = F.col("rank") - F.col("first_rank")
-    placed = _ranked(pieces).join(slots, "length").where((place >= 0) & (place < F.col("places")))
+    placed = _ranked(pieces, histogram).join(slots, "length").where((place >= 0) & (place < F.col("places")))
     return placed.select(
         "row.*",
         (F.col("first_sequence") + place % F.col("sequences")).alias("sequence_id"),
@@ -74,17 +77,20 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
+def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """`(length, rank, row)`, numbering the pieces of each length from 0.
 
-    A length can hold most of the rows, as the full one does. Each is therefore numbered in stripes, and a
-    stripe starts at the count of those before it.
+    A length can hold most of the rows, as the full one does. Each is therefore numbered in as many stripes as its
+    share of the rows or of the tokens calls for, and a stripe starts at the count of those before it.
     """
-    stripes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = histogram * np.arange(len(histogram))
+    shares = np.maximum(histogram / max(histogram.sum(), 1), tokens / max(tokens.sum(), 1))
+    stripes = F.lit(1 + (shares * tasks * _STRIPES_PER_TASK).astype(np.int32))[F.col("length").cast("int")]
     address = F.struct("_metadata.file_name", "_metadata.row_index")
     striped = pieces.select(
         "length",
-        F.pmod(F.xxhash64(address), F.lit(stripes)).alias("stripe"),
+        F.pmod(F.xxhash64(address), stripes).alias("stripe"),
         F.xxhash64(address).alias("draw"),
         F.struct("*").alias("row"),
     )

@@ -100,6 +100,14 @@ def test_sequences_hold_every_document_whole(spark, bpe, ids_of):
     assert list(rebuilt.values()) == list(map(ids_of, texts))
 
 
+def test_a_length_with_most_of_the_pieces_is_spread_evenly(spark):
+    pieces = spark.range(40_000).selectExpr("IF(id % 10 = 0, 7, 16) AS length")
+    with tiny_tasks(spark):
+        tasks = place_pieces(pieces, 16).selectExpr("spark_partition_id() AS task", "sequence_id").toArrow()["task"]
+    sizes = np.bincount(tasks.to_numpy())
+    assert len(sizes) > 1 and sizes.max() < 1.5 * sizes.mean()
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, bpe):
     placed = place_pieces(cut_pieces(documents(spark, ["hi", "hi", None], ids=[7, 7, None]), bpe)).collect()
     assert sorted(piece.length for piece in placed) == [1, 2, 2]
