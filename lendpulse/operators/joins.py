@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendpulse.operators.hot_keys import find_hot_keys
@@ -13,6 +13,10 @@ from lendpulse.operators.timeline import Timeline, along_timeline, greatest, lea
 _BROADCAST_ROWS = 1_000_000
 _BROADCAST_BYTES = 8 << 20
 
+# A Bloom filter has at most this many words of 64 bits, and a key sets this many bits of one word.
+_FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 3
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a narrow table can be broadcast. It is counted unless the size of its files already settles that."""
@@ -26,11 +30,54 @@ def reduced_onto(
     """The columns of `parents`, which are unique in `key`, beside `reduce(their details, grouping columns)`.
 
     A few parents are broadcast, so that the details of all others never leave their scan. With many, the details
-    are reduced ahead of the join, where no key is hot any more.
+    are `screened` and then reduced ahead of the join, where no key is hot any more.
     """
     if is_small(parents):
         return reduce(details.join(F.broadcast(parents), key), parents.columns)
-    return reduce(details, [key]).join(parents, key)
+    return reduce(screened(details, parents, [key])[0], [key]).join(parents, key)
+
+
+def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` where they lie into those whose key may be in `table` and those whose key surely is not.
+
+    What is broadcast is a Bloom filter of bounded size, however large the table. It lets through about one in a
+    hundred strangers at ten million keys, and more beyond. Equal keys go the same way, null ones included.
+    """
+    _require_same_types(rows, table, keys)
+    word, bits = _filter_entry(F.xxhash64(*keys))
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(words, is_marked, "left_semi"), rows.join(words, is_marked, "left_anti")
+
+
+def _filter_entry(digest: Column) -> tuple[Column, Column]:
+    bits = F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), _FILTER_WORDS), bits
+
+
+def among(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is in `table`, which has each key once. Only those that pass `screened` are shuffled."""
+    table = table.select(*keys)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left_semi")
+    return lookup(screened(rows, table, keys)[0], table, keys, "left_semi")
+
+
+def apart_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` that are not `among` the table's keys, at the same cost."""
+    table = table.select(*keys)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), "left_anti")
+    suspects, cleared = screened(rows, table, keys)
+    return stack([lookup(suspects, table, keys, "left_anti"), cleared])
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
 
 
 def lookup(
@@ -44,8 +91,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    _require_same_types(rows, table, keys)
     keys = list(keys)
     hot = find_hot_keys(rows, keys, row_count=row_count)
     if hot is None:

@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lendpulse.operators import joins
 from lendpulse.operators.graphs import connected_components, trace_to_roots
 from lendpulse.operators.hot_keys import find_hot_keys
 from lendpulse.operators.joins import first_from, last_before, lookup
+from lendpulse.operators.numbering import numbered
 from lendpulse.operators.series import leaderboard, pack, unpack
 from lendpulse.operators.timeline import Timeline, along_timeline, greatest, least, total
 from tests.support import chart, frame, rows_of, tiny_tasks, unordered
@@ -144,3 +146,28 @@ def test_packing_keeps_order_and_nulls(spark):
     packed = pack(frame(spark, "ord int, label string, value double", points).repartition(3))
     assert tuple(packed.first()) == ([None, None, "c"], [1.5, None, None])
     assert rows_of(unpack(packed)) == unordered(points)
+
+
+@pytest.mark.parametrize("filter_words", [None, 1, 1 << 21], ids=["broadcast", "full filter", "sparse filter"])
+def test_among_and_apart_from_are_exact(spark, monkeypatch, filter_words):
+    if filter_words:
+        monkeypatch.setattr(joins, "is_small", lambda rows: False)
+        monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    keys = [None, *range(300), *[6] * 400, *[7] * 400]
+    rows = frame(spark, "key bigint, value int", [(key, value) for value, key in enumerate(keys)])
+    table = frame(spark, "key bigint", [(key,) for key in (None, *range(0, 400, 3))])
+    assert rows_of(joins.among(rows, table, ["key"])) == rows_of(rows.join(table, "key", "left_semi"))
+    assert rows_of(joins.apart_from(rows, table, ["key"])) == rows_of(rows.join(table, "key", "left_anti"))
+
+
+def test_screening_lets_few_strangers_through(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 2048)
+    suspects, cleared = joins.screened(spark.range(110_000), spark.range(10_000), ["id"])
+    assert 10_000 < suspects.count() == 110_000 - cleared.count() < 11_500
+
+
+@pytest.mark.parametrize("size", [0, 1000])
+def test_numbering_follows_the_order_across_tasks(spark, size):
+    with tiny_tasks(spark):
+        places = numbered(spark.range(size), [F.desc("id")], "place")
+    assert sorted(places.collect()) == [(n, size - 1 - n) for n in range(size)]

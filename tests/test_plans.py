@@ -91,10 +91,17 @@ def test_parents_are_broadcast_only_while_they_are_few(spark, sample_folder, pla
     assert "Broadcast" in plan_of(name)
     monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "_BROADCAST_ROWS", 5)
-    assert "Broadcast" not in plan_of(name)
+    # The one thing still sent to all tasks is a Bloom filter, whose size has a bound.
+    assert all("[_word#" in join for join in re.findall(r"Broadcast\w*Join.*", plan_of(name)))
     assert rows_of(REPORTS[name](spark, sample_folder)) == with_few
 
 
+def test_details_of_many_parents_are_screened_before_their_shuffle(plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda rows: False)
+    above_the_scan = plan_of("past_due_amount").partition("FileScan")[0]
+    assert "LeftSemi" in above_the_scan.rpartition("Exchange")[2]
+
+
 def test_a_refresh_scans_the_loans_three_times(spark, sample_folder):
     edition, lending = Edition(AS_OF), [section for section in SECTIONS if section.source == LENDING]
     series = series_of(lending, edition.reader(FolderSource(spark, LENDING, sample_folder)), edition)
