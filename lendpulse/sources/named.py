@@ -4,9 +4,8 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -15,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendpulse.errors import SchemaMismatch, SourceFailure, require_name
-from lendpulse.functions.times import wall_clock
+from lendpulse.errors import SourceFailure, require_name
 from lendpulse.sources.databases import DatabaseTable, read_database
 from lendpulse.sources.files import Folder
 from lendpulse.sources.schemas import CALL_CENTER, LENDING, RELATIONS, conform, schema_of
+from lendpulse.sources.statements import Statement
 from lendpulse.sources.tables import Table
 
 # Formats without types of their own are read as text, so that no guess costs a leading zero or a cent.
@@ -29,20 +28,6 @@ _TEXT_FORMATS = {
 }
 
 
-def _as_parameter(value: Any) -> Any:
-    """Keep a time without a zone as it is. Spark would read it in the zone of the submitting machine."""
-    return wall_clock(value) if isinstance(value, datetime) and value.tzinfo is None else value
-
-
-def _names_in(spark: SparkSession, query: str) -> tuple[set[str], set[str]]:
-    """The tables that a query reads, and its own common table expressions. Any other statement is refused."""
-    plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query).treeString().lower()
-    read, defined = (
-        re.findall(rf"^[ :+-]*'?{node} \[(.*?)\]", plan, re.MULTILINE) for node in ("unresolvedrelation", "cte")
-    )
-    return set(read), {name for names in defined for name in names.split(", ")}
-
-
 @dataclass(frozen=True)
 class Layout:
     """How a source stores one relation, where that differs from the declaration.
@@ -104,26 +89,17 @@ class Source(ABC):
     ) -> DataFrame:
         """Run a Spark SQL query over this source's relations.
 
-        `parameters` are bound to `:name` markers as typed values, so no value can alter the statement. The
-        relations are offered as common table expressions, which leaves the session's views alone and lets
-        nothing but a query through. The declared ones that the statement reads are found by Spark's parser.
-        Any other table of the source must be listed in `relations`, and is read as it is.
+        `parameters` are bound to `:name` markers as typed values, so no value can alter the statement. Only the
+        relations that it reads are opened. Any table of the source that is not a declared one must be listed in
+        `relations`, and is read as it is. Nothing else can be reached, not even through `IDENTIFIER(:name)`.
         """
-        body = statement.strip().removesuffix(";")
-        read, defined = _names_in(self.spark, body)
-        listed = {name.lower(): name for name in relations}
-        if unknown := sorted(read - defined - RELATIONS.keys() - set(filter(str.isidentifier, listed))):
+        query, listed = Statement(self.spark, statement, parameters), {name.lower(): name for name in relations}
+        read = query.tables()
+        if unknown := sorted(read - RELATIONS.keys() - set(filter(str.isidentifier, listed))):
             raise ValueError(f"list the plain names of the other tables that the statement reads: {unknown}")
-        frames = {}
-        for name in sorted(read & (RELATIONS.keys() | listed.keys())):
-            # A name that the statement defines itself need not exist in the source.
-            with suppress(*([SourceFailure, SchemaMismatch] if name in defined else [])):
-                frames[name] = self.read(name) if name in RELATIONS else self._laid_out(listed[name])
-        values = {name: _as_parameter(value) for name, value in (parameters or {}).items()}
-        if frames:
-            offered = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}_rows}})" for name in frames)
-            body = f"WITH {offered} (\n" + body.replace("{", "{{").replace("}", "}}") + "\n)"
-        return self.spark.sql(body, args=values, **{f"{name}_rows": rows for name, rows in frames.items()})
+        return query.run_on(
+            {name: self.read(name) if name in RELATIONS else self._laid_out(listed[name]) for name in sorted(read)}
+        )
 
     @contextmanager
     def blamed_for(self, problem: str) -> Iterator[None]:

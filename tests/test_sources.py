@@ -135,12 +135,48 @@ def test_query_binds_values_and_accepts_only_queries(spark, database):
         "WITH loans AS (SELECT * FROM leads), calls AS (SELECT * FROM loans) SELECT count(*) FROM calls",
         "WITH leads AS (SELECT count(*) AS n FROM leads) SELECT n FROM leads",
         "SELECT length('{ab}')",
+        "SELECT count(*) FROM leads; -- done",
+        "SELECT count(*) -- all; of them\nFROM leads WHERE '; --' != '' ;; /* done; at last */",
+        "WITH step0 AS (FROM leads), "
+        + ", ".join(f"step{n + 1} AS (FROM step{n})" for n in range(40))
+        + " SELECT count(*) FROM step40",
+        "WITH RECURSIVE loans (n) AS (SELECT 1 FROM leads UNION ALL SELECT n + 1 FROM loans WHERE n < 4) "
+        "SELECT max(n) FROM loans",
+        "FROM leads |> AGGREGATE count(*)",
     ],
 )
 def test_query_opens_only_the_tables_that_it_reads(database, statement):
     assert database.query(statement).first()[0] == 4
 
 
+@pytest.mark.parametrize(("name", "value"), [(":t", "leads"), (":t", "`LEADS`"), ("'le' || :t", "ads")])
+def test_a_parameter_can_name_one_of_the_sources_tables(database, name, value):
+    assert database.query(f"SELECT count('😀') FROM IDENTIFIER({name})", {"t": value}).first()[0] == 4
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "FROM IDENTIFIER(:t)",
+        "FROM parquet.`/somewhere`",
+        "SELECT * FROM (WITH private AS (FROM leads) FROM private), private",
+        "WITH early AS (FROM private), private AS (FROM leads) FROM early",
+    ],
+)
+def test_query_reaches_nothing_outside_its_source(spark, database, statement):
+    spark.range(1).createOrReplaceTempView("private")
+    with pytest.raises(ValueError, match="plain names"):
+        database.query(statement, {"t": "private"})
+
+
+@pytest.mark.parametrize(
+    "statement", ["SELECT 1; DROP TABLE leads", "SELECT 1) UNION (SELECT 2", "FROM leads INSERT INTO leads SELECT *;"]
+)
+def test_only_a_single_query_gets_through(database, statement):
+    with pytest.raises(ParseException):
+        database.query(statement)
+
+
 def test_query_names_the_source_that_lacks_a_table(database):
     with pytest.raises(SourceFailure, match="cannot read loans"):
         database.query("SELECT * FROM leads WHERE loan_number IN (SELECT loan_number FROM loans)")
