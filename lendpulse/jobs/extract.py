@@ -1,47 +1,49 @@
 """Landing the sources' relations as Parquet tables, so that reports do not load the live databases."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.functions.numbers import sum_or_zero
-from lendpulse.functions.times import day_of, month_of
 from lendpulse.operators.rows import stack
 from lendpulse.session import output_folder
 from lendpulse.sources.named import Source, Sources
 from lendpulse.sources.schemas import FILTERED_TIMES, KPI_RELATIONS
 from lendpulse.sources.tables import Table
 
-GRAINS = {"day": day_of, "month": month_of}
+Outcome = TypeVar("Outcome")
+
+# The date that stands for a time, by the size of a table's partitions.
+GRAINS = {"day": "CAST({} AS DATE)", "month": "trunc(CAST({} AS DATE), 'month')"}
 
 
 def land(source: Source, relation: str, output: str, grain: str = "month") -> None:
     """Copy one relation to the table `<output>/<relation>`. If the read fails, the last copy stays.
 
-    Each of its `FILTERED_TIMES` gets a date column beside it, by which `within` skips data. The table is
-    partitioned by the day or month of the first, and its files are sorted by the dates.
+    Each of its `FILTERED_TIMES` gets a date column beside it, by which `within` skips data. The table derives these
+    in every later write too. It is partitioned by the day or month of the first, and its files are sorted by the dates.
     """
-    rows, partition = source.read_whole(relation), None
-    if relation in FILTERED_TIMES:
-        first, *others = FILTERED_TIMES[relation]
-        partition = f"{first}_{grain}"
-        dates = {partition: GRAINS[grain](first)} | {f"{time}_day": day_of(time) for time in (*others, first)}
-        rows = rows.withColumns(dates)
-        if grain == "day":
-            # Without a shuffle, every task could write a small file for every day.
-            rows = rows.hint("rebalance", partition)
-        rows = rows.sortWithinPartitions(*dates)
+    rows, times = source.read_whole(relation), FILTERED_TIMES.get(relation, ())
+    grains = [(time, grain) for time in times[:1]] + [(time, "day") for time in (*times[1:], *times[:1])]
+    dates = {f"{time}_{size}": GRAINS[size].format(time) for time, size in grains}
+    table = Table(source.spark, f"{output}/{relation}", partition_by=next(iter(dates), None), derived=dates)
     with source.blamed_for(f"{relation} could not be copied"):
-        Table(source.spark, f"{output}/{relation}", partition).overwrite(rows)
+        # Without a shuffle, every task could write a small file for every day.
+        table.overwrite(rows, regroup=grain == "day")
 
 
 def extract(
-    sources: Sources, output: str, grain: str = "month", wanted: Mapping[str, Sequence[str]] = KPI_RELATIONS
-) -> None:
-    """Land the `wanted` relations of each source side by side. `output` can then serve as any source's folder.
+    sources: Sources,
+    output: str,
+    grain: str = "month",
+    wanted: Mapping[str, Sequence[str]] = KPI_RELATIONS,
+    copy: Callable[[Source, str, str, str], Outcome] = land,
+) -> dict[str, Outcome]:
+    """`copy` the `wanted` relations of each source side by side. `output` can then serve as any source's folder.
 
     One relation's failure does not hold up the others. The first failure is raised once all have ended.
     """
@@ -49,12 +51,11 @@ def extract(
         raise ValueError(f"unknown grain {grain!r}; choose from {sorted(GRAINS)}")
     copies = [(sources[name], relation) for name, relations in wanted.items() for relation in relations]
     with ThreadPoolExecutor(len(copies)) as pool:
-        running = [
-            pool.submit(inheritable_thread_target(source.spark)(land), source, relation, output, grain)
+        running = {
+            relation: pool.submit(inheritable_thread_target(source.spark)(copy), source, relation, output, grain)
             for source, relation in copies
-        ]
-    for copy in running:
-        copy.result()
+        }
+    return {relation: outcome.result() for relation, outcome in running.items()}
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

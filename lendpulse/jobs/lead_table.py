@@ -46,10 +46,10 @@ def append_batches(
 ) -> None:
     """Append every reply whose rows all fit by position, and list the other replies in `refused`.
 
-    The values go to `columns`, or else to all of the table's columns, so this serves any table.
+    The values go to `columns`, or else to all of the table's own columns, so this serves any table.
     """
     target = sources[source].table(table)
-    with cached(positional_batches(replies, target.read().select(*columns or ["*"]).schema)) as batches:
+    with cached(positional_batches(replies, target.read().select(*columns or target.columns()).schema)) as batches:
         refused.overwrite(batches.where(F.col("reason").isNotNull()).select("reply_id", "reason"))
         target.append(batches.where(F.col("reason").isNull()).select(F.inline("rows")))
 
@@ -88,6 +88,12 @@ def upsert_records(sources: Sources, source: str, table: str, records: DataFrame
     target.upsert(_kept_by(stored, winners), ["loan_number"])
 
 
+def application_leads(loans: DataFrame) -> DataFrame:
+    """One lead per loan number, received when that number was first applied for."""
+    applications = loans.where((F.col("loan_number") != "") & F.col("applied_at").isNotNull())
+    return applications.groupBy("loan_number").agg(F.min("applied_at").alias("received_at"))
+
+
 def sync_applications(sources: Sources, source: str, table: str, loans: DataFrame) -> None:
     """Merge the lending source's applications into the target, one lead per loan number.
 
@@ -96,13 +102,7 @@ def sync_applications(sources: Sources, source: str, table: str, loans: DataFram
     target = sources[source].table(table)
     stored = target.read()
     known = stored.select("loan_number", F.lit("matched").alias("action")).distinct()
-    incoming = (
-        loans.where((F.col("loan_number") != "") & F.col("applied_at").isNotNull())
-        .groupBy("loan_number")
-        .agg(F.min("applied_at").alias("received_at"))
-        .join(known, "loan_number", "left")
-        .fillna({"action": "inserted"})
-    )
+    incoming = application_leads(loans).join(known, "loan_number", "left").fillna({"action": "inserted"})
     target.upsert(_kept_by(stored, incoming), ["loan_number"])
 
 

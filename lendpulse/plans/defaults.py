@@ -51,10 +51,7 @@ def debit_outcomes(payments: DataFrame, terms: Vocabulary = STANDARD) -> DataFra
 
 
 def leading_debits(outcomes: DataFrame, depth: int) -> DataFrame:
-    """Reduce `debit_outcomes` to each loan's first `depth` times, numbered `n`. One failure spoils a time.
-
-    The result is valid input again, so it can be kept current by adding new outcomes to it.
-    """
+    """Reduce `debit_outcomes` to each loan's first `depth` times, numbered `n`. One failure spoils a time."""
     times = outcomes.groupBy("loan_id", "debit_at").agg(F.bool_or("defaulted").alias("defaulted"))
     return first_few(times, ["loan_id"], "debit_at", depth, rank="n").select("loan_id", "n", "debit_at", "defaulted")
 

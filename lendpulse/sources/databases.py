@@ -48,6 +48,10 @@ class DatabaseTable:
         self._name = name
         self._options = {**_DEFAULT_OPTIONS, **options}
 
+    def columns(self) -> list[str]:
+        """The columns that writers supply."""
+        return self.read().columns
+
     def read(self) -> DataFrame:
         """The table's rows at the time the frame is computed."""
         return read_database(self._spark, self._name, self._options)

@@ -4,6 +4,10 @@ Spark's own overwrite deletes the old files before the new ones exist, and its a
 one. Here Spark writes each change to a new folder under `data/`, and a small file in `versions/` then lists
 the folders that make up the table. A job that stops half-way leaves the previous version as it was.
 
+A table can have derived columns, which every write computes anew, and a key. Both are stored with it, so they hold
+for whoever opens it. In a keyed table, the first folder of a partition is settled and the later ones are its change
+log. An append only adds to the log, a read applies it, and compacting folds it in.
+
 Nothing is ever deleted; `unused_folders` tells housekeeping what can go. One writer at a time is assumed.
 """
 
@@ -18,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendpulse.operators.joins import lookup
+from lendpulse.operators.joins import among, lookup
+from lendpulse.operators.rows import stack
 from lendpulse.session import materialized
 from lendpulse.sources.files import Folder
+from lendpulse.sources.keys import Key
 from lendpulse.sources.schemas import fit_to_table
 
 Progress = Mapping[str, str | int | None]
@@ -39,13 +45,19 @@ class _Version:
     partition_by: str | None = None
     folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+    key: dict | None = None
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` would fall in, which are no more than the folders they would fill."""
         if not self.partition_by:
             return {""}
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        return {value or _NULL_PARTITION for (value,) in values}
+        partition = F.expr(self.derived.get(self.partition_by, f"`{self.partition_by}`"))
+        return {value or _NULL_PARTITION for (value,) in rows.select(partition.cast("string")).distinct().collect()}
+
+    def scattered(self, appends_above: int) -> set[str]:
+        """The partitions that are spread over more than this many folders."""
+        return {name for name, count in Counter(map(_partition, self.folders)).items() if count > appends_above}
 
     def only(self, partitions: Collection[str]) -> "_Version":
         """This version without the folders of other partitions."""
@@ -62,17 +74,28 @@ def _partition(folder: str) -> str:
 
 
 class Table:
-    """The table at `path`. `partition_by` names a column to lay out a new or overwritten table by.
+    """The table at `path`. The other arguments describe a new or overwritten table, and are not needed later.
+
+    `partition_by` names a column to lay it out by. `derived` gives columns as SQL expressions over the others, and
+    files are sorted by these. With a `key`, which must always fall in the same partition, only current rows are read.
 
     Every change takes a `progress` mapping that is stored in the same step as the rows. A job notes there
     how far it has come, and so can tell after a stop whether its last write took place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        derived: Mapping[str, str] | None = None,
+        key: Key | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = partition_by
-        self._seen = _Version(partition_by=partition_by)
+        layout = {"partition_by": partition_by, "derived": derived, "key": key and asdict(key)}
+        self._layout = {name: value for name, value in layout.items() if value}
+        self._seen = _Version(**self._layout)
 
     def exists(self) -> bool:
         """Whether the table has been written at least once."""
@@ -82,6 +105,11 @@ class Table:
         """What the writers have noted so far, later notes replacing earlier ones of the same name."""
         return self._current().progress
 
+    def columns(self) -> list[str]:
+        """The columns that writers supply, which are all but the derived ones."""
+        current = self._existing()
+        return [name for name in StructType.fromJson(current.schema).names if name not in current.derived]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
         return self._rows(self._existing())
@@ -91,19 +119,20 @@ class Table:
         current = self._existing()
         return self._rows(current.only(current.partitions_of(rows)))
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace all rows, and the schema."""
-        current = self._current()
-        layout = self._partition_by or current.partition_by
-        self._write(replace(current, schema=None, folders=(), partition_by=layout), rows, progress, replacing=True)
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None, regroup: bool = False) -> None:
+        """Replace all rows, and the schema. `regroup` shuffles them by partition first, which makes fewer files."""
+        empty = replace(self._current(), schema=None, folders=(), **self._layout)
+        self._write(empty, self._shaped(empty, rows), progress, replacing=True, regroup=regroup)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add all of `rows` or, on failure, none. Columns they lack are null."""
-        self._write(self._current(), rows, progress, replacing=False)
+    def append(self, rows: DataFrame, progress: Progress | None = None, regroup: bool = False) -> None:
+        """Add all of `rows` or, on failure, none. Columns they lack are null. In a keyed table this is an upsert."""
+        current = self._current()
+        self._write(current, self._shaped(current, rows), progress, replacing=False, regroup=regroup)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the partitions that `rows` fall in and keep the others."""
-        self._write(self._current(), rows, progress, replacing=True)
+        current = self._current()
+        self._write(current, self._shaped(current, rows), progress, replacing=True)
 
     def merge(
         self,
@@ -111,26 +140,28 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine(their stored rows, changes)`."""
+        """Rewrite the partitions that `changes` fall in as `combine(their stored rows, changes)`.
+
+        Any of the combined rows that fall in other partitions are added to those.
+        """
         current = self._current()
         touched = current.partitions_of(changes)
         combined = combine(self._rows(current.only(touched)) if current.number else changes.limit(0), changes)
-        if len(touched) > FILES_PER_TASK:
-            combined = combined.hint("rebalance", current.partition_by)
-        untouched = set(map(_partition, current.folders)) - touched
-        self._write(current.only(untouched), combined, progress, replacing=False)
+        untouched = current.only(set(map(_partition, current.folders)) - touched)
+        regroup = len(touched) > FILES_PER_TASK
+        self._write(untouched, self._shaped(current, combined), progress, replacing=False, regroup=regroup)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
         """Let each of `rows`, which are unique in `keys`, replace all stored rows with its key.
 
-        In a partitioned table, a key must always fall in the same partition.
+        A key may move between the partitions of a derived column, as a loan does when its date changes. The stored
+        keys are then read to find its old place. In other tables it must always fall in the same partition.
         """
-
-        def put_in_place(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            kept = lookup(stored, incoming.select(*keys), keys, "left_anti")
-            return incoming.unionByName(kept, allowMissingColumns=True)
-
-        self.merge(materialized(rows), put_in_place, progress)
+        rows, current = materialized(rows), self._current()
+        can_move = current.number and current.partition_by in current.derived
+        outdated = among(self.read(), rows, keys) if can_move else rows
+        incoming = rows.select(*keys)
+        self.merge(outdated, lambda stored, _: stack([rows, lookup(stored, incoming, keys, "left_anti")]), progress)
 
     def note(self, progress: Progress) -> None:
         """Store `progress` without changing a row."""
@@ -141,13 +172,16 @@ class Table:
         """Drop every row. The table stays readable, with its columns and types."""
         self._commit(self._existing().only(()))
 
-    def compact(self, appends_above: int = 64, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite each partition that many appends have scattered, with the same rows or with `reduce` of them."""
+    def compact(self, appends_above: int = 64) -> None:
+        """Rewrite each partition that many appends have scattered. The table reads as it did."""
         current = self._existing()
-        appends = Counter(map(_partition, current.folders))
-        if scattered := {partition for partition, count in appends.items() if count > appends_above}:
-            rows = self._rows(current.only(scattered))
-            self._write(current, reduce(rows) if reduce else rows, None, replacing=True)
+        if scattered := current.scattered(appends_above):
+            self._write(current, self._rows(current.only(scattered)), None, replacing=True, regroup=bool(current.key))
+
+    def fold_log(self) -> None:
+        """If this is a keyed table, rewrite the partitions that have a log, so that reading is a plain scan again."""
+        if self.exists() and self._current().key:
+            self.compact(appends_above=1)
 
     def unused_folders(self) -> list[str]:
         """The writes of which the current version uses nothing. A running reader or writer may still."""
@@ -173,16 +207,38 @@ class Table:
         return current
 
     def _rows(self, version: _Version) -> DataFrame:
+        logged = version.only(version.scattered(1)).folders if version.key else []
+        plain = self._scan(version, set(version.folders).difference(logged))
+        if not logged:
+            return plain
+        settled = set({_partition(folder): folder for folder in reversed(logged)}.values())
+        scans = (self._scan(version, folders) for folders in (settled, set(logged) - settled))
+        return stack([plain, Key(**version.key).after(*scans)])
+
+    def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not version.folders:
+        if not folders:
             return fit_to_table(self._spark.range(0).select(), schema, self._folder.path)
-        paths = [self._folder / f"data/{folder}" for folder in version.folders]
+        paths = [self._folder / f"data/{folder}" for folder in sorted(folders)]
         reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, base: _Version, rows: DataFrame, progress: Progress | None, replacing: bool) -> None:
-        if base.schema:
-            rows = fit_to_table(rows, StructType.fromJson(base.schema), self._folder.path)
+    def _shaped(self, version: _Version, rows: DataFrame) -> DataFrame:
+        """`rows` as the table stores them. Whatever they hold in a derived column is ignored."""
+        rows = rows.drop(*version.derived)
+        if version.schema:
+            rows = fit_to_table(rows, StructType.fromJson(version.schema), self._folder.path)
+        if version.derived:
+            rows = rows.withColumns({name: F.expr(text) for name, text in version.derived.items()})
+        return Key(**version.key).current(rows) if version.key else rows
+
+    def _write(
+        self, base: _Version, rows: DataFrame, progress: Progress | None, replacing: bool, regroup: bool = False
+    ) -> None:
+        if regroup and base.partition_by:
+            rows = rows.hint("rebalance", base.partition_by)
+        if base.derived:
+            rows = rows.sortWithinPartitions(*base.derived)
         # Named like a partition, the folders of different writes can be read, and pruned, as one scan.
         write, column = f"table_write=w{uuid.uuid4().hex}", base.partition_by
         rows.write.parquet(self._folder / f"data/{write}", partitionBy=column)

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lendpulse.errors import SourceFailure
 from lendpulse.operators.rows import stack
 from lendpulse.session import cached, output_folder
+from lendpulse.sources.files import Folder
+from lendpulse.sources.keys import Key
 from lendpulse.sources.named import load
 from lendpulse.sources.schemas import schema_of
 from lendpulse.sources.tables import FILES_PER_TASK, Table
@@ -50,12 +52,11 @@ def unseen(rows: DataFrame, table: Table, *keys: str) -> DataFrame:
     new = rows.dropDuplicates([*keys])
     if table.exists():
         new = new.join(table.read_partitions_of(rows), [*keys], "left_anti")
-    return _in_few_files(new, rows)
+    return new.hint("rebalance", "bucket") if _is_scattered(rows) else new
 
 
-def _in_few_files(rows: DataFrame, made_from: DataFrame) -> DataFrame:
-    is_scattered = made_from.select("bucket").distinct().count() > FILES_PER_TASK
-    return rows.hint("rebalance", "bucket") if is_scattered else rows
+def _is_scattered(rows: DataFrame) -> bool:
+    return rows.select("bucket").distinct().count() > FILES_PER_TASK
 
 
 @dataclass(frozen=True)
@@ -85,15 +86,15 @@ class Batch:
             table.append(rows, {_LAST_BATCH: self.number})
             table.compact(APPENDS_PER_COMPACTION)
 
-    def append_reduced(self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Append `reduce(rows)` to a table in buckets, whose readers apply `reduce` again.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Let `rows` replace what they outdate in a keyed table that is laid out in buckets.
 
-        The cost follows the batch, however many buckets it touches. Outdated rows are dropped when their bucket
-        is compacted.
+        They go to the table's log, so the cost follows the batch, however many buckets it touches. A bucket is
+        rewritten only when its log has grown long.
         """
         if self._is_due(table):
-            table.append(_in_few_files(reduce(rows), rows), {_LAST_BATCH: self.number})
-            table.compact(APPENDS_PER_COMPACTION, lambda stored: reduce(stored).hint("rebalance", "bucket"))
+            table.append(rows, {_LAST_BATCH: self.number}, regroup=_is_scattered(rows))
+            table.compact(APPENDS_PER_COMPACTION)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the table's partitions that `rows` fall in; see `Table.merge`."""
@@ -127,9 +128,9 @@ class Job:
         """A job that catches up and stops, at `output` or in a scratch folder."""
         return cls(spark, output_folder(spark, output, purpose))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, key: Key | None = None) -> Table:
         """One of the job's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        return Table(self.spark, f"{self.folder}/{name}", partition_by, key=key)
 
     def start(self, stream: DataFrame, apply: Callable[[Batch], None]) -> StreamingQuery:
         """Call `apply` with the new or updated rows of each micro-batch."""
@@ -144,3 +145,9 @@ class Job:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Wait until `query` has caught up or is stopped, and then fold the logs of the job's keyed tables in."""
+        query.awaitTermination()
+        for name in Folder(self.spark, self.folder).names_in(""):
+            self.table(name).fold_log()

@@ -6,16 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.functions.numbers import sum_or_zero, whole_percent
 from lendpulse.functions.times import day_of
-from lendpulse.plans.defaults import debit_outcomes, leading_debits
-from lendpulse.plans.history import dated_entries, latest_entries
+from lendpulse.plans.defaults import debit_outcomes
+from lendpulse.plans.history import ENTRY_ORDER, dated_entries
+from lendpulse.sources.keys import Key
 from lendpulse.streaming.core import Batch, Job, arrivals, in_buckets
 from lendpulse.vocabulary import STANDARD, Vocabulary
 
-_BALANCE_COLUMNS = ("status", "outstanding_principal", "outstanding_total")
-
-
-def _latest(entries: DataFrame) -> DataFrame:
-    return latest_entries(entries, *_BALANCE_COLUMNS)
+_BALANCE_COLUMNS = ("loan_id", "entry_id", "effective_at", "status", "outstanding_principal", "outstanding_total")
 
 
 def start_returned_percent(payments: DataFrame, job: Job, terms: Vocabulary = STANDARD) -> StreamingQuery:
@@ -42,38 +39,18 @@ def start_payment_defaults(
     """Keep the table `leading_debits`: each loan's first debit times, and whether a debit failed at each.
 
     A time that a late debit has pushed out can never come back, so the stored rows are all the state needed.
-    Read the table with `current_leading_debits`.
+    The table keeps the `depth` with which it was begun.
     """
-    leading = job.table("leading_debits", partition_by="bucket")
-
-    def apply(batch: Batch) -> None:
-        batch.append_reduced(leading, batch.rows, lambda rows: in_buckets(leading_debits(rows, depth), "loan_id"))
-
-    return job.start(in_buckets(debit_outcomes(payments, terms), "loan_id"), apply)
-
-
-def current_leading_debits(job: Job, depth: int = 3) -> DataFrame:
-    """One row per loan and position, from what `start_payment_defaults` has stored to at least this depth."""
-    return leading_debits(job.table("leading_debits").read(), depth)
+    leading = job.table("leading_debits", "bucket", Key("loan_id", ["defaulted"], series="debit_at", depth=depth))
+    outcomes = in_buckets(debit_outcomes(payments, terms), "loan_id")
+    return job.start(outcomes, lambda batch: batch.upsert(leading, batch.rows))
 
 
 def start_loan_balances(loan_history: DataFrame, job: Job) -> StreamingQuery:
-    """Keep the table `balances`: each loan's latest entry by effective time, not by time of arrival.
-
-    Read the table with `current_balances`.
-    """
-    balances = job.table("balances", partition_by="bucket")
-
-    def apply(batch: Batch) -> None:
-        batch.append_reduced(balances, batch.rows, lambda entries: in_buckets(_latest(entries), "loan_id"))
-
-    posted = dated_entries(loan_history).select("loan_id", "entry_id", "effective_at", *_BALANCE_COLUMNS)
-    return job.start(in_buckets(posted, "loan_id"), apply)
-
-
-def current_balances(job: Job) -> DataFrame:
-    """One row per loan, from what `start_loan_balances` has stored."""
-    return _latest(job.table("balances").read())
+    """Keep the table `balances`: one row per loan, its latest entry by effective time and not by time of arrival."""
+    balances = job.table("balances", "bucket", Key("loan_id", ENTRY_ORDER))
+    posted = in_buckets(dated_entries(loan_history).select(*_BALANCE_COLUMNS), "loan_id")
+    return job.start(posted, lambda batch: batch.upsert(balances, batch.rows))
 
 
 def run_stream_returned_percent(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -86,12 +63,12 @@ def run_stream_returned_percent(spark: SparkSession, folder: str, output: str |
 def run_stream_payment_defaults(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Catch up on the payments, and return each loan's first three debit times with their outcome."""
     job = Job.at(spark, output, "payment-defaults")
-    start_payment_defaults(arrivals(spark, folder, "payments"), job).awaitTermination()
-    return current_leading_debits(job)
+    job.finish(start_payment_defaults(arrivals(spark, folder, "payments"), job))
+    return job.table("leading_debits").read().select("loan_id", "n", "debit_at", "defaulted")
 
 
 def run_stream_loan_balance_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Catch up on the balance entries, and return each loan's current balance."""
     job = Job.at(spark, output, "loan-balances")
-    start_loan_balances(arrivals(spark, folder, "loan_history"), job).awaitTermination()
-    return current_balances(job)
+    job.finish(start_loan_balances(arrivals(spark, folder, "loan_history"), job))
+    return job.table("balances").read().select(*_BALANCE_COLUMNS)

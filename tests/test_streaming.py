@@ -90,18 +90,38 @@ def test_a_late_debit_shifts_positions_and_leaves_other_buckets_alone(spark, tmp
     ]
 
 
-def test_a_small_batch_rewrites_nothing_until_its_bucket_is_compacted(spark, tmp_path, monkeypatch):
+def test_a_running_job_keeps_one_row_per_loan_and_rewrites_a_bucket_only_now_and_then(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(core, "APPENDS_PER_COMPACTION", 3)
-    balances, files, stored = Table(spark, f"{tmp_path}/job/balances"), [], []
-    for batch, loans in enumerate([range(100), [7], [7], [8], [7]]):
-        entries = records("entry_id loan_id effective_at", *((batch, loan, "2022-01-01") for loan in loans))
-        deliver(tmp_path, "loan_history", arrow_table("loan_history", entries))
-        current = lending.run_stream_loan_balance_upsert(spark, str(tmp_path), f"{tmp_path}/job")
-        files.append(set(balances.read().inputFiles()))
-        stored.append(balances.read().count())
-    assert files[0] < files[1] < files[2] and not files[2] & files[3]
-    assert stored == [100, 101, 102, 100, 101]
-    assert (current.count(), rows_of(current.where("entry_id > 0")["loan_id", "entry_id"])) == (100, [(7, 4), (8, 3)])
+    (tmp_path / "loan_history.parquet").mkdir()
+    job = Job(spark, f"{tmp_path}/job", every="100 milliseconds")
+    query = lending.start_loan_balances(arrivals(spark, str(tmp_path), "loan_history"), job)
+    balances, files, expected = Table(spark, f"{tmp_path}/job/balances"), [], {}
+    try:
+        for entry, loans in [(5, [*range(100), 1 << 30]), (6, [7]), (1, [7, 200]), (7, [8]), (8, [7, 7])]:
+            entries = records("entry_id loan_id effective_at", *((entry, loan, "2022-01-01") for loan in loans))
+            deliver(tmp_path, "loan_history", arrow_table("loan_history", entries))
+            query.processAllAvailable()
+            expected |= {loan: max(entry, expected.get(loan, 0)) for loan in loans}
+            assert sorted(balances.read()["loan_id", "entry_id"].collect()) == sorted(expected.items())
+            files.append(set(balances.read().inputFiles()))
+    finally:
+        query.stop()
+    assert files[0] < files[1] < files[2] and files[3] < files[4]
+    assert all("bucket=256" in name for name in files[2] & files[3])
+
+    job.finish(query)
+    stored = spark.read.parquet(*balances.read().inputFiles())
+    assert sorted(stored["loan_id", "entry_id"].collect()) == sorted(expected.items())
+
+
+def test_the_stored_debits_are_current_before_their_log_is_folded_in(spark, awkward_folder, tmp_path):
+    payments = pq.read_table(f"{awkward_folder}/payments.parquet")
+    for part in (payments[1::2], payments[::2], payments[:30]):
+        deliver(tmp_path, "payments", part)
+        stream = arrivals(spark, str(tmp_path), "payments")
+        lending.start_payment_defaults(stream, Job(spark, f"{tmp_path}/job")).awaitTermination()
+    stored = Table(spark, f"{tmp_path}/job/leading_debits").read().select("loan_id", "n", "debit_at", "defaulted")
+    assert_matches_sql(stored, awkward_folder, definition("leading_debits"))
 
 
 @pytest.mark.parametrize(
