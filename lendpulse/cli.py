@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendpulse import dashboard, jobs, models, plans, streaming
 from lendpulse.dashboard.backfill import backfill
 from lendpulse.dashboard.custom import publish_custom_metric
-from lendpulse.dashboard.refresh import refresh
+from lendpulse.dashboard.lead_service import publish_lead_service
+from lendpulse.dashboard.refresh import refresh, refresh_from_landed
 from lendpulse.dashboard.screens import ALL_SCREENS, ROSTER, USUAL_SCREENS, Edition
 from lendpulse.dashboard.store import Dashboard
 from lendpulse.errors import SourceFailure
 from lendpulse.functions.times import MONTH_NAMES
 from lendpulse.jobs import lead_table
+from lendpulse.jobs.catch_up import catch_up
 from lendpulse.jobs.extract import GRAINS, extract
 from lendpulse.jobs.loan_tape import export_tape
 from lendpulse.jobs.quality import check_sources
@@ -72,7 +74,15 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     edition = Edition(args.as_of, args.language, _terms(args), args.loose_codes)
     sources = _sources(spark, args)
     roster = sources[args.roster_source].read(ROSTER) if args.roster_source else None
-    refresh(sources, Dashboard.open(spark, args.dashboard), edition, args.screens, args.resume, roster)
+    request = (Dashboard.open(spark, args.dashboard), edition, args.screens, args.resume, roster)
+    if args.landed:
+        refresh_from_landed(sources, args.landed, *request)
+    else:
+        refresh(sources, *request)
+
+
+def _lead_service(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_lead_service(_sources(spark, args), args.dashboard, Edition(args.as_of, args.language, _terms(args)))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,7 +101,7 @@ def _tape(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     wanted = {args.only[0]: [args.only[1]]} if args.only else KPI_RELATIONS
-    extract(_sources(spark, args), args.output, args.grain, wanted)
+    (catch_up if args.catch_up else extract)(_sources(spark, args), args.output, args.grain, wanted)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +134,8 @@ def _leads(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, relations = STREAMS[args.name]
     streams = (arrivals(spark, args.folder, relation) for relation in relations)
-    start(*streams, Job(spark, args.output, args.every)).awaitTermination()
+    job = Job(spark, args.output, args.every)
+    job.finish(start(*streams, job))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,6 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--language", choices=MONTH_NAMES, default="en", help="of the contact screen's labels")
     added.add_argument("--loose-codes", action="store_true", help="ignore case and trailing spaces in codes")
     added.add_argument("--resume", action="store_true", help="continue the last refresh if it was interrupted")
+    added.add_argument("--landed", help="first catch up the landed tables in this folder, and compute from those")
+
+    added = command("lead-service", _lead_service, "publish how fast fresh applications are contacted")
+    added.add_argument("--dashboard", required=True, help="folder of the dashboard, and of the merged lead table")
+    added.add_argument("--as-of", **reporting_date)
+    added.add_argument("--language", choices=MONTH_NAMES, default="en", help="of the labels")
 
     added = command("publish", _publish, "publish the result of a Spark SQL query as a series")
     added.add_argument("statement", help="the query, with :name markers for its parameters")
@@ -192,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--output", required=True, help="folder of the landed tables")
     added.add_argument("--only", nargs=2, metavar=("SOURCE", "RELATION"), help="land this instead of the usual six")
     added.add_argument("--grain", choices=GRAINS, default="month", help="size of the tables' partitions")
+    added.add_argument("--catch-up", action="store_true", help="apply only the rows that differ from the landed ones")
 
     added = command("check", _check, "count and quarantine faulty input rows")
     added.add_argument("--quarantine", required=True, help="folder of the quarantine table")

@@ -18,18 +18,27 @@ from lendpulse.vocabulary import REPORTING_DATE, STANDARD, Vocabulary
 
 
 def lead_waits(leads: DataFrame, calls: DataFrame, terms: Vocabulary = STANDARD) -> DataFrame:
-    """Each distinct lead with the exact `wait_seconds` until an agent first called it, null if none did."""
+    """Each distinct lead with `contact_at`, when an agent first called it, and the exact `wait_seconds`; else nulls."""
     # The match reads its input several times, so the parameters are parsed once beforehand.
     contacts = materialized(calls.where(terms.is_agent_call()).select(dialed_loan_number(), "call_at"))
     matched = first_from(leads.select("loan_number", "received_at"), contacts, "loan_number", "received_at", "call_at")
+    contact = F.col("match.call_at").alias("contact_at")
     wait = seconds_between(F.col("received_at"), F.col("match.call_at"))
-    return matched.select("loan_number", "received_at", wait.alias("wait_seconds"))
+    return matched.select("loan_number", "received_at", contact, wait.alias("wait_seconds"))
 
 
 def lead_to_contact_minutes(
     leads: DataFrame, calls: DataFrame, as_of: date, days: int = 7, terms: Vocabulary = STANDARD
 ) -> DataFrame:
     """Per day of receipt, the leads, those contacted at any later time, and their mean wait in minutes."""
+    return lead_service_levels(leads, calls, as_of, days, terms).drop("same_day_percent")
+
+
+def lead_service_levels(
+    leads: DataFrame, calls: DataFrame, as_of: date, days: int = 7, terms: Vocabulary = STANDARD
+) -> DataFrame:
+    """`lead_to_contact_minutes`, and the percentage of all of a day's leads that were contacted on that date."""
+    same_day = F.count_if(day_of("contact_at") == day_of("received_at"))
     recent = within(leads, "received_at", trailing_days(as_of, days))
     since = within(calls, "call_at", trailing_days(as_of, days, until=None))
     return (
@@ -39,6 +48,7 @@ def lead_to_contact_minutes(
             F.count("*").alias("leads"),
             F.count("wait_seconds").alias("contacted"),
             F.try_divide(F.sum("wait_seconds").cast("double"), F.count("wait_seconds") * 60).alias("mean_minutes"),
+            (100 * same_day / F.count("*")).alias("same_day_percent"),
         )
     )
 

@@ -45,6 +45,18 @@ def test_refresh_and_publish_share_a_dashboard(config, tmp_path):
     }
 
 
+def test_a_refresh_through_landed_tables_and_the_lead_service(spark, config, tmp_path):
+    common = [config, f"--dashboard={tmp_path}/board", "--as-of=2022-03-03"]
+    assert main(["extract", config, f"--output={tmp_path}/landed", "--catch-up", "--only", "lending", "loans"]) == 0
+    assert main(["refresh", *common, f"--landed={tmp_path}/landed", "--screens", "screen1", "screen3"]) == 0
+    assert main(["lead-service", *common]) == 0
+    published = json.loads((tmp_path / "board/dashboard.json").read_text())
+    values = {metric: series["datasets"] for metric, series in published["screen1"].items()}
+    assert values == {"timeToContact": [4], "minutes_to_contact": [None], "same_day_percent": [0]}
+    assert published["screen3"]["calls"] == {"labels": ["Harbor"], "datasets": [1]}
+    assert Table(spark, f"{tmp_path}/landed/calls").read().count() == 1
+
+
 def test_the_site_screen_is_published_from_the_roster(config, tmp_path):
     screen = ["--screens", "screen3", "--roster-source=lending"]
     assert main(["refresh", config, f"--dashboard={tmp_path}/board", "--as-of=2022-03-03", *screen]) == 0

@@ -9,6 +9,7 @@ import pytest
 from lendpulse.dashboard.archive import scan, series_changes
 from lendpulse.dashboard.backfill import backfill
 from lendpulse.dashboard.custom import publish_custom_metric
+from lendpulse.dashboard.lead_service import publish_lead_service
 from lendpulse.dashboard.refresh import refresh
 from lendpulse.dashboard.screens import CONTACT, PRODUCTION, SITES, Edition
 from lendpulse.dashboard.store import DOCUMENT_NAME, Dashboard
@@ -94,6 +95,39 @@ def test_resuming_never_keeps_figures_of_an_earlier_run(spark, folder, dashboard
     assert document(dashboard)[PRODUCTION]["production"] == series(("March 1", 2))
 
 
+def test_a_finished_run_of_fewer_screens_is_not_resumed(spark, folder, dashboard, tmp_path):
+    refresh(Sources.in_folder(spark, folder), dashboard, Edition(AS_OF), [CONTACT])
+    calls = records("call_at campaign peer_account params", ("2022-03-02", "LOANS<-", "ana", "days=5"))
+    grown = Sources.in_folder(spark, write_tables(tmp_path / "grown", calls=calls))
+    refresh(grown, dashboard, Edition(AS_OF), [CONTACT, PRODUCTION], resume=True)
+    assert document(dashboard)[CONTACT] == {"timeToContact": series(("March 2", 5))}
+
+
+def test_lead_service_is_measured_from_the_merged_leads(spark, dashboard, tmp_path):
+    leads = [("1", "2022-03-01 11:00"), ("3", "2022-03-01 23:00"), ("3", "2022-03-01 23:00"), (None, "2022-03-02")]
+    applied = records("loan_number applied_at", ("1", "2022-03-01 10:00"), ("2", "2022-03-01"), ("4", "2022-03-01"))
+    calls = records(
+        "call_at peer_account params",
+        ("2022-03-01 10:30", "ana", "loan=1"),
+        ("2022-03-01 09:00", "Predictive", "loan=2"),
+        ("2022-03-02 01:00", "ana", "loan=3"),
+    )
+    sources = Sources.in_folder(spark, write_tables(tmp_path / "own", leads=leads, loans=applied, calls=calls))
+    expected = {
+        "minutes_to_contact": series(("March 1", 75), ("March 2", None)),
+        "same_day_percent": series(("March 1", 25), ("March 2", 0)),
+    }
+    for _ in range(2):
+        publish_lead_service(sources, str(tmp_path), Edition(AS_OF))
+        assert document(dashboard) == {CONTACT: expected, "screen2": EXISTING["screen2"]}
+        assert Table(spark, f"{tmp_path}/leads").read().count() == 6
+
+    offline = Sources(sources[LENDING], FolderSource(spark, CALL_CENTER, f"{tmp_path}/absent"))
+    with pytest.raises(SourceFailure, match="'call_center'"):
+        publish_lead_service(offline, str(tmp_path), Edition(AS_OF))
+    assert document(dashboard)[CONTACT] == expected
+
+
 def test_resuming_with_another_edition_starts_over(spark, dashboard, tmp_path):
     calls = records("call_at campaign peer_account params", ("2022-03-01", "LOANS<-", "ana", "days=3"))
     tables = write_tables(tmp_path / "tables", calls=calls)

@@ -18,6 +18,7 @@ RESULT_OF = {
     "dashboard_refresh": "refreshed_dashboard",
     "dashboard_refresh_restart": "outage_drill_stages",
     "dashboard_scan": "saved_points",
+    "fresh_lead_service_level": "dashboard_with_lead_service",
     "late_entry_restatement": "restated_principal",
     "lead_bulk_append": "leads_with_batches",
     "lead_record_save": "leads_with_saved_records",
