@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lendpulse.llm.batches import Batches, bounds_of, cut_bytes, flat_bytes, lists, sliced, whole_text
-from lendpulse.llm.corpus import read_table, tokenizer_file
+from lendpulse.llm.corpus import corpus_job, read_table, tokenizer_file
 
 ID = np.dtype("<u4")
 
@@ -219,6 +219,7 @@ def round_trip(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     return _texts(documents).mapInArrow(there_and_back, f"{_ENCODED}, utf8 binary")
 
 
+@corpus_job
 def run_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document with the multilingual vocabulary, and report digests of both results."""
     bpe = ByteBpe.from_rank_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))

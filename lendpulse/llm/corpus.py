@@ -1,6 +1,8 @@
-"""Finding a corpus's tables and the tokenizer files."""
+"""Finding a corpus's tables and the tokenizer files, and preparing a session for jobs on them."""
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,14 +10,24 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `documents`, `labels`, `pages` or `embeddings` of the corpus in `folder`.
+def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point that takes the session first, and gives it small Arrow batches unless it has chosen a size.
 
-    Unless the session has chosen a size for Arrow batches, this sets a small one. Ten thousand documents in a batch
-    would be held several times over outside an executor's heap.
+    Ten thousand documents in a batch would be held several times over outside an executor's heap. The setting outlasts
+    the call, since the result is computed later.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "2m")
+
+    @wraps(job)
+    def prepared(spark: SparkSession, *args, **options) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, "2m")
+        return job(spark, *args, **options)
+
+    return prepared
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the Parquet tables of the corpus in `folder`, such as `documents`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import Batches, Tokens, byte_kinds, lists, per_text, sliced, split_tokens, summed, whole_text
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.window_network import Shape, WindowNetwork
 from lendpulse.operators.joins import lookup
 from lendpulse.session import materialized
@@ -182,6 +182,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
+@corpus_job
 def run_pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Train the masked model on all documents, and score each of them."""
     documents = read_table(spark, folder, "documents")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import bounds_of
 from lendpulse.llm.block_search import BLOCK_VALUES, best_per_query, finite_vectors, search_in_blocks
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.session import materialized
 
 _SCORE_LIMIT = 2**62
@@ -121,6 +121,7 @@ def quantized(embeddings: DataFrame, levels: int = 256) -> DataFrame:
     return finite_vectors(embeddings).select("vec_id", F.map_from_entries(entries).alias("weights"))
 
 
+@corpus_job
 def run_top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best quantized embeddings for each one whose id is a multiple of 50."""
     vectors = quantized(read_table(spark, folder, "embeddings"))

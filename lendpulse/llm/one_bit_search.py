@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import Batches, flat_bytes, matrix, summed
 from lendpulse.llm.block_search import BLOCK_VALUES, best_per_query, finite_vectors, search_in_blocks
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.session import materialized
 
 # The error falls with the root of a code's length, so short vectors are rotated into at least this many dimensions.
@@ -139,6 +139,7 @@ def nearest(
     return search_in_blocks(index.rows, queries, "embedding", search, k, pa.float64(), block_values)
 
 
+@corpus_job
 def run_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings for each one whose id is a multiple of 20."""
     embeddings = read_table(spark, folder, "embeddings")

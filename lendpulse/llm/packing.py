@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import Batches, bounds_of, sliced, whole_text
 from lendpulse.llm.byte_bpe import ByteBpe, Encoder, packed_ids
-from lendpulse.llm.corpus import read_table, tokenizer_file
+from lendpulse.llm.corpus import corpus_job, read_table, tokenizer_file
 from lendpulse.llm.packing_plan import Slot, plan_slots
 from lendpulse.session import materialized
 
@@ -132,6 +132,7 @@ def checksummed_pieces(documents: DataFrame, tokenizers: str | None = None) -> D
     return cut_pieces(documents, bpe).withColumn("ids_crc32", F.crc32("ids"))
 
 
+@corpus_job
 def run_sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document goes, with a checksum in place of its ids."""
     return place_pieces(checksummed_pieces(read_table(spark, folder, "documents"), tokenizers).drop("ids"))

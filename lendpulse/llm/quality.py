@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import Batches, matrix, summed
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.learning import bounded_sample, fit_logistic, predictions, sigmoid, training_labels
 from lendpulse.llm.text_profile import STATISTICS, text_profile
 from lendpulse.session import materialized
@@ -173,6 +173,7 @@ def drop_low_quality(
     return documents.where(model.score(text_profile()) >= keep_from)
 
 
+@corpus_job
 def run_quality_scores(spark: SparkSession, folder: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's quality score. Labels of 0, and all held-out labels, are never looked at."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

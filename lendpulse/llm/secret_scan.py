@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lendpulse.functions.json_values import computed_once
 from lendpulse.llm.batches import per_text, whole_text
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.operators.joins import lookup
 from lendpulse.session import materialized
 
@@ -165,6 +165,7 @@ def _mask(text: str, secrets: list[dict]) -> str:
     return "".join([*parts, text[done:]])
 
 
+@corpus_job
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans, counted by kind and verdict. Its source is its owner, and it is its own repository."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import bounds_of, byte_kinds, flat_bytes, per_text, split_tokens
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.hamming_trie import hamming_links
 from lendpulse.operators.graphs import connected_components
 from lendpulse.operators.joins import lookup
@@ -97,6 +97,7 @@ def drop_near_duplicates(
     return rows.join(keepers.hint("shuffle_hash"), [*identity], "left_semi").select("row.*")
 
 
+@corpus_job
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, with its fingerprint in hexadecimal."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))

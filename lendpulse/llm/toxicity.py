@@ -28,7 +28,7 @@ from lendpulse.llm.batches import (
     split_tokens,
     whole_text,
 )
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.learning import bounded_sample, fit_logistic, predictions, training_labels
 from lendpulse.llm.segments import maximal_segments
 from lendpulse.session import materialized
@@ -233,6 +233,7 @@ def drop_toxic(
     return scanned.where(model.score(F.col("scan")) < reject_from).select("row.*")
 
 
+@corpus_job
 def run_toxicity_scores(spark: SparkSession, folder: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's toxicity score and passages, after learning from up to `max_examples` labels."""
     documents = read_table(spark, folder, "documents")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import Batches, sliced, whole_text
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.warc_format import RECORD_END, gzip_member
 from lendpulse.llm.warc_reader import read_warc
 from lendpulse.operators.joins import lookup
@@ -128,6 +128,7 @@ def archived_pages(records: DataFrame, **content: Column) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True).drop("holder")
 
 
+@corpus_job
 def run_warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive all pages, read the archives back, and describe each page by what was read."""
     archives = output_folder(spark, output, "warc")
