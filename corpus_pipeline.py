@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.corpus import read_table
+from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.packing import assemble_sequences, checksummed_pieces, place_pieces
 from lendpulse.llm.quality import drop_low_quality
 from lendpulse.llm.secret_scan import redact_secrets
@@ -19,26 +19,31 @@ from lendpulse.llm.toxicity import drop_toxic
 from lendpulse.session import build_session, materialized
 
 
+@corpus_job
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts stay."""
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
+@corpus_job
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are unlike the trusted ones, and those without words."""
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
+@corpus_job
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@corpus_job
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and keep every row. `n_chars` becomes the new text's length, unless the text is null."""
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
+@corpus_job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
     return place_pieces(checksummed_pieces(docs))
