@@ -1,6 +1,7 @@
 """Running NumPy over the Arrow batches that Spark hands to a task, in slices of bounded size."""
 
 import string
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -35,6 +36,11 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def checksums(values: pa.Array) -> np.ndarray:
+    """The CRC-32 of each string or binary, which equals that of Spark's `crc32`."""
+    return np.fromiter(map(zlib.crc32, values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)), np.int64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes begin when laid back to back, followed by their total."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

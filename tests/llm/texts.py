@@ -12,7 +12,8 @@ EMBEDDINGS = "vec_id bigint, embedding array<float>"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score predicted held_out label row key scan profile ids piece start length offset sequence_id rank stripe "
-    "fingerprint component candidates suspect owner hash shard batch code entries sha1 payload record original"
+    "fingerprint component candidates suspect owner hash shard batch code entries sha1 payload record original "
+    "weight place digit block cost audit stretch conversation terms number twin lane"
 ).split()
 
 INSULTS = ["grobnik", "zvarlop", "quixxog", "mürfzag"]
