@@ -63,12 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor, and cut their lineage.
 
     Unlike a checkpoint, a written table can be read by column and has a true size. A checkpoint keeps the
     planner's estimate, which every further self-join squares until planning takes longer than running.
+    `options` go to the Parquet writer. A `partition_by` column comes last in the result.
     """
     path = scratch_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
