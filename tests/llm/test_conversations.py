@@ -97,13 +97,14 @@ def test_ties_among_free_moves_go_to_the_least_audit(seed):
 def test_a_conversation_by_hand(spark):
     turns = [(0, "system", "Help"), (1, "user", "Hi!"), (2, "user", "Hello."), (2, "user", "Hi!"), (5, "user", "So?")]
     stretches = repair_conversations(frame(spark, TURNS, [(9, *turn) for turn in turns]))
-    assert rows_of(stretches.select(*COUNTS, "audit")) == [(2, 0, 1, 1, 3, 8, "KKRDKI")]
+    # KKRDKI costs as much, but sorts later.
+    assert rows_of(stretches.select(*COUNTS, "audit")) == [(2, 0, 1, 1, 3, 8, "KKIKDR")]
     assert [row[3:] for row in rows_of(repaired_turns(stretches))] == [
         (0, "system", "Help", "K"),
         (1, "user", "Hi!", "K"),
-        (2, "assistant", "Hello.", "R"),
-        (5, "user", "So?", "K"),
         (None, "assistant", "", "I"),
+        (2, "user", "Hello.", "K"),
+        (5, "assistant", "So?", "R"),
     ]
 
 
