@@ -70,16 +70,19 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
                 yield batch.slice(first, end - first)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """A column of one value per whole text, from a function over a slice of texts."""
+def per_text(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *more: Column | str) -> Column:
+    """A column of one value per whole text, from a function over a slice of texts and of any `more` columns."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part["text"]) for part in sliced([pa.record_batch({"text": texts})])])
+    def over_slices(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=[str(number) for number in range(len(columns))])
+        return pa.concat_arrays([compute(*part.columns) for part in sliced([batch], "0")])
 
-    return F.arrow_udf(over_slices, result_type)(whole_text(text))
+    return F.arrow_udf(over_slices, result_type)(whole_text(text), *more)
 
 
-def summed(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
+def summed(
+    rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], size: int, sent_as: type = np.float64
+) -> np.ndarray:
     """The sum of all vectors of `size` numbers that `terms` yields for the tasks' batches.
 
     Each task adds up its own, and a few further tasks add up those sums as they stream by. The caller receives
@@ -89,14 +92,14 @@ def summed(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], si
     def add_up(vectors: Iterable[np.ndarray]) -> Batches:
         total = sum(vectors, np.zeros(size))
         if total.any():
-            yield pa.record_batch({"total": [total.tobytes()]})
+            yield pa.record_batch({"total": [total.astype(sent_as).tobytes()]})
 
     def merge(batches: Batches) -> Batches:
-        return add_up(np.frombuffer(total.as_py()) for batch in batches for total in batch["total"])
+        return add_up(np.frombuffer(total.as_py(), sent_as) for batch in batches for total in batch["total"])
 
     per_task = rows.mapInArrow(lambda batches: add_up(terms(batches)), "total binary")
     merged = per_task.repartition(_SUMMING_TASKS).mapInArrow(merge, "total binary").collect()
-    return sum((np.frombuffer(row.total) for row in merged), np.zeros(size))
+    return sum((np.frombuffer(row.total, sent_as) for row in merged), np.zeros(size))
 
 
 def byte_kinds(separators: str = string.whitespace, marks: str = "") -> bytes:

@@ -7,99 +7,34 @@ its significance. Their surprise adds up to the document's evidence.
 """
 
 import math
-import string
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.batches import (
-    Batches,
-    Tokens,
-    byte_kinds,
-    flat_bytes,
-    lists,
-    per_text,
-    sliced,
-    split_tokens,
-    whole_text,
-)
+from lendpulse.llm.batches import whole_text
 from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.learning import bounded_sample, fit_logistic, predictions, training_labels
-from lendpulse.llm.segments import maximal_segments
+from lendpulse.llm.lexicon import HELD_TERMS, STEPS_PER_NAT, Lexicon, fit_lexicon
+from lendpulse.operators.rows import stack
 from lendpulse.session import materialized
 
 REJECT_FROM = 0.5
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 200_000
 # A passage is significant if clean text of its document's length is expected to hold fewer like it than this.
 SIGNIFICANCE = 0.05
 
 # Weaker passages prove nothing alone, but several of them do.
 _WEAKEST_EVIDENCE = 0.5
-# The Dirichlet prior weighs as much as this many documents.
-_PRIOR_WEIGHT = 5
-# In nats. A word that a few toxic texts happen to share stays below it, however often a text repeats that word.
-_WORD_COST = 2.0
-_STEM_LETTERS = 4
-_STEPS_PER_NAT = 1000
-_BY_NON_LETTERS = byte_kinds("".join(map(chr, range(33))) + string.punctuation)
-_SEGMENTS = "struct<words: bigint, segments: array<struct<start: bigint, end: bigint, score: double>>>"
-
-
-@dataclass(frozen=True)
-class Counts:
-    """In how many toxic and how many clean training texts each term occurs."""
-
-    terms: pa.Array
-    toxic: np.ndarray
-    clean: np.ndarray
-
-    def toxic_share(self, terms: pa.Array, prior: np.ndarray, left_out: int | None) -> np.ndarray:
-        """The posterior share of each term's texts that are toxic, not counting one text of the label `left_out`."""
-        places = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        toxic, clean = self.toxic[places[known]] - (left_out == 1), self.clean[places[known]] - (left_out == 0)
-        share = prior.copy()
-        share[known] = (toxic + _PRIOR_WEIGHT * prior[known]) / (toxic + clean + _PRIOR_WEIGHT)
-        return share
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """A stem's prior is the `base_rate`, and a word's prior is its stem, so that unseen inflections score too."""
-
-    base_rate: float
-    stems: Counts
-    words: Counts
-
-    def segments(self, texts: pa.Array, left_out: int | None = None) -> pa.Array:
-        """Each text's number of words and its maximal segments, with offsets in code points."""
-        folded, words = _words(texts)
-        encoded = words.strings.dictionary_encode()
-        share = np.full(len(encoded.dictionary), self.base_rate)
-        share = self.stems.toxic_share(_stems(encoded.dictionary), share, left_out)
-        share = self.words.toxic_share(encoded.dictionary, share, left_out)
-        log_odds = np.log(share / (1 - share) * (1 - self.base_rate) / self.base_rate)
-        scores = np.rint((log_odds - _WORD_COST) * _STEPS_PER_NAT).astype(np.int64)
-        first, last, sums = maximal_segments(scores[encoded.indices.to_numpy()], words.bounds)
-
-        data, text_bounds = flat_bytes(folded)
-        bounds = np.searchsorted(first, words.bounds)
-        origins = np.repeat(text_bounds[:-1], np.diff(bounds))
-        in_bytes = np.stack([origins, words.byte_starts[first], words.byte_ends[last]])
-        origin, *span = in_bytes - np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), in_bytes)
-        found = pa.StructArray.from_arrays([*(span - origin), sums / _STEPS_PER_NAT], ["start", "end", "score"])
-        return pa.StructArray.from_arrays([words.counts, lists(bounds, found)], ["words", "segments"])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the extreme-value law of its segments in clean text, and the link from evidence to a chance."""
+    """A lexicon, the extreme-value law of its segments in clean text, and the link from evidence to a chance.
+
+    The methods take the column `scan` of `Lexicon.scanned`.
+    """
 
     lexicon: Lexicon
     rate: float
@@ -107,10 +42,6 @@ class ToxicityModel:
     intercept: float = -1.0
     slope: float = 0.0
 
-    def scan(self, text: Column | str = "text") -> Column:
-        """The struct `(words, segments)` of a whole text. Select it as a column, and give that to the others."""
-        return per_text(self.lexicon.segments, _SEGMENTS, text)
-
     def passages(self, scan: Column, significance: float = SIGNIFICANCE) -> Column:
         """The significant segments. `surprise` is minus the log of how many like it clean text would hold."""
         by_chance = F.log(self.rate * scan["words"])
@@ -129,26 +60,23 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-self.intercept - self.slope * self.evidence(scan)))
 
 
-def fit_toxicity(examples: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, held_terms: int = HELD_TERMS) -> ToxicityModel:
     """Learn from `(text, label)` rows, where 1 is toxic and 0 is clean. Copies count once, other labels not at all.
 
-    The lexicon holds the stems and the words that can lift a score above zero, and the other words of those stems,
-    up to the `max_terms` most frequent of either. All else scores as neutral. For calibration, each example is
-    scanned with its own counts left out. Unless there are examples of both labels, nothing is toxic.
+    Tasks hold at most `held_terms` of the lexicon, which changes no score. For calibration, each example is scanned
+    with its own counts left out. Unless there are examples of both labels, nothing is toxic.
     """
     examples = examples.where(F.col("label").isin(0, 1)).select(whole_text(), F.col("label").cast("int"))
     examples = materialized(examples.distinct())
-    lexicon = _fit_lexicon(examples, max_terms)
-
-    def scan_unseen(batches: Batches) -> Batches:
-        for label, texts in _by_label(batches):
-            yield pa.record_batch({"label": np.full(len(texts), label), "scan": lexicon.segments(texts, label)})
+    lexicon = fit_lexicon(examples, held_terms)
+    scans = stack(lexicon.scanned(examples.where(F.col("label") == label), left_out=label) for label in (0, 1))
+    scans = materialized(scans.select("row.label", "scan"))
 
-    scans = materialized(examples.mapInArrow(scan_unseen, f"label bigint, scan {_SEGMENTS}"))
-    score_sum = F.aggregate("scan.segments.score", F.lit(0.0), lambda total, score: total + score)
-    totals = (F.zeroifnull(F.sum(each)) + 1 for each in ("scan.words", F.size("scan.segments"), score_sum))
-    words, segments, score_total = scans.where(F.col("label") == 0).agg(*totals).first()
-    model = ToxicityModel(lexicon, rate=segments / words, decay=segments / score_total)
+    # Whole steps add up to the same total in any order.
+    steps = F.aggregate("scan.segments.score", F.lit(0.0), lambda total, score: total + F.rint(score * STEPS_PER_NAT))
+    totals = (F.zeroifnull(F.sum(each)) for each in ("scan.words", F.size("scan.segments"), steps))
+    words, segments, steps = scans.where(F.col("label") == 0).agg(*totals).first()
+    model = ToxicityModel(lexicon, (segments + 1) / (words + 1), (segments + 1) / (steps / STEPS_PER_NAT + 1))
 
     # On a logarithmic grid the histogram has a few thousand cells at most.
     cell = F.expm1(F.round(F.log1p(model.evidence(F.col("scan"))), 2))
@@ -160,59 +88,15 @@ def fit_toxicity(examples: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityMod
     return replace(model, intercept=min(float(intercept), model.intercept), slope=max(float(slope), 0.0))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, Tokens]:
-    """The texts in lower case, code point for code point, and their runs of letters and digits."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
-    return folded, split_tokens(folded, _BY_NON_LETTERS)
+def score_toxicity(documents: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """The `predictions` for each whole text, and its significant `passages` as `(start, end, score, surprise)`.
 
-
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
-
-
-def _by_label(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
-    for batch in batches:
-        for label in (0, 1):
-            yield from ((label, part["text"]) for part in sliced([batch.filter(pc.equal(batch["label"], label))]))
-
-
-def _count_terms(batches: Batches) -> Batches:
-    """Per slice of texts, in how many of them each word and each stem occurs."""
-    for label, texts in _by_label(batches):
-        _, words = _words(texts)
-        encoded = words.strings.dictionary_encode()
-        stems = _stems(encoded.dictionary).dictionary_encode()
-        for is_stem, terms in enumerate([encoded, stems.take(encoded.indices)]):
-            size = len(terms.dictionary)
-            uses = np.sort(terms.indices.to_numpy().astype(np.int64) * len(texts) + words.owners)
-            holders = np.bincount(uses[np.diff(uses, prepend=-1) > 0] // len(texts), minlength=size)
-            columns = [terms.dictionary.cast(pa.string()), np.full(size, bool(is_stem)), holders * label, holders]
-            yield pa.record_batch(columns, names=["term", "is_stem", "toxic", "texts"])
-
-
-def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "texts")]
-    partial = examples.mapInArrow(_count_terms, "term string, is_stem boolean, toxic bigint, texts bigint")
-    counts = materialized(partial.groupBy("term", "is_stem").agg(*sums))
-    stems, words = counts.where("is_stem"), counts.where(~F.col("is_stem"))
-    toxic, texts = words.agg(*sums).first()
-    base_rate = (toxic + 1) / (texts + 2)
-
-    def most_frequent(terms: DataFrame) -> DataFrame:
-        return terms.orderBy(F.desc("texts"), "term").limit(max_terms)
-
-    def gathered(terms: DataFrame) -> Counts:
-        term, toxic, texts = terms.select("term", "toxic", "texts").toArrow().columns
-        return Counts(term.combine_chunks().cast(pa.large_string()), toxic.to_numpy(), np.subtract(texts, toxic))
-
-    # A stem and its word can each bring half of the cost.
-    odds = math.exp(_WORD_COST / 2) * base_rate / (1 - base_rate)
-    share = (F.col("toxic") + _PRIOR_WEIGHT * base_rate) / (F.col("texts") + _PRIOR_WEIGHT)
-    stands_out = (share > odds / (1 + odds)) & (F.col("toxic") > 1)
-    stems = most_frequent(stems.where(stands_out))
-    named = F.broadcast(stems.select(F.col("term").alias("stem")))
-    words = words.join(named, F.substring("term", 1, _STEM_LETTERS) == F.col("stem"), "left")
-    return Lexicon(base_rate, gathered(stems), gathered(most_frequent(words.where(stands_out | F.isnotnull("stem")))))
+    A null or empty text has no passage and scores below one half. Every row gives one row, also a repeated one or one
+    with a null id. An empty table gives no rows, and other columns are ignored. A long text is scanned whole, in memory
+    of a few dozen times its size.
+    """
+    scans, scan = model.lexicon.scanned(documents.select("doc_id", "text")).select("row.doc_id", "scan"), F.col("scan")
+    return predictions(scans, model.score(scan), reject_from, passages=model.passages(scan))
 
 
 def _fit_from_labels(documents: DataFrame, labels: DataFrame, max_examples: int) -> ToxicityModel:
@@ -223,20 +107,16 @@ def _fit_from_labels(documents: DataFrame, labels: DataFrame, max_examples: int)
 def drop_toxic(
     documents: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """The rows whose `text` scores below `reject_from`, after learning from up to `max_examples` labels.
+    """The rows that `score_toxicity` puts below `reject_from`, after learning from up to `max_examples` labels.
 
-    Rows stay unchanged and are not shuffled. A null or empty text has no passage and stays. Repeated rows stay or go
-    together, and other columns play no part.
+    Rows stay unchanged. Null and empty texts stay, repeated rows stay or go together, and other columns play no part.
     """
     model = _fit_from_labels(documents, labels, max_examples)
-    scanned = documents.select(F.struct("*").alias("row"), model.scan().alias("scan"))
-    return scanned.where(model.score(F.col("scan")) < reject_from).select("row.*")
+    return model.lexicon.scanned(documents).where(model.score(F.col("scan")) < reject_from).select("row.*")
 
 
 @corpus_job
 def run_toxicity_scores(spark: SparkSession, folder: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's toxicity score and passages, after learning from up to `max_examples` labels."""
     documents = read_table(spark, folder, "documents")
-    model = _fit_from_labels(documents, read_table(spark, folder, "labels"), max_examples)
-    scans, scan = documents.select("doc_id", model.scan().alias("scan")), F.col("scan")
-    return predictions(scans, model.score(scan), REJECT_FROM, passages=model.passages(scan))
+    return score_toxicity(documents, _fit_from_labels(documents, read_table(spark, folder, "labels"), max_examples))
