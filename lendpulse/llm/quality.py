@@ -4,32 +4,41 @@ The unlabelled texts are a mixture of good and bad. Given the good share, the lo
 mixture minus that share of the loss on trusted texts. That estimate is unbiased, and is kept from falling below
 zero, where it would reward memorizing (Kiryo et al., 2017). The share comes from best-bin estimation (Garg et
 al., 2021).
+
+Each text is read once, into a short profile of its shape and its hashed n-grams. Every step of the fit then sums over
+the profiles of all unlabelled texts, and uses their curvature too, so that about a dozen passes are enough.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.batches import Batches, matrix, summed
+from lendpulse.llm.batches import Batches, matrix, summed, whole_text
 from lendpulse.llm.corpus import corpus_job, read_table
-from lendpulse.llm.learning import bounded_sample, fit_logistic, predictions, sigmoid, training_labels
+from lendpulse.llm.learning import bounded_sample, predictions, sigmoid, training_labels
+from lendpulse.llm.ngrams import count_ngrams
 from lendpulse.llm.text_profile import STATISTICS, text_profile
 from lendpulse.session import materialized
 
 KEEP_FROM = 0.3
 MAX_EXAMPLES = 20_000
+RIDGE = 1e-4
 
 _MIN_SPREAD = 0.03
 _SHORT_TEXT_WORDS = 20
-_RIDGE = 1e-4
-_CORPUS_PASSES = 2
-_STEPS_PER_PASS = 200
 _PRIOR_RISK = 0.1
+_RANKING_PASSES = 4
+_RISK_PASSES = 8
+_STEP_LENGTHS = (1 / 16, 1 / 4, 1, 2, 4)
+
+# The mean over all unlabelled texts of a function that gives its mean over the inputs of some.
+CorpusMean = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -69,42 +78,81 @@ class QualityModel:
         return scores(profile)
 
 
+class Risk(NamedTuple):
+    """The risk at some `weights`, from the `acceptance` of the trusted texts times the prior, and of the unlabelled."""
+
+    weights: np.ndarray
+    prior: float
+    good: np.ndarray
+    mixed: np.ndarray
+
+    @property
+    def value(self) -> float:
+        """The good texts turned away, the bad ones let in as far as that is above zero, and the ridge penalty."""
+        let_in = max(self.mixed[0, 0] - self.good[0, 0], 0)
+        return self.prior - self.good[0, 0] + let_in + RIDGE / 2 * self.weights @ self.weights
+
+    @property
+    def slopes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of all but the loss on bad texts, and the gradient of that loss."""
+        return RIDGE * self.weights - self.good[0, 1:], self.mixed[0, 1:] - self.good[0, 1:]
+
+    def step(self) -> np.ndarray:
+        """To the least of a quadratic model, in which the loss on bad texts pulls only until it would reach zero."""
+        curvature = (self.good + self.mixed)[1:, 1:] + RIDGE * np.eye(len(self.weights))
+        always, for_bad = (-np.linalg.solve(curvature, slope) for slope in self.slopes)
+        left = self.mixed[0, 0] - self.good[0, 0] + self.slopes[1] @ always
+        return always + np.clip(left / max(-self.slopes[1] @ for_bad, 1e-30), 0, 1) * for_bad
+
+
+def acceptance(candidates: Iterable[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    """For each vector of weights, the means of `[[score, its gradient], [score * inputs, curvature]]`.
+
+    The score is the sigmoid loss if a text is bad. The lower two blocks are the gradient and the curvature of the
+    logistic loss, and that curvature bounds the score's own.
+    """
+
+    def moments(weights: np.ndarray) -> np.ndarray:
+        scores = sigmoid(inputs @ weights)
+        sloped = inputs.T * (scores * (1 - scores))
+        return np.block([[scores.sum(), sloped.sum(axis=1)], [(scores @ inputs)[:, None], sloped @ inputs]])
+
+    return np.array([*map(moments, candidates)]) / len(inputs)
+
+
+def corpus_mean(profiles: DataFrame, yardstick: Yardstick, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass over all `profiles`; see `CorpusMean`."""
+
+    def totals(batches: Batches) -> Iterator[np.ndarray]:
+        return (np.append(terms(yardstick.inputs(batch["profile"])), 1) * batch.num_rows for batch in batches)
+
+    shape = terms(np.ones((1, 1 + 2 * len(STATISTICS)))).shape
+    sums = summed(profiles.select("profile"), totals, np.prod(shape) + 1)
+    return (sums[:-1] / sums[-1]).reshape(shape)
+
+
 def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Minimize the non-negative risk, given two tables with a `text_profile` in their column `profile`.
 
-    At most `max_examples` rows of each table are held in memory. The prior and the unlabelled part of the risk
-    cover all unlabelled rows: each pass over them corrects the sample's loss and gradient to the corpus's.
+    At most `max_examples` trusted rows are used. The unlabelled ones all enter every step, and none is collected.
 
     Copies count once, and texts without words take no part. If either table is then empty, there is nothing to tell
     apart, and every text with words scores 0.5.
     """
     trusted, unlabelled = (
-        materialized(rows.select("profile").where(F.size("profile") > 0).distinct()) for rows in (trusted, unlabelled)
+        materialized(rows.select("profile").distinct()).where(F.size("profile") > 0) for rows in (trusted, unlabelled)
     )
-    good, mixed = (bounded_sample(rows, max_examples).toArrow()[0].combine_chunks() for rows in (trusted, unlabelled))
-    width = len(STATISTICS)
-    if not len(good) or not len(mixed):
+    good, width = bounded_sample(trusted, max_examples).toArrow()[0].combine_chunks(), len(STATISTICS)
+    if not len(good) or unlabelled.isEmpty():
         return QualityModel(Yardstick(np.zeros(width), np.ones(width)), np.zeros(1 + 2 * width), 1.0)
     usual = matrix(good, 1 + width)[:, 1:]
     yardstick = Yardstick(np.median(usual, axis=0), np.maximum(usual.std(axis=0), _MIN_SPREAD))
-    good, mixed = yardstick.inputs(good), yardstick.inputs(mixed)
-
-    def corpus_mean(terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        def totals(batches: Batches) -> Iterator[np.ndarray]:
-            return (np.append(terms(yardstick.inputs(batch[0])), 1) * batch.num_rows for batch in batches)
-
-        *sums, count = summed(unlabelled, totals, len(terms(mixed)) + 1)
-        return np.array(sums) / count
+    good, over_corpus = yardstick.inputs(good), partial(corpus_mean, unlabelled, yardstick)
+    prior, start = _estimate_prior(good, over_corpus)
+    return QualityModel(yardstick, _minimize_risk(good, over_corpus, prior, start), prior)
 
-    prior, weights = _estimate_prior(good, mixed, corpus_mean)
-    weights = _minimize_risk(good, mixed, prior, weights, np.zeros(len(weights) + 1))
-    for _ in range(_CORPUS_PASSES):
-        gap = corpus_mean(partial(_accepted, weights=weights)) - _accepted(mixed, weights)
-        weights = _minimize_risk(good, mixed, prior, weights, gap)
-    return QualityModel(yardstick, weights, prior)
 
-
-def _estimate_prior(good: np.ndarray, mixed: np.ndarray, corpus_mean: Callable) -> tuple[float, np.ndarray]:
+def _estimate_prior(good: np.ndarray, over_corpus: CorpusMean) -> tuple[float, np.ndarray]:
     """The good share of the corpus, and a first classifier that draws its line where that share was measured.
 
     Half of the trusted texts teach a ranking of how trusted a text looks. Above a high enough rank nearly all texts
@@ -112,70 +160,87 @@ def _estimate_prior(good: np.ndarray, mixed: np.ndarray, corpus_mean: Callable)
     the rank is chosen to make the pooled ratio's upper confidence bound smallest.
     """
     halves = good[::2], good[1::2] if len(good) > 1 else good
-    rankings = np.column_stack([_ranking(teachers, mixed) for teachers in halves])
-    ranks = [witnesses @ ranking for witnesses, ranking in zip(halves[::-1], rankings.T, strict=True)]
+    rankings = _rankings(halves, over_corpus)
+    ranks = [witnesses @ ranking for witnesses, ranking in zip(halves[::-1], rankings, strict=True)]
     cuts = np.array([np.quantile(own, np.linspace(0, 0.9, 181)) for own in ranks]) - 1e-9
 
     def share_above(ranks: Iterable[np.ndarray]) -> np.ndarray:
         below = (np.searchsorted(np.sort(own), cut) / len(own) for own, cut in zip(ranks, cuts, strict=True))
         return 1 - sum(below) / len(cuts)
 
-    of_corpus, of_trusted = corpus_mean(lambda inputs: share_above((inputs @ rankings).T)), share_above(ranks)
+    of_corpus, of_trusted = over_corpus(lambda inputs: share_above(rankings @ inputs.T)), share_above(ranks)
     best = np.argmin((of_corpus + np.sqrt(2 * np.log(4 / _PRIOR_RISK) / len(halves[1]))) / of_trusted)
-    weights = rankings.mean(axis=1)
+    weights = rankings.mean(axis=0)
     weights[0] -= cuts[:, best].mean()
     return min(float(of_corpus[best] / of_trusted[best]), 1.0), weights
 
 
-def _ranking(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    is_trusted = np.arange(len(good) + len(mixed)) < len(good)
-    balance = np.where(is_trusted, 1, len(good) / len(mixed))
-    return fit_logistic(np.vstack([good, mixed]), is_trusted, balance, ridge=1 + len(good) ** 0.5)
+def _rankings(teachers: tuple[np.ndarray, ...], over_corpus: CorpusMean) -> np.ndarray:
+    """For each group of trusted texts, a logistic regression that tells it from the corpus, by Newton's method."""
+    rankings = np.zeros((len(teachers), teachers[0].shape[1]))
+    for _ in range(_RANKING_PASSES):
+        for weights, good, mixed in zip(rankings, teachers, over_corpus(partial(acceptance, rankings)), strict=True):
+            both, ridge = acceptance([weights], good)[0] + mixed, (1 + len(good) ** 0.5) / len(good)
+            gradient = both[1:, 0] - good.mean(axis=0) + ridge * weights
+            weights -= np.linalg.solve(both[1:, 1:] + ridge * np.eye(len(weights)), gradient)
+    return rankings
+
 
+def _minimize_risk(good: np.ndarray, over_corpus: CorpusMean, prior: float, start: np.ndarray) -> np.ndarray:
+    """Each pass measures the risk at several lengths of one step, until none of them lowers it by a thousandth."""
 
-def _accepted(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The mean score, which is the sigmoid loss if the texts are bad, followed by its gradient."""
-    scores = sigmoid(inputs @ weights)
-    return np.append(scores.sum(), (scores * (1 - scores)) @ inputs) / len(inputs)
+    def least_of(candidates: list[np.ndarray]) -> Risk:
+        found = zip(candidates, acceptance(candidates, good), over_corpus(partial(acceptance, candidates)), strict=True)
+        return min((Risk(weights, prior, prior * own, mixed) for weights, own, mixed in found), key=lambda at: at.value)
 
+    best = least_of([start * length for length in _STEP_LENGTHS])
+    for _ in range(_RISK_PASSES):
+        before, moved = best, least_of([best.weights + length * best.step() for length in _STEP_LENGTHS])
+        best = min(before, moved, key=lambda at: at.value)
+        if best.value > 0.999 * before.value:
+            break
+    return best.weights
 
-def _minimize_risk(good: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """Adam steps on the risk. `gap` is what `_accepted` of the whole corpus exceeds that of `mixed` by at `start`."""
-    weights, drift, scale = start, 0, 0
-    for step in range(1, _STEPS_PER_PASS + 1):
-        on_good = prior * _accepted(good, weights)
-        on_bad = _accepted(mixed, weights) + gap - on_good
-        # Below zero the loss on bad texts counts as zero, and pulls on the weights no further.
-        is_positive = on_bad[0] + gap[1:] @ (weights - start) > 0
-        gradient = is_positive * on_bad[1:] - on_good[1:] + _RIDGE * weights
-        drift, scale = 0.9 * drift + 0.1 * gradient, 0.99 * scale + 0.01 * np.mean(gradient**2)
-        rate = 0.1 * (1 - step / (_STEPS_PER_PASS + 1))
-        weights = weights - rate * drift / (np.sqrt(scale / (1 - 0.99**step)) + 1e-4)
-    return weights
 
+def _learned(
+    documents: DataFrame, labels: DataFrame, max_examples: int, carried: Column
+) -> tuple[QualityModel, DataFrame]:
+    """A model that trusts documents with a training label of 1, and every document's profile beside `carried`."""
+    chosen = bounded_sample(training_labels(labels, "quality").where(F.col("label") == 1), max_examples)
+    trusted = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id", "left_semi")
+    trusted = materialized(trusted.select("text").distinct())
+    profile = text_profile(count_ngrams(trusted)).alias("profile")
+    profiles = materialized(documents.select(carried, profile))
+    return fit_quality(trusted.select(profile), profiles, max_examples), profiles
 
-def _fit_from_labels(documents: DataFrame, labels: DataFrame, max_examples: int) -> tuple[QualityModel, DataFrame]:
-    """A model that trusts the documents with a training label of 1, and all documents' profiles."""
-    profiles = materialized(documents.select("doc_id", text_profile().alias("profile")))
-    trusted = profiles.join(training_labels(labels, "quality").where(F.col("label") == 1), "doc_id", "left_semi")
-    return fit_quality(trusted, profiles, max_examples), profiles
+
+def score_quality(
+    documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """The `predictions` for each whole text and the estimated `prior`, trusting up to `max_examples` labels of 1.
+
+    Labels of 0, and all held-out labels, are never looked at. A text that is null or has no words scores 0. Every row
+    gives one row, also a repeated one or one with a null id. An empty table gives no rows, and other columns are
+    ignored. A long text is profiled whole, in memory of a few dozen times its size.
+    """
+    model, profiles = _learned(documents, labels, max_examples, F.col("doc_id"))
+    return predictions(profiles, model.score("profile"), keep_from, prior=F.lit(model.prior))
 
 
 def drop_low_quality(
     documents: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """The rows whose `text` scores at least `keep_from`, unchanged and without a shuffle of the texts.
+    """The rows that `score_quality` puts at `keep_from` or above, unchanged.
 
-    Texts that are null or have no words go. Repeated rows stay or go together, and other columns play no part.
-    `max_examples` is that of `fit_quality`.
+    The rows are stored beside their profiles, so that none is profiled again or shuffled. Texts that are null or have
+    no words go. Repeated rows stay or go together, and other columns play no part.
     """
-    model, _ = _fit_from_labels(documents, labels, max_examples)
-    return documents.where(model.score(text_profile()) >= keep_from)
+    model, profiles = _learned(documents, labels, max_examples, F.struct("*").alias("row"))
+    return profiles.where(model.score("profile") >= keep_from).select("row.*")
 
 
 @corpus_job
 def run_quality_scores(spark: SparkSession, folder: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """Every document's quality score. Labels of 0, and all held-out labels, are never looked at."""
+    """Every document's quality score."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model, profiles = _fit_from_labels(documents, labels, max_examples)
-    return predictions(profiles, model.score("profile"), KEEP_FROM, prior=F.lit(model.prior))
+    return score_quality(documents, labels, max_examples=max_examples)

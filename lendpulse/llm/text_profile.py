@@ -1,12 +1,14 @@
 """Statistics of a whole text that tell prose from menus, spam and debris in any language with spaces."""
 
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from lendpulse.llm.batches import bounds_of, byte_kinds, flat_bytes, lists, per_text, split_tokens
+from lendpulse.llm.batches import bounds_of, flat_bytes, lists, per_text, split_tokens
+from lendpulse.llm.ngrams import BY_SPACE, FAMILIARITY, Ngrams
 
 _BYTE_GROUPS = {
     "capitals": string.ascii_uppercase.encode(),
@@ -21,7 +23,6 @@ _BYTE_GROUPS = {
 }
 _MEMBERSHIP = np.array([[byte in group for group in _BYTE_GROUPS.values()] for byte in range(256)], np.float64)
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
-_BY_SPACE = byte_kinds()
 # Repeats are counted within stretches of this many words. Over a whole book nearly every word is a repeat.
 _STRETCH_WORDS = 128
 
@@ -36,24 +37,25 @@ STATISTICS = (
     "words_equal_to_the_last",
     "repeated_words",
     "repeated_word_pairs",
+    *FAMILIARITY,
 )
 
 
-def text_profile(text: Column | str = "text") -> Column:
+def text_profile(ngrams: Ngrams, text: Column | str = "text") -> Column:
     """The number of words and then the `STATISTICS`, as an array. It is empty if the text is null or has no words.
 
     Shares are given as square roots, so that rare and common features vary about equally.
     """
-    return per_text(_profiles, "array<float>", text)
+    return per_text(partial(_profiles, ngrams), "array<float>", text)
 
 
-def _profiles(texts: pa.Array) -> pa.Array:
+def _profiles(ngrams: Ngrams, texts: pa.Array) -> pa.Array:
     data, text_bounds = flat_bytes(texts)
     sizes = np.diff(text_bounds)
     cells = np.repeat(np.arange(len(texts)) * 256, sizes) + data
     byte_shares = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256) / np.maximum(sizes, 1)[:, None]
 
-    words = split_tokens(texts, _BY_SPACE)
+    words = split_tokens(texts, BY_SPACE)
     owners, lengths = words.owners, words.byte_ends - words.byte_starts
     encoded = words.strings.dictionary_encode()
     codes, kinds = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary) + 1
@@ -85,6 +87,7 @@ def _profiles(texts: pa.Array) -> pa.Array:
             -(byte_shares * np.log(np.maximum(byte_shares, 1e-12))).sum(axis=1),
             np.log1p(mean(lengths)),
             *(np.sqrt(mean(test)) for test in word_tests),
+            *ngrams.familiarity(texts, words, encoded),
         ]
     )
     has_words = words.counts > 0

@@ -1,12 +1,26 @@
 import random
+import re
+import string
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendpulse.llm.batches import whole_text
 from lendpulse.llm.learning import bounded_sample, training_labels
-from lendpulse.llm.quality import drop_low_quality, fit_quality, run_quality_scores
+from lendpulse.llm.ngrams import FAMILIARITY, count_ngrams
+from lendpulse.llm.quality import (
+    RIDGE,
+    Risk,
+    acceptance,
+    corpus_mean,
+    drop_low_quality,
+    fit_quality,
+    run_quality_scores,
+    score_quality,
+)
 from lendpulse.llm.text_profile import STATISTICS, text_profile
 from tests.llm.texts import (
     LABELS,
@@ -20,28 +34,76 @@ from tests.llm.texts import (
 from tests.support import frame, rows_of
 
 
-def profiles(spark, texts):
-    return documents(spark, texts).select("doc_id", text_profile().alias("profile"))
+@pytest.fixture(scope="module")
+def profiles(spark):
+    chance = random.Random(9)
+    ngrams = count_ngrams(documents(spark, [prose(chance, 150) for _ in range(400)]).select(whole_text()))
+    return lambda texts: documents(spark, texts).select("doc_id", text_profile(ngrams).alias("profile"))
 
 
 def scores(model, rows):
     return [score for _, score in sorted(rows.select("doc_id", model.score("profile")).collect())]
 
 
-def test_profile_by_hand(spark):
-    found = dict(profiles(spark, ["ab", "ab ab ab C!", " ", None]).collect())
+def test_profile_by_hand(profiles):
+    found = dict(profiles(["ab", "ab ab ab C!", " ", None]).collect())
     shares = dict(zip(STATISTICS, np.square(found[1][1:]), strict=True))
     expected = {"capitals": 1 / 11, "words_equal_to_the_last": 0.5, "repeated_words": 0.5, "repeated_word_pairs": 0.25}
     assert {name: shares[name] for name in expected} == pytest.approx(expected)
     assert found[1][0] == 4 and found[2] == found[3] == []
 
 
+def test_a_text_is_held_against_the_ngrams_of_the_other_half(spark):
+    variants = [f"aab aa{' ' * n}" for n in range(9)]
+    same, other = (next(text for text in variants if zlib.crc32(text.encode()) % 2 == half) for half in (0, 1))
+    asked = next(text for text in (f"aab {letter}" for letter in "stuvwxyz") if zlib.crc32(text.encode()) % 2)
+    profile = text_profile(count_ngrams(documents(spark, [same]).select(whole_text())))
+    found = dict(documents(spark, [same, other, asked]).coalesce(1).select("text", profile).collect())
+    unseen = {text: np.square(values[-len(FAMILIARITY) :][1::2]) for text, values in found.items()}
+    assert unseen[same] == pytest.approx([1, 1, 1]) and unseen[other][1:] == pytest.approx([0, 0])
+    assert unseen[asked] == pytest.approx([1 / 5, 1 / 2, 1 / 2])
+
+
+def test_the_distributed_risk_and_gradient_equal_plain_numpy_and_are_least_at_the_fit(profiles):
+    corpus = labelled_corpus(900)
+    mixed = profiles([text for text, _, _ in corpus[:600]])
+    trusted = profiles([text for text, quality, _ in corpus[600:] if quality])
+    model = fit_quality(trusted, mixed)
+    good, unlabelled = (model.yardstick.inputs(rows.toArrow()[1].combine_chunks()) for rows in (trusted, mixed))
+
+    def plain_risk(weights):
+        on_good, on_mixed = (np.mean(1 / (1 + np.exp(-inputs @ weights))) for inputs in (good, unlabelled))
+        return model.prior * (1 - on_good) + max(on_mixed - model.prior * on_good, 0) + RIDGE / 2 * weights @ weights
+
+    weights = np.random.default_rng(0).normal(0, 0.2, len(model.weights))
+    (summed,) = corpus_mean(mixed, model.yardstick, partial(acceptance, [weights]))
+    risk = Risk(weights, model.prior, model.prior * acceptance([weights], good)[0], summed)
+    steps = np.eye(len(weights)) * 1e-6
+    assert risk.value == pytest.approx(plain_risk(weights))
+    numeric = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-6 for step in steps]
+    assert sum(risk.slopes) == pytest.approx(numeric, abs=1e-7)
+    nearby = (model.weights + sign * 3e5 * step for step in steps for sign in (1, -1))
+    assert plain_risk(model.weights) < min(map(plain_risk, nearby)) + 2e-4
+
+
+def test_random_letters_and_shuffled_words_are_rejected(spark):
+    chance = random.Random(4)
+    good = [prose(chance, chance.randint(60, 200)) for _ in range(1400)]
+    noise = [re.sub("[a-z]", lambda _: chance.choice(string.ascii_lowercase), text) for text in good[:100]]
+    shuffled = [" ".join(chance.sample(text.split(), len(text.split()))) for text in good[100:200]]
+    docs = documents(spark, [*good, *noise, *shuffled, good[0], None], [*range(1600), 0, None])
+    found = score_quality(with_clashing_columns(docs), frame(spark, LABELS, [(n, 1, 0) for n in range(0, 1400, 2)]))
+    first, *kept, unnamed = (row.predicted for row in found.orderBy(F.asc_nulls_last("doc_id")).collect())
+    assert np.mean(kept[:1400]) > 0.98 and sum(kept[1400:1500]) <= 2 and sum(kept[1500:]) <= 10
+    assert (first, unnamed, len(kept)) == (kept[0], 0, 1600)
+
+
 @pytest.mark.parametrize("bad_texts", [0, 200, 1200])
-def test_the_prior_and_the_classes_are_found_without_bad_examples(spark, bad_texts):
+def test_the_prior_and_the_classes_are_found_without_bad_examples(profiles, bad_texts):
     corpus = labelled_corpus(7000)
     good, bad = ([text for text, quality, _ in corpus if quality == wanted] for wanted in (1, 0))
-    mixed = profiles(spark, good[:800] + bad[:bad_texts])
-    model = fit_quality(profiles(spark, good[-400:]), mixed, max_examples=500)
+    mixed = profiles(good[:800] + bad[:bad_texts])
+    model = fit_quality(profiles(good[-400:]), mixed, max_examples=500)
     assert model.prior == pytest.approx(800 / (800 + bad_texts), abs=0.04)
     kept = np.array(scores(model, mixed)) >= 0.3
     assert kept[:800].mean() > 0.98 and kept[800:].sum() <= 0.02 * bad_texts
@@ -58,11 +120,12 @@ def test_filter_keeps_rows_unchanged_and_reads_whole_texts(spark):
     assert rows_of(drop_low_quality(docs, labels)) == rows_of(docs.where(docs.doc_id.isin(wanted) | F.isnull("doc_id")))
 
 
-def test_without_trusted_texts_nothing_with_words_is_rejected(spark):
-    rows = profiles(spark, ODD_TEXTS)
+def test_without_trusted_texts_nothing_with_words_is_rejected(spark, profiles):
+    rows = profiles(ODD_TEXTS)
     assert scores(fit_quality(rows.limit(0), rows), rows) == [0.0] * 4 + [0.5] * (len(ODD_TEXTS) - 4)
     assert all(0 <= score <= 1 for score in scores(fit_quality(rows.where("doc_id = 5"), rows), rows))
     assert drop_low_quality(documents(spark, []), frame(spark, LABELS, [])).count() == 0
+    assert score_quality(documents(spark, []), frame(spark, LABELS, [])).count() == 0
 
 
 def test_only_usable_labels_outside_the_held_out_fifth_are_learned(spark):
