@@ -1,13 +1,14 @@
-"""Searching all rows for a set of queries, one shard and one batch of queries at a time."""
+"""What both searches share: an index stays where it is stored, and the queries visit it in batches of bounded size."""
 
 import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from lendpulse.session import materialized, scratch_folder
 
 # A shard, and a batch of queries, each hold about this many numbers.
 BLOCK_VALUES = 1 << 21
@@ -30,43 +31,42 @@ def best_per_query(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k:
     return pa.table({"query_id": queries[kept], "vec_id": ids[kept], "score": scores[kept]})
 
 
-def search_in_blocks(
-    index: DataFrame,
-    queries: DataFrame,
-    values: str,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    k: int,
-    score_type: pa.DataType,
-    block_values: int = BLOCK_VALUES,
-) -> DataFrame:
-    """`(query_id, rank, vec_id, score)`, merged from the best `k` of `search(shard, batch)` for every such pair.
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` best of distinct `(query_id, vec_id, score)` rows. Tasks trim their own before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    Both tables have a unique `vec_id` and an array column `values`, whose total size sets the number of blocks.
-    Rows are dealt by a hash of their id, so equal vectors do not crowd one shard, and neither side is broadcast.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
 
-    def blocks(rows: DataFrame) -> int:
-        return 1 + rows.agg(F.zeroifnull(F.sum(F.size(values) + 1))).first()[0] // block_values
+def thresholds(best: DataFrame, query_ids: np.ndarray, k: int, lowest: float | int) -> np.ndarray:
+    """The `k`-th best score so far of each of a batch's sorted queries, or `lowest` where there are fewer."""
+    ids, scores = best.where(F.col("rank") == k).select("query_id", "score").toArrow().columns
+    floors = np.full(len(query_ids), lowest)
+    floors[np.searchsorted(query_ids, ids.to_numpy())] = scores.to_numpy()
+    return floors
 
-    batches = blocks(queries)
-    shards = max(blocks(index), math.ceil(index.sparkSession.sparkContext.defaultParallelism / batches))
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+def count_blocks(rows: DataFrame, values: str, block_values: int) -> int:
+    """How many blocks the array column `values` fills."""
+    return 1 + rows.agg(F.zeroifnull(F.sum(F.size(values) + 1))).first()[0] // block_values
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    def search_cell(shard: pa.Table, batch: pa.Table) -> pa.Table:
-        if shard.num_rows and batch.num_rows:
-            return search(shard.sort_by("vec_id"), batch.sort_by("vec_id"))
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type}).empty_table()
+def search_in_batches(
+    queries: DataFrame, values: str, search: Callable[[pa.Table], DataFrame], score_type: str, block_values: int
+) -> DataFrame:
+    """All `(query_id, rank, vec_id, score)` rows that `search` gives for the batches of queries, each sorted by id.
 
-    sharded = index.withColumn("shard", own(shards)).withColumn("batch", every(batches)).groupBy("shard", "batch")
-    batched = queries.withColumn("batch", own(batches)).withColumn("shard", every(shards)).groupBy("shard", "batch")
-    result = f"query_id bigint, vec_id bigint, score {from_arrow_type(score_type).simpleString()}"
-    found = sharded.cogroup(batched).applyInArrow(search_cell, result)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    A batch holds about `block_values` numbers in its column `values`, which bounds what is sent to the tasks. Its
+    result is stored before the next one is fetched.
+    """
+    spark, queries = queries.sparkSession, materialized(queries)
+    count, folder = count_blocks(queries, values, block_values), scratch_folder(spark, "found")
+    dealt = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+    if count > 1:
+        dealt = materialized(dealt.repartition("batch"), "batch")
+    written = []
+    for number in range(count):
+        batch = dealt.where(F.col("batch") == number).toArrow()
+        if batch.num_rows:
+            written.append(f"{folder}/{number}")
+            search(batch.sort_by("vec_id")).write.parquet(written[-1])
+    return spark.read.schema(f"query_id bigint, rank int, vec_id bigint, score {score_type}").parquet(*written)

@@ -3,17 +3,30 @@
 Each term of a query can add at most its bound to a score. The weakest terms, whose bounds together stay below the
 k-th best score, are non-essential: they cannot make a result on their own. Only the other terms' postings are
 traversed. The non-essential ones are probed for a row, strongest first, as long as the row can still make it.
+
+The postings are built once per shard and stored. A batch of queries first searches a few shards, and the k-th best
+scores there become the thresholds with which all other shards start.
 """
 
-from functools import partial
+import math
+from dataclasses import dataclass, fields
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.batches import bounds_of
-from lendpulse.llm.block_search import BLOCK_VALUES, best_per_query, finite_vectors, search_in_blocks
+from lendpulse.llm.batches import Batches, bounds_of
+from lendpulse.llm.block_search import (
+    BLOCK_VALUES,
+    best_per_query,
+    count_blocks,
+    finite_vectors,
+    ranked,
+    search_in_batches,
+    thresholds,
+)
 from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.session import materialized
 
@@ -22,21 +35,43 @@ _SEEDS_PER_RESULT = 2
 # Non-essential bounds may add up to one in this many parts of the k-th best score. With the whole of it, any row
 # with a positive partial score would have to be probed, which costs more than traversing a few more lists.
 _NON_ESSENTIAL_PARTS = 2
+_SHARDS_PER_PILOT = 32
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
+@dataclass(frozen=True)
 class Postings:
-    """One shard's inverted index: for each term, the rows that hold it, in order, with their weights."""
+    """One shard's inverted index: from `starts[n]` on, the `rows` that hold `terms[n]`, in order, with `weights`."""
+
+    ids: np.ndarray
+    terms: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
 
-    def __init__(self, entries: pa.Array):
+    @classmethod
+    def of(cls, ids: np.ndarray, entries: pa.Array) -> "Postings":
+        """Invert one list of `(term, weight)` entries per id."""
         terms, weights = (part.to_numpy() for part in entries.flatten().flatten())
         by_term = np.argsort(terms, kind="stable")
-        self.size = len(entries)
-        self.rows = np.repeat(np.arange(self.size), entries.value_lengths().to_numpy())[by_term]
-        self.weights = weights[by_term]
-        self.terms, lengths = np.unique(terms, return_counts=True)
-        self.starts = bounds_of(lengths)
-        self.keys = np.repeat(np.arange(len(lengths)) * self.size, lengths) + self.rows
-        self.extremes = np.stack([most.reduceat(self.weights, self.starts[:-1]) for most in (np.minimum, np.maximum)])
+        rows = np.repeat(np.arange(len(ids)), entries.value_lengths().to_numpy())
+        terms, lengths = np.unique(terms, return_counts=True)
+        return cls(ids, terms, bounds_of(lengths), rows[by_term], weights[by_term])
+
+    @cached_property
+    def size(self) -> int:
+        """The number of rows."""
+        return len(self.ids)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Each posting's list and row as one rising number."""
+        return np.repeat(np.arange(len(self.terms)) * self.size, np.diff(self.starts)) + self.rows
+
+    @cached_property
+    def extremes(self) -> np.ndarray:
+        """The least and the greatest weight of each list."""
+        return np.stack([most.reduceat(self.weights, self.starts[:-1]) for most in (np.minimum, np.maximum)])
 
     def probe(self, lists: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The rows' weights in the posting lists, 0 where they have none, by binary search."""
@@ -44,8 +79,10 @@ class Postings:
         places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return self.weights[places] * (self.keys[places] == keys)
 
-    def contenders(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and their exact scores, among which are all that reach the query's `k`-th best score."""
+    def contenders(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, floor: int = -_SCORE_LIMIT
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and their exact scores, among which are all that reach both `floor` and the `k`-th best score here."""
         lists = np.searchsorted(self.terms, terms)
         is_known = np.searchsorted(self.terms, terms, "right") > lists
         lists, weights = lists[is_known], weights[is_known]
@@ -57,7 +94,7 @@ class Postings:
         lists, weights = lists[order], weights[order]
         bound_from = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
 
-        scores, floor = np.zeros(self.size, np.int64), -_SCORE_LIMIT
+        scores = np.zeros(self.size, np.int64)
         essential = raised_at = 0
         for first, end, weight in zip(self.starts[lists], self.starts[lists + 1], weights, strict=True):
             if bound_from[essential] < floor // _NON_ESSENTIAL_PARTS:
@@ -87,14 +124,15 @@ class Postings:
         return np.sort(scores[leaders] + weights @ self.probe(lists[:, None], leaders))[-k]
 
 
-def _search(shard: pa.Table, batch: pa.Table, k: int) -> pa.Table:
-    postings, ids, found = Postings(shard["entries"].combine_chunks()), shard["vec_id"].to_numpy(), []
-    for query_id, entries in zip(batch["vec_id"].to_pylist(), batch["entries"], strict=True):
-        # One more than k, as the query's own row may be among the best.
-        rows, scores = postings.contenders(*(part.to_numpy() for part in entries.values.flatten()), k + 1)
-        others = ids[rows] != query_id
-        found.append(best_per_query(np.full(others.sum(), query_id), ids[rows[others]], scores[others], k))
-    return pa.concat_tables(found).combine_chunks()
+_ARRAYS = [field.name for field in fields(Postings)]
+
+
+@dataclass(frozen=True)
+class PostingIndex:
+    """A stored table with the `Postings` of one `shard` per row, the shards being numbered below `count`."""
+
+    shards: DataFrame
+    count: int
 
 
 def _entries(rows: DataFrame) -> DataFrame:
@@ -103,16 +141,56 @@ def _entries(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(entries).alias("entries"))
 
 
-def top_scores(rows: DataFrame, queries: DataFrame, k: int, block_values: int = BLOCK_VALUES) -> DataFrame:
+def build_postings(rows: DataFrame, block_values: int = BLOCK_VALUES) -> PostingIndex:
+    """Index rows with a `vec_id` and `weights`, a map from integer terms to integers of either sign.
+
+    Rows are dealt by a hash of their id, so that equal ones crowd no shard and any shard is a fair sample. Rows with a
+    null id or map take no part, and a null weight is 0. A repeated id counts once, with its greatest list of entries.
+    Other columns are ignored.
+    """
+
+    def invert(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        postings = Postings.of(shard["vec_id"].to_numpy(), shard["entries"].combine_chunks())
+        return pa.table({"shard": [*key], **{name: [getattr(postings, name).tobytes()] for name in _ARRAYS}})
+
+    rows = materialized(_entries(rows))
+    count = max(count_blocks(rows, "entries", block_values), rows.sparkSession.sparkContext.defaultParallelism + 1)
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(count))).repartition(count, "shard")
+    shards = dealt.groupBy("shard").applyInArrow(invert, ", ".join(["shard bigint", *(f"{n} binary" for n in _ARRAYS)]))
+    return PostingIndex(materialized(shards, maxRecordsPerFile="1"), count)
+
+
+def _search(batch: pa.Table, floors: np.ndarray, k: int, shards: Batches) -> Batches:
+    for shard in (row for some in shards for row in some.to_struct_array()):
+        postings, found = Postings(*(np.frombuffer(shard[name].as_py(), np.int64) for name in _ARRAYS)), []
+        for query_id, entries, floor in zip(batch["vec_id"].to_pylist(), batch["entries"], floors, strict=True):
+            # One more than k, as the query's own row may be among the best.
+            rows, scores = postings.contenders(*(part.to_numpy() for part in entries.values.flatten()), k + 1, floor)
+            others = postings.ids[rows] != query_id
+            found.append(best_per_query(np.full(others.sum(), query_id), postings.ids[rows[others]], scores[others], k))
+        yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+
+def top_scores(index: PostingIndex, queries: DataFrame, k: int, block_values: int = BLOCK_VALUES) -> DataFrame:
     """`(query_id, rank, vec_id, score)` for the `k` largest inner products of each query, ties to the smaller id.
 
-    Both tables have a `vec_id` and `weights`, a map from integer terms to integers of either sign. Every row but the
-    one with the query's id is a candidate, even at a score of 0 or less. Rows with a null id or map take no part, and
-    a null weight is 0. A repeated id counts once, with its greatest list of entries. Other columns are ignored.
-    Weights whose scores might not fit 64 bits raise an error rather than wrap around.
+    Queries are screened as `build_postings` screens rows. Every row but the one with the query's id is a candidate,
+    even at a score of 0 or less. Without rows or without queries there is no result. Weights whose scores might not fit
+    64 bits raise an error rather than wrap around. The index is read once per batch of queries and never shuffled.
     """
-    index, queries = materialized(_entries(rows)), materialized(_entries(queries))
-    return search_in_blocks(index, queries, "entries", partial(_search, k=k), k, pa.int64(), block_values)
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    is_pilot = F.col("shard") < math.ceil(index.count / _SHARDS_PER_PILOT)
+
+    def search(batch: pa.Table) -> DataFrame:
+        def found(shards: DataFrame, floors: np.ndarray) -> DataFrame:
+            return shards.mapInArrow(partial(_search, batch, floors, k), _FOUND)
+
+        first = materialized(ranked(found(index.shards.where(is_pilot), np.full(len(batch), -_SCORE_LIMIT)), k))
+        floors = thresholds(first, batch["vec_id"].to_numpy(), k, -_SCORE_LIMIT)
+        return ranked(found(index.shards.where(~is_pilot), floors).union(first.drop("rank")), k)
+
+    return search_in_batches(_entries(queries), "entries", search, "bigint", block_values)
 
 
 def quantized(embeddings: DataFrame, levels: int = 256) -> DataFrame:
@@ -125,4 +203,4 @@ def quantized(embeddings: DataFrame, levels: int = 256) -> DataFrame:
 def run_top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best quantized embeddings for each one whose id is a multiple of 50."""
     vectors = quantized(read_table(spark, folder, "embeddings"))
-    return top_scores(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return top_scores(build_postings(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)

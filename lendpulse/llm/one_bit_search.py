@@ -1,100 +1,139 @@
-"""Approximate search for the largest inner products, on randomly rotated one-bit codes (Gao and Long, 2024).
+"""Approximate search for the largest inner products, on a stored index of one-bit codes.
 
-A vector's code is the signs of its rotated distance from the corpus's mean. With one scalar the code gives an unbiased
-estimate of any inner product, and with another a bound on that estimate's error. Only vectors whose upper bound
-reaches a query's k-th best score are reranked exactly.
+A batch of queries goes over the codes twice. First each query estimates its most promising clusters, and the exact
+scores of the best estimates give it a threshold. Then it visits every cluster that could still reach the threshold, and
+chooses the codes whose upper error bound does. Both times, only the chosen vectors are fetched to be scored exactly.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.batches import Batches, flat_bytes, matrix, summed
-from lendpulse.llm.block_search import BLOCK_VALUES, best_per_query, finite_vectors, search_in_blocks
+from lendpulse.llm.batches import Batches, lists, matrix
+from lendpulse.llm.block_search import (
+    BLOCK_VALUES,
+    best_per_query,
+    finite_vectors,
+    ranked,
+    search_in_batches,
+    thresholds,
+)
 from lendpulse.llm.corpus import corpus_job, read_table
+from lendpulse.llm.learning import bounded_sample
+from lendpulse.llm.one_bit_codes import CODE, VALUES_AT_ONCE, Planes, Quantizer, unit_rows, words_of
+from lendpulse.operators.joins import screened
+from lendpulse.operators.rows import first_few
 from lendpulse.session import materialized
 
 # The error falls with the root of a code's length, so short vectors are rotated into at least this many dimensions.
 MIN_BITS = 256
-# The bound in standard deviations. A neighbor right at the k-th score escapes it about 3 times in 100.
+# The bound in standard deviations. A neighbor right at the threshold escapes it about 3 times in 100.
 CONFIDENCE = 1.9
+# The centers are fitted to a sample of at most this many numbers.
+SAMPLE_VALUES = 1 << 22
 
-_SEEDS_PER_RESULT = 4
-_VALUES_AT_ONCE = 1 << 19
+_SAMPLED_PER_CLUSTER = 32
+_CODES_PER_TASK = 1 << 19
+_FIRST_VISIT_SHARE = 1 / 8
+_SEEDS_PER_RESULT = 2
+# Covers rounding, where a code is so good that its error is nil.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
-class Quantizer:
-    """The corpus's mean, and a random rotation with one orthonormal row per dimension and one column per bit."""
-
-    center: np.ndarray
-    rotation: np.ndarray
-
-    def encode(self, embeddings: pa.Array) -> pa.Array:
-        """Each vector's packed `bits`, the `scale` of its estimates and their standard `error` for a unit query."""
-        rotated = (matrix(embeddings, len(self.center)) - self.center) @ self.rotation
-        bits, squared = rotated.shape[1], (rotated**2).sum(axis=1)
-        scale = squared / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
-        error = np.sqrt(np.maximum(bits * scale**2 - squared, 0) / (bits - 1))
-        codes = pa.array(map(bytes, np.packbits(rotated > 0, axis=1)), pa.binary())
-        return pa.StructArray.from_arrays([codes, scale, error], ["bits", "scale", "error"])
-
-    def search(self, shard: pa.Table, batch: pa.Table, k: int, confidence: float) -> pa.Table:
-        """The best `k` of one shard for each query of a batch."""
-        ids, query_ids = shard["vec_id"].to_numpy(), batch["vec_id"].to_numpy()
-        vectors, queries = (matrix(rows["embedding"].combine_chunks(), len(self.center)) for rows in (shard, batch))
-        bits, scale, error = shard["code"].combine_chunks().flatten()
-        signs = np.unpackbits(flat_bytes(bits)[0]).reshape(len(ids), -1).astype(np.float32) * 2 - 1
-        # The slack covers rounding, where a code is so good that its error is nil.
-        margin = confidence * error.to_numpy() + 1e-6 * np.linalg.norm(vectors, axis=1)
-
-        found, step = [], max(1, _VALUES_AT_ONCE // len(ids))
-        for first in range(0, len(queries), step):
-            some, some_ids = queries[first : first + step], query_ids[first : first + step]
-            norms = np.maximum(np.linalg.norm(some, axis=1, keepdims=True), np.finfo(float).tiny)
-            units = some / norms
-            upper = ((units @ self.rotation).astype(np.float32) @ signs.T) * scale.to_numpy()
-            upper += margin
-            upper += (units @ self.center)[:, None]
-            is_own = some_ids[:, None] == ids
-            upper[is_own] = -np.inf
-            floor = _kth_best_of_seeds(some, vectors, upper, k)
-            query, vector = np.nonzero((upper >= floor[:, None] / norms) & ~is_own)
-            scores = _inner_products(some, query, vectors, vector)
-            kept = scores >= floor[query]
-            found.append(best_per_query(some_ids[query[kept]], ids[vector[kept]], scores[kept], k))
-        return pa.concat_tables(found)
-
-
-def _kth_best_of_seeds(queries: np.ndarray, vectors: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
-    """A score that `k` vectors are known to reach. The seeds' bounds are lifted, so that they stay candidates."""
-    count = _SEEDS_PER_RESULT * k
-    if len(vectors) <= count:
-        return np.full(len(queries), -np.inf)
-    seeds = np.argpartition(upper, -count, axis=1)[:, -count:]
-    np.put_along_axis(upper, seeds, np.inf, axis=1)
-    scores = _inner_products(queries, np.repeat(np.arange(len(queries)), count), vectors, seeds.ravel())
-    return np.sort(scores.reshape(-1, count), axis=1)[:, -k]
-
-
-def _inner_products(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    parts = 1 + len(query) * queries.shape[1] // _VALUES_AT_ONCE
-    pairs = zip(np.array_split(query, parts), np.array_split(vector, parts), strict=True)
-    return np.concatenate([np.einsum("ij,ij->i", queries[left], vectors[right]) for left, right in pairs])
+class OneBitIndex:
+    """Two stored tables, and the quantizer with the number of codes in each of its clusters.
+
+    `vectors` has `(key, vec_id, embedding)` for every usable row. Equal vectors have one `key`, and one row in `codes`.
+    """
+
+    vectors: DataFrame
+    codes: DataFrame
+    quantizer: Quantizer
+    cluster_sizes: np.ndarray
 
 
 @dataclass(frozen=True)
-class OneBitIndex:
-    """Every usable row as `(vec_id, embedding, code)`, and the quantizer that made the codes."""
+class Visitors:
+    """A batch of queries as tasks get it. A query is known by its place in the batch."""
 
-    rows: DataFrame
     quantizer: Quantizer
+    ids: np.ndarray
+    queries: np.ndarray
+    planes: Planes
+
+    @classmethod
+    def of(cls, quantizer: Quantizer, batch: pa.Table) -> "Visitors":
+        """Prepare `(vec_id, embedding)` rows."""
+        queries = quantizer.vectors(batch["embedding"].combine_chunks())
+        return cls(quantizer, batch["vec_id"].to_numpy(), queries, quantizer.planes(unit_rows(queries)[0]))
+
+    def seeds(self, visit_from: np.ndarray, count: int, codes: Batches) -> Batches:
+        """`(query, key, shortfall)` for a task's `count` best estimates, in the clusters that reach `visit_from`."""
+        best = np.full((len(self.ids), count), -np.inf)
+        keys = np.zeros(best.shape, np.int64)
+        for run, at_center in self._runs(codes):
+            for some, estimates in self._estimates(run, at_center, at_center >= visit_from):
+                scores = np.hstack([best[some], estimates])
+                top = np.argpartition(scores, -count, axis=1)[:, -count:]
+                earlier = np.take_along_axis(keys[some], np.minimum(top, count - 1), axis=1)
+                keys[some] = np.where(top < count, earlier, run["key"].to_numpy()[np.maximum(top - count, 0)])
+                best[some] = np.take_along_axis(scores, top, axis=1)
+        found = np.nonzero(best > -np.inf)
+        yield pa.record_batch({"query": found[0].astype(np.int32), "key": keys[found], "shortfall": -best[found]})
+
+    def chosen(self, floors: np.ndarray, confidence: float, codes: Batches) -> Batches:
+        """`(key, queries)` for each code whose upper bound reaches the floor of some queries."""
+        floors = floors / unit_rows(self.queries)[1]
+        for run, at_center in self._runs(codes):
+            scale, error, distance = (run[name].to_numpy() for name in ("scale", "error", "distance"))
+            needed = floors - _SLACK * (np.abs(at_center) + distance.max())
+            pairs = [(np.zeros(0, np.intp),) * 2]
+            for some, upper in self._estimates(run, at_center, at_center + distance.max() >= needed):
+                upper += confidence * np.hypot(error, scale * self.planes.rounding[some])
+                query, code = np.nonzero(upper >= needed[some, None])
+                pairs.append((code, some[query]))
+            code, query = map(np.concatenate, zip(*pairs, strict=True))
+            order = np.argsort(code, kind="stable")
+            wanted, starts = np.unique(code[order], return_index=True)
+            queries = lists(np.append(starts, len(order)), query[order].astype(np.int32))
+            yield pa.record_batch({"key": run["key"].take(wanted), "queries": queries})
+
+    def exact(self, floors: np.ndarray, k: int, fetched: Batches) -> Batches:
+        """The best `k` exact scores that reach their floor, from `(vec_id, embedding, queries)` rows."""
+        for batch in fetched:
+            vectors, ids = self.quantizer.vectors(batch["embedding"]), batch["vec_id"].to_numpy()
+            query = batch["queries"].flatten().to_numpy()
+            vector = np.repeat(np.arange(len(ids)), batch["queries"].value_lengths().to_numpy())
+            parts = np.array_split(np.arange(len(query)), 1 + len(query) * vectors.shape[1] // VALUES_AT_ONCE)
+            products = (np.einsum("ij,ij->i", self.queries[query[part]], vectors[vector[part]]) for part in parts)
+            scores = np.concatenate([*products])
+            kept = (scores >= floors[query]) & (self.ids[query] != ids[vector])
+            yield from best_per_query(self.ids[query[kept]], ids[vector[kept]], scores[kept], k).to_batches()
+
+    def _runs(self, codes: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Each run of codes of one cluster, with every unit query's inner product with that center."""
+        units, _ = unit_rows(self.queries)
+        for batch in codes:
+            clusters = batch["cluster"].to_numpy()
+            for first, end in pairwise([*np.flatnonzero(np.diff(clusters, prepend=-1)), len(clusters)]):
+                yield batch.slice(first, end - first), units @ self.quantizer.centers[clusters[first]]
+
+    def _estimates(
+        self, run: pa.RecordBatch, at_center: np.ndarray, visits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries that visit a run, a few at a time, with their estimates as unit queries."""
+        words, scale, visiting = words_of(run["bits"]), run["scale"].to_numpy(), np.flatnonzero(visits)
+        step = 1 + VALUES_AT_ONCE // len(run)
+        for some in (visiting[first : first + step] for first in range(0, len(visiting), step)):
+            yield some, self.planes.signed_sums(some, words) * scale + at_center[some, None]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -102,26 +141,26 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def build_index(embeddings: DataFrame, min_bits: int = MIN_BITS, seed: int = 0) -> OneBitIndex:
-    """Index all `(vec_id, embedding)` rows. Nothing is sampled: the mean is that of all vectors.
+    """Index all `(vec_id, embedding)` rows. Only the centers come from a sample, which `SAMPLE_VALUES` bounds.
 
     Zero vectors take no part, nor does what `finite_vectors` leaves out. Shorter vectors count as padded with
     zeros, and other columns are ignored.
     """
-    vectors = materialized(_usable(embeddings))
+    vectors = materialized(_usable(embeddings).select(F.xxhash64("embedding").alias("key"), "*"))
     count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    clusters = 1 + min(math.isqrt(count) // 4, SAMPLE_VALUES // (_SAMPLED_PER_CLUSTER * width))
+    sample = bounded_sample(vectors, clusters * _SAMPLED_PER_CLUSTER).toArrow()["embedding"].combine_chunks()
+    quantizer = Quantizer.fit(matrix(sample, width), clusters, min_bits, seed)
 
-    def totals(batches: Batches) -> Iterator[np.ndarray]:
-        return (matrix(batch["embedding"], width).sum(axis=0) for batch in batches)
-
-    bits = 64 * math.ceil(max(width, min_bits) / 64)
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, width))).Q.T
-    quantizer = Quantizer(summed(vectors, totals, width) / max(count, 1), rotation)
-
-    @F.arrow_udf("struct<bits: binary, scale: double, error: double>")
+    @F.arrow_udf(CODE)
     def code(embedding: pa.Array) -> pa.Array:
         return quantizer.encode(embedding)
 
-    return OneBitIndex(vectors.withColumn("code", code("embedding")), quantizer)
+    codes = vectors.select("key", code("embedding").alias("code")).select("key", "code.*").dropDuplicates(["key"])
+    tasks = max(count // _CODES_PER_TASK, embeddings.sparkSession.sparkContext.defaultParallelism)
+    codes = materialized(codes.repartitionByRange(tasks, "cluster", "key").sortWithinPartitions("cluster"))
+    sizes = dict(codes.groupBy("cluster").count().collect())
+    return OneBitIndex(vectors, codes, quantizer, np.array([sizes.get(n, 0) for n in range(len(quantizer.centers))]))
 
 
 def nearest(
@@ -131,12 +170,47 @@ def nearest(
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query never finds the
     row with its own id, and gets fewer results only if there are fewer rows. Queries are screened as indexed rows are.
+    The codes are read twice per batch of queries and never shuffled.
     """
-    quantizer = index.quantizer
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    quantizer, sizes, seeds = index.quantizer, index.cluster_sizes, _SEEDS_PER_RESULT * (k + 1)
+
+    @F.arrow_udf("double")
+    def visit_from(embedding: pa.Array) -> pa.Array:
+        units, enough = unit_rows(quantizer.vectors(embedding))[0], max(_FIRST_VISIT_SHARE * sizes.sum(), seeds)
+        return pa.array([_last_needed(quantizer.centers @ unit, sizes, enough) for unit in units], pa.float64())
+
+    def search(batch: pa.Table) -> DataFrame:
+        visitors = Visitors.of(quantizer, batch)
+
+        def reranked(chosen: DataFrame, floors: np.ndarray) -> DataFrame:
+            chosen = materialized(chosen)
+            # Of equal vectors only those with the smallest ids can win, and one of them may be the query.
+            fetched = first_few(screened(index.vectors, chosen, ["key"])[0], ["key"], "vec_id", k + 1, "copy")
+            exact = partial(visitors.exact, floors, k)
+            return fetched.join(chosen, "key").mapInArrow(exact, "query_id bigint, vec_id bigint, score double")
+
+        estimate = partial(visitors.seeds, batch["visit_from"].to_numpy(), seeds)
+        estimated = index.codes.mapInArrow(estimate, "query int, key bigint, shortfall double")
+        promising = first_few(estimated, ["query"], "shortfall", seeds, "rank").groupBy("key")
+        first = reranked(promising.agg(F.collect_list("query").alias("queries")), np.full(len(batch), -np.inf))
+        first = materialized(ranked(first, k))
+        floors = thresholds(first, visitors.ids, k, -np.inf)
+        chosen = index.codes.mapInArrow(partial(visitors.chosen, floors, confidence), "key bigint, queries array<int>")
+        return ranked(reranked(chosen, floors).union(first.drop("rank")).dropDuplicates(["query_id", "vec_id"]), k)
+
     # Components beyond the index's width would meet only zeros.
-    queries = _usable(queries).withColumn("embedding", F.slice("embedding", 1, len(quantizer.center)))
-    search = partial(quantizer.search, k=k, confidence=confidence)
-    return search_in_blocks(index.rows, queries, "embedding", search, k, pa.float64(), block_values)
+    queries = _usable(queries).withColumn("embedding", F.slice("embedding", 1, len(quantizer.rotation)))
+    queries = queries.withColumn("visit_from", visit_from("embedding"))
+    return search_in_batches(queries, "embedding", search, "double", block_values)
+
+
+def _last_needed(at_centers: np.ndarray, sizes: np.ndarray, enough: float) -> float:
+    """A score that parts the best clusters, which hold `enough` codes, from the others."""
+    order = np.argsort(-at_centers)
+    last = np.searchsorted(np.cumsum(sizes[order]), enough)
+    return at_centers[order[last]] - _SLACK * np.abs(at_centers).max() if last < len(order) else -np.inf
 
 
 @corpus_job

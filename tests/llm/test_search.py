@@ -1,5 +1,6 @@
 import math
 import random
+import uuid
 
 import duckdb
 import numpy as np
@@ -7,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from lendpulse.definitions import definition
-from lendpulse.llm import one_bit_search
-from lendpulse.llm.max_score import Postings, quantized, run_top_inner_products, top_scores
-from lendpulse.llm.one_bit_search import Quantizer, build_index, nearest, run_nearest_neighbors
+from lendpulse.llm.max_score import Postings, build_postings, quantized, run_top_inner_products, top_scores
+from lendpulse.llm.one_bit_codes import Planes, Quantizer, words_of
+from lendpulse.llm.one_bit_search import CONFIDENCE, Visitors, build_index, nearest, run_nearest_neighbors
 from tests.llm.texts import EMBEDDINGS, with_clashing_columns
 from tests.support import frame, rows_of, unordered
 
@@ -39,30 +40,33 @@ def test_top_scores_are_exact_for_dense_and_sparse_weights(spark, terms, held, l
     }
     vectors |= dict.fromkeys(range(400, 600), vectors[7])
     rows = spark.createDataFrame(list(vectors.items()), WEIGHTS)
-    found = top_scores(rows, rows.where("vec_id % 7 = 0"), k=4, block_values=300)
+    found = top_scores(build_postings(rows, 300), rows.where("vec_id % 7 = 0"), k=4, block_values=300)
     assert rows_of(found) == unordered(exhaustive(vectors, range(0, 600, 7), 4))
 
 
 def test_a_common_weak_term_is_probed_for_few_rows(monkeypatch):
     entries = [[(0, 1), (1, 100 + n)] if n < 20 else [(0, 1)] for n in range(10_000)]
-    postings, probed = Postings(pa.array(entries, ENTRIES)), []
-    probe = postings.probe
-    monkeypatch.setattr(postings, "probe", lambda lists, rows: probed.append(len(rows)) or probe(lists, rows))
+    postings, probed = Postings.of(np.arange(10_000), pa.array(entries, ENTRIES)), []
+    probe = Postings.probe
+    monkeypatch.setattr(Postings, "probe", lambda *args: probed.append(len(args[-1])) or probe(*args))
     rows, scores = postings.contenders(np.array([0, 1]), np.array([1, 1]), 3)
     assert (rows.tolist(), scores.tolist()) == ([17, 18, 19], [118, 119, 120])
     assert 0 < sum(probed) < 30
+    assert postings.contenders(np.array([0, 1]), np.array([1, 1]), 3, floor=120)[0].tolist() == [19]
 
 
 def test_scores_too_large_for_64_bits_are_refused():
+    postings = Postings.of(np.arange(1), pa.array([[(0, 2**40)]], ENTRIES))
     with pytest.raises(OverflowError):
-        Postings(pa.array([[(0, 2**40)]], ENTRIES)).contenders(np.array([0]), np.array([2**40]), 1)
+        postings.contenders(np.array([0]), np.array([2**40]), 1)
 
 
 def test_exact_search_on_odd_rows(spark):
     vectors = quantized(with_clashing_columns(frame(spark, EMBEDDINGS, [*ODD_VECTORS, (5, []), *UNUSABLE])), levels=3)
-    found = top_scores(vectors, vectors.where("vec_id % 10 = 0"), k=9)
+    index, empty = build_postings(vectors), build_postings(vectors.limit(0))
+    found = top_scores(index, vectors.where("vec_id % 10 = 0"), k=9)
     assert rows_of(found) == [(0, 1, 1, 10), (0, 2, 2, 10), (0, 3, 4, 0), (0, 4, 5, 0), (0, 5, 3, -9)]
-    assert top_scores(vectors.limit(0), vectors, k=1).count() == top_scores(vectors, vectors.limit(0), k=1).count() == 0
+    assert top_scores(empty, vectors, k=1).count() == top_scores(index, vectors.limit(0), k=1).count() == 0
 
 
 def test_exact_search_matches_its_sql(spark, large_folder):
@@ -72,31 +76,62 @@ def test_exact_search_matches_its_sql(spark, large_folder):
     assert rows_of(run_top_inner_products(spark, large_folder)) == unordered(expected)
 
 
-@pytest.fixture(scope="module")
-def coded():
+def shuffled_bytes(spark, job):
+    """What the stages of a job wrote to shuffles, from the session's own records."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_many_batches_of_queries_together_shuffle_less_than_one_index(spark, exact):
+    vectors = np.random.default_rng(0).normal(size=(20_000, 32)).astype(np.float32)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    rows, build, search = (quantized(rows), build_postings, top_scores) if exact else (rows, build_index, nearest)
+    index, queries, found = build(rows), rows.where("vec_id < 8"), []
+    moved = shuffled_bytes(spark, lambda: found.extend(search(index, queries, 3, block_values=70).collect()))
+    assert len(found) == 24 and 0 < moved < 0.15 * vectors.nbytes
+
+
+def coded(vectors, clusters):
+    quantizer = Quantizer.fit(vectors, clusters, min_bits=256, seed=0)
+    codes = pa.Table.from_struct_array(quantizer.encode(pa.array(list(vectors))))
+    return quantizer, codes.append_column("key", [range(len(vectors))])
+
+
+def test_estimates_from_packed_bits_are_unbiased_and_err_as_stated():
     chance = np.random.default_rng(0)
-    vectors = chance.normal(size=(4000, 48)) * chance.uniform(0.5, 2, (4000, 1))
-    quantizer = Quantizer(np.zeros(48), np.linalg.qr(chance.normal(size=(256, 48))).Q.T)
-    embeddings = pa.array(list(vectors))
-    table = pa.table({"vec_id": range(4000), "embedding": embeddings, "code": quantizer.encode(embeddings)})
-    return quantizer, vectors, table
-
-
-def test_estimates_are_unbiased_and_err_as_stated(coded):
-    quantizer, vectors, table = coded
-    bits, scale, error = table["code"].combine_chunks().flatten()
-    signs = np.array([np.unpackbits(np.frombuffer(code, np.uint8)) for code in bits.to_pylist()]) * 2.0 - 1
-    query = np.ones(48) / 48**0.5
-    deviations = (signs @ (query @ quantizer.rotation) * scale.to_numpy() - vectors @ query) / error.to_numpy()
+    vectors, query = chance.normal(size=(4000, 48)) * chance.uniform(0.5, 2, (4000, 1)), np.ones(48) / 48**0.5
+    quantizer, codes = coded(vectors, clusters=3)
+    planes, residuals = quantizer.planes(query[None]), vectors - quantizer.centers[codes["cluster"].to_numpy()]
+    (sums,) = planes.signed_sums(np.array([0]), words_of(codes["bits"].combine_chunks()))
+    rounded = planes.low + planes.step * np.rint((query @ quantizer.rotation - planes.low) / planes.step)
+    assert sums == pytest.approx(np.sign(residuals @ quantizer.rotation) @ rounded[0])
+    deviations = (sums * codes["scale"].to_numpy() - residuals @ query) / codes["error"].to_numpy()
     assert abs(deviations.mean()) < 0.05 and 0.1 < deviations.std() < 1.05
 
 
-def test_the_bounds_spare_most_vectors_the_reranking(coded, monkeypatch):
-    quantizer, _, table = coded
-    reranked, exact = [], one_bit_search._inner_products
-    monkeypatch.setattr(one_bit_search, "_inner_products", lambda *args: reranked.append(len(args[1])) or exact(*args))
-    assert quantizer.search(table, table[:50], 10, one_bit_search.CONFIDENCE).num_rows == 500
-    assert sum(reranked) < 0.05 * 50 * 4000
+@pytest.mark.parametrize(("apart", "most_estimated"), [(0, 1), (4, 0.3)], ids=["one cloud", "twenty clouds"])
+def test_the_bounds_spare_most_vectors_the_reranking_and_far_clusters_the_visit(monkeypatch, apart, most_estimated):
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(4000, 48)) + apart * chance.normal(size=(20, 48))[chance.integers(0, 20, 4000)]
+    quantizer, codes = coded(vectors, clusters=40)
+    visitors = Visitors.of(quantizer, pa.table({"vec_id": range(50), "embedding": list(vectors[:50])}))
+    estimated, signed_sums = [], Planes.signed_sums
+    monkeypatch.setattr(Planes, "signed_sums", lambda *args: estimated.append(signed_sums(*args)) or estimated[-1])
+    scores = vectors[:50] @ vectors.T
+    floors = np.sort(scores)[:, -10]
+    found = pa.Table.from_batches(visitors.chosen(floors, CONFIDENCE, codes.sort_by("cluster").to_batches()))
+    chosen = {(query, row["key"]) for row in found.to_pylist() for query in row["queries"]}
+    assert len(chosen & {*zip(*np.nonzero(scores >= floors[:, None]))}) >= 490 and len(chosen) < 0.05 * scores.size
+    assert sum(each.size for each in estimated) <= most_estimated * scores.size
 
 
 def test_recall_against_brute_force(spark, large_folder):
