@@ -1,189 +1,137 @@
 """Scoring documents by masked pseudo-likelihood: how well each token is predicted from both of its sides.
 
-A softmax over a whole vocabulary would cost thousands of operations per token. A token's probability is therefore that
-of its class, which a window network predicts, times its share of that class in the corpus. The commonest tokens are
-classes of their own. The rest are cut in alphabetical order into classes of equal weight, which keeps together what
-context can foresee: case, script, language and stem.
-
-Tasks hold only the commonest tokens. The counts of all others stay in a table that grows with the corpus and is joined
-when scoring, so every token is scored by its own count.
+The corpus is encoded once, and its lines are dealt at random into lanes of a fixed number of tokens. In a round, a copy
+of the network learns each of some lanes, and the copies are averaged. The first round has one lane and each later one
+half as many again, so the early steps, which change the most, follow one another. All this goes by the number of
+tokens alone. The number of tasks decides only how fast it runs.
 """
 
-import string
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.batches import Batches, Tokens, byte_kinds, lists, per_text, sliced, split_tokens, summed, whole_text
+from lendpulse.llm.batches import Batches, sliced, summed, whole_text
 from lendpulse.llm.corpus import corpus_job, read_table
-from lendpulse.llm.window_network import Shape, WindowNetwork
-from lendpulse.operators.joins import lookup
+from lendpulse.llm.token_lines import HELD_IDS, Vocabulary, count_vocabulary, encode, lines_of
+from lendpulse.llm.token_tree import EDGE
+from lendpulse.llm.window_network import REACH, Shape, WindowNetwork
 from lendpulse.session import materialized
 
-VOCABULARY_SIZE = 1 << 16
-
-_OWN_CLASSES = 20
-_SHARED_CLASSES = 27
-_OWN_SYMBOLS = 2000
-_TOKENS_PER_STEP = 2048
-_WORDS_AND_MARKS = byte_kinds(marks=string.punctuation)
-_EDGE = 0
-_SCAN = "struct<n_tokens: bigint, log_probability: double, unlisted: array<string>>"
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """For each listed token and then for all others: its input symbol, its class and the log of its share there.
-
-    The unlisted tokens form the last class, and the share given for them is that of one use. A rare token's input
-    symbol is its class.
-    """
+LANE_TOKENS = 1 << 19
+WIDEST_ROUND = 8192
 
-    tokens: pa.Array
-    symbols: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_shares: np.ndarray
+_GROWTH = 1.5
+# Neighboring lanes are stored together once there are more than this many per task, and up to this many in a file.
+_LANES_TOGETHER = 32
+_SUMS = "row bigint, doc_id bigint, n_tokens bigint, pseudo_log_likelihood double"
 
 
 @dataclass(frozen=True)
-class Predictor:
-    """A vocabulary, and the shape and parameters of the network that predicts its classes."""
+class MaskedModel:
+    """A vocabulary, the shape and parameters of its network, and the encoded corpus that it was trained on."""
 
     vocabulary: Vocabulary
     shape: Shape
     parameters: np.ndarray
+    corpus: DataFrame
 
-    def _lay_out(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Put all tokens in one line, with edge symbols between the texts.
-
-        Gives each token's vocabulary entry and place among the targets, and then the line's symbols and targets.
-        """
-        vocabulary, reach = self.vocabulary, self.shape.reach
-        entries = pc.index_in(tokens.strings, vocabulary.tokens).fill_null(len(vocabulary.tokens)).to_numpy()
-        places, size = np.arange(len(entries)) + reach * tokens.owners, len(entries) + reach * len(tokens.counts)
-        symbols, targets = np.full(size + 2 * reach, _EDGE), np.full(size, -1)
-        symbols[places + reach], targets[places] = vocabulary.symbols[entries], vocabulary.classes[entries]
-        return entries, places, symbols, targets
-
-    def scan(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of tokens, the sum of their conditional log-probabilities, and its unlisted tokens.
-
-        In that sum, an unlisted token counts as if the corpus had used it once.
-        """
-        network, tokens = WindowNetwork(self.shape, self.parameters), split_tokens(texts, _WORDS_AND_MARKS)
-        entries, places, symbols, targets = self._lay_out(tokens)
-        of_class = network.log_probabilities(symbols, targets)[places]
-        sums = np.bincount(tokens.owners, of_class + self.vocabulary.log_shares[entries], len(texts)).astype(float)
-        rare = np.flatnonzero(entries == len(self.vocabulary.tokens))
-        unlisted = lists(np.searchsorted(rare, tokens.bounds), tokens.strings.take(rare).cast(pa.string()))
-        return pa.StructArray.from_arrays([tokens.counts, sums, unlisted], ["n_tokens", "log_probability", "unlisted"])
-
-    def trained_on(self, batches: Batches, pace: float) -> Iterator[np.ndarray]:
-        """The parameters after one pass over a task's texts and then a 1, both times the number of its tokens."""
-        network, seen = WindowNetwork(self.shape, self.parameters), 0
-        for batch in sliced(batches):
-            entries, _, symbols, targets = self._lay_out(split_tokens(batch["text"], _WORDS_AND_MARKS))
-            for first in np.random.default_rng(seen).permutation(range(0, len(targets), _TOKENS_PER_STEP)):
-                end = first + _TOKENS_PER_STEP
-                network.learn(symbols[first : end + 2 * self.shape.reach], targets[first:end], pace)
-            seen += len(entries)
-        yield np.append(network.parameters.astype(float), 1) * seen
 
+def fit_masked_model(
+    documents: DataFrame,
+    epochs: int = 1,
+    lane_tokens: int = LANE_TOKENS,
+    widest_round: int = WIDEST_ROUND,
+    seed: int = 0,
+) -> MaskedModel:
+    """Count the vocabulary of all whole texts, and train the network on every token of them once per epoch.
 
-@dataclass(frozen=True)
-class MaskedModel:
-    """The `predictor`, which tasks hold, and `counts`, the table of `(token, uses)` for every token of the corpus."""
+    A copy learns about `lane_tokens` before it is averaged with the others, of which there are at most `widest_round`.
+    Repeated rows count each time. Without any token, the model is one that has seen nothing.
+    """
+    texts = _texts(documents)
+    vocabulary = count_vocabulary(texts.select("text"))
+    lanes, tasks = math.ceil(vocabulary.tree.uses.sum() / lane_tokens), _tasks(documents)
+    draw = F.xxhash64("line", F.lit(seed))
+    lane, together = F.pmod(draw, F.lit(lanes)), min(1 + lanes // (tasks * _LANES_TOGETHER), _LANES_TOGETHER)
+    turn = F.floor(F.log(_GROWTH, 1 + (_GROWTH - 1) * (lane + 0.5))) + F.floor(lane / widest_round)
+    lines = encode(texts, vocabulary, F.floor(lane / together), 4 * tasks).withColumns({"lane": lane, "turn": turn})
+    lines = materialized(lines.sortWithinPartitions("turn", "lane", draw), "turn", compression="zstd")
 
-    predictor: Predictor
-    counts: DataFrame
+    shape = Shape(vocabulary.tree)
+    parameters = shape.initial(seed)
+    for (number,) in sorted(lines.select("turn").distinct().collect()) * epochs:
+        dealt = lines.where(F.col("turn") == number).select("lane", "ids", "joined")
+        total = summed(dealt, partial(_changes, shape, parameters), len(parameters) + 1, np.float32)
+        parameters = (parameters + total[:-1] / total[-1]).astype(np.float32)
+    return MaskedModel(vocabulary, shape, parameters, lines)
 
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """`(token, uses)` for every token of a table of `whole_text`, stored in the shared folder."""
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), whole_text())
 
-    def count(batches: Batches) -> Batches:
-        for batch in sliced(batches):
-            tokens, uses = split_tokens(batch["text"], _WORDS_AND_MARKS).strings.value_counts().flatten()
-            yield pa.record_batch({"token": tokens.cast(pa.string()), "uses": uses})
 
-    partial_counts = texts.mapInArrow(count, "token string, uses bigint")
-    return materialized(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses")))
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def list_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
-    """List the `size` commonest tokens of `count_tokens`, ties in alphabetical order."""
-    total = counts.agg(F.zeroifnull(F.sum("uses"))).first()[0]
-    listed = counts.orderBy(F.desc("uses"), "token").limit(size).toArrow()
-    tokens, uses = listed["token"].combine_chunks().cast(pa.large_string()), listed["uses"].to_numpy()
+def _changes(shape: Shape, parameters: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
+    """For each lane, what learning it adds to the parameters and then a 1, both times its number of lines."""
+    lines = (each for batch in sliced(batches, "ids") for each in zip(batch["lane"].to_pylist(), lines_of(batch)))
+    for _, lane in groupby(lines, key=lambda each: each[0]):
+        network, learned = WindowNetwork(shape, parameters), 0
+        for _, line in lane:
+            network.learn(line)
+            learned += 1
+        yield np.append(network.parameters - parameters, 1) * learned
 
-    classes = np.arange(len(tokens))
-    shared = _OWN_CLASSES + pc.sort_indices(tokens[_OWN_CLASSES:]).to_numpy().astype(np.intp)
-    before = np.cumsum(uses[shared]) - uses[shared]
-    classes[shared] = _OWN_CLASSES + before * _SHARED_CLASSES // max(uses[shared].sum(), 1)
-    classes = np.unique(np.append(classes, _OWN_CLASSES + _SHARED_CLASSES), return_inverse=True)[1]
-    # One use is set aside for what the corpus does not hold.
-    uses = np.append(uses, total - uses.sum() + 1)
-    class_uses = np.bincount(classes, uses)
-    log_shares = np.log(uses / class_uses[classes])
-    log_shares[-1] -= np.log(uses[-1])
-    entries = np.arange(len(uses))
-    symbols = 1 + np.where(entries < min(_OWN_SYMBOLS, len(tokens)), len(class_uses) + entries, classes)
-    return Vocabulary(tokens, symbols, classes, log_shares, class_uses / class_uses.sum())
 
+def score_documents(documents: DataFrame, model: MaskedModel, held_ids: int = HELD_IDS) -> DataFrame:
+    """`(doc_id, pseudo_perplexity, pseudo_log_likelihood, n_tokens)` for each whole text, in natural logarithms.
 
-def fit_masked_model(
-    documents: DataFrame, epochs: int = 1, rounds: int = 3, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 0
-) -> MaskedModel:
-    """Count the vocabulary of all whole texts, and train the network on every token of them once per epoch.
+    Tasks hold the tokens with ids below `held_ids`, and the scores are the same for any such number. Tokens that the
+    model never saw are all one token to it, which the corpus is taken to have used once.
 
-    Tokens are runs of ASCII punctuation and runs of other characters that are not ASCII white space. An epoch deals
-    the texts into `rounds` by their hash. In a round each task trains its own copy of the network, and the copies are
-    averaged by their numbers of tokens.
-    """
-    texts = documents.select(whole_text())
-    counts = count_tokens(texts)
-    vocabulary = list_vocabulary(counts, vocabulary_size)
-    shape = Shape(int(vocabulary.symbols.max()) + 1, len(vocabulary.class_shares))
-    predictor = Predictor(vocabulary, shape, shape.initial(vocabulary.class_shares, seed))
-    for turn in range(epochs * rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn % rounds)
-        train = partial(predictor.trained_on, pace=1 - turn / (epochs * rounds))
-        total = summed(dealt, train, len(predictor.parameters) + 1)
-        if total[-1]:
-            predictor = replace(predictor, parameters=(total[:-1] / total[-1]).astype(np.float32))
-    return MaskedModel(predictor, counts)
-
-
-def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
-    """`(doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity)` for each whole text.
-
-    Only the 64-bit hashes of unlisted tokens are shuffled, to meet their counts. A token that the model never saw
-    counts as used once.
-
-    Logarithms are natural. A text that is null or has no tokens sums to 0 and has a null perplexity. Every row gives
-    one row, also a repeated one or one with a null id, and other columns are ignored.
+    A text that is null or has no tokens sums to 0 and has a null perplexity. Every row gives one row, also a repeated
+    one or one with a null id. An empty table gives no rows, and other columns are ignored. A long text is split into
+    tokens whole, in memory of a few dozen times its size, and is then scored by many tasks.
     """
-    scans = documents.select("doc_id", per_text(model.predictor.scan, _SCAN, "text").alias("scan"))
-    keys = {"row": F.monotonically_increasing_id(), "unlisted": F.transform("unlisted", lambda each: F.xxhash64(each))}
-    scans = materialized(scans.select("doc_id", "scan.*").withColumns(keys))
-    repeated = model.counts.where(F.col("uses") > 1).groupBy(F.xxhash64("token").alias("hash"))
-    unlisted = scans.select("row", F.explode("unlisted").alias("hash"))
-    counted = lookup(unlisted, repeated.agg(F.sum("uses").alias("uses")), ["hash"], "inner")
-    gains = counted.groupBy("row").agg(F.sum(F.log("uses")).alias("gain"))
-    likelihood = (F.col("log_probability") + F.zeroifnull("gain")).alias("pseudo_log_likelihood")
-    scored = scans.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    return _scores(encode(_texts(documents), model.vocabulary, F.col("line"), _tasks(documents), held_ids), model)
+
+
+def score_corpus(model: MaskedModel) -> DataFrame:
+    """`score_documents` for the documents that the model was trained on, without encoding them again."""
+    return _scores(model.corpus, model)
+
+
+def _scores(lines: DataFrame, model: MaskedModel) -> DataFrame:
+    sums = lines.select("texts", "ids", "joined").mapInArrow(partial(_sums, model.shape, model.parameters), _SUMS)
+    totals = {name: F.sum(name) for name in ("pseudo_log_likelihood", "n_tokens")}
+    columns = {"pseudo_perplexity": F.exp(-F.try_divide(*totals.values())), **totals}
+    return sums.groupBy("row", "doc_id").agg(*(column.alias(name) for name, column in columns.items())).drop("row")
+
+
+def _sums(shape: Shape, parameters: np.ndarray, batches: Batches) -> Batches:
+    """The number of tokens and their summed log-probabilities, for each part of a text that a line holds."""
+    network = WindowNetwork(shape, parameters)
+    for batch in sliced(batches, "ids"):
+        row, doc_id, starts = batch["texts"].flatten().flatten()
+        cuts = np.split(starts.to_numpy(), np.cumsum(batch["texts"].value_lengths().to_numpy())[:-1])
+        counts, sums = [], []
+        for line, own in zip(lines_of(batch), cuts, strict=True):
+            counts.append(np.add.reduceat(line[REACH:-REACH] != EDGE, own, dtype=np.int64))
+            sums.append(np.add.reduceat(network.log_probabilities(line), own, dtype=float))
+        columns = [row, doc_id, np.concatenate(counts), np.concatenate(sums)]
+        yield pa.record_batch(columns, names=["row", "doc_id", "n_tokens", "pseudo_log_likelihood"])
 
 
 @corpus_job
 def run_pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Train the masked model on all documents, and score each of them."""
-    documents = read_table(spark, folder, "documents")
-    return score_documents(documents, fit_masked_model(documents))
+    return score_corpus(fit_masked_model(read_table(spark, folder, "documents")))

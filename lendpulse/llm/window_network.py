@@ -1,115 +1,153 @@
-"""A small network that predicts a token's class from the tokens on both sides of it, never from the token itself."""
+"""A small network that predicts a token from the tokens on both sides of it, never from the token itself."""
 
-from functools import reduce
-from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
-_LEARNING_RATE = 0.01
-# The working arrays of this many positions stay in a processor's cache.
-_POSITIONS_AT_ONCE = 1000
+from lendpulse.llm.token_tree import EDGE, Paths, TokenTree
+
+# The tokens seen on each side.
+REACH = 2
+
+_SHIFTS = [shift for shift in range(2 * REACH + 1) if shift != REACH]
+# Adagrad's rate for each layer, and the sum of squares that every row starts with.
+_RATES = (0.5, 0.07, 0.07, 0.07, 0.07, 0.2)
+_FIRST_SQUARE = 0.3
+
+Change = tuple[np.ndarray, np.ndarray]
 
 
 class Shape(NamedTuple):
-    """The numbers of input symbols, output classes, tokens seen on each side, embedding and hidden units."""
+    """The tree of the tokens, and the even widths of an embedding, of the hidden layer and of what forks see."""
 
-    symbols: int
-    classes: int
-    reach: int = 2
-    embedding: int = 16
+    tree: TokenTree
+    embedding: int = 12
     hidden: int = 32
+    code: int = 8
 
     @property
     def layers(self) -> list[tuple[int, int]]:
-        """The shapes of the embeddings, then of the weights and biases of the hidden and the output layer."""
-        window = 2 * self.reach * self.embedding
-        hidden, output = [(self.hidden, window), (self.hidden, 1)], [(self.classes, self.hidden), (self.classes, 1)]
-        return [(self.embedding, self.symbols), *hidden, *output]
-
-    def unpack(self, parameters: np.ndarray) -> list[np.ndarray]:
-        """The layers, as views of one flat vector."""
-        ends = np.cumsum([rows * columns for rows, columns in self.layers])
-        return [part.reshape(layer) for part, layer in zip(np.split(parameters, ends[:-1]), self.layers, strict=True)]
-
-    def initial(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Parameters that predict each class by its share of the corpus, whatever the context."""
+        """The shapes of the embeddings, of the hidden and the output layer's weights and biases, and of the forks."""
+        window, outputs = len(_SHIFTS) * self.embedding, self.code + len(self.tree.sizes)
+        dense = [(window, self.hidden), (1, self.hidden), (self.hidden, outputs), (1, outputs)]
+        return [(self.tree.symbol_rows, self.embedding), *dense, (self.tree.fork_rows, self.code)]
+
+    def unpack(self, parameters: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The layers, and the sum of squared gradients of each of their rows, as views of one flat vector."""
+        shapes = [*self.layers, *((rows,) for rows, _ in self.layers)]
+        ends = np.cumsum([np.prod(shape) for shape in shapes])
+        parts = [part.reshape(shape) for part, shape in zip(np.split(parameters, ends[:-1]), shapes, strict=True)]
+        return parts[: len(self.layers)], parts[len(self.layers) :]
+
+    def initial(self, seed: int) -> np.ndarray:
+        """Parameters that predict each token by the frequency of its band, whatever the context."""
         random = np.random.default_rng(seed)
-        parameters = np.zeros(sum(rows * columns for rows, columns in self.layers), np.float32)
-        embeddings, mixing, _, _, bias = self.unpack(parameters)
-        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-        mixing[:] = random.normal(0, mixing.shape[1] ** -0.5, mixing.shape)
-        bias[:, 0] = np.log(class_shares)
+        parameters = np.zeros(sum(rows * (columns + 1) for rows, columns in self.layers), np.float32)
+        (embeddings, mixing, _, output, bias, _), _ = self.unpack(parameters)
+        embeddings[:] = random.normal(0, 0.1, embeddings.shape)
+        mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
+        output[:, : self.code] = random.normal(0, len(output) ** -0.5, (self.hidden, self.code))
+        bias[0, self.code :] = np.log(self.tree.uses / self.tree.uses.sum())
         return parameters
 
 
+class _Pass(NamedTuple):
+    symbols: np.ndarray
+    windows: np.ndarray
+    hidden: np.ndarray
+    band_chances: np.ndarray
+    paths: Paths
+    codes: np.ndarray
+    forks: np.ndarray
+    margins: np.ndarray
+
+
 class WindowNetwork:
-    """Embeddings of the neighbors, one rectified layer and a softmax. Arrays hold one column per position.
+    """Embeddings of the neighbors and one rectified layer, under a hierarchical softmax.
 
-    The methods take a stretch of `symbols`, and the `targets` of all its positions but `reach` at either end.
+    The output layer gives the chance of each band, and a code from which every fork below takes its two chances. The
+    methods take a line of token ids, and predict all but the edges and the `REACH` ids at either end.
     """
 
     def __init__(self, shape: Shape, parameters: np.ndarray):
         self.shape, self.parameters = shape, parameters.copy()
-        self._layers = shape.unpack(self.parameters)
-        self._shifts = [shift for shift in range(2 * shape.reach + 1) if shift != shape.reach]
-        self._mean_square, self._steps = np.zeros_like(parameters), 0
-
-    def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, mixing, hidden_bias, _, _ = self._layers
-        embedded, count = embeddings.take(symbols, axis=1), len(symbols) - 2 * self.shape.reach
-        windows = np.concatenate([embedded[:, shift : shift + count] for shift in self._shifts])
-        hidden = mixing @ windows
+        self._layers, self._squares = shape.unpack(self.parameters)
+
+    def _forward(self, line: np.ndarray) -> _Pass:
+        embeddings, mixing, hidden_bias, output, output_bias, fork_weights = self._layers
+        tree, code, targets = self.shape.tree, self.shape.code, line[REACH:-REACH]
+        symbols = tree.symbols(line)
+        around = np.stack([symbols[shift : shift + len(targets)] for shift in _SHIFTS], axis=1)
+        windows = embeddings.take(around, axis=0).reshape(len(targets), -1)
+        hidden = windows @ mixing
         hidden += hidden_bias
         np.maximum(hidden, 0, out=hidden)
-        return windows, hidden, self._logits(hidden)
-
-    def _logits(self, hidden: np.ndarray) -> np.ndarray:
-        *_, output, output_bias = self._layers
-        logits = output @ hidden
-        logits += output_bias
-        logits -= logits.max(axis=0)
-        return logits
-
-    def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target class, given the symbols around it.
-
-        What a symbol adds to the hidden units from each place of the window is worked out once, and then looked up.
-        """
-        embeddings, mixing, hidden_bias, _, _ = self._layers
-        by_place = [embeddings.T @ part.T for part in np.hsplit(mixing, len(self._shifts))]
-        by_place[0] += hidden_bias.T
-        found = np.empty(len(targets), self.parameters.dtype)
-        for first in range(0, len(targets), _POSITIONS_AT_ONCE):
-            end = min(first + _POSITIONS_AT_ONCE, len(targets))
-            seen = (symbols[first + shift : end + shift] for shift in self._shifts)
-            hidden = reduce(iadd, (table.take(own, axis=0) for table, own in zip(by_place, seen, strict=True)))
-            logits = self._logits(np.maximum(hidden, 0, out=hidden).T)
-            chosen = logits[targets[first:end], np.arange(end - first)]
-            found[first:end] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return found
-
-    def gradient(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of minus the summed log-probabilities. Positions with a negative target do not count."""
-        _, mixing, _, output, _ = self._layers
-        windows, hidden, errors = self._forward(symbols)
-        counts = targets >= 0
-        np.exp(errors, out=errors)
-        errors *= counts / errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] -= counts
-        at_hidden = output.T @ errors
-        at_hidden *= hidden > 0
-        at_symbols = np.zeros((self.shape.embedding, len(symbols)), errors.dtype)
-        for shift, part in zip(self._shifts, np.split(mixing.T @ at_hidden, len(self._shifts)), strict=True):
-            at_symbols[:, shift : shift + len(targets)] += part
-        ones = np.ones(len(targets), errors.dtype)
-        parts = [np.bincount(symbols, unit, self.shape.symbols) for unit in at_symbols]
-        parts += [at_hidden @ windows.T, at_hidden @ ones, errors @ hidden.T, errors @ ones]
-        return np.concatenate([part.ravel() for part in parts], dtype=errors.dtype)
-
-    def learn(self, symbols: np.ndarray, targets: np.ndarray, pace: float) -> None:
-        """Take one RMSprop step, at `pace` times the learning rate."""
-        gradient = self.gradient(symbols, targets)
-        self._steps += 1
-        self._mean_square += max(1 / self._steps, 0.01) * (gradient * gradient - self._mean_square)
-        self.parameters -= pace * _LEARNING_RATE * gradient / (np.sqrt(self._mean_square) + 0.1)
+        # One column per token lets the softmax work on long rows.
+        outputs = output.T @ hidden.T
+        outputs += output_bias.T
+        chances = outputs[code:]
+        chances -= chances.max(axis=0)
+        np.exp(np.maximum(chances, -60, out=chances), out=chances)
+        chances /= chances.sum(axis=0)
+
+        paths = tree.paths(np.maximum(targets, EDGE + 1))
+        codes = np.ascontiguousarray(outputs[:code].T).take(paths.tokens, axis=0)
+        forks = fork_weights.take(paths.forks, axis=0)
+        margins = np.einsum("ij,ij->i", codes, forks) * paths.sides
+        return _Pass(symbols, windows, hidden, chances, paths, codes, forks, margins)
+
+    def log_probabilities(self, line: np.ndarray) -> np.ndarray:
+        """The log-probability of each token given the ids around it, and 0 for an edge."""
+        seen, targets = self._forward(line), line[REACH:-REACH]
+        at_forks = np.minimum(seen.margins, 0) - np.log(1 + np.exp(-np.abs(seen.margins)))
+        of_bands = np.log(seen.band_chances[seen.paths.bands, np.arange(len(targets))])
+        return (of_bands + np.bincount(seen.paths.tokens, at_forks, len(targets))) * (targets != EDGE)
+
+    def gradient(self, line: np.ndarray) -> list[Change]:
+        """The gradient of minus the summed log-probabilities: for each layer, the rows concerned and their values."""
+        embeddings, mixing, _, output, _, fork_weights = self._layers
+        seen, counts = self._forward(line), line[REACH:-REACH] != EDGE
+        paths, at_bands = seen.paths, seen.band_chances
+        at_bands[paths.bands, np.arange(len(counts))] -= 1
+        at_bands *= counts
+        errors = (-paths.sides * counts[paths.tokens] / (1 + np.exp(np.minimum(seen.margins, 60))))[:, None]
+        at_outputs = np.concatenate([_added_up(paths.tokens, seen.forks * errors, len(counts)).T, at_bands])
+        at_hidden = at_outputs.T @ output.T
+        at_hidden *= seen.hidden > 0
+        at_line = np.zeros((len(line), self.shape.embedding), errors.dtype)
+        for shift, weights in zip(_SHIFTS, np.split(mixing, len(_SHIFTS)), strict=True):
+            at_line[shift : shift + len(counts)] += at_hidden @ weights.T
+        ones = np.ones((1, len(counts)), errors.dtype)
+        dense = [seen.windows.T @ at_hidden, ones @ at_hidden, seen.hidden.T @ at_outputs.T, ones @ at_outputs.T]
+        return [
+            _by_row(seen.symbols, at_line, len(embeddings)),
+            *((np.arange(len(values)), values) for values in dense),
+            _by_row(paths.forks, seen.codes * errors, len(fork_weights)),
+        ]
+
+    def learn(self, line: np.ndarray) -> None:
+        """Take one Adagrad step. Only the rows that the line concerns are touched."""
+        steps = zip(self._layers, self._squares, _RATES, self.gradient(line), strict=True)
+        for layer, squares, rate, (rows, values) in steps:
+            squares[rows] = summed = squares[rows] + np.einsum("ij,ij->i", values, values) / layer.shape[1]
+            values *= (-rate / np.sqrt(summed + _FIRST_SQUARE))[:, None]
+            values += layer.take(rows, axis=0)
+            # Seen as single items, whole rows are put back much faster than by indexing.
+            layer.view(f"V{layer.strides[0]}").put(rows, values.view(f"V{layer.strides[0]}"))
+
+
+def _added_up(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` rows, the sum of its `values`. Read as complex numbers, they take half as many additions."""
+    pairs = values.view(np.result_type(values, 1j))
+    width = pairs.shape[1]
+    sums = np.zeros(count * width, pairs.dtype)
+    np.add.at(sums, np.arange(count * width).reshape(count, width).take(rows, axis=0).ravel(), pairs.ravel())
+    return sums.view(values.dtype).reshape(count, 2 * width)
+
+
+def _by_row(rows: np.ndarray, values: np.ndarray, count: int) -> Change:
+    is_used, places = np.zeros(count, bool), np.empty(count, np.intp)
+    is_used[rows] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    return used, _added_up(places[rows], values, len(used))

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -8,84 +9,91 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import whole_text
-from lendpulse.llm.masked_lm import (
-    count_tokens,
-    fit_masked_model,
-    list_vocabulary,
-    run_pseudo_likelihood,
-    score_documents,
-)
-from lendpulse.llm.window_network import Shape, WindowNetwork
+from lendpulse.llm.masked_lm import fit_masked_model, run_pseudo_likelihood, score_corpus, score_documents
+from lendpulse.llm.token_lines import UNSEEN, count_vocabulary
+from lendpulse.llm.token_tree import EDGE, TokenTree
+from lendpulse.llm.window_network import REACH, Shape, WindowNetwork
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, tiny_tasks
 
+# So few rows that most tokens and forks must share theirs.
+CRAMPED = TokenTree(np.array([1, 2, 5, 37]), np.array([1, 90, 50, 37]), own_symbols=6, own_forks=4, shared_rows=3)
+
 
 def tokens_of(text):
     return re.findall(r"[!-/:-@\[-`{-~]+|[^!-/:-@\[-`{-~\s]+", text or "", re.ASCII)
 
 
-def one_token_at_a_time(model, text):
-    predictor, uses = model.predictor, dict(model.counts.collect())
-    vocabulary, reach = predictor.vocabulary, predictor.shape.reach
-    embeddings, mixing, hidden_bias, output, output_bias = predictor.shape.unpack(predictor.parameters.astype(float))
-    listed = {token: entry for entry, token in enumerate(vocabulary.tokens.to_pylist())}
-    entries = [listed.get(token, -1) for token in tokens_of(text)]
-    symbols, total = [0] * reach + [vocabulary.symbols[entry] for entry in entries] + [0] * reach, 0.0
-    for place, entry in enumerate(entries):
-        around = symbols[place : place + reach] + symbols[place + reach + 1 : place + 2 * reach + 1]
-        hidden = np.maximum(mixing @ embeddings[:, around].T.ravel() + hidden_bias[:, 0], 0)
-        chances = np.exp(output @ hidden + output_bias[:, 0])
-        total += np.log(chances[vocabulary.classes[entry]] / chances.sum()) + vocabulary.log_shares[entry]
-    total += sum(np.log(uses.get(token, 1)) for token in tokens_of(text) if token not in listed)
-    return len(entries), pytest.approx(total, rel=1e-4, abs=1e-4)
+def one_token_at_a_time(model, ids, text):
+    tree, code, parameters = model.shape.tree, model.shape.code, model.parameters.astype(float)
+    embeddings, mixing, hidden_bias, output, output_bias, forks = model.shape.unpack(parameters)[0]
+    line = np.array([EDGE] * REACH + [ids.get(token, UNSEEN) for token in tokens_of(text)] + [EDGE] * REACH)
+    total = 0.0
+    for place in range(REACH, len(line) - REACH):
+        around = np.delete(line[place - REACH : place + REACH + 1], REACH)
+        hidden = np.maximum(embeddings[tree.symbols(around)].ravel() @ mixing + hidden_bias[0], 0)
+        outputs, path = hidden @ output + output_bias[0], tree.paths(line[place : place + 1])
+        total += outputs[code + path.bands[0]] - np.log(np.exp(outputs[code:]).sum())
+        total -= np.log1p(np.exp(-path.sides * (forks[path.forks] @ outputs[:code]))).sum()
+    return pytest.approx(total, rel=1e-4, abs=1e-3), len(line) - 2 * REACH
 
 
 def pairs_language(chance, pairs):
-    """Made-up text in which each opening word is known only from its right, and each closing word from its left."""
-    return " ".join(f"open{n} close{n}" for n in chance.choices(range(8), k=pairs))
+    """Made-up text of 1000 words. An opening word is known only from its right, and a closing one from its left."""
+    return " ".join(f"open{n} close{n}" for n in chance.choices(range(500), k=pairs))
+
+
+def mean_log_probability(docs, model):
+    return score_documents(docs, model).agg(F.sum("pseudo_log_likelihood") / F.sum("n_tokens")).first()[0]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    return fit_masked_model(documents(spark, [pairs_language(chance, 300) for _ in range(900)]))
+    return fit_masked_model(documents(spark, [*(pairs_language(chance, 300) for _ in range(900)), "x" * 3000]))
+
+
+@pytest.fixture
+def network():
+    shape = Shape(CRAMPED, embedding=2, hidden=5, code=4)
+    return WindowNetwork(shape, np.random.default_rng(0).normal(0, 0.5, len(shape.initial(0))))
+
+
+def test_the_chances_of_all_tokens_sum_to_one_and_each_depends_on_the_context(network):
+    def chances(context):
+        lines = (np.insert(context, REACH, token) for token in range(1, CRAMPED.sizes.sum() + 1))
+        return np.exp([network.log_probabilities(line)[0] for line in lines])
+
+    one, other = chances([2, 3, 40, 0]), chances([0, 4, 9, 5])
+    assert (one.sum(), other.sum()) == pytest.approx((1, 1))
+    assert np.abs(np.diff(one / other)).min() > 1e-6
 
 
-def test_gradient_matches_finite_differences():
-    chance, shape = np.random.default_rng(0), Shape(symbols=6, classes=4, embedding=3, hidden=5)
-    parameters = chance.normal(size=len(shape.initial(np.ones(4), 0)))
-    symbols, targets = chance.integers(0, 6, 24), chance.integers(-1, 4, 20)
+def test_gradient_matches_finite_differences(network):
+    line, shape = np.random.default_rng(1).integers(-5, 46, 40).clip(EDGE), network.shape
 
-    def loss(at):
-        return -WindowNetwork(shape, at).log_probabilities(symbols, targets)[targets >= 0].sum()
+    def loss(step):
+        return -WindowNetwork(shape, network.parameters + step).log_probabilities(line).sum()
 
-    numeric = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
-    assert WindowNetwork(shape, parameters).gradient(symbols, targets) == pytest.approx(numeric, abs=1e-5)
+    gradient = np.zeros_like(network.parameters)
+    for layer, (rows, values) in zip(shape.unpack(gradient)[0], network.gradient(line), strict=True):
+        layer[rows] = values
+    numeric = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(gradient)) * 1e-6]
+    assert gradient == pytest.approx(numeric, abs=1e-5)
 
 
-def test_vocabulary_counts_all_tokens_and_gives_each_its_share(spark):
+def test_the_vocabulary_lists_every_token_in_bands_of_like_frequency(spark):
     texts = [prose(random.Random(seed), 2000) for seed in range(5)] + ODD_TEXTS
     counts = Counter(token for text in texts for token in tokens_of(text))
-    counted = count_tokens(documents(spark, texts).select(whole_text()))
-    assert dict(counted.collect()) == counts
-    vocabulary = list_vocabulary(counted, size=300)
-    commonest = sorted(counts, key=lambda token: (-counts[token], token))[:300]
-    assert vocabulary.tokens.to_pylist() == commonest
-    *listed, unlisted = vocabulary.class_shares[vocabulary.classes] * np.exp(vocabulary.log_shares)
-    assert listed == pytest.approx([counts[token] / (counts.total() + 1) for token in commonest])
-    other_uses = counts.total() - sum(counts[token] for token in commonest)
-    assert sum(listed) + unlisted * (other_uses + 1) == pytest.approx(1)
-
-
-def test_unlisted_tokens_are_scored_by_their_own_counts(spark):
-    corpus = ["a b c d"] * 50 + ["a often b"] * 20 + ["a seldom b"] * 2 + ["a once b"]
-    model = fit_masked_model(documents(spark, corpus), vocabulary_size=4)
-    texts = ["a often b", "a seldom b", "a once b", "a never b", "often " * 3000 + "seldom", "a often b"]
     with tiny_tasks(spark):
-        rows = sorted(score_documents(documents(spark, texts, [0, 1, 2, 3, 4, 0]), model).collect())
-    assert [row[1:3] for row in rows] == [one_token_at_a_time(model, text) for text in [texts[0], *texts[:5]]]
-    *known, never = (row.pseudo_log_likelihood for row in rows[1:5])
-    assert np.exp(np.subtract(known, never)) == pytest.approx([20, 2, 1], rel=1e-4)
+        vocabulary = count_vocabulary(documents(spark, texts).select(whole_text()))
+    rows = vocabulary.table.orderBy("id").collect()
+    assert {row.token: row.uses for row in rows} == counts and [row.id for row in rows] == [*range(2, len(rows) + 2)]
+    for size, uses in zip(vocabulary.tree.sizes[1:], vocabulary.tree.uses[1:], strict=True):
+        band, rows = rows[:size], rows[size:]
+        assert band == sorted(band) and sum(row.uses for row in band) == uses
+        assert max(row.uses for row in band) < 1.5 * min(row.uses for row in band)
+    assert not rows
 
 
 def test_unseen_text_is_predicted_from_both_sides(spark, model):
@@ -93,37 +101,37 @@ def test_unseen_text_is_predicted_from_both_sides(spark, model):
     words = pairs_language(chance, 300).split()
     texts = [" ".join(words), " ".join(chance.sample(words, len(words))), pairs_language(chance, 200_000)]
     natural, shuffled, long = score_documents(documents(spark, texts), model).orderBy("doc_id").collect()
-    # One side alone could not get below the root of 8.
-    assert max(natural.pseudo_perplexity, long.pseudo_perplexity) < 1.2 and shuffled.pseudo_perplexity > 16
+    # One side alone could not get below the root of 500.
+    assert max(natural.pseudo_perplexity, long.pseudo_perplexity) < 1.2 and shuffled.pseudo_perplexity > 1000
     assert long.n_tokens == 400_000
 
 
-def test_scores_equal_masking_one_token_at_a_time(spark, model):
-    texts = [*ODD_TEXTS, pairs_language(random.Random(2), 1100) + " close1, open9!"]
-    rows = score_documents(with_clashing_columns(documents(spark, texts)), model).orderBy("doc_id").collect()
-    assert [row[1:3] for row in rows] == [one_token_at_a_time(model, text) for text in texts]
+@pytest.mark.parametrize("held_ids", [0, 300, 1 << 16])
+def test_scores_equal_masking_one_token_at_a_time_whatever_the_tasks_hold(spark, model, held_ids):
+    texts = [*ODD_TEXTS, pairs_language(random.Random(2), 2100) + " close1, open9!", "open7 " * 3000]
+    docs, ids = with_clashing_columns(documents(spark, texts)), dict(model.vocabulary.table["token", "id"].collect())
+    rows = score_documents(docs, model, held_ids).orderBy("doc_id").collect()
+    assert [row[2:] for row in rows] == [one_token_at_a_time(model, ids, text) for text in texts]
     assert [row.pseudo_perplexity for row in rows[:4]] == [None] * 4
 
 
 @pytest.mark.parametrize("texts, ids", [([], []), ([None, ""], [1, 2]), (["a b", "a b", "a b"], [7, 7, None])])
 def test_tiny_corpora_repeated_rows_and_null_ids(spark, texts, ids):
     docs = documents(spark, texts, ids)
-    rows = rows_of(score_documents(docs, fit_masked_model(docs)))
-    assert [row[0] for row in rows] == ids and all(np.isfinite(row[2]) for row in rows)
+    model = fit_masked_model(docs)
+    for rows in map(rows_of, (score_documents(docs, model), score_corpus(model))):
+        assert [row[0] for row in rows] == ids and all(np.isfinite(row[2]) for row in rows)
 
 
-def test_context_beats_word_frequencies_on_held_out_documents(spark, large_folder):
-    docs = spark.read.parquet(f"{large_folder}/documents.parquet").repartition(4)
-    trained = fit_masked_model(docs.where("doc_id % 5 != 0"))
-    initial = trained.predictor.shape.initial(trained.predictor.vocabulary.class_shares, 0)
-    untrained = replace(trained, predictor=replace(trained.predictor, parameters=initial))
-    with_context, without = (
-        score_documents(docs.where("doc_id % 5 = 0"), model).agg(F.sum("pseudo_log_likelihood") / F.sum("n_tokens"))
-        for model in (trained, untrained)
-    )
-    assert with_context.first()[0] > without.first()[0] + 0.3
+def test_context_beats_word_frequencies_on_held_out_documents_with_any_number_of_tasks(spark, large_folder):
+    docs = spark.read.parquet(f"{large_folder}/documents.parquet")
+    few, many = (fit_masked_model(docs.where("doc_id % 5 != 0").repartition(tasks)) for tasks in (2, 32))
+    models = few, many, replace(few, parameters=few.shape.initial(0))
+    with_few, with_many, without = (mean_log_probability(docs.where("doc_id % 5 = 0"), model) for model in models)
+    assert with_few > without + 0.3 and abs(with_few - with_many) < math.log(1.03)
 
 
-def test_every_sample_document_is_scored(spark, sample_folder):
+def test_every_token_of_every_sample_document_is_trained_on_and_scored(spark, sample_folder):
+    texts = spark.read.parquet(f"{sample_folder}/documents.parquet")["doc_id", "text"].collect()
     scored = run_pseudo_likelihood(spark, sample_folder).where("pseudo_log_likelihood < 0")
-    assert scored.count() == spark.read.parquet(f"{sample_folder}/documents.parquet").count()
+    assert dict(scored["doc_id", "n_tokens"].collect()) == {doc_id: len(tokens_of(text)) for doc_id, text in texts}
