@@ -22,7 +22,8 @@ def cut_pieces(documents: DataFrame, bpe: ByteBpe, capacity: int = CAPACITY, end
 
     Only a document longer than `capacity` is cut. Its first piece takes the remainder and the others are full.
     `start` counts the document's ids before the piece. A null or empty text is the one id `end_id`. Repeated
-    rows and rows with a null id are documents like any other, and other columns are ignored.
+    rows and rows with a null id are documents like any other. An empty table gives no rows, and other columns are
+    ignored. A long text is encoded whole, in memory of a few dozen times its size.
     """
 
     def cut(batches: Batches) -> Batches:

@@ -4,12 +4,11 @@ The method is that of Krell et al., "Efficient Sequence Packing without Cross-co
 """
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# A pattern's two shorter members are drawn from this many lengths, which is all of them up to a capacity of 2048.
-_PATTERN_LENGTHS = 1024
 _PRICING_ROUNDS = 30
 _DESCENT_STEPS = 40
 
@@ -30,8 +29,7 @@ def plan_slots(histogram: np.ndarray) -> list[Slot]:
     Rounded repeat counts can ask for more pieces than there are. The patterns with the longest members are served
     first, so that what is left for `best_fit` is mostly short and packs well.
     """
-    patterns = full_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
+    patterns, repeats = fit_repeats(histogram)
     chosen = np.flatnonzero(repeats.round())
     left, slots, opened = histogram.tolist(), [], 0
     for index in chosen[np.lexsort((-repeats[chosen], -patterns[0, chosen]))]:
@@ -45,36 +43,38 @@ def plan_slots(histogram: np.ndarray) -> list[Slot]:
     return slots + best_fit(left, opened)
 
 
-def full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """The ways to fill a sequence exactly with up to three occurring lengths, as columns sorted by the longest.
+def best_patterns(values: np.ndarray, above: float) -> Iterator[tuple[int, int, int]]:
+    """For each longest member, the full pattern whose lengths' `values` sum highest, if that sum is `above` a bar.
 
-    A column holds the lengths in falling order, and 0 for an unused place.
+    A full pattern fills a sequence exactly with three lengths in falling order, 0 being an unused place. All are gone
+    through, which takes time in the square of the capacity, but only one longest member's are held at once.
     """
-    capacity = len(histogram) - 1
-    short = np.flatnonzero(histogram[: capacity // 2 + 1])
-    short = np.append(0, short[np.argsort(-histogram[short], kind="stable")[:_PATTERN_LENGTHS]])
-    middle, least = (axis.ravel() for axis in np.meshgrid(short, short))
-    most = capacity - middle - least
-    patterns = np.stack([most, middle, least])[:, (most >= middle) & (middle >= least) & (histogram[most] > 0)]
-    return patterns[:, np.argsort(patterns[0], kind="stable")]
+    capacity = len(values) - 1
+    for most in (length for length in range(-(-capacity // 3), capacity + 1) if values[length] > -np.inf):
+        rest = capacity - most
+        lowest, highest = max(rest - most, 0), rest // 2
+        sums = values[lowest : highest + 1] + values[rest - highest : rest - lowest + 1][::-1]
+        best = int(sums.argmax())
+        if values[most] + sums[best] > above:
+            yield most, rest - lowest - best, lowest + best
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeat counts for the patterns, whose pieces match the histogram in least squares.
+def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns as columns, and non-negative repeat counts with which their pieces match the histogram in least squares.
 
     A length's squared error is weighted by that length, since a short piece left over fits almost anywhere. Each round
-    admits, for every longest member, the pattern with the steepest gradient, and descends on the admitted ones. Few
-    patterns end up in use, so that rounding their counts loses little.
+    admits, for every longest member, the pattern of occurring lengths with the steepest gradient, and descends on the
+    admitted ones. Few patterns end up in use, so that rounding their counts loses little.
     """
-    repeats = np.zeros(patterns.shape[1])
-    _, firsts, family = np.unique(patterns[0], return_index=True, return_inverse=True)
-    used = np.zeros(0, np.intp)
-    for _ in range(_PRICING_ROUNDS if len(repeats) else 0):
-        gain = _shortfall(patterns[:, used], repeats[used], histogram)[patterns].sum(axis=0)
-        steepest = np.flatnonzero((gain == np.maximum.reduceat(gain, firsts)[family]) & (gain > len(histogram) / 100))
-        used = np.union1d(used[repeats[used] > 0], steepest[np.unique(family[steepest], return_index=True)[1]])
-        repeats[used] = _descend(patterns[:, used], repeats[used], histogram)
-    return repeats
+    can_enter = np.append(True, histogram[1:] > 0)
+    patterns, repeats = np.zeros((3, 0), np.intp), np.zeros(0)
+    for _ in range(_PRICING_ROUNDS):
+        gains = np.where(can_enter, _shortfall(patterns, repeats, histogram), -np.inf)
+        in_use = {tuple(pattern): count for pattern, count in zip(patterns.T.tolist(), repeats, strict=True) if count}
+        admitted = dict.fromkeys(best_patterns(gains, above=len(histogram) / 100), 0.0) | in_use
+        patterns = np.array([*admitted], np.intp).reshape(-1, 3).T
+        repeats = _descend(patterns, np.array([*admitted.values()]), histogram)
+    return patterns, repeats
 
 
 def _shortfall(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:

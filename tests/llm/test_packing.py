@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 from lendpulse.llm.byte_bpe import ID, ByteBpe
 from lendpulse.llm.corpus import tokenizer_file
 from lendpulse.llm.packing import assemble_sequences, cut_pieces, place_pieces, run_sequence_packing
-from lendpulse.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_slots
+from lendpulse.llm.packing_plan import best_fit, best_patterns, fit_repeats, plan_slots
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, tiny_tasks
 
@@ -54,26 +55,43 @@ def test_a_plan_has_one_place_for_every_piece(capacity):
     assert assert_gapless(pieces, capacity) <= 1.05 * lengths.sum() / capacity
 
 
-def test_patterns_are_all_exact_fits_of_up_to_three_lengths():
-    histogram = np.bincount([2, 3, 4, 5, 8, 10], minlength=11)
-    assert sorted(map(tuple, full_patterns(histogram).T.tolist())) == [
-        (4, 3, 3),
-        (4, 4, 2),
-        (5, 3, 2),
-        (5, 5, 0),
-        (8, 2, 0),
-        (10, 0, 0),
-    ]
+def full_patterns(capacity):
+    return [each for each in combinations_with_replacement(range(capacity, -1, -1), 3) if sum(each) == capacity]
+
+
+def fewest_sequences(lengths, capacity, rooms=()):
+    if not lengths:
+        return len(rooms)
+    length, *rest = lengths
+    options = {tuple(sorted([*rooms[:n], room - length, *rooms[n + 1 :]])) for n, room in enumerate([*rooms, capacity])}
+    return min(fewest_sequences(rest, capacity, option) for option in options if option[0] >= 0)
+
+
+@pytest.mark.parametrize("capacity", [1, 2, 10, 31])
+def test_every_exact_fit_of_up_to_three_lengths_is_considered(capacity):
+    values = np.random.default_rng(capacity).normal(size=capacity + 1)
+    ranking = sorted(full_patterns(capacity), key=lambda pattern: values[[*pattern]].sum())
+    assert list(best_patterns(values, above=-np.inf)) == sorted({pattern[0]: pattern for pattern in ranking}.values())
+
+
+def test_all_lengths_can_enter_patterns_at_a_large_capacity():
+    patterns, repeats = fit_repeats(np.append(0, np.full(4096, 50)))
+    assert set(patterns[:, repeats > 0.5].ravel()) == set(range(4097))
+
+
+def test_small_plans_come_within_one_sequence_of_an_exhaustive_search():
+    cases = np.random.default_rng(0).integers(1, 17, (40, 9)).tolist()
+    excess = [sequences_in(plan_slots(np.bincount(case, minlength=21))) - fewest_sequences(case, 20) for case in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
 
 
 def test_repeats_meet_the_conditions_of_a_least_squares_optimum():
     histogram = np.append(0, np.random.default_rng(0).integers(0, 1000, 24))
-    patterns = full_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
-    members = np.array([np.bincount(pattern, minlength=25) for pattern in patterns.T])
-    downhill = members @ (np.arange(25) * (histogram - repeats @ members))
+    patterns, repeats = fit_repeats(histogram)
+    used, every = ([np.bincount(each, minlength=25) for each in some] for some in (patterns.T, full_patterns(24)))
+    downhill = np.arange(25) * (histogram - repeats @ used)
     assert repeats.min() >= 0
-    assert downhill.max() < 1 and np.abs(downhill[repeats > 0]).max() < 1
+    assert (every @ downhill).max() < 1 and np.abs(used @ downhill)[repeats > 0].max() < 1
 
 
 def test_patterns_beat_plain_best_fit_on_billions_of_pieces():
