@@ -1,5 +1,6 @@
 """The bytes of a WARC record, plain or as a gzip member of its own."""
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ _MAGIC_BYTES = 32
 _FIELDS = rb"(?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)*+"
 _HEADER = re.compile(_MAGIC.pattern + _FIELDS + rb"\r\n")
 _UNFINISHED_HEADER = re.compile(_MAGIC.pattern + _FIELDS + rb"[\w.-]*+(?:[: \t][^\r\n]*+)?\r?")
-_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _GZIP = 16 + zlib.MAX_WBITS
 _STEP = 8192
@@ -31,7 +32,8 @@ def gzip_member(record: bytes) -> bytes:
 def candidates(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, int]]:
     """`(offset, successor)` for all that looks like a record and begins in a byte range, in order.
 
-    Text inside a payload can look like one, too. Only the chain from the file's start tells them apart.
+    It must end where its Content-Length says. Text inside a payload can look like a record, too.
+    Only the chain from the file's start tells them apart.
     """
     file.seek(0)
     is_gzip = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
@@ -49,8 +51,20 @@ def candidates(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, int]
             break
         data += more
     for place in places:
-        if (header := _HEADER.match(data, place)) and (length := _CONTENT_LENGTH.search(header[0])):
-            yield start + place, start + header.end() + int(length[1]) + len(RECORD_END)
+        if size := _record_size(data, place):
+            ending = data[place + size - len(RECORD_END) : place + size]
+            if place + size > len(data) and start + place + size <= file.seek(0, os.SEEK_END):
+                file.seek(start + place + size - len(RECORD_END))
+                ending = file.read(len(RECORD_END))
+            if ending == RECORD_END:
+                yield start + place, start + place + size
+
+
+def _record_size(data: bytes, place: int = 0) -> int | None:
+    """The size of a plain record by the header at `place`, or None if there is no such header."""
+    if (header := _HEADER.match(data, place)) and (lengths := _CONTENT_LENGTH.findall(header[0])):
+        return len(header[0]) + int(lengths[-1]) + len(RECORD_END)
+    return None
 
 
 def _chunks(file: BinaryIO, data: bytes, start: int, position: int) -> Iterator[bytes]:
@@ -62,16 +76,17 @@ def _chunks(file: BinaryIO, data: bytes, start: int, position: int) -> Iterator[
 
 
 def _member_size(chunks: Iterator[bytes]) -> int | None:
-    """The compressed size of the gzip member that the chunks begin with, or None if they begin with none."""
-    inflater, fed = zlib.decompressobj(_GZIP), 0
+    """The compressed size of the gzip member that the chunks begin with, if it is empty or holds just one record."""
+    inflater, fed, record = zlib.decompressobj(_GZIP), 0, bytearray()
     for chunk in chunks:
         try:
-            inflater.decompress(chunk)
+            record += inflater.decompress(chunk)
         except zlib.error:
             return None
         fed += len(chunk)
         if inflater.eof:
-            return fed - len(inflater.unused_data)
+            is_whole = not record or (_record_size(record) == len(record) and record.endswith(RECORD_END))
+            return fed - len(inflater.unused_data) if is_whole else None
     return None
 
 

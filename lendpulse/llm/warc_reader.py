@@ -6,6 +6,7 @@ which pointer jumping finds: first inside each range, then across the ranges.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import numpy as np
@@ -48,8 +49,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, st
     Files are plain or hold one gzip member per record, in a store that PyArrow can read by range: local, HDFS, S3
     or GCS. `fields` maps the lower-case header names to their values. Empty files and folders have no records.
 
-    If a chain breaks, as in a cut-off file, `DamagedArchive` is raised. Without `strict`, the records before the
-    break are returned instead. Nothing after it can be verified.
+    If a chain breaks, as in a cut-off file or at a wrong Content-Length, `DamagedArchive` is raised. Without `strict`,
+    that file's records before the break are returned instead. Nothing after it can be verified.
     """
     listed = spark.read.format("binaryFile").load(path)
     files = listed.select("path", F.col("length").alias("size")).where(F.col("size") > 0)
@@ -65,7 +66,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, st
         if broken := ends.where(F.zeroifnull("exit") != F.col("size")).first():
             raise DamagedArchive(f"{broken.path} has no whole record at byte {broken.exit or 0} of {broken.size}")
     chains = found.drop("exits").join(entries, ["path", "start"])
-    return chains.repartition(tasks).mapInArrow(_load, from_arrow_schema(_RECORDS))
+    return chains.repartition(tasks).mapInArrow(partial(_load, strict), from_arrow_schema(_RECORDS))
 
 
 def _entries(found: DataFrame, passes: int) -> DataFrame:
@@ -120,22 +121,24 @@ def _scan(ranges: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([row], _CANDIDATES)
 
 
-def _load(chains: Batches) -> Batches:
+def _load(strict: bool, chains: Batches) -> Batches:
     for chain in _rows(chains):
         links = np.array([chain["offsets"], chain["successors"]])
         links = links[:, _jump(*links, chain["offset"])[1]].T
         with _open(chain["path"]) as file:
             for part in np.split(links, np.flatnonzero(np.diff(links[:, 0] // _BATCH_BYTES)) + 1):
-                yield pa.RecordBatch.from_pylist([*_records(file, chain["path"], part.tolist())], _RECORDS)
+                yield pa.RecordBatch.from_pylist([*_records(file, chain["path"], part.tolist(), strict)], _RECORDS)
 
 
-def _records(file: pa.NativeFile, path: str, links: list[list[int]]) -> Iterator[dict]:
+def _records(file: pa.NativeFile, path: str, links: list[list[int]], strict: bool) -> Iterator[dict]:
     first = links[0][0]
     data = file.read_at(links[-1][1] - first, first)
     for offset, successor in links:
         try:
             record = parse(data[offset - first : successor - first])
         except ValueError as error:
-            raise DamagedArchive(f"{path} has a malformed record at byte {offset}") from error
+            if strict:
+                raise DamagedArchive(f"{path} has a malformed record at byte {offset}") from error
+            continue
         if record:
             yield dict(zip(_RECORDS.names, (path, offset, *record), strict=True))

@@ -2,6 +2,8 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+import re
 from datetime import UTC, datetime
 
 import duckdb
@@ -51,6 +53,33 @@ def test_a_cut_off_file_is_refused_or_read_up_to_the_break(spark, tmp_path):
     assert [row.payload for row in read_warc(spark, str(tmp_path), 100, strict=False).collect()] == [b"whole"]
 
 
+def payloads_read_in_sequence(data):
+    file = io.BytesIO(data)
+    while file.readline().startswith(b"WARC/"):
+        header = b"".join(iter(file.readline, b"\r\n"))
+        payload = file.read(int(re.search(rb"content-length: (\d+)", header)[1]))
+        if file.read(4) != b"\r\n\r\n":
+            return
+        yield payload
+
+
+@pytest.mark.parametrize("range_bytes", [700, 1 << 20])
+def test_files_with_wrong_lengths_are_read_as_far_as_a_sequential_reader_gets(spark, tmp_path, range_bytes):
+    chance, expected = random.Random(0), {}
+    for number, error in enumerate([0, -3, 2, 10**6] * 2):
+        records = [record(block) for block in chance.choices(misleading_blocks(), k=12)]
+        # One record is given a wrong length on purpose.
+        records.insert(chance.randint(1, 11), record(b"y" * 900, 900 + error))
+        stored = map(gzip.compress, records) if number < 4 else records
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(stored))
+        expected[f"{number}.warc"] = list(payloads_read_in_sequence(b"".join(records)))
+    rows = read_warc(spark, str(tmp_path), range_bytes, strict=False).orderBy("offset").collect()
+    assert {name: [row.payload for row in rows if row.path.endswith(name)] for name in expected} == expected
+    assert [len(payloads) == 13 for payloads in expected.values()] == [True, False, False, False] * 2
+    with pytest.raises(DamagedArchive):
+        read_warc(spark, f"{tmp_path}/1.warc")
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_as_they_were_written(spark, tmp_path, compress):
     htmls = [*ODD_TEXTS[2:], record(b"quoted").decode() * 3, "\r\n\r\n", "long " * 3_500_000]
