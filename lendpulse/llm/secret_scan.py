@@ -8,7 +8,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lendpulse.functions.json_values import computed_once
 from lendpulse.llm.batches import per_text, whole_text
 from lendpulse.llm.corpus import corpus_job, read_table
-from lendpulse.operators.joins import lookup
+from lendpulse.operators.joins import apart_from, lookup
+from lendpulse.operators.rows import stack
 from lendpulse.session import materialized
 
 
@@ -51,9 +52,15 @@ _MIN_BITS_PER_CHARACTER = 2.5
 _RUN = re.compile("[0-9]+|[A-Z]?[a-z]+|[A-Z]+")
 _MAX_MEAN_RUN = 3
 
-_CANDIDATES = pa.list_(
-    pa.struct({"start": pa.int64(), "rule": pa.int32(), "end": pa.int64(), "hash": pa.string(), "random": pa.bool_()})
-)
+# What stands right before a hexadecimal value that is a commit id or a checksum.
+_DIGEST_LABEL = re.compile(r"\b(?:commits?|revision|checksum|digest|md5|sha-?(?:1|256|512))\W{1,3}\Z", re.IGNORECASE)
+_LABEL_REACH = 16
+
+# What replaces a span, by its verdict. Copied examples and digests are no secrets, and stay.
+MASKS = {"live": "[SECRET]", "shared": "[SECRET]", "placeholder": "[EXAMPLE]"}
+
+_PLACE = {"start": pa.int64(), "rule": pa.int32(), "end": pa.int64()}
+_CANDIDATES = pa.list_(pa.struct({**_PLACE, "hash": pa.string(), "random": pa.bool_(), "labelled": pa.bool_()}))
 
 
 @dataclass(frozen=True)
@@ -66,53 +73,70 @@ class Ownership:
     example_repositories: int = 10
 
 
-def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, ownership: Ownership = Ownership(), corpus: DataFrame | None = None
+) -> DataFrame:
     """Add `secrets`, the spans of each whole `text` as `(kind, start, end, verdict, owners, repositories)`.
 
     A span covers the value alone, in code points with the end exclusive. Spans are ordered by start, then as in
-    `KINDS`. The counts are of the distinct holders of that value in all of `documents`. The verdict is the first
-    that applies of `example` (widely copied), `placeholder` (does not look random), `shared` (several owners)
-    and `live`. Every match of `BASE_RULES` is reported. An `opaque` string is added if it is shared or live.
-
-    A null or empty text has no spans. Null is one owner, and one repository of each owner. Every row gives one
-    row, and repeating it changes no count. Other columns stay, unless named `secrets`.
+    `KINDS`. The counts are of the distinct holders of that value in all of `documents`, and in the `corpus` that they
+    were picked from, if given. The verdict is the first that applies of `example` (widely copied), `digest` (labelled
+    as a commit or checksum), `placeholder` (does not look random), `shared` (several owners) and `live`. Every match
+    of `BASE_RULES` is reported. An `opaque` string is added if it is shared or live.
+
+    A null or empty text has no spans, and a long one is searched whole. Null is one owner, and one repository of each
+    owner. Every row gives one row, and repeating it changes no count. An empty table gives no rows. Other columns
+    stay, unless named `secrets`.
     """
-    clean, flagged = _split(documents.drop("secrets"), ownership)
+    clean, flagged = _split(documents.drop("secrets"), ownership, corpus)
     return flagged.unionByName(clean.withColumn("secrets", F.array())).select("row.*", "secrets")
 
 
-def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """The same rows and columns, with the spans of `scan_secrets` masked in `text`.
+def redact_secrets(
+    documents: DataFrame,
+    ownership: Ownership = Ownership(),
+    corpus: DataFrame | None = None,
+    masks: Mapping[str, str] = MASKS,
+) -> DataFrame:
+    """The same rows and columns, with those spans of `scan_secrets` replaced in `text` whose verdict has a mask.
 
-    Examples and placeholders become `[EXAMPLE]`, so that documentation still reads as such, and the others
-    `[SECRET]`. Overlapping spans share the first one's mask. A text without spans, even a null one, is unchanged.
+    Overlapping spans share the first one's mask. A text without such spans, even a null one, is unchanged.
     """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array(map(_mask, texts.to_pylist(), secrets.to_pylist()), pa.string())
+        return pa.array((_mask(*each, masks) for each in zip(texts.to_pylist(), secrets.to_pylist())), pa.string())
 
-    clean, flagged = _split(documents, ownership)
+    clean, flagged = _split(documents, ownership, corpus)
     redacted = flagged.select(F.col("row").withField("text", masked(whole_text("row.text"), "secrets")).alias("row"))
     return clean.union(redacted).select("row.*")
 
 
-def _split(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataFrame]:
-    """Each document as the struct `row`: those without candidates, which never move, and the rest with `secrets`."""
-    found = per_text(_find_candidates, from_arrow_type(_CANDIDATES).simpleString(), "row.text")
-    scanned = computed_once(documents.select(F.struct("*").alias("row")), candidates=found)
-    is_clean = F.size("candidates") == 0
-    suspects = materialized(scanned.where(~is_clean).withColumn("suspect", F.monotonically_increasing_id()))
+def _split(documents: DataFrame, ownership: Ownership, corpus: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Each document as the struct `row`: those without candidates, and the rest with `secrets`.
+
+    The texts are searched once. Those without candidates are then known by their checksums, and hardly any moves.
+    """
+    row, found = F.col("row"), per_text(_find_candidates, from_arrow_type(_CANDIDATES).simpleString(), "row.text")
+    rows = documents.select(F.struct("*").alias("row"))
+    suspects = computed_once(rows, candidates=found).where(F.size("candidates") > 0)
+    suspects = materialized(suspects.withColumn("suspect", F.monotonically_increasing_id()))
+    content = [F.xxhash64("row.text").alias("hash"), F.zeroifnull(F.crc32("row.text")).alias("checksum")]
+    suspected = materialized(suspects.select(content).distinct())
+    clean = apart_from(rows.select(*content, row), suspected, suspected.columns).select("row")
 
-    row = F.col("row")
     holder = [row[ownership.owner].alias("owner"), row[ownership.repository].alias("repository")]
-    sightings = suspects.select("suspect", *holder, F.inline("candidates"))
-    per_owner = sightings.select("hash", "owner", "repository").distinct().groupBy("hash", "owner").count()
+    held = sightings = suspects.select("suspect", *holder, F.inline("candidates"))
+    if corpus is not None:
+        held = stack([sightings, corpus.select(F.struct("*").alias("row")).select(*holder, F.inline(found))])
+    per_owner = held.select("hash", "owner", "repository").distinct().groupBy("hash", "owner").count()
     spread = per_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
+    spread = materialized(spread)
 
     owners, repositories = F.col("owners"), F.col("repositories")
     is_copied = (owners >= ownership.example_owners) & (repositories >= ownership.example_repositories)
-    verdict = F.when(is_copied, "example").when(~F.col("random"), "placeholder").when(owners > 1, "shared")
+    verdict = F.when(is_copied, "example").when(F.col("labelled"), "digest")
+    verdict = verdict.when(~F.col("random"), "placeholder").when(owners > 1, "shared")
     judged = lookup(sightings.drop("owner", "repository"), spread, ["hash"]).withColumns(
         {"kind": F.lit(KINDS)[F.col("rule")], "verdict": verdict.otherwise("live")}
     )
@@ -120,7 +144,7 @@ def _split(documents: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataF
     span = F.struct("kind", "start", "end", "verdict", "owners", "repositories").alias("span")
     ordered = F.sort_array(F.collect_list(F.when(is_reported, F.struct("start", "rule", span))))
     spans = judged.groupBy("suspect").agg(ordered["span"].alias("secrets"))
-    return scanned.where(is_clean).select("row"), suspects.join(spans, "suspect").select("row", "secrets")
+    return clean, suspects.join(spans, "suspect").select("row", "secrets")
 
 
 def _find_candidates(texts: pa.Array) -> pa.Array:
@@ -129,7 +153,7 @@ def _find_candidates(texts: pa.Array) -> pa.Array:
         for index in pc.indices_nonzero(pc.match_substring_regex(texts, rule.hint)).to_pylist():
             text = texts[index].as_py()
             spans = _opaque_spans(text, found[index]) if rule == OPAQUE else _spans(text, rule)
-            found[index] += [(start, number, end, *_describe(text[start:end])) for start, end in spans]
+            found[index] += [(start, number, end, *_describe(text, start, end, rule)) for start, end in spans]
     return pa.array(found, _CANDIDATES)
 
 
@@ -149,18 +173,20 @@ def _opaque_spans(text: str, base: list[tuple]) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
-def _describe(value: str) -> tuple[str, bool]:
-    """The hash under which a value is counted, and whether it looks generated."""
+def _describe(text: str, start: int, end: int, rule: Rule) -> tuple[str, bool, bool]:
+    """The hash under which a value is counted, whether it looks generated, and whether it is labelled as a digest."""
+    value = text[start:end]
     shares = [count / len(value) for count in Counter(value).values()]
     is_varied = -sum(share * math.log2(share) for share in shares) >= _MIN_BITS_PER_CHARACTER
-    return hashlib.sha256(value.encode()).hexdigest(), is_varied and not _PLACEHOLDER.search(value)
+    is_digest = rule.kind == "hex" and bool(_DIGEST_LABEL.search(text, max(start - _LABEL_REACH, 0), start))
+    return hashlib.sha256(value.encode()).hexdigest(), is_varied and not _PLACEHOLDER.search(value), is_digest
 
 
-def _mask(text: str, secrets: list[dict]) -> str:
+def _mask(text: str, secrets: list[dict], masks: Mapping[str, str]) -> str:
     parts, done = [], 0
-    for span in secrets:
+    for span in (span for span in secrets if span["verdict"] in masks):
         if span["start"] >= done:
-            parts += [text[done : span["start"]], "[SECRET]" if span["verdict"] in ("shared", "live") else "[EXAMPLE]"]
+            parts += [text[done : span["start"]], masks[span["verdict"]]]
         done = max(done, span["end"])
     return "".join([*parts, text[done:]])
 
@@ -180,5 +206,5 @@ def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         *(counted("kind", rule.kind) for rule in BASE_RULES),
         F.sha2(listed(F.filter("secrets", lambda span: span.kind != OPAQUE.kind)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
-        *(counted("verdict", verdict) for verdict in ("live", "shared", "placeholder", "example")),
+        *(counted("verdict", verdict) for verdict in ("live", "shared", "placeholder", "example", "digest")),
     )
