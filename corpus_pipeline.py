@@ -2,6 +2,7 @@
 
 Each stage takes the session, what its predecessor kept and the corpus's folder. All but the last return the columns
 they were given. A stage accepts nulls in any column, repeated rows, further columns of any name and an empty table.
+A text of any length is processed whole, which takes memory of a few dozen times its size.
 """
 
 import argparse
@@ -39,8 +40,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @corpus_job
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and keep every row. `n_chars` becomes the new text's length, unless the text is null."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask credentials and keep every row. `n_chars` becomes the new text's length, unless the text is null.
+
+    Who holds a value is counted over the raw corpus, since removing copies makes an example look like one owner's.
+    """
+    redacted = redact_secrets(docs, corpus=read_table(spark, sf_dir, "documents"))
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 @corpus_job
