@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendpulse import dashboard, jobs, models, plans, streaming
 from lendpulse.dashboard.backfill import backfill
+from lendpulse.dashboard.catalog import configured_metrics, publish_catalog
 from lendpulse.dashboard.custom import publish_custom_metric
 from lendpulse.dashboard.lead_service import publish_lead_service
 from lendpulse.dashboard.refresh import refresh, refresh_from_landed
@@ -72,13 +73,16 @@ def _terms(args: argparse.Namespace) -> Vocabulary:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     edition = Edition(args.as_of, args.language, _terms(args), args.loose_codes)
-    sources = _sources(spark, args)
+    sources, catalog = _sources(spark, args), configured_metrics(args.config.get("metrics", ()))
     roster = sources[args.roster_source].read(ROSTER) if args.roster_source else None
-    request = (Dashboard.open(spark, args.dashboard), edition, args.screens, args.resume, roster)
+    board = Dashboard.open(spark, args.dashboard)
+    request = (board, edition, args.screens or USUAL_SCREENS, args.resume, roster)
     if args.landed:
         refresh_from_landed(sources, args.landed, *request)
     else:
         refresh(sources, *request)
+    if due := [metric for metric in catalog if not args.screens or metric.screen in args.screens]:
+        publish_catalog(Sources.in_folder(spark, args.landed) if args.landed else sources, board, due, args.as_of)
 
 
 def _lead_service(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command("refresh", _refresh, "recompute and publish the dashboard")
     added.add_argument("--dashboard", required=True, help="folder of the dashboard")
     added.add_argument("--as-of", **reporting_date)
-    added.add_argument("--screens", nargs="+", choices=ALL_SCREENS, default=USUAL_SCREENS)
+    added.add_argument("--screens", nargs="+", choices=ALL_SCREENS, help="default the usual three and all own metrics")
     added.add_argument("--roster-source", help="the source that holds agent_roster, if not the call center")
     added.add_argument("--language", choices=MONTH_NAMES, default="en", help="of the contact screen's labels")
     added.add_argument("--loose-codes", action="store_true", help="ignore case and trailing spaces in codes")

@@ -42,14 +42,17 @@ def publish_custom_metric(
 
     See `Source.query` for `parameters` and `relations`. A result without the two columns changes nothing.
     """
-    result = sources[source].query(statement, parameters, relations)
+    dashboard.publish(points_of(sources[source].query(statement, parameters, relations), label, value), screen, metric)
+
+
+def points_of(result: DataFrame, label: str, value: str) -> DataFrame:
+    """Two columns of a query's result as `(ord, label, value)`, where `ord` rises in the result's order."""
     missing = [name for name in (label, value) if name not in result.columns]
     if missing:
         raise SchemaMismatch(f"the result has the columns {result.columns} but not {missing}")
     label_column, value_column = (F.col(f"`{name.replace('`', '``')}`") for name in (label, value))
     # The ids rise within and across the partitions of a sorted result, so they preserve its order.
-    points = result.select(F.monotonically_increasing_id(), label_column, value_column)
-    dashboard.publish(points.toDF("ord", "label", "value"), screen, metric)
+    return result.select(F.monotonically_increasing_id(), label_column, value_column).toDF("ord", "label", "value")
 
 
 def run_custom_metric_publish(

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendpulse.errors import SourceFailure, require_name
+from lendpulse.functions.times import Period
+from lendpulse.operators.rows import within
 from lendpulse.sources.databases import DatabaseTable, read_database
 from lendpulse.sources.files import Folder
 from lendpulse.sources.schemas import CALL_CENTER, LENDING, RELATIONS, conform, schema_of
@@ -70,7 +72,10 @@ class Source(ABC):
         declared, rows = schema_of(relation), self._laid_out(relation)
         wanted = columns or declared.names
         checked = StructType([column for column in declared if column.name in {*wanted, *rows.columns}])
-        dates = {f"{name}_{grain}" for name in wanted for grain in ("day", "month")}.intersection(rows.columns)
+        # A time that the layout computes need not fall on the date stored beside it.
+        as_stored = set(wanted) - self.layouts.get(relation, Layout()).columns.keys()
+        dates = {f"{name}_{grain}" for name in as_stored for grain in ("day", "month")}
+        dates &= {name for name, kind in rows.dtypes if kind == "date"}
         return conform(rows, checked, f"{self.name}.{relation}", self._holds_text()).select(*wanted, *sorted(dates))
 
     def read_whole(self, relation: str) -> DataFrame:
@@ -85,21 +90,31 @@ class Source(ABC):
             return rows.withColumns({name: F.expr(text) for name, text in layout.columns.items()})
 
     def query(
-        self, statement: str, parameters: Mapping[str, Any] | None = None, relations: Sequence[str] = ()
+        self,
+        statement: str,
+        parameters: Mapping[str, Any] | None = None,
+        relations: Sequence[str] = (),
+        periods: Mapping[str, tuple[str, Period]] | None = None,
     ) -> DataFrame:
         """Run a Spark SQL query over this source's relations.
 
         `parameters` are bound to `:name` markers as typed values, so no value can alter the statement. Only the
         relations that it reads are opened. Any table of the source that is not a declared one must be listed in
         `relations`, and is read as it is. Nothing else can be reached, not even through `IDENTIFIER(:name)`.
+
+        `periods` gives some relations a time column and a period, and the statement then sees only those rows. Unlike
+        a condition inside it, this lets a landed table skip the others.
         """
         query, listed = Statement(self.spark, statement, parameters), {name.lower(): name for name in relations}
-        read = query.tables()
-        if unknown := sorted(read - RELATIONS.keys() - set(filter(str.isidentifier, listed))):
+        read = sorted(query.tables())
+        if unknown := [name for name in read if name not in RELATIONS and not (name in listed and name.isidentifier())]:
             raise ValueError(f"list the plain names of the other tables that the statement reads: {unknown}")
-        return query.run_on(
-            {name: self.read(name) if name in RELATIONS else self._laid_out(listed[name]) for name in sorted(read)}
-        )
+        tables = {name: self.read(name) if name in RELATIONS else self._laid_out(listed[name]) for name in read}
+        for name, (time, period) in (periods or {}).items():
+            if name not in tables:
+                raise ValueError(f"{name} is given a period, but the statement reads only {read}")
+            tables[name] = within(tables[name], time, period)
+        return query.run_on(tables)
 
     @contextmanager
     def blamed_for(self, problem: str) -> Iterator[None]:

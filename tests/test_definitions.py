@@ -26,6 +26,7 @@ RESULT_OF = {
     "lead_sync_merge": "synced_leads",
     "lead_table_clear_reload": "lead_reload_stages",
     "loan_tape_export": "loan_tape",
+    "metric_catalog_refresh": "dashboard_with_operations_metrics",
     "metric_series_replace": "dashboard_with_replaced_series",
     "named_source_extract": "landed_profile",
     "portfolio_screen_refresh": "refreshed_portfolio_screen",

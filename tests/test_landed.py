@@ -78,6 +78,13 @@ def test_a_stale_date_that_is_written_back_is_derived_anew(spark, tmp_path, chan
     assert rows_of(dates)[-1] == (date(2022, 3, 1), date(2022, 3, 2))
 
 
+def test_a_time_that_a_layout_shifts_is_not_pruned_by_its_stored_date(spark, tmp_path):
+    land(source_of(spark, tmp_path / "source", borrowers=[{"created_at": OLD}]), "borrowers", str(tmp_path))
+    shifted = {"borrowers": Layout(columns={"created_at": "created_at + INTERVAL 300 DAYS"})}
+    borrowers = FolderSource(spark, LENDING, str(tmp_path), layouts=shifted).read("borrowers")
+    assert within(borrowers, "created_at", trailing_days(AS_OF, 7)).count() == 1
+
+
 def test_all_six_tables_catch_up_with_sources_that_changed_in_every_way(spark, awkward_folder, tmp_path):
     kept, other, landed = awkward_tables(seed=1), awkward_tables(seed=2), str(tmp_path / "landed")
     earlier = {name: rows[::2] + rows[:9] + other[name][:20] for name, rows in kept.items()}
