@@ -225,6 +225,8 @@ class Table:
 
     def _shaped(self, version: _Version, rows: DataFrame) -> DataFrame:
         """`rows` as the table stores them. Whatever they hold in a derived column is ignored."""
+        if "key" in self._layout and json.dumps(self._layout["key"]) != json.dumps(version.key):
+            raise ValueError(f"the table at {self._folder.path} was begun with another key: {version.key}")
         rows = rows.drop(*version.derived)
         if version.schema:
             rows = fit_to_table(rows, StructType.fromJson(version.schema), self._folder.path)

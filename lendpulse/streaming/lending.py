@@ -39,7 +39,7 @@ def start_payment_defaults(
     """Keep the table `leading_debits`: each loan's first debit times, and whether a debit failed at each.
 
     A time that a late debit has pushed out can never come back, so the stored rows are all the state needed.
-    The table keeps the `depth` with which it was begun.
+    A table that was begun with another `depth` is refused.
     """
     leading = job.table("leading_debits", "bucket", Key("loan_id", ["defaulted"], series="debit_at", depth=depth))
     outcomes = in_buckets(debit_outcomes(payments, terms), "loan_id")

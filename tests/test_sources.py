@@ -13,6 +13,7 @@ from lendpulse.definitions import definition
 from lendpulse.errors import SchemaMismatch, SourceFailure
 from lendpulse.functions.json_values import LOSSLESS
 from lendpulse.jobs import lead_table
+from lendpulse.jobs.catch_up import level
 from lendpulse.jobs.extract import extract, land
 from lendpulse.jobs.quality import check_sources
 from lendpulse.plans.payments import returned_percent
@@ -218,6 +219,13 @@ def test_a_failed_read_keeps_the_landed_table(spark, database, tmp_path):
     assert rows_of(load(spark, tmp_path, "leads")) == unordered(LEADS)
 
 
+def test_a_landed_table_catches_up_with_a_database(spark, database, tmp_path):
+    land(database, "leads", str(tmp_path))
+    database.table("leads").upsert(frame(spark, "leads", [("None", "2022-03-01"), ("7", None)]), ["loan_number"])
+    assert level(database, "leads", str(tmp_path)) == (2, 1)
+    assert rows_of(load(spark, tmp_path, "leads")) == rows_of(database.read("leads"))
+
+
 def test_faults_too_many_to_broadcast_are_counted_alike(spark, awkward_folder, tmp_path, monkeypatch):
     monkeypatch.setattr("lendpulse.jobs.quality.is_small", lambda keys: False)
     report = check_sources(Sources.in_folder(spark, awkward_folder), Table(spark, str(tmp_path)))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendpulse.errors import SchemaMismatch
+from lendpulse.sources.keys import Key
 from lendpulse.sources.tables import Table
 from tests.support import frame, rows_of
 
@@ -97,3 +98,16 @@ def test_a_missing_table_cannot_be_read_or_cleared(spark, tmp_path):
     for action in (Table.read, Table.clear):
         with pytest.raises(FileNotFoundError):
             action(Table(spark, str(tmp_path)))
+
+
+def test_a_keyed_table_reads_as_its_current_rows_for_whoever_opens_it(spark, tmp_path):
+    Table(spark, str(tmp_path), "part", key=Key("key", ["value"])).append(frame(spark, SCHEMA, ROWS))
+    table, current = Table(spark, str(tmp_path)), [(1, "a", 2), (1, "c", None), (2, "b", 3), (None, None, 9)]
+    table.append(frame(spark, SCHEMA, [(1, "a", 0), (1, "c", None), (None, None, 9)]))
+    files = set(table.read().inputFiles())
+    assert rows_of(table.read()) == current
+    table.fold_log()
+    assert rows_of(table.read()) == current
+    assert ["part=2" in name for name in files & set(table.read().inputFiles())] == [True]
+    with pytest.raises(ValueError, match="another key"):
+        Table(spark, str(tmp_path), key=Key("value", ["key"])).append(frame(spark, SCHEMA, ROWS))
