@@ -11,7 +11,7 @@ from lendpulse.functions.numbers import money_sum, money_total, sum_or_zero, who
 from lendpulse.functions.text import is_blank
 from lendpulse.functions.times import Period, day_of, month_of, months_apart, trailing_days
 from lendpulse.operators.calendars import aggregate_onto, grid, per_month
-from lendpulse.operators.joins import is_small, last_before, lookup, reduced_onto
+from lendpulse.operators.joins import is_small, last_before, lookup, reduced_onto, screened
 from lendpulse.operators.rows import stack, within
 from lendpulse.operators.series import labelled_totals
 from lendpulse.plans.calls import dialed_loan_number
@@ -75,6 +75,8 @@ def aging_buckets(loans: DataFrame, loan_history: DataFrame, as_of: date, edges:
     known = loan_history.where(day_of("effective_at") <= as_of)
     if is_small(aged):
         known = known.join(F.broadcast(aged), "loan_id", "left_semi")
+    else:
+        known, _ = screened(known, aged, ["loan_id"])
     balances = latest_entries(known, "outstanding_total")
     totals = aggregate_onto(
         grid(loans.sparkSession, ord=range(1, len(names) + 1)),
