@@ -28,7 +28,6 @@ from lendpulse.session import materialized
 
 KEEP_FROM = 0.3
 MAX_EXAMPLES = 20_000
-RIDGE = 1e-4
 
 _MIN_SPREAD = 0.03
 _SHORT_TEXT_WORDS = 20
@@ -83,6 +82,7 @@ class Risk(NamedTuple):
 
     weights: np.ndarray
     prior: float
+    ridge: float
     good: np.ndarray
     mixed: np.ndarray
 
@@ -90,21 +90,26 @@ class Risk(NamedTuple):
     def value(self) -> float:
         """The good texts turned away, the bad ones let in as far as that is above zero, and the ridge penalty."""
         let_in = max(self.mixed[0, 0] - self.good[0, 0], 0)
-        return self.prior - self.good[0, 0] + let_in + RIDGE / 2 * self.weights @ self.weights
+        return self.prior - self.good[0, 0] + let_in + self.ridge / 2 * self.weights @ self.weights
 
     @property
     def slopes(self) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of all but the loss on bad texts, and the gradient of that loss."""
-        return RIDGE * self.weights - self.good[0, 1:], self.mixed[0, 1:] - self.good[0, 1:]
+        return self.ridge * self.weights - self.good[0, 1:], self.mixed[0, 1:] - self.good[0, 1:]
 
     def step(self) -> np.ndarray:
         """To the least of a quadratic model, in which the loss on bad texts pulls only until it would reach zero."""
-        curvature = (self.good + self.mixed)[1:, 1:] + RIDGE * np.eye(len(self.weights))
+        curvature = (self.good + self.mixed)[1:, 1:] + self.ridge * np.eye(len(self.weights))
         always, for_bad = (-np.linalg.solve(curvature, slope) for slope in self.slopes)
         left = self.mixed[0, 0] - self.good[0, 0] + self.slopes[1] @ always
         return always + np.clip(left / max(-self.slopes[1] @ for_bad, 1e-30), 0, 1) * for_bad
 
 
+def ridge_for(trusted: int) -> float:
+    """The penalty on the weights. A few trusted texts miss many harmless oddities, which must not count as faults."""
+    return 5e-5 + 0.3 / trusted
+
+
 def acceptance(candidates: Iterable[np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """For each vector of weights, the means of `[[score, its gradient], [score * inputs, curvature]]`.
 
@@ -191,7 +196,8 @@ def _minimize_risk(good: np.ndarray, over_corpus: CorpusMean, prior: float, star
 
     def least_of(candidates: list[np.ndarray]) -> Risk:
         found = zip(candidates, acceptance(candidates, good), over_corpus(partial(acceptance, candidates)), strict=True)
-        return min((Risk(weights, prior, prior * own, mixed) for weights, own, mixed in found), key=lambda at: at.value)
+        risks = (Risk(weights, prior, ridge_for(len(good)), prior * own, mixed) for weights, own, mixed in found)
+        return min(risks, key=lambda at: at.value)
 
     best = least_of([start * length for length in _STEP_LENGTHS])
     for _ in range(_RISK_PASSES):

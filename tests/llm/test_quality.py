@@ -12,12 +12,12 @@ from lendpulse.llm.batches import whole_text
 from lendpulse.llm.learning import bounded_sample, training_labels
 from lendpulse.llm.ngrams import FAMILIARITY, count_ngrams
 from lendpulse.llm.quality import (
-    RIDGE,
     Risk,
     acceptance,
     corpus_mean,
     drop_low_quality,
     fit_quality,
+    ridge_for,
     run_quality_scores,
     score_quality,
 )
@@ -70,14 +70,15 @@ def test_the_distributed_risk_and_gradient_equal_plain_numpy_and_are_least_at_th
     trusted = profiles([text for text, quality, _ in corpus[600:] if quality])
     model = fit_quality(trusted, mixed)
     good, unlabelled = (model.yardstick.inputs(rows.toArrow()[1].combine_chunks()) for rows in (trusted, mixed))
+    ridge = ridge_for(len(good))
 
     def plain_risk(weights):
         on_good, on_mixed = (np.mean(1 / (1 + np.exp(-inputs @ weights))) for inputs in (good, unlabelled))
-        return model.prior * (1 - on_good) + max(on_mixed - model.prior * on_good, 0) + RIDGE / 2 * weights @ weights
+        return model.prior * (1 - on_good) + max(on_mixed - model.prior * on_good, 0) + ridge / 2 * weights @ weights
 
     weights = np.random.default_rng(0).normal(0, 0.2, len(model.weights))
     (summed,) = corpus_mean(mixed, model.yardstick, partial(acceptance, [weights]))
-    risk = Risk(weights, model.prior, model.prior * acceptance([weights], good)[0], summed)
+    risk = Risk(weights, model.prior, ridge, model.prior * acceptance([weights], good)[0], summed)
     steps = np.eye(len(weights)) * 1e-6
     assert risk.value == pytest.approx(plain_risk(weights))
     numeric = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-6 for step in steps]
