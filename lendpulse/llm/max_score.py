@@ -10,7 +10,7 @@ scores there become the thresholds with which all other shards start.
 
 import math
 from dataclasses import dataclass, fields
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ _SHARDS_PER_PILOT = 32
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Postings:
     """One shard's inverted index: from `starts[n]` on, the `rows` that hold `terms[n]`, in order, with `weights`."""
 
@@ -49,6 +49,11 @@ class Postings:
     rows: np.ndarray
     weights: np.ndarray
 
+    def __post_init__(self):
+        self.size = len(self.ids)
+        self.keys = np.repeat(np.arange(len(self.terms)) * self.size, np.diff(self.starts)) + self.rows
+        self.extremes = np.stack([most.reduceat(self.weights, self.starts[:-1]) for most in (np.minimum, np.maximum)])
+
     @classmethod
     def of(cls, ids: np.ndarray, entries: pa.Array) -> "Postings":
         """Invert one list of `(term, weight)` entries per id."""
@@ -58,21 +63,6 @@ class Postings:
         terms, lengths = np.unique(terms, return_counts=True)
         return cls(ids, terms, bounds_of(lengths), rows[by_term], weights[by_term])
 
-    @cached_property
-    def size(self) -> int:
-        """The number of rows."""
-        return len(self.ids)
-
-    @cached_property
-    def keys(self) -> np.ndarray:
-        """Each posting's list and row as one rising number."""
-        return np.repeat(np.arange(len(self.terms)) * self.size, np.diff(self.starts)) + self.rows
-
-    @cached_property
-    def extremes(self) -> np.ndarray:
-        """The least and the greatest weight of each list."""
-        return np.stack([most.reduceat(self.weights, self.starts[:-1]) for most in (np.minimum, np.maximum)])
-
     def probe(self, lists: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The rows' weights in the posting lists, 0 where they have none, by binary search."""
         keys = lists * self.size + rows
@@ -134,6 +124,16 @@ class PostingIndex:
     shards: DataFrame
     count: int
 
+    def save(self, path: str) -> None:
+        """Keep the index in the new folder `path`, for later sessions."""
+        self.shards.write.option("maxRecordsPerFile", 1).parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PostingIndex":
+        """Open what `save` wrote."""
+        shards = spark.read.parquet(path)
+        return cls(shards, 1 + shards.agg(F.zeroifnull(F.max("shard"))).first()[0])
+
 
 def _entries(rows: DataFrame) -> DataFrame:
     entries = F.filter(F.map_entries(F.col("weights").cast("map<bigint, bigint>")), lambda entry: entry["value"] != 0)

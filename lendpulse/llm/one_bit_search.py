@@ -59,6 +59,21 @@ class OneBitIndex:
     quantizer: Quantizer
     cluster_sizes: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Keep the index in the new folder `path`, for later sessions. It can be loaded only once it is whole."""
+        arrays = {**vars(self.quantizer), "cluster_sizes": self.cluster_sizes}
+        small = pa.table({name: [array.tolist()] for name, array in arrays.items()})
+        self.vectors.write.parquet(f"{path}/vectors")
+        self.codes.write.parquet(f"{path}/codes")
+        self.codes.sparkSession.createDataFrame(small).write.parquet(f"{path}/quantizer")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "OneBitIndex":
+        """Open what `save` wrote."""
+        vectors, codes, small = (spark.read.parquet(f"{path}/{name}") for name in ("vectors", "codes", "quantizer"))
+        centers, rotation, cluster_sizes = map(np.array, small.first())
+        return cls(vectors, codes, Quantizer(centers, rotation), cluster_sizes)
+
 
 @dataclass(frozen=True)
 class Visitors:

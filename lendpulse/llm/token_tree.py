@@ -6,7 +6,6 @@ language and stem.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -42,11 +41,11 @@ class TokenTree:
     own_forks: int = 1 << 10
     shared_rows: int = 1 << 11
 
-    @cached_property
+    @property
     def _first_ids(self) -> np.ndarray:
         return bounds_of(self.sizes) + 1
 
-    @cached_property
+    @property
     def _first_forks(self) -> np.ndarray:
         return bounds_of(np.minimum(self.sizes, self.own_forks)) + self.shared_rows
 

@@ -38,7 +38,8 @@ def write_warc(
     the largest `page_id` gets the response record, and the others get revisit records that refer to it.
 
     A repeated row gets its record again. A null id counts as the smallest and is left out of the header, a null url
-    is `about:blank`, and line breaks in a url are percent-encoded. Other columns are ignored.
+    is `about:blank`, and line breaks in a url are percent-encoded. An empty table gives a folder without records,
+    and other columns are ignored.
     """
     payload = whole_text("html").cast("binary")
     captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))

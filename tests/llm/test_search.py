@@ -8,9 +8,16 @@ import pyarrow as pa
 import pytest
 
 from lendpulse.definitions import definition
-from lendpulse.llm.max_score import Postings, build_postings, quantized, run_top_inner_products, top_scores
+from lendpulse.llm.max_score import (
+    PostingIndex,
+    Postings,
+    build_postings,
+    quantized,
+    run_top_inner_products,
+    top_scores,
+)
 from lendpulse.llm.one_bit_codes import Planes, Quantizer, words_of
-from lendpulse.llm.one_bit_search import CONFIDENCE, Visitors, build_index, nearest, run_nearest_neighbors
+from lendpulse.llm.one_bit_search import CONFIDENCE, OneBitIndex, Visitors, build_index, nearest, run_nearest_neighbors
 from tests.llm.texts import EMBEDDINGS, with_clashing_columns
 from tests.support import frame, rows_of, unordered
 
@@ -61,9 +68,10 @@ def test_scores_too_large_for_64_bits_are_refused():
         postings.contenders(np.array([0]), np.array([2**40]), 1)
 
 
-def test_exact_search_on_odd_rows(spark):
+def test_exact_search_on_odd_rows_in_a_saved_index(spark, tmp_path):
     vectors = quantized(with_clashing_columns(frame(spark, EMBEDDINGS, [*ODD_VECTORS, (5, []), *UNUSABLE])), levels=3)
-    index, empty = build_postings(vectors), build_postings(vectors.limit(0))
+    build_postings(vectors).save(f"{tmp_path}/index")
+    index, empty = PostingIndex.load(spark, f"{tmp_path}/index"), build_postings(vectors.limit(0))
     found = top_scores(index, vectors.where("vec_id % 10 = 0"), k=9)
     assert rows_of(found) == [(0, 1, 1, 10), (0, 2, 2, 10), (0, 3, 4, 0), (0, 4, 5, 0), (0, 5, 3, -9)]
     assert top_scores(empty, vectors, k=1).count() == top_scores(index, vectors.limit(0), k=1).count() == 0
@@ -147,9 +155,10 @@ def test_recall_against_brute_force(spark, large_folder):
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
-def test_approximate_search_on_odd_rows(spark):
+def test_approximate_search_on_odd_rows_in_a_saved_index(spark, tmp_path):
     rows = with_clashing_columns(frame(spark, EMBEDDINGS, [*ODD_VECTORS, (5, []), *UNUSABLE]))
-    found = nearest(build_index(rows), rows.where("vec_id IN (0, 4, 90, 92)"), k=9)
+    build_index(rows).save(f"{tmp_path}/index")
+    found = nearest(OneBitIndex.load(spark, f"{tmp_path}/index"), rows.where("vec_id IN (0, 4, 90, 92)"), k=9)
     assert rows_of(found) == [(0, 1, 1, 1.25), (0, 2, 2, 1.25), (0, 3, 3, -1.0)]
     assert nearest(build_index(rows.limit(0)), rows, k=1).count() == 0
 
