@@ -173,7 +173,8 @@ def pack_balanced(
     left = packed.where(is_left)
     pools = 1 + left.agg(F.zeroifnull(F.sum("length"))).first()[0] // (packer.pool_sequences * packer.capacity)
     gathered = left.select(*Piece._fields).repartition(pools).sortWithinPartitions(*Piece._fields)
-    pieces = packed.where(~is_left).union(gathered.mapInArrow(pack_remainders, schema).withColumns(digested))
+    completed = materialized(gathered.mapInArrow(pack_remainders, schema).withColumns(digested))
+    pieces = packed.where(~is_left).union(completed)
     return pieces.select(*_NUMBERS[:3], "ids_crc32", *_NUMBERS[3:], *(["ids"] if keep_ids else []))
 
 
