@@ -8,12 +8,14 @@ import base64
 import codecs
 import json
 import string
-import struct
 from dataclasses import dataclass
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -31,14 +33,21 @@ BYTE_TO_CHARACTER = "".join(chr(byte if byte in _VISIBLE else 0x100 + _INVISIBLE
 CHARACTER_TO_BYTE = {ord(character): byte for byte, character in enumerate(BYTE_TO_CHARACTER)}
 
 _ENCODED = "doc_id bigint, ids binary, starts array<int>, ends array<int>"
-_REMEMBERED_BYTES = 100 << 20
-_BYTES_PER_ENTRY = 150
+# The remembered words are hashed anew for every slice, so that many more would cost more than they save.
+_REMEMBERED_BYTES = 5 << 20
+_WORDS_PER_CALL = 32
+# Letters of the blocks up to Cyrillic, on which all versions of Unicode in use agree.
+_LETTERS = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
 
 
 def _as_characters(data: bytes) -> str:
     return codecs.charmap_decode(data, "strict", BYTE_TO_CHARACTER)[0]
 
 
+def _as_bytes(token: str) -> bytes:
+    return token.translate(CHARACTER_TO_BYTE).encode("latin-1")
+
+
 @dataclass(frozen=True)
 class ByteBpe:
     """A byte-level BPE vocabulary with the library's standard split pattern, held as the library's JSON."""
@@ -79,7 +88,7 @@ class ByteBpe:
         vocabulary = json.loads(self.definition)["model"]["vocab"]
         spelled = ["\ufffd".encode()] * (max(vocabulary.values()) + 2)
         for token, token_id in vocabulary.items():
-            spelled[token_id] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
+            spelled[token_id] = _as_bytes(token)
         return pa.array(spelled, pa.large_binary())
 
 
@@ -91,8 +100,12 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._known, self._known_bytes = {}, 0
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        # No merge takes in this byte, so words that it separates can go through the merges in one call.
+        unmerged = set(BYTE_TO_CHARACTER[:32]) - set("".join(token for token in vocabulary if len(token) > 1))
+        self._separator = min((mark for mark in unmerged if mark in vocabulary), default=None)
+        self._tokens = pa.array([_as_bytes(token) for token in vocabulary], pa.large_binary())
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the bounds between the texts."""
@@ -103,20 +116,38 @@ class Encoder:
         return packed.view(ID), word_bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        recall, spelled = self._known.get, words.to_numpy(zero_copy_only=False)
-        return pa.array([recall(word) or self._encode_word(word) for word in spelled], pa.large_binary())
-
-    def _encode_word(self, word: str) -> bytes:
-        if word.removeprefix(" ").isalpha():
-            # This is a single match of the split pattern, so it can go straight to the merges.
-            ids = [token.id for token in self._merge(_as_characters(word.encode()))]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(packed)
-        return packed
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        new = words.take(unknown)
+        # A run of letters is a single match of the split pattern. Unless it is a token, it can go straight to merging.
+        is_token = pc.is_in(new.cast(pa.large_binary()), self._tokens)
+        is_plain = pc.and_not(pc.match_substring_regex(new, _LETTERS), is_token).to_numpy(zero_copy_only=False)
+        is_plain &= self._separator is not None
+        for chosen, encode in ((is_plain, self._merged), (~is_plain, self._split_and_merged)):
+            if chosen.any():
+                places[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
+                self._words = pa.concat_arrays([self._words, new.filter(chosen)])
+                self._ids = pa.concat_arrays([self._ids, encode(new.filter(chosen))])
+        found = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # The words that came first are mostly the common ones.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
+        return found
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        ending, nothing = pa.array([_as_bytes(self._separator).decode(), ""], pa.large_string())
+        data, bounds = flat_bytes(pc.binary_join_element_wise(words, ending, nothing))
+        text, merge = _as_characters(data.tobytes()), self._tokenizer.model.tokenize
+        parts = (text[first:end] for first, end in pairwise([*bounds[:-1:_WORDS_PER_CALL].tolist(), len(text)]))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(map(merge, parts))), ID)
+        is_ending = ids == self._tokenizer.model.token_to_id(self._separator)
+        ends = np.flatnonzero(is_ending) - np.arange(len(words))
+        return cut_bytes(ids[~is_ending], np.append(0, ends) * ID.itemsize, pa.large_binary())
+
+    def _split_and_merged(self, words: pa.Array) -> pa.Array:
+        encoded = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
+        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64))
+        return cut_bytes(np.fromiter(chain.from_iterable(encoded), ID), bounds * ID.itemsize, pa.large_binary())
 
 
 def _ending_table() -> np.ndarray:
@@ -188,8 +219,9 @@ def encode(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     `starts` and `ends` are each token's offsets in code points, the end exclusive. Tokens that split a character
     between them all cover that character. The strings of special tokens are ordinary text.
 
-    Every row gives one row, also a repeated one or one with a null id. A null or empty text has no tokens. Other
-    columns are ignored.
+    Every row gives one row, also a repeated one or one with a null id. A null or empty text has no tokens. An empty
+    table gives no rows, and other columns are ignored. A long text is encoded whole, in memory of a few dozen times
+    its size.
     """
     spellings = bpe.spellings()
     return _texts(documents).mapInArrow(lambda batches: _encoded(batches, bpe, spellings), _ENCODED)
