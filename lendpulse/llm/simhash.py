@@ -13,7 +13,7 @@ from lendpulse.llm.batches import bounds_of, byte_kinds, flat_bytes, per_text, s
 from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.hamming_trie import hamming_links
 from lendpulse.operators.graphs import connected_components
-from lendpulse.operators.joins import lookup
+from lendpulse.operators.joins import among, apart_from, lookup
 from lendpulse.session import materialized
 
 SHINGLE_WORDS = 3
@@ -71,7 +71,8 @@ def near_duplicate_groups(
 
     Fingerprints link at up to `max_distance` differing bits, and links chain. Texts without words share the
     fingerprint 0 and link like any others. Every row gives one row, also a repeated one. A null id never names a
-    group that has another id. Other columns are ignored.
+    group that has another id. An empty table gives no rows, and other columns are ignored. A long text is
+    fingerprinted whole, in memory of a few dozen times its size.
     """
     prints = materialized(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     groups = lookup(prints, _smallest_in_group(prints, F.col("doc_id"), max_distance), ["fingerprint"])
@@ -84,17 +85,19 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each of the `near_duplicate_groups`: that with the smallest id, nulls last.
 
     If several rows of a group have that id, a hash of the text decides, and any one stays of rows equal in both.
+    A text is shuffled only if it may be one of those that go.
     """
     identity = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "text_hash": F.xxhash64("text")}
     keys = [column.alias(name) for name, column in identity.items()]
     prints = materialized(documents.select(*keys, simhash("text", shingle_words).alias("fingerprint")))
     keepers = _smallest_in_group(prints, F.struct(*identity), max_distance).select("smallest.*").distinct()
-    rows = documents.select(*keys, F.struct("*").alias("row"))
-    # Removing repeated rows sorts all texts twice, so the narrow table is asked first whether there are any.
-    if not prints.groupBy(*identity).count().where(F.col("count") > 1).isEmpty():
-        rows = rows.dropDuplicates([*identity])
-    # A task hashes at most one short key for each text that it receives, and the texts stream by unsorted.
-    return rows.join(keepers.hint("shuffle_hash"), [*identity], "left_semi").select("row.*")
+    verdicts = prints.groupBy(*identity).count().join(keepers.withColumn("stays", F.lit(True)), [*identity], "left")
+    singled_out = materialized(verdicts.where(F.isnull("stays") | (F.col("count") > 1)))
+    rows, repeated = documents.select(*keys, F.struct("*").alias("row")), singled_out.where("stays")
+    kept = apart_from(rows, singled_out, [*identity])
+    if not repeated.isEmpty():
+        kept = kept.unionByName(among(rows, repeated, [*identity]).dropDuplicates([*identity]))
+    return kept.select("row.*")
 
 
 @corpus_job

@@ -8,6 +8,7 @@ import xxhash
 
 from lendpulse.llm.hamming_trie import hamming_links, near_pairs
 from lendpulse.llm.simhash import drop_near_duplicates, near_duplicate_groups, run_simhash_groups
+from lendpulse.operators import joins
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of, tiny_tasks
 
@@ -86,10 +87,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(groups) == [(3, 3), (4, 3), (5, 5), (5, 5), (5, 5), (None, 5), (None, None)]
 
 
-def test_texts_are_not_sorted_unless_rows_repeat(spark):
+@pytest.mark.parametrize("losers_are_few", [True, False])
+def test_only_texts_that_may_go_are_shuffled(spark, monkeypatch, losers_are_few):
+    monkeypatch.setattr(joins, "is_small", lambda rows: losers_are_few)
     kept = drop_near_duplicates(documents(spark, ["a b c", "A  B c", "other"]))
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "ShuffledHashJoin [unnamed" in plan and "Sort [unnamed" not in plan
+    assert "hashpartitioning(unnamed" not in plan if losers_are_few else re.search(r"_word#.*LeftAnti", plan)
     assert rows_of(kept.select("doc_id")) == [(0,), (2,)]
 
 
