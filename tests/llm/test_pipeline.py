@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from lendpulse.llm.byte_bpe import ByteBpe, decode
-from lendpulse.llm.corpus import tokenizer_file
+from lendpulse.llm.corpus import BATCH_BYTES_SETTING, corpus_job, read_table, tokenizer_file
 from lendpulse.session import materialized
 from tests.llm.texts import documents, labelled_corpus, labelled_tables, prose, with_clashing_columns
 from tests.support import frame
@@ -49,9 +49,9 @@ def test_exactly_the_clean_documents_are_written_as_sequences(spark, folder, tmp
     assert packed_texts(frame(spark, "doc_id bigint, piece int, ids binary", pieces)) == CLEAN
 
 
-def test_every_stage_takes_effect_on_odd_rows(spark, folder):
+def test_every_stage_takes_effect_on_odd_rows_and_on_a_long_text(spark, folder):
     chance = random.Random(3)
-    repeated, unnamed, leaking = (prose(chance, 180) for _ in range(3))
+    repeated, unnamed, leaking = (prose(chance, words) for words in (180, 180, 450_000))
     # The password is made up for the test.
     rows = [(1000, None), (1001, ""), (1002, repeated), (1002, repeated), (1003, repeated.replace(" ", "  ", 1))]
     rows += [(None, unnamed), (1004, f"{leaking} password: kdjwomqz")]
@@ -69,3 +69,13 @@ def test_every_stage_takes_effect_on_odd_rows(spark, folder):
 
 def test_an_empty_table_passes_every_stage(spark, folder):
     assert [result.count() for result in through_the_stages(spark, documents(spark, []), folder)] == [0] * 5
+
+
+def test_only_a_job_sets_the_batch_size_and_only_where_the_session_has_none(spark, folder):
+    session = spark.newSession()
+    read_table(session, folder, "documents")
+    assert session.conf.get(BATCH_BYTES_SETTING, None) is None
+    size_in_a_job = corpus_job(lambda own: own.conf.get(BATCH_BYTES_SETTING))
+    assert size_in_a_job(session) == "2m"
+    session.conf.set(BATCH_BYTES_SETTING, "9m")
+    assert size_in_a_job(session) == "9m"
