@@ -61,7 +61,7 @@ def fit_masked_model(
     draw = F.xxhash64("line", F.lit(seed))
     lane, together = F.pmod(draw, F.lit(lanes)), min(1 + lanes // (tasks * _LANES_TOGETHER), _LANES_TOGETHER)
     turn = F.floor(F.log(_GROWTH, 1 + (_GROWTH - 1) * (lane + 0.5))) + F.floor(lane / widest_round)
-    lines = encode(texts, vocabulary, F.floor(lane / together), 4 * tasks).withColumns({"lane": lane, "turn": turn})
+    lines = encode(texts, vocabulary, F.floor(lane / together), tasks).withColumns({"lane": lane, "turn": turn})
     lines = materialized(lines.sortWithinPartitions("turn", "lane", draw), "turn", compression="zstd")
 
     shape = Shape(vocabulary.tree)

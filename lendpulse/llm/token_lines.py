@@ -30,6 +30,7 @@ _HELD_ID = np.dtype("<u2")
 _LONGEST_HELD_TOKEN = 64
 _BANDS_PER_OCTAVE = 2
 _LINE_TOKENS = 2048
+_LINE_SPOTS = _LINE_TOKENS + 2 * REACH
 _WORDS_AND_MARKS = byte_kinds(marks=string.punctuation)
 _DRAFTS = (
     "texts array<struct<row: bigint, doc_id: bigint, start: bigint>>, ids binary, "
@@ -83,7 +84,8 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, group: Column, tasks: int,
 
     asked = drafts.select("line", F.inline(F.arrays_zip("spots", "unheld")).alias("spot", "hash"))
     others = vocabulary.table.where(~is_held).select(F.xxhash64("token").alias("hash"), "id")
-    answers = lookup(asked, others, ["hash"], "inner").select("line", F.struct("spot", "id").alias("joined"))
+    answer = F.col("id") * _LINE_SPOTS + F.col("spot")
+    answers = lookup(asked, others, ["hash"], "inner").select("line", answer.alias("joined"))
     both = stack([drafts.select("line", F.struct("texts", "ids").alias("draft")), answers])
     parts = F.first("draft", ignorenulls=True).alias("draft"), F.collect_list("joined").alias("joined")
     lines = both.withColumn("group", group).repartition(tasks, "group").groupBy("group", "line").agg(*parts)
@@ -98,7 +100,7 @@ def _drafts(batch: pa.RecordBatch, held_tokens: pa.Array, held_ids: np.ndarray)
     numbers = np.full(starts[-1] + 2 * REACH, -1)
     numbers[np.arange(len(tokens.strings)) + REACH * (tokens.owners + 1)] = np.arange(len(tokens.strings))
     firsts = np.arange(0, starts[-1], _LINE_TOKENS)
-    lines = [numbers[first : first + _LINE_TOKENS + 2 * REACH] for first in firsts]
+    lines = [numbers[first : first + _LINE_SPOTS] for first in firsts]
     numbers, bounds = np.concatenate(lines), bounds_of(np.array([*map(len, lines)]))
 
     found = held_ids[pc.index_in(tokens.strings, held_tokens).fill_null(-1).to_numpy()]
@@ -113,7 +115,7 @@ def _drafts(batch: pa.RecordBatch, held_tokens: pa.Array, held_ids: np.ndarray)
         {
             "texts": lists(np.searchsorted(cuts, [*firsts, starts[-1]]), pa.record_batch(columns).to_struct_array()),
             "ids": cut_bytes(ids, bounds * _HELD_ID.itemsize, pa.large_binary()).cast(pa.binary()),
-            "spots": lists(spot_bounds, (spots % (_LINE_TOKENS + 2 * REACH)).astype(np.int32)),
+            "spots": lists(spot_bounds, (spots % _LINE_SPOTS).astype(np.int32)),
             "unheld": lists(spot_bounds, tokens.strings.take(numbers[spots]).cast(pa.string())),
         }
     )
@@ -123,6 +125,6 @@ def lines_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The ids of each line of `encode`, with `REACH` more at either end."""
     data, byte_bounds = flat_bytes(batch["ids"])
     ids, bounds = data.view(_HELD_ID).astype(np.int64), byte_bounds // _HELD_ID.itemsize
-    spots, joined = (column.to_numpy() for column in batch["joined"].flatten().flatten())
+    joined, spots = np.divmod(batch["joined"].flatten().to_numpy(), _LINE_SPOTS)
     ids[np.repeat(bounds[:-1], batch["joined"].value_lengths().to_numpy()) + spots] = joined
     return (ids[first:end] for first, end in zip(bounds[:-1], bounds[1:], strict=True))
