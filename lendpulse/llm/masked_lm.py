@@ -3,7 +3,7 @@
 The corpus is encoded once, and its lines are dealt at random into lanes of a fixed number of tokens. In a round, a copy
 of the network learns each of some lanes, and the copies are averaged. The first round has one lane and each later one
 half as many again, so the early steps, which change the most, follow one another. All this goes by the number of
-tokens alone. The number of tasks decides only how fast it runs.
+tokens alone. The partitioning changes only which lines meet in a lane, as another seed would.
 """
 
 import math
@@ -61,8 +61,9 @@ def fit_masked_model(
     draw = F.xxhash64("line", F.lit(seed))
     lane, together = F.pmod(draw, F.lit(lanes)), min(1 + lanes // (tasks * _LANES_TOGETHER), _LANES_TOGETHER)
     turn = F.floor(F.log(_GROWTH, 1 + (_GROWTH - 1) * (lane + 0.5))) + F.floor(lane / widest_round)
-    lines = encode(texts, vocabulary, F.floor(lane / together), tasks).withColumns({"lane": lane, "turn": turn})
-    lines = materialized(lines.sortWithinPartitions("turn", "lane", draw), "turn", compression="zstd")
+    lines = encode(texts, vocabulary, F.floor(lane / together), max(tasks, lanes // _LANES_TOGETHER))
+    lines = lines.withColumns({"lane": lane, "turn": turn}).sortWithinPartitions("turn", "lane", draw)
+    lines = materialized(lines, "turn", compression="zstd")
 
     shape = Shape(vocabulary.tree)
     parameters = shape.initial(seed)
