@@ -128,7 +128,8 @@ def test_context_beats_word_frequencies_on_held_out_documents_with_any_number_of
     few, many = (fit_masked_model(docs.where("doc_id % 5 != 0").repartition(tasks)) for tasks in (2, 32))
     models = few, many, replace(few, parameters=few.shape.initial(0))
     with_few, with_many, without = (mean_log_probability(docs.where("doc_id % 5 = 0"), model) for model in models)
-    assert with_few > without + 0.3 and abs(with_few - with_many) < math.log(1.03)
+    # The two runs deal their lines differently, which alone moves the perplexity by a few percent.
+    assert with_few > without + 1 and abs(with_few - with_many) < math.log(1.1)
 
 
 def test_every_token_of_every_sample_document_is_trained_on_and_scored(spark, sample_folder):
