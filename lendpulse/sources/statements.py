@@ -8,6 +8,7 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendpulse.functions.times import wall_clock
 
@@ -28,7 +29,8 @@ class Statement:
         self._spark = spark
         self._values = {name: _as_parameter(value) for name, value in (parameters or {}).items()}
         self._parser = spark._jsparkSession.sessionState().sqlParser()
-        self._plan = self._parser.parsePlan(text)
+        self._bindings = self._bound()
+        self._plan = self._parsed(text)
         self._subquery = self._in_parentheses(text)
 
     def tables(self) -> set[str]:
@@ -48,7 +50,7 @@ class Statement:
             if kind == "UnresolvedRelation":
                 found |= {node.multipartIdentifier().mkString(".").lower()} - defined
             elif kind == "PlanWithUnresolvedIdentifier":
-                found |= {self._computed_name(node.identifierExpr().origin()).lower()} - defined
+                found |= {self._computed_name(node.identifierExpr()).lower()} - defined
         return found
 
     def run_on(self, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,19 +61,28 @@ class Statement:
         text = f"WITH {offered} " + self._subquery.replace("{", "{{").replace("}", "}}")
         return self._spark.sql(text, args=self._values, **{f"{name}_rows": rows for name, rows in tables.items()})
 
+    def _bound(self) -> JavaObject:
+        """The values as the parser takes them. It needs them for markers such as that in `INTERVAL :days DAY`."""
+        session, jvm = self._spark._jsparkSession, self._spark.sparkContext._jvm
+        given = {name: session.expression(F.lit(value)._jc) for name, value in self._values.items()}
+        literals = session.resolveAndValidateParameters(jvm.PythonUtils.toScalaMap(given))
+        return jvm.org.apache.spark.sql.catalyst.parser.NamedParameterContext(literals)
+
+    def _parsed(self, text: str) -> JavaObject:
+        return self._parser.parsePlanWithParameters(text, self._bindings)
+
     def _in_parentheses(self, text: str) -> str:
         """Only a query may stand in parentheses, and only without its closing semicolon and the comments after it."""
         ends = [len(text), *(place for place in reversed(range(len(text))) if text[place] == ";")]
         *longer, shortest = (f"(\n{text[:end]}\n)" for end in ends)
         for attempt in longer:
             with suppress(ParseException):
-                self._parser.parsePlan(attempt)
+                self._parsed(attempt)
                 return attempt
-        self._parser.parsePlan(shortest)
+        self._parsed(shortest)
         return shortest
 
-    def _computed_name(self, origin: JavaObject) -> str:
+    def _computed_name(self, expression: JavaObject) -> str:
         """The name that the expression inside `IDENTIFIER(...)` comes to."""
-        expression = origin.sqlText().get()[origin.startIndex().get() : origin.stopIndex().get() + 1]
-        name = self._spark.sql(f"SELECT string({expression})", args=self._values).first()[0]
+        name = self._spark.sql(f"SELECT string({expression.sql()})").first()[0]
         return self._parser.parseMultipartIdentifier(name or "").mkString(".")

@@ -178,6 +178,15 @@ def test_only_a_single_query_gets_through(database, statement):
         database.query(statement)
 
 
+def test_a_parameter_can_stand_wherever_a_literal_can(database):
+    statement = """
+        SELECT CAST(count(*) / 3 AS DECIMAL(5, :places)) FROM IDENTIFIER(lower(:t))
+        WHERE received_at >= :day - INTERVAL :days DAY OR array_contains(:numbers, loan_number)
+    """
+    values = {"places": 2, "t": "LEADS", "day": date(2022, 1, 3), "days": "2", "numbers": ["None"], "unused": None}
+    assert database.query(statement, values).first()[0] == Decimal("0.67")
+
+
 def test_query_names_the_source_that_lacks_a_table(database):
     with pytest.raises(SourceFailure, match="cannot read loans"):
         database.query("SELECT * FROM leads WHERE loan_number IN (SELECT loan_number FROM loans)")
