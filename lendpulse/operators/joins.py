@@ -18,10 +18,15 @@ _FILTER_WORDS = 1 << 21
 _BITS_PER_KEY = 3
 
 
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether the size of its files alone shows that a narrow table fits in one task. Nothing is computed."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _BROADCAST_BYTES
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a narrow table can be broadcast. It is counted unless the size of its files already settles that."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _BROADCAST_BYTES or rows.count() <= _BROADCAST_ROWS
+    return has_small_inputs(rows) or rows.count() <= _BROADCAST_ROWS
 
 
 def reduced_onto(

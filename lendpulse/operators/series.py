@@ -6,9 +6,12 @@ with the aligned arrays `labels` and `datasets`.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendpulse.operators.joins import has_small_inputs
+from lendpulse.operators.numbering import numbered
+
 
 def labelled_totals(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     """One point per label, each an aggregate over all of `rows`, from one scan and even if it is empty."""
@@ -22,20 +25,16 @@ def in_order(points: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
-    """Number `(label, value)` rows from the highest value down, ties by label, without a global sort.
+    """Number `(label, value)` rows from the highest value down, ties by label. The values may not be null.
 
-    Rows are numbered within groups of one value and one beginning of the label, so that a common value is split
-    over tasks, and a group starts at the number of rows ahead of it. Only the groups' sizes meet in one task, so
-    the distinct values should be few, as whole percentages are, and not null.
+    Unless the size of their files shows that they are few, the rows are sorted at once, in ranges of value and label.
+    A value that most of them share is thus split over tasks, however alike their labels are.
     """
-    group = ["value", "initials"]
-    grouped = scores.withColumn("initials", F.coalesce(F.substring("label", 1, 2), F.lit("")))
-    tied = grouped.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("label")))
-    higher = Window.orderBy(F.desc("value"), "initials").rowsBetween(Window.unboundedPreceding, -1)
-    # Taking the group sizes from `tied` lets both sides of the join read the same shuffle.
-    ahead = tied.groupBy(*group).agg(F.sum(F.max("place")).over(higher).alias("ahead"))
-    place = (F.zeroifnull("ahead") + F.col("place")).cast("int")
-    return tied.join(ahead, group).select(place.alias("ord"), "label", "value")
+    order = [-F.col("value"), F.col("label")]
+    if has_small_inputs(scores):
+        return in_order(scores, *order)
+    ranked = numbered(scores.select("label", "value"), order, "ord")
+    return ranked.select((F.col("ord") + 1).cast("int").alias("ord"), "label", "value")
 
 
 def pack(points: DataFrame, by: Sequence[str] = (), order: Sequence[Column | str] = ("ord",)) -> DataFrame:

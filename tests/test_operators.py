@@ -128,13 +128,32 @@ def test_components_are_found_across_tasks(spark, monkeypatch, links_per_task):
     assert all(found[node] in group and sizes[found[node]] == len(group) for node, group in groups.items())
 
 
-def test_leaderboard_breaks_ties_by_code_point_with_null_first(spark):
+@pytest.fixture(params=[True, False], ids=["few rows", "many rows"])
+def either_size(request, monkeypatch):
+    monkeypatch.setattr("lendpulse.operators.series.has_small_inputs", lambda _: request.param)
+
+
+def test_an_empty_leaderboard_has_the_usual_columns(spark, either_size):
+    ranked = leaderboard(frame(spark, "label string, value double", []))
+    assert ranked.dtypes == [("ord", "int"), ("label", "string"), ("value", "double")] and not ranked.collect()
+
+
+def test_a_large_leaderboard_splits_one_value_whose_labels_begin_alike(spark, monkeypatch):
+    monkeypatch.setattr("lendpulse.operators.series.has_small_inputs", lambda _: False)
+    scores = [(f"agent{number:04}", 100.0) for number in range(4000)]
+    with tiny_tasks(spark):
+        ranked = leaderboard(frame(spark, "label string, value double", scores).repartition(3))
+    per_task = Counter(name for (name,) in ranked.selectExpr("input_file_name()").collect())
+    assert chart(ranked) == scores and max(per_task.values()) < len(scores) / 4
+
+
+def test_leaderboard_breaks_ties_by_code_point_with_null_first(spark, either_size):
     scores = [("b", 5.0), ("B", 5.0), (None, 5.0), ("z", 9.0), ("é", 5.0), ("a", -1.0)]
     ranked = chart(leaderboard(frame(spark, "label string, value double", scores).repartition(3)))
     assert [label for label, _ in ranked] == ["z", None, "B", "b", "é", "a"]
 
 
-def test_leaderboard_numbers_a_common_value_across_its_groups(spark):
+def test_leaderboard_numbers_a_common_value_across_its_groups(spark, either_size):
     labels = [None, "", "1", *(f"{number}x" for number in range(500))]
     scores = [(label, 80.0 if place % 7 else 90.0) for place, label in enumerate(labels, 1)]
     ranked = chart(leaderboard(frame(spark, "label string, value double", scores).repartition(3)))
