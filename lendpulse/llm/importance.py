@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lendpulse.llm.batches import Batches, byte_kinds, checksums, per_text, sliced, split_tokens, summed, whole_text
 from lendpulse.llm.corpus import corpus_job, read_table
 from lendpulse.llm.radix_sort import radix_ranked
+from lendpulse.operators.joins import among
 from lendpulse.operators.rows import stack
 from lendpulse.session import materialized
 
@@ -116,6 +117,17 @@ def resample(
     return everyone.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
 
 
+def drawn_documents(documents: DataFrame, draws: DataFrame) -> DataFrame:
+    """The rows of `documents`, with all their columns, whose `doc_id` has a rank in these results of `resample`.
+
+    Rows that share an id go together, each once, and a row without an id is never among them. Texts that are surely
+    not drawn are dropped where they are read. A smaller draw needs no new ranking: filter `draws` by `rank` first.
+    """
+    key = F.col("doc_id").cast("long").alias("key")
+    drawn = materialized(draws.where(F.isnotnull("rank")).select(key).distinct())
+    return among(documents.select(key, F.struct("*").alias("row")), drawn, ["key"]).select("row.*")
+
+
 @corpus_job
 def run_importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, with its rank if it is among the tenth that is drawn."""

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lendpulse.llm.importance import Features, resample, run_importance_resampling
+from lendpulse.llm.importance import Features, drawn_documents, resample, run_importance_resampling
 from lendpulse.llm.radix_sort import radix_ranked
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of, tiny_tasks, unordered
@@ -74,6 +74,16 @@ def test_empty_tables(spark, texts, targets):
     assert rows_of(found) == drawn_one_by_one([*enumerate(texts)], targets, 50, 1, 2)
 
 
+@pytest.mark.parametrize("few", [True, False], ids=["broadcast ids", "screened ids"])
+def test_drawn_documents_keep_their_own_columns_and_are_not_multiplied(spark, monkeypatch, few):
+    monkeypatch.setattr("lendpulse.operators.joins.is_small", lambda _: few)
+    docs = with_clashing_columns(documents(spark, ["a", "b", "b", None, "c", "d"], [1, 2, 2, 3, None, 5]))
+    draws = frame(spark, "doc_id bigint, rank bigint", [(1, None), (2, 1), (2, 2), (3, 3), (None, 4), (5, None)])
+    drawn = drawn_documents(docs, draws)
+    assert drawn.columns == docs.columns and rows_of(drawn) == rows_of(docs.where("doc_id IN (2, 3)"))
+    assert not drawn_documents(docs, draws.limit(0)).collect()
+
+
 def test_the_sample_corpus_equals_the_plain_version(spark, sample_folder):
     rows = spark.read.parquet(f"{sample_folder}/documents.parquet").select("doc_id", "text").collect()
     targets = [row.text for row in spark.read.parquet(f"{sample_folder}/benchmark.parquet").collect()]
