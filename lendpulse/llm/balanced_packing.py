@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendpulse.llm.batches import Batches, bounds_of, sliced, whole_text
 from lendpulse.llm.byte_bpe import ID, ByteBpe, Encoder, packed_ids
 from lendpulse.llm.corpus import corpus_job, read_table, tokenizer_file
+from lendpulse.llm.packing import assemble_sequences
 from lendpulse.session import materialized
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "cost")
@@ -178,6 +179,22 @@ def pack_balanced(
     return pieces.select(*_NUMBERS[:3], "ids_crc32", *_NUMBERS[3:], *(["ids"] if keep_ids else []))
 
 
+def training_sequences(pieces: DataFrame, pad_id: int, packer: Packer = Packer()) -> DataFrame:
+    """One row per sequence of the pieces that `pack_balanced` made with this `packer`, as a trainer reads it.
+
+    `ids` is filled up to the capacity with `pad_id`, unless its `n_tokens` are a power of two, a size that attention
+    kernels take as it is. Piece i, of document `doc_ids[i]`, lies from `bounds[i]` up to `bounds[i + 1]`, which is the
+    form that variable-length attention expects. `cost` is the sum over the pieces. No pieces give no rows.
+    """
+    sequences = assemble_sequences(pieces).withColumn("n_tokens", (F.length("ids") / ID.itemsize).cast("long"))
+    sequences, tokens = sequences.withColumn("bounds", F.array_append("offsets", F.col("n_tokens"))), F.col("n_tokens")
+    size = F.when(F.bit_count(tokens) == 1, tokens).otherwise(F.greatest(tokens, F.lit(packer.capacity)))
+    padded = F.rpad("ids", (size * ID.itemsize).cast("int"), F.lit(np.array(pad_id, ID).tobytes()))
+    costs = F.transform("offsets", lambda offset, place: packer.cost(F.col("bounds")[place + 1] - offset))
+    cost = F.aggregate(costs, F.lit(0).cast("long"), lambda total, each: total + each)
+    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", "doc_ids", "bounds", cost.alias("cost"))
+
+
 @corpus_job
 def run_balanced_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document goes in sequences of balanced cost, with a checksum in place of its ids."""

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lendpulse.llm.balanced_packing import Packer, pack_balanced, run_balanced_packing
+from lendpulse.llm.balanced_packing import Packer, pack_balanced, run_balanced_packing, training_sequences
 from lendpulse.llm.byte_bpe import ByteBpe
 from lendpulse.llm.corpus import tokenizer_file
 from lendpulse.llm.packing import assemble_sequences
@@ -92,6 +92,22 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark, bpe):
     assert pack_balanced(documents(spark, []), bpe, 1).count() == 0
 
 
+@pytest.mark.parametrize(("words", "sizes"), [(6, [(8, 8), (13, 16)]), (5, [(7, 16), (13, 16)])])
+def test_training_sequences_are_padded_except_at_a_power_of_two(spark, bpe, words, sizes):
+    packer = Packer(capacity=16, linear=3)
+    packed = pack_balanced(documents(spark, [" a" * 12, " a" * words, None]), bpe, 1, packer)
+    pieces = packed.orderBy("offset").collect()
+    sequences = training_sequences(packed, 70_000, packer).collect()
+    assert sorted((row.n_tokens, len(row.ids) // 4) for row in sequences) == sizes
+    for row in sequences:
+        own = [piece for piece in pieces if piece.sequence_id == row.sequence_id]
+        assert row.ids[: 4 * row.n_tokens] == b"".join(piece.ids for piece in own)
+        assert set(np.frombuffer(row.ids, "<u4")[row.n_tokens :]) <= {70_000}
+        assert row.bounds == [0, *(piece.offset + piece.length for piece in own)]
+        assert (row.doc_ids, row.cost) == ([piece.doc_id for piece in own], sum(piece.cost for piece in own))
+    assert not training_sequences(packed.limit(0), 0, packer).collect()
+
+
 def test_the_sample_corpus_is_packed_whole(spark, sample_folder, bpe):
     texts = dict(spark.read.parquet(f"{sample_folder}/documents.parquet").select("doc_id", "text").collect())
     assert_packs(run_balanced_packing(spark, sample_folder).collect(), texts, bpe, 2048)
