@@ -6,6 +6,7 @@ language and stem.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,16 +17,41 @@ from lendpulse.llm.batches import bounds_of
 EDGE = 0
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
+# The bands of this many ids are looked up, and those of the others searched for.
+_LISTED_IDS = 1 << 17
 
 
 class Paths(NamedTuple):
-    """Each token's band, and for every fork on the ways down: the token, the fork's row, and 1 or -1 for the side."""
+    """Each token's band, and for every fork on the ways down its row and 1 or -1 for the side.
+
+    The forks are listed by their height above the leaf. With the tokens in `order`, deepest first, each height concerns
+    just the first few of them, as many as its entry in `widths`. So values pass between tokens and forks in slices.
+    """
 
     bands: np.ndarray
-    tokens: np.ndarray
+    order: np.ndarray
+    widths: list[int]
     forks: np.ndarray
     sides: np.ndarray
 
+    def to_forks(self, values: np.ndarray) -> np.ndarray:
+        """For each fork, the value of its token."""
+        return _prefixes(values.take(self.order, axis=0), self.widths)
+
+    def to_tokens(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the sum of the values of its forks."""
+        sums, first = np.zeros((len(self.order), *values.shape[1:]), values.dtype), 0
+        for width in self.widths:
+            sums[:width] += values[first : first + width]
+            first += width
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(len(places))
+        return sums.take(places, axis=0)
+
+
+def _prefixes(values: np.ndarray, widths: list[int]) -> np.ndarray:
+    return np.concatenate([values[:width] for width in widths])
+
 
 @dataclass(frozen=True)
 class TokenTree:
@@ -41,11 +67,16 @@ class TokenTree:
     own_forks: int = 1 << 10
     shared_rows: int = 1 << 11
 
-    @property
+    @cached_property
     def _first_ids(self) -> np.ndarray:
         return bounds_of(self.sizes) + 1
 
-    @property
+    @cached_property
+    def _first_bands(self) -> np.ndarray:
+        ids = np.arange(min(self._first_ids[-1], _LISTED_IDS))
+        return (np.searchsorted(self._first_ids, ids, "right") - 1).astype(np.int8)
+
+    @cached_property
     def _first_forks(self) -> np.ndarray:
         return bounds_of(np.minimum(self.sizes, self.own_forks)) + self.shared_rows
 
@@ -70,15 +101,17 @@ class TokenTree:
         """The ways to these tokens. Fork n has the children 2n and 2n + 1, and a band of s has its leaves from s on."""
         bands, places = self._locate(ids)
         leaves = self.sizes[bands] + places
-        depths = np.frexp(leaves)[1] - 1
-        tokens = np.repeat(np.arange(len(ids)), depths)
-        children = leaves[tokens] >> (np.arange(len(tokens)) - bounds_of(depths)[tokens])
+        depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
+        order = np.argsort(-depths, kind="stable")
+        widths = (len(ids) - np.cumsum(np.bincount(depths, minlength=1))).tolist()
+        children = _prefixes(leaves[order], widths) >> np.repeat(np.arange(len(widths)), widths)
         numbers = children >> 1
-        forks = self._first_forks[bands][tokens] + numbers
+        forks = _prefixes(self._first_forks[bands[order]], widths) + numbers
         deep = np.flatnonzero(numbers >= self.own_forks)
-        forks[deep] = (forks[deep].view(np.uint64) * _SCATTER >> 32) % self.shared_rows
-        return Paths(bands, tokens, forks, (children & 1).astype(np.float32) * 2 - 1)
+        forks[deep] = (forks[deep].view(np.uint64) * _SCATTER >> 32).astype(np.uint32) % self.shared_rows
+        return Paths(bands, order, widths, forks, ((children.astype(np.int8) & 1) * 2 - 1).astype(np.float32))
 
     def _locate(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bands = np.searchsorted(self._first_ids, ids, "right") - 1
+        bands, rare = self._first_bands.take(ids, mode="clip").astype(np.intp), np.flatnonzero(ids >= _LISTED_IDS)
+        bands[rare] = np.searchsorted(self._first_ids, ids[rare], "right") - 1
         return bands, ids - self._first_ids[bands]

@@ -13,6 +13,10 @@ _SHIFTS = [shift for shift in range(2 * REACH + 1) if shift != REACH]
 # Adagrad's rate for each layer, and the sum of squares that every row starts with.
 _RATES = (0.5, 0.07, 0.07, 0.07, 0.07, 0.2)
 _FIRST_SQUARE = 0.3
+# Log-odds beyond this would leave the normal range of single precision.
+_WIDEST_MARGIN = 60
+_BLOCK_ROWS = 256
+_PAIR = np.eye(2, dtype=np.float32)
 
 Change = tuple[np.ndarray, np.ndarray]
 
@@ -52,15 +56,22 @@ class Shape(NamedTuple):
 
 
 class _Pass(NamedTuple):
+    """`outputs` has a column per token, which holds its code and then the bands' unscaled chances."""
+
     symbols: np.ndarray
     windows: np.ndarray
     hidden: np.ndarray
-    band_chances: np.ndarray
+    outputs: np.ndarray
     paths: Paths
     codes: np.ndarray
     forks: np.ndarray
     margins: np.ndarray
 
+    @property
+    def own_bands(self) -> np.ndarray:
+        """Where each token's own band lies in the flattened chances."""
+        return self.paths.bands * len(self.windows) + np.arange(len(self.windows))
+
 
 class WindowNetwork:
     """Embeddings of the neighbors and one rectified layer, under a hierarchical softmax.
@@ -79,70 +90,103 @@ class WindowNetwork:
         symbols = tree.symbols(line)
         around = np.stack([symbols[shift : shift + len(targets)] for shift in _SHIFTS], axis=1)
         windows = embeddings.take(around, axis=0).reshape(len(targets), -1)
-        hidden = windows @ mixing
-        hidden += hidden_bias
-        np.maximum(hidden, 0, out=hidden)
+        hidden = _times(windows, mixing)
+        in_blocks = hidden.reshape(len(_blocks(hidden)), -1)
+        in_blocks += np.tile(hidden_bias, in_blocks.shape[1] // hidden.shape[1])
+        _raise_to(in_blocks, 0)
         # One column per token lets the softmax work on long rows.
         outputs = output.T @ hidden.T
         outputs += output_bias.T
         chances = outputs[code:]
         chances -= chances.max(axis=0)
-        np.exp(np.maximum(chances, -60, out=chances), out=chances)
-        chances /= chances.sum(axis=0)
+        np.exp(_raise_to(chances, -_WIDEST_MARGIN), out=chances)
 
         paths = tree.paths(np.maximum(targets, EDGE + 1))
-        codes = np.ascontiguousarray(outputs[:code].T).take(paths.tokens, axis=0)
-        forks = fork_weights.take(paths.forks, axis=0)
-        margins = np.einsum("ij,ij->i", codes, forks) * paths.sides
-        return _Pass(symbols, windows, hidden, chances, paths, codes, forks, margins)
+        codes, forks = paths.to_forks(outputs[:code].T), fork_weights.take(paths.forks, axis=0)
+        return _Pass(symbols, windows, hidden, outputs, paths, codes, forks, _row_products(codes, forks) * paths.sides)
 
     def log_probabilities(self, line: np.ndarray) -> np.ndarray:
         """The log-probability of each token given the ids around it, and 0 for an edge."""
-        seen, targets = self._forward(line), line[REACH:-REACH]
-        at_forks = np.minimum(seen.margins, 0) - np.log(1 + np.exp(-np.abs(seen.margins)))
-        of_bands = np.log(seen.band_chances[seen.paths.bands, np.arange(len(targets))])
-        return (of_bands + np.bincount(seen.paths.tokens, at_forks, len(targets))) * (targets != EDGE)
+        seen = self._forward(line)
+        chances = seen.outputs[self.shape.code :]
+        sizes = np.abs(seen.margins)
+        at_forks = (seen.margins - sizes) / 2 - np.log(1 + np.exp(-sizes))
+        of_bands = np.log(chances.take(seen.own_bands) / chances.sum(axis=0))
+        below_bands = np.bincount(seen.paths.to_forks(np.arange(len(of_bands))), at_forks, len(of_bands))
+        return (of_bands + below_bands) * (line[REACH:-REACH] != EDGE)
 
     def gradient(self, line: np.ndarray) -> list[Change]:
         """The gradient of minus the summed log-probabilities: for each layer, the rows concerned and their values."""
         embeddings, mixing, _, output, _, fork_weights = self._layers
-        seen, counts = self._forward(line), line[REACH:-REACH] != EDGE
-        paths, at_bands = seen.paths, seen.band_chances
-        at_bands[paths.bands, np.arange(len(counts))] -= 1
-        at_bands *= counts
-        errors = (-paths.sides * counts[paths.tokens] / (1 + np.exp(np.minimum(seen.margins, 60))))[:, None]
-        at_outputs = np.concatenate([_added_up(paths.tokens, seen.forks * errors, len(counts)).T, at_bands])
-        at_hidden = at_outputs.T @ output.T
+        seen, code = self._forward(line), self.shape.code
+        at_outputs, counts = seen.outputs, (line[REACH:-REACH] != EDGE).astype(output.dtype)
+        at_bands = at_outputs[code:]
+        at_bands *= counts / at_bands.sum(axis=0)
+        at_bands.ravel()[seen.own_bands] -= counts
+        odds = np.exp(-_raise_to(-seen.margins, -_WIDEST_MARGIN))
+        errors = _widened(seen.paths.to_forks(-counts) * seen.paths.sides / (1 + odds), code)
+        at_outputs[:code] = seen.paths.to_tokens(np.multiply(seen.forks, errors, out=seen.forks)).T
+        at_forks = _by_row(seen.paths.forks, np.multiply(errors, seen.codes, out=errors), len(fork_weights))
+
+        at_output_layer = _outer_sum(seen.hidden, at_outputs.T), at_outputs @ counts
+        at_hidden = _times(at_outputs.T, output.T)
         at_hidden *= seen.hidden > 0
-        at_line = np.zeros((len(line), self.shape.embedding), errors.dtype)
-        for shift, weights in zip(_SHIFTS, np.split(mixing, len(_SHIFTS)), strict=True):
-            at_line[shift : shift + len(counts)] += at_hidden @ weights.T
-        ones = np.ones((1, len(counts)), errors.dtype)
-        dense = [seen.windows.T @ at_hidden, ones @ at_hidden, seen.hidden.T @ at_outputs.T, ones @ at_outputs.T]
+        at_hidden_layer = _outer_sum(seen.windows, at_hidden), counts @ at_hidden
+        at_line = np.zeros((len(line), self.shape.embedding), output.dtype)
+        for shift, weights in zip(_SHIFTS, mixing.reshape(len(_SHIFTS), self.shape.embedding, -1), strict=True):
+            at_line[shift : shift + len(counts)] += _times(at_hidden, weights.T)
         return [
             _by_row(seen.symbols, at_line, len(embeddings)),
-            *((np.arange(len(values)), values) for values in dense),
-            _by_row(paths.forks, seen.codes * errors, len(fork_weights)),
+            *((np.arange(len(values)), values) for values in np.atleast_2d(*at_hidden_layer, *at_output_layer)),
+            at_forks,
         ]
 
     def learn(self, line: np.ndarray) -> None:
         """Take one Adagrad step. Only the rows that the line concerns are touched."""
         steps = zip(self._layers, self._squares, _RATES, self.gradient(line), strict=True)
         for layer, squares, rate, (rows, values) in steps:
-            squares[rows] = summed = squares[rows] + np.einsum("ij,ij->i", values, values) / layer.shape[1]
-            values *= (-rate / np.sqrt(summed + _FIRST_SQUARE))[:, None]
+            squares[rows] = summed = squares[rows] + _row_products(values, values) / layer.shape[1]
+            values *= _widened(-rate / np.sqrt(summed + _FIRST_SQUARE), layer.shape[1])
             values += layer.take(rows, axis=0)
             # Seen as single items, whole rows are put back much faster than by indexing.
-            layer.view(f"V{layer.strides[0]}").put(rows, values.view(f"V{layer.strides[0]}"))
+            layer.view(f"V{layer.strides[0]}").ravel()[rows] = values.view(f"V{layer.strides[0]}").ravel()
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    """A view in blocks so small that BLAS multiplies them without a copy. Rows that fill none evenly are one."""
+    return rows.reshape(-1, len(rows) if len(rows) % _BLOCK_ROWS else _BLOCK_ROWS, rows.shape[1])
+
+
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (_blocks(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _outer_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (_blocks(one).mT @ _blocks(other)).sum(axis=0)
+
+
+def _raise_to(values: np.ndarray, least: float) -> np.ndarray:
+    """Raise smaller values to `least`, in place. NumPy vectorizes a maximum only between two arrays."""
+    return np.maximum(values, np.full(values.shape[-1], least, values.dtype), out=values)
+
+
+def _row_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", one, other)
+
+
+def _widened(values: np.ndarray, width: int) -> np.ndarray:
+    """Each value repeated along a row. For rows this short, a matrix product of pairs is faster than broadcasting."""
+    pairs = (np.concatenate([values, values[:1]]) if len(values) % 2 else values).reshape(-1, 2)
+    return (pairs @ _PAIR.repeat(width, axis=1)).reshape(-1, width)[: len(values)]
 
 
 def _added_up(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """For each of `count` rows, the sum of its `values`. Read as complex numbers, they take half as many additions."""
     pairs = values.view(np.result_type(values, 1j))
-    width = pairs.shape[1]
-    sums = np.zeros(count * width, pairs.dtype)
-    np.add.at(sums, np.arange(count * width).reshape(count, width).take(rows, axis=0).ravel(), pairs.ravel())
-    return sums.view(values.dtype).reshape(count, 2 * width)
+    sums = np.zeros((count, pairs.shape[1]), pairs.dtype)
+    for total, column in zip(sums.T, pairs.T, strict=True):
+        np.add.at(total, rows, column)
+    return sums.view(values.dtype)
 
 
 def _by_row(rows: np.ndarray, values: np.ndarray, count: int) -> Change:
@@ -150,4 +194,4 @@ def _by_row(rows: np.ndarray, values: np.ndarray, count: int) -> Change:
     is_used[rows] = True
     used = np.flatnonzero(is_used)
     places[used] = np.arange(len(used))
-    return used, _added_up(places[rows], values, len(used))
+    return used, _added_up(places.take(rows), values, len(used))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendpulse.llm.batches import whole_text
 from lendpulse.llm.masked_lm import fit_masked_model, run_pseudo_likelihood, score_corpus, score_documents
-from lendpulse.llm.token_lines import UNSEEN, count_vocabulary
+from lendpulse.llm.token_lines import UNSEEN, count_vocabulary, encode, lines_of
 from lendpulse.llm.token_tree import EDGE, TokenTree
 from lendpulse.llm.window_network import REACH, Shape, WindowNetwork
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -69,8 +69,36 @@ def test_the_chances_of_all_tokens_sum_to_one_and_each_depends_on_the_context(ne
     assert np.abs(np.diff(one / other)).min() > 1e-6
 
 
-def test_gradient_matches_finite_differences(network):
-    line, shape = np.random.default_rng(1).integers(-5, 46, 40).clip(EDGE), network.shape
+def test_paths_equal_walking_up_from_each_leaf():
+    tree = TokenTree(np.array([1, 3, 200_000, 70]), np.ones(4), own_forks=1 << 18)
+    ids = np.array([1, 2, 4, 5, 131_071, 131_072, 200_004, 200_005, 200_074, 2])
+    paths = tree.paths(ids)
+    owners = paths.to_forks(np.arange(len(ids)))
+    for number, token in enumerate(ids):
+        band = next(band for band in range(4) if token <= tree.sizes[: band + 1].sum())
+        before = tree.sizes[:band].sum()
+        node, walked = tree.sizes[band] + token - 1 - before, []
+        while node > 1:
+            walked.append((tree.shared_rows + before + node // 2, 1 if node % 2 else -1))
+            node //= 2
+        assert paths.bands[number] == band
+        assert [*zip(paths.forks[owners == number], paths.sides[owners == number], strict=True)] == walked
+    assert paths.to_tokens(paths.forks).tolist() == np.bincount(owners, paths.forks, len(ids)).tolist()
+
+
+def test_ids_of_every_width_come_back_from_their_lines(spark):
+    words = [f"w{number}" for number in range(80_000)]
+    texts = documents(spark, [" ".join(words)]).select("doc_id", whole_text())
+    vocabulary = count_vocabulary(texts.select("text"))
+    ids = dict(vocabulary.table["token", "id"].collect())
+    lines = encode(texts, vocabulary, F.col("line"), 2, held_ids=70_000).toArrow().sort_by("line").to_batches()
+    found = np.concatenate([line[REACH:-REACH] for batch in lines for line in lines_of(batch)])
+    assert found[found != EDGE].tolist() == [ids[word] for word in words]
+
+
+@pytest.mark.parametrize("length", [40, 512 + 2 * REACH], ids=["one block", "two blocks"])
+def test_gradient_matches_finite_differences(network, length):
+    line, shape = np.random.default_rng(1).integers(-5, 46, length).clip(EDGE), network.shape
 
     def loss(step):
         return -WindowNetwork(shape, network.parameters + step).log_probabilities(line).sum()
