@@ -24,9 +24,10 @@ from lendpulse.session import materialized
 
 # The id of a token that the corpus does not hold. It is a band of its own, with one use.
 UNSEEN = EDGE + 1
-HELD_IDS = 1 << 16
+HELD_IDS = 1 << 18
 
-_HELD_ID = np.dtype("<u2")
+# A line stores the low bytes of all its ids, then the middle and then the high ones, which compress to almost nothing.
+_PLANE_SHIFTS = np.array([[0], [8], [16]])
 _LONGEST_HELD_TOKEN = 64
 _BANDS_PER_OCTAVE = 2
 _LINE_TOKENS = 2048
@@ -73,7 +74,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, group: Column, tasks: int,
     is_held = (F.col("id") < min(held_ids, HELD_IDS)) & (F.octet_length("token") <= _LONGEST_HELD_TOKEN)
     held = vocabulary.table.where(is_held).select("token", "id").toArrow()
     tokens = held["token"].combine_chunks().cast(pa.large_string())
-    ids = np.append(held["id"].to_numpy(), UNSEEN).astype(_HELD_ID)
+    ids = np.append(held["id"].to_numpy(), UNSEEN).astype(np.int32)
 
     def draft(batches: Batches) -> Batches:
         return (_drafts(batch, tokens, ids) for batch in sliced(batches))
@@ -104,7 +105,8 @@ def _drafts(batch: pa.RecordBatch, held_tokens: pa.Array, held_ids: np.ndarray)
     numbers, bounds = np.concatenate(lines), bounds_of(np.array([*map(len, lines)]))
 
     found = held_ids[pc.index_in(tokens.strings, held_tokens).fill_null(-1).to_numpy()]
-    ids = np.append(found, _HELD_ID.type(EDGE))[numbers]
+    ids = np.append(found, EDGE)[numbers]
+    planes = np.concatenate([(line >> _PLANE_SHIFTS).astype(np.uint8).ravel() for line in np.split(ids, bounds[1:-1])])
     spots = np.flatnonzero(ids == UNSEEN)
     spot_bounds = np.searchsorted(spots, bounds)
 
@@ -114,7 +116,7 @@ def _drafts(batch: pa.RecordBatch, held_tokens: pa.Array, held_ids: np.ndarray)
     return pa.record_batch(
         {
             "texts": lists(np.searchsorted(cuts, [*firsts, starts[-1]]), pa.record_batch(columns).to_struct_array()),
-            "ids": cut_bytes(ids, bounds * _HELD_ID.itemsize, pa.large_binary()).cast(pa.binary()),
+            "ids": cut_bytes(planes, bounds * len(_PLANE_SHIFTS), pa.large_binary()).cast(pa.binary()),
             "spots": lists(spot_bounds, (spots % _LINE_SPOTS).astype(np.int32)),
             "unheld": lists(spot_bounds, tokens.strings.take(numbers[spots]).cast(pa.string())),
         }
@@ -124,7 +126,9 @@ def _drafts(batch: pa.RecordBatch, held_tokens: pa.Array, held_ids: np.ndarray)
 def lines_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The ids of each line of `encode`, with `REACH` more at either end."""
     data, byte_bounds = flat_bytes(batch["ids"])
-    ids, bounds = data.view(_HELD_ID).astype(np.int64), byte_bounds // _HELD_ID.itemsize
-    joined, spots = np.divmod(batch["joined"].flatten().to_numpy(), _LINE_SPOTS)
-    ids[np.repeat(bounds[:-1], batch["joined"].value_lengths().to_numpy()) + spots] = joined
-    return (ids[first:end] for first, end in zip(bounds[:-1], bounds[1:], strict=True))
+    answers = np.split(batch["joined"].flatten().to_numpy(), np.cumsum(batch["joined"].value_lengths().to_numpy())[:-1])
+    for planes, own in zip(np.split(data, byte_bounds[1:-1]), answers, strict=True):
+        ids = (planes.reshape(len(_PLANE_SHIFTS), -1) << _PLANE_SHIFTS).sum(axis=0)
+        joined, spots = np.divmod(own, _LINE_SPOTS)
+        ids[spots] = joined
+        yield ids
