@@ -1,6 +1,7 @@
 """The table operators against brute-force versions, on rows with one dominant key."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -185,6 +186,34 @@ def test_screening_lets_few_strangers_through(spark, monkeypatch):
     assert 10_000 < suspects.count() == 110_000 - cleared.count() < 11_500
 
 
+@pytest.mark.parametrize(("join", "kept"), [(joins.among, 1100), (joins.apart_from, 900)])
+def test_a_join_builds_its_filter_once_and_still_spares_a_hot_key(spark, monkeypatch, join, kept):
+    keys_read, screened = spark.sparkContext.accumulator(0), joins.screened
+
+    def counted(batches):
+        for batch in batches:
+            keys_read.add(batch.num_rows)
+            yield batch
+
+    def watched(rows, table, keys):
+        return screened(rows, table.mapInArrow(counted, table.schema), keys)
+
+    monkeypatch.setattr(joins, "is_small", lambda rows: False)
+    monkeypatch.setattr(joins, "screened", watched)
+    result = join(spark.range(2000).selectExpr("IF(id < 1000, id, 7) AS id"), spark.range(0, 100, 1, 1), ["id"])
+    assert (len(result.collect()), keys_read.value) == (kept, 100)
+    fingerprint = spark.range(7, 8).select(F.xxhash64("id")).first()[0]
+    assert str(fingerprint) in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_filter_of_many_keys_is_sent_in_little_more_than_its_bits(spark, capsys):
+    suspects, _ = joins.screened(spark.range(1000), spark.range(4_000_000), ["id"])
+    assert len(suspects.collect()) == 1000
+    suspects.explain("formatted")
+    (mebibytes,) = re.findall(r"BroadcastQueryStage.*sizeInBytes=([\d.]+) MiB", capsys.readouterr().out)
+    assert float(mebibytes) < 40
+
+
 @pytest.mark.parametrize("size", [0, 1000])
 def test_numbering_follows_the_order_across_tasks(spark, size):
     with tiny_tasks(spark):
