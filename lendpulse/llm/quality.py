@@ -148,24 +148,27 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, max_examples: int = M
         materialized(rows.select("profile").distinct()).where(F.size("profile") > 0) for rows in (trusted, unlabelled)
     )
     good, width = bounded_sample(trusted, max_examples).toArrow()[0].combine_chunks(), len(STATISTICS)
-    if not len(good) or unlabelled.isEmpty():
+    if not len(good) or not (corpus_size := unlabelled.count()):
         return QualityModel(Yardstick(np.zeros(width), np.ones(width)), np.zeros(1 + 2 * width), 1.0)
     usual = matrix(good, 1 + width)[:, 1:]
     yardstick = Yardstick(np.median(usual, axis=0), np.maximum(usual.std(axis=0), _MIN_SPREAD))
     good, over_corpus = yardstick.inputs(good), partial(corpus_mean, unlabelled, yardstick)
-    prior, start = _estimate_prior(good, over_corpus)
+    prior, start = _estimate_prior(good, over_corpus, corpus_size)
     return QualityModel(yardstick, _minimize_risk(good, over_corpus, prior, start), prior)
 
 
-def _estimate_prior(good: np.ndarray, over_corpus: CorpusMean) -> tuple[float, np.ndarray]:
+def _estimate_prior(good: np.ndarray, over_corpus: CorpusMean, corpus_size: int) -> tuple[float, np.ndarray]:
     """The good share of the corpus, and a first classifier that draws its line where that share was measured.
 
     Half of the trusted texts teach a ranking of how trusted a text looks. Above a high enough rank nearly all texts
     are good, so the corpus's share there, over the other half's share, is the prior. The halves then swap roles, and
     the rank is chosen to make the pooled ratio's upper confidence bound smallest.
+
+    The corpus also taught the ranking, in which each of its texts pulled its own rank down, so a clean one can seem to
+    hold bad texts. Where that moves the share by more than its standard error, each text is ranked as if left out.
     """
     halves = good[::2], good[1::2] if len(good) > 1 else good
-    rankings = _rankings(halves, over_corpus)
+    rankings, curvatures = _rankings(halves, over_corpus)
     ranks = [witnesses @ ranking for witnesses, ranking in zip(halves[::-1], rankings, strict=True)]
     cuts = np.array([np.quantile(own, np.linspace(0, 0.9, 181)) for own in ranks]) - 1e-9
 
@@ -173,22 +176,35 @@ def _estimate_prior(good: np.ndarray, over_corpus: CorpusMean) -> tuple[float, n
         below = (np.searchsorted(np.sort(own), cut) / len(own) for own, cut in zip(ranks, cuts, strict=True))
         return 1 - sum(below) / len(cuts)
 
-    of_corpus, of_trusted = over_corpus(lambda inputs: share_above(rankings @ inputs.T)), share_above(ranks)
-    best = np.argmin((of_corpus + np.sqrt(2 * np.log(4 / _PRIOR_RISK) / len(halves[1]))) / of_trusted)
+    def fitted_and_left_out(inputs: np.ndarray) -> np.ndarray:
+        fitted = rankings @ inputs.T
+        pull = sigmoid(fitted) * (inputs @ np.linalg.inv(curvatures) * inputs).sum(axis=2) / corpus_size
+        return np.array([share_above(fitted), share_above(fitted + pull)])
+
+    shares, of_trusted = over_corpus(fitted_and_left_out), share_above(ranks)
+    bests = np.argmin((shares + np.sqrt(2 * np.log(4 / _PRIOR_RISK) / len(halves[1]))) / of_trusted, axis=1)
+    fitted, left_out = shares[:, bests[0]]
+    is_overfit = int((left_out - fitted) ** 2 > fitted * (1 - fitted) / corpus_size)
+    of_corpus, best = shares[is_overfit], bests[is_overfit]
     weights = rankings.mean(axis=0)
     weights[0] -= cuts[:, best].mean()
     return min(float(of_corpus[best] / of_trusted[best]), 1.0), weights
 
 
-def _rankings(teachers: tuple[np.ndarray, ...], over_corpus: CorpusMean) -> np.ndarray:
-    """For each group of trusted texts, a logistic regression that tells it from the corpus, by Newton's method."""
+def _rankings(teachers: tuple[np.ndarray, ...], over_corpus: CorpusMean) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of trusted texts, a logistic regression that tells it from the corpus, by Newton's method.
+
+    The weights come with the curvature of their last step.
+    """
     rankings = np.zeros((len(teachers), teachers[0].shape[1]))
     for _ in range(_RANKING_PASSES):
+        curvatures = []
         for weights, good, mixed in zip(rankings, teachers, over_corpus(partial(acceptance, rankings)), strict=True):
             both, ridge = acceptance([weights], good)[0] + mixed, (1 + len(good) ** 0.5) / len(good)
             gradient = both[1:, 0] - good.mean(axis=0) + ridge * weights
-            weights -= np.linalg.solve(both[1:, 1:] + ridge * np.eye(len(weights)), gradient)
-    return rankings
+            curvatures.append(both[1:, 1:] + ridge * np.eye(len(weights)))
+            weights -= np.linalg.solve(curvatures[-1], gradient)
+    return rankings, np.array(curvatures)
 
 
 def _minimize_risk(good: np.ndarray, over_corpus: CorpusMean, prior: float, start: np.ndarray) -> np.ndarray:
